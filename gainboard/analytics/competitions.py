@@ -33,9 +33,10 @@ def competition_gains(spark: SparkSession, data_dir: str) -> DataFrame:
         {time: F.col(f"body.{time}").try_cast("timestamp_ntz") for time in ("starts_at", "ends_at")}
     )
     listed = named_entrants(dated, "competition_id", "starts_at", "ends_at").drop("build")
-    entrants = first_per_key(listed, ["competition_id", "rsn"], ["position"])
-    requests = resolve_player_ids(entrants, scan_table(spark, data_dir, PLAYERS)).selectExpr(
-        *("competition_id", "rsn", "team", "player_id", "starts_at"),
+    entrants = materialize_if_large(first_per_key(listed, ["competition_id", "rsn"], ["position"]))
+    players = scan_table(spark, data_dir, PLAYERS)
+    requests = resolve_player_ids(entrants, players, spread_by=["competition_id"]).selectExpr(
+        "competition_id", "rsn", "team", "player_id", "starts_at",
         "stack(2, 'start', least(starts_at, ends_at), 'end', ends_at) AS (bound, moment)",
     )
     requests = requests.where("bound = 'end' OR starts_at IS NOT NULL")
@@ -45,7 +46,7 @@ def competition_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     start_exp = """coalesce(max(latest) FILTER (WHERE bound = 'start'),
                             max(earliest) FILTER (WHERE bound = 'end')) AS start_exp"""
     return (
-        values_as_of(materialize_if_large(requests), readings, ["player_id"], "moment", "exp")
+        values_as_of(requests, readings, ["player_id"], "moment", "exp")
         .groupBy("competition_id", "rsn", "team")
         .agg(F.expr(start_exp), F.expr("max(latest) FILTER (WHERE bound = 'end') AS end_exp"))
         .selectExpr("*", "end_exp - start_exp AS gain")
@@ -83,8 +84,8 @@ def team_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max_by(next_time, doc_seq) AS to_time"),
         )
         .select(
-            *("competition_id", "rsn", "from_seq", "team"),
-            *("documents", "from_time", "to_seq", "to_time"),
+            "competition_id", "rsn", "from_seq", "team",
+            "documents", "from_time", "to_seq", "to_time",
         )
     )
 

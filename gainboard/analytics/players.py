@@ -36,7 +36,7 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     days = "OVER (PARTITION BY player_id ORDER BY day)"
     return fill_days(polled, ["player_id"]).selectExpr(
-        *("player_id", "day", "if(observed, readings, 0) AS readings", "ehp"),
+        "player_id", "day", "if(observed, readings, 0) AS readings", "ehp",
         f"ehp - lag(ehp, 1) {days} AS day_gain",
         f"ehp - lag(ehp, 7) {days} AS week_gain",
     )
@@ -80,7 +80,7 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return attach_players(movement, scan_table(spark, data_dir, PLAYERS), ["rsn"]).selectExpr(
-        *("rsn", "skill_name", "first_rank", "last_rank"),
-        *("best.rank AS best_rank", "best.created_date AS best_at"),
+        "rsn", "skill_name", "first_rank", "last_rank",
+        "best.rank AS best_rank", "best.created_date AS best_at",
         "first_rank - last_rank AS climbed",
     )

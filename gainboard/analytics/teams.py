@@ -72,7 +72,7 @@ def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totalled = OrderedGroups.of(members, ["team"], ["id"]).totals(team_gain=(F.sum, "gain")).rows
     return with_place(totalled, ["team"], -F.col("gain"), member="id").selectExpr(
-        *("rsn", "team", "gain", "team_gain"),
+        "rsn", "team", "gain", "team_gain",
         "CASE WHEN team_gain > 0 THEN gain / team_gain END AS share",
         "place",
     )

@@ -9,7 +9,7 @@ from gainboard.model import PLAYER_DOCS, PLAYER_STATS, PLAYERS
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import resolve_player_ids
 from gainboard.operators.skew import materialize_if_large
-from gainboard.sources.documents import PLAYER, distinct_documents, parse_documents
+from gainboard.sources.documents import distinct_documents, judge_fetches
 from gainboard.sources.tables import scan_table
 
 
@@ -42,8 +42,7 @@ def fetch_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names whose latest fetch failed, with their run of failures, to request only those again."""
     asked = scan_table(spark, data_dir, PLAYER_DOCS).where("rsn IS NOT NULL")
     # Copies are dropped after parsing here, so that only verdicts are shuffled and not payloads.
-    verdicts = parse_documents(asked, PLAYER).select("doc_seq", "rsn", "error", "reason")
-    fetches = materialize_if_large(distinct_documents(verdicts))
+    fetches = materialize_if_large(distinct_documents(judge_fetches(asked)))
     failing = (
         OrderedGroups.of(fetches, ["rsn"], ["doc_seq"])
         .totals(last_good_seq=(F.max, F.expr("if(reason IS NULL, doc_seq, NULL)")))

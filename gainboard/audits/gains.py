@@ -52,7 +52,7 @@ def gain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("plain_gain != reported_gain OR plain_gain != ranked_gain")
     )
     return attach_players(gains, scan_table(spark, data_dir, PLAYERS), ["rsn"]).selectExpr(
-        *("rsn", "boss_name", "reported_gain", "ranked_gain"),
+        "rsn", "boss_name", "reported_gain", "ranked_gain",
         "plain_gain - reported_gain AS lost_in_gaps",
         "plain_gain - ranked_gain AS from_unranked",
     )

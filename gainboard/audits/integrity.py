@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gainboard.functions.times import EPOCH, timestamp_literal
 from gainboard.model import (
     BOSSING,
     CLUES,
     FAMILIES,
+    HISTORY_TABLES,
     OVERALL,
     PLAYER_STATS,
     PLAYERS,
     SKILLING,
-    Table,
 )
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import last_copies
 from gainboard.sources.tables import scan_table
 
 
-def _all_history(read: Callable[[Table], DataFrame]) -> DataFrame:
+def _all_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the four tables, with `table_name`, `metric`, `amount` and the `counter` to check.
 
     Totals have neither metric nor amount; their counter is the skill hours.
@@ -31,10 +31,10 @@ def _all_history(read: Callable[[Table], DataFrame]) -> DataFrame:
     columns = {family.table: (family.metric, family.counter, family.counter) for family in FAMILIES}
     columns[PLAYER_STATS] = ("string(NULL)", "bigint(NULL)", "ehp")
     parts = (
-        read(table).selectExpr(
+        scan_table(spark, data_dir, table).selectExpr(
             f"'{table.name}' AS table_name",
-            *("id", "player_id", "snapshot_date", "created_date"),
-            *(f"{metric} AS metric", f"{amount} AS amount", f"double({counter}) AS counter"),
+            "id", "player_id", "snapshot_date", "created_date",
+            f"{metric} AS metric", f"{amount} AS amount", f"double({counter}) AS counter",
         )
         for table, (metric, amount, counter) in columns.items()
     )
@@ -48,19 +48,21 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     time as one, `late` an earlier time than one, and `repeated_snapshot` the same snapshot as one.
     """
     series = ["player_id", "table_name", "metric"]
-    rows = _all_history(partial(scan_table, spark, data_dir))
-    rows = OrderedGroups.of(rows, series, ["id"]).running(newest=(F.max, "created_date")).rows
-    for time in ("created_date", "snapshot_date"):
-        rows = OrderedGroups.of(rows, series, [time, "id"]).neighbours({f"last_{time}": time}).rows
+    rows = _all_history(spark, data_dir)
+    newest_first = [timestamp_literal(EPOCH) - F.col("created_date"), F.bitwise_not("id")]
+    by_time = OrderedGroups.of(rows, series, newest_first).running(first_id_since=(F.min, "id"))
+    rows = by_time.neighbours(following={"time_before": "created_date"}).rows
+    by_snapshot = OrderedGroups.of(rows, series, ["snapshot_date", "id"])
+    rows = by_snapshot.neighbours(previous={"snapshot_before": "snapshot_date"}).rows
 
     faults = {
         "null_metric": f"metric IS NULL AND table_name != '{PLAYER_STATS.name}'",
         "null_counter": "counter IS NULL",
         "negative_counter": "counter < 0",
         "null_snapshot_date": "snapshot_date IS NULL",
-        "tied": "created_date = last_created_date",
-        "late": "created_date < newest",
-        "repeated_snapshot": "snapshot_date = last_snapshot_date",
+        "tied": "created_date = time_before",
+        "late": "first_id_since < id",
+        "repeated_snapshot": "snapshot_date = snapshot_before",
     }
     per_player = rows.groupBy("player_id", "table_name").agg(
         F.expr("count(*) AS row_count"),
@@ -71,7 +73,7 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", "if(known, 0, row_count) AS unknown_player"
     )
     # A table without rows still gets its line.
-    names = [table.name for table in (SKILLING, BOSSING, CLUES, PLAYER_STATS)]
+    names = [table.name for table in HISTORY_TABLES]
     tables = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("table_name"))
     counts = ["row_count", "unknown_player", *faults]
     return (
@@ -87,7 +89,7 @@ def history_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     Two copies of a history, such as a store and its backup, can be compared by these.
     """
     sums = (
-        _all_history(partial(scan_table, spark, data_dir))
+        _all_history(spark, data_dir)
         .groupBy("table_name", "player_id")
         .agg(
             F.expr("count(*) AS row_count"),
@@ -111,7 +113,7 @@ def incomplete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         "stats_rows": PLAYER_STATS,
     }
     return (
-        _all_history(partial(scan_table, spark, data_dir))
+        _all_history(spark, data_dir)
         .where("snapshot_date IS NOT NULL")
         .groupBy("player_id", "snapshot_date")
         .agg(
@@ -145,7 +147,7 @@ def overall_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("overall_exp >= 0 AND overall_exp != skills_exp")
         .selectExpr(
-            *(*snapshot, "overall_exp", "skills_exp"),
-            *("overall_exp - skills_exp AS difference", "skills", "unusable"),
+            *snapshot, "overall_exp", "skills_exp",
+            "overall_exp - skills_exp AS difference", "skills", "unusable",
         )
     )

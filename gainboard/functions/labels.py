@@ -7,17 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def title_case(text: Column | str) -> Column:
-    """Capitalise each letter that doesn't follow a letter: `3rd ka'veth` gives `3Rd Ka'Veth`."""
-    # initcap only starts a word after a space, so each non-letter borrows one for the call.
-    spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+from gainboard.functions.values import constant
 
 
 def metric_label(slug: Column | str) -> Column:
-    """The stored name of a boss or an activity: `bog_matriarch` gives `Bog Matriarch`."""
-    return F.replace(title_case(slug), F.lit("_"), F.lit(" "))
+    """The stored name of a boss or an activity: `3rd_ka'veth` gives `3Rd Ka'Veth`.
+
+    Underscores become spaces, and each letter that doesn't follow a letter is a capital.
+    """
+    words = F.replace(slug, F.lit("_"), F.lit(" "))
+    # initcap only starts a word after a space, so each non-letter borrows one for the call.
+    borrowed = F.initcap(F.regexp_replace(words, r"(\P{L})", "$1 "))
+    general = F.regexp_replace(borrowed, r"(\P{L}) ", "$1")
+    return F.when(F.rlike(slug, F.lit("[^a-z_]")), general).otherwise(F.initcap(words))
 
 
 def enum_name(slug: Column | str, overrides: Mapping[str, str] | None = None) -> Column:
@@ -25,10 +27,10 @@ def enum_name(slug: Column | str, overrides: Mapping[str, str] | None = None) ->
 
     `overrides` names the slugs that don't follow the rule.
     """
-    name = F.replace(title_case(slug), F.lit("_"))
+    name = F.replace(metric_label(slug), F.lit(" "))
     if not overrides:
         return name
-    special = F.map_from_arrays(F.lit(list(overrides)), F.lit(list(overrides.values())))
+    special = constant(dict(overrides), "map<string, string>")
     return F.coalesce(F.try_element_at(special, slug), name)
 
 

@@ -1,7 +1,9 @@
-"""Missing values and floating-point noise."""
+"""Constants, missing values and floating-point noise."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list | dict, sql_type: str) -> Column:
+    """An array or map as one literal. Unlike `F.lit`, it stays cheap to plan and typed when empty."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def null_if_nan(value: Column | str) -> Column:
     """Read NaN as a missing value."""
     return F.nanvl(value, F.lit(None))
@@ -38,4 +45,4 @@ def count_at_most(ascending: Column, length: int, value: Column) -> Column:
         return F.when(reached, count + step).otherwise(count)
 
     steps = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)

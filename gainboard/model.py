@@ -90,6 +90,7 @@ RATE_CELLS = Table(
 HISTORY_TABLES = (SKILLING, BOSSING, CLUES, PLAYER_STATS)
 STORED_TABLES = (PLAYERS, *HISTORY_TABLES)
 ALL_TABLES = (*STORED_TABLES, PLAYER_DOCS, COMPETITION_DOCS, RATES, RATE_CELLS)
+TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}
 
 # Readings follow the time they were ingested; the id settles those of the same second.
 READING_ORDER = ("created_date", "id")

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gainboard.functions.values import constant
 from gainboard.model import BOSS, BOSSING, PLAYER_STATS, PLAYERS
 from gainboard.models.vectors import (
     by_name,
@@ -63,7 +64,7 @@ def _boss_effects(observed: DataFrame) -> tuple[list[str], np.ndarray]:
     names, counts, sums = map(list, zip(*totals, strict=True))
     fought = to_vectors(
         observed.withColumn("fought", F.lit(1)),
-        *(["player_id"], "boss_name", "fought", names),
+        ["player_id"], "boss_name", "fought", names,
         F.expr("sum(log_gain) AS total"),
         F.expr("sqrt(count(*) + 1) AS damping"),
     )
@@ -91,7 +92,7 @@ def fit_boss_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     snapshots = to_vectors(
         last_copies(rows, snapshot, "item").rows,
-        *(snapshot, "boss_name", "kills", names),
+        snapshot, "boss_name", "kills", names,
         F.expr("max(ehb) AS ehb"),
         F.expr("bool_and(kills IS NOT NULL) FILTER (WHERE boss_name IS NOT NULL) AS complete"),
     )
@@ -102,6 +103,6 @@ def fit_boss_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("kills > 0")
         .groupBy("slot")
         .agg(F.expr("count(*) AS samples"))
-        .select(F.get(F.lit(names).cast("array<string>"), "slot").alias("boss_name"), "samples")
+        .select(F.get(constant(names, "array<string>"), "slot").alias("boss_name"), "samples")
         .withColumn("hours_per_kill", by_name(names, weights, "boss_name"))
     )

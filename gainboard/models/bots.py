@@ -37,7 +37,7 @@ def daily_habits(player_stats: DataFrame) -> DataFrame:
         .groupBy("player_id", F.expr("date(snapshot_date) AS day"))
         .agg(F.expr("max(snapshot_date) AS taken"), F.expr("max(ehp + ehb) AS hours"))
         .selectExpr(
-            *("player_id", "taken", f"lag(taken) {by_day} AS taken_before"),
+            "player_id", "taken", f"lag(taken) {by_day} AS taken_before",
             f"greatest(hours - lag(hours) {by_day}, 0) AS rise",
         )
         .withColumn("span", hours_between("taken_before", "taken") / 24)
@@ -52,7 +52,7 @@ def daily_habits(player_stats: DataFrame) -> DataFrame:
     )
     variation = "sqrt(greatest(squares * days / (gained * gained) - 1, 0))"
     return sums.where("gained > 0").selectExpr(
-        *("player_id", "days", "gained / days AS hours_per_day"),
+        "player_id", "days", "gained / days AS hours_per_day",
         f"if(steps >= 3, {variation}, NULL) AS variation",
         "active_days / days AS active_share",
     )
@@ -97,8 +97,8 @@ def bot_suspects(spark: SparkSession, data_dir: str, threshold: float = SUSPECT_
 
     total = "aggregate(excess.sigmas, 0D, (total, sigmas) -> total + sigmas)"
     scored = players.withColumn("excess", F.array(*excess)).selectExpr(
-        *("player_id", "rsn", "team", "days", "hours_per_day", "variation", "active_share"),
-        *("concentration", "top_metric"),
+        "player_id", "rsn", "team", "days", "hours_per_day", "variation", "active_share",
+        "concentration", "top_metric",
         f"{total} * days / (days + {HALF_TRUST_DAYS}) AS score",
         "if(array_max(excess).sigmas > 0, array_max(excess).habit, NULL) AS main_reason",
     )

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.model import OVERALL, PLAYERS, SKILLING
@@ -42,7 +42,7 @@ def predict_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict_leaving_out(profiles: DataFrame, size: int) -> DataFrame:
-    def power_sums(power: int):
+    def power_sums(power: int) -> Column:
         return F.expr(f"array({', '.join(f'sum(pow(features[{n}], {power}))' for n in range(size))})")
 
     labelled = profiles.where("build IS NOT NULL").groupBy("build")

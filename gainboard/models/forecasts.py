@@ -44,7 +44,7 @@ def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetim
     player had been read by then. The gain is null if the week has no reading.
     """
     readings = player_stats.select(
-        *("player_id", *READING_ORDER),
+        "player_id", *READING_ORDER,
         F.expr("ehp + ehb AS hours"),
         (hours_between(timestamp_literal(cutoff), "created_date") / 24).alias("day"),
     ).where(f"hours IS NOT NULL AND day < {WEEK}")
@@ -53,7 +53,7 @@ def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetim
         .neighbours({"previous_hours": "hours", "previous_day": "day"}, {"next_day": "day"})
         .rows.selectExpr("*", f"explode(array(-{WEEK}, 0)) AS origin")
         .selectExpr(
-            *("player_id", "origin", "hours"),
+            "player_id", "origin", "hours",
             "origin - day AS age",
             "origin - next_day AS next_age",
             "coalesce(day - previous_day, 0) AS span",

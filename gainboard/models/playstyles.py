@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gainboard.functions.values import constant
 from gainboard.model import BOSS, BOSSING, OVERALL, PLAYERS, SKILL, SKILLING
 from gainboard.models.vectors import catalogue, sum_of, to_vectors
 from gainboard.operators.players import attach_players
@@ -43,13 +44,13 @@ def playstyle_clusters(
     else:
         grouped = _best_model(profiles, clusters).transform(profiles)
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    shares = F.map_from_arrays(F.lit(names).cast("array<string>"), mean).alias("shares")
+    shares = F.map_from_arrays(constant(names, "array<string>"), mean).alias("shares")
     centres = publish(grouped.groupBy("cluster").agg(F.expr("count(*) AS players"), shares), output)
 
     gaps = "zip_with(profile, map_values(shares), (own, mean) -> own - mean)"
     # One row per cluster.
     return grouped.join(F.broadcast(centres), "cluster").selectExpr(
-        *("rsn", "total_hours", "bigint(cluster) AS cluster"),
+        "rsn", "total_hours", "bigint(cluster) AS cluster",
         f"sqrt({sum_of(gaps, 'x * x')}) AS distance",
     )
 

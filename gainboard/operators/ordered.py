@@ -173,7 +173,7 @@ def _slice_of_row(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str])
 
     The cuts become a constant of the plan, so every branch and every retry sees the same slices.
     """
-    fields = [key_hash(hot.keys), *map(as_column, order)]
+    fields = [F.expr(key_hash(hot.keys)), *map(as_column, order)]
     place = F.struct(*(field.alias(f"f{i}") for i, field in enumerate(fields)))
     fraction = min(1.0, SAMPLES_PER_SLICE / hot.slice_rows)
     spacing = max(1, round(fraction * hot.slice_rows))

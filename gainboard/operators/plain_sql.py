@@ -78,7 +78,7 @@ def _judged(table: str, content: str, json_type: str) -> str:
 ENTRANTS = f"""
 lists AS ({_judged("competition_docs", "$.participations", "ARRAY")}
 ), entrants AS (
-    SELECT * EXCLUDE (entry, slug), replace({title_case("slug")}, '_', '') AS build
+    SELECT * EXCLUDE (entry), replace({title_case("slug")}, '_', '') AS build
     FROM (SELECT *, entry ->> '$.participation.player.display_name' AS rsn,
                  entry ->> '$.participation.data.team_name' AS team,
                  entry ->> '$.participation.player.build' AS slug

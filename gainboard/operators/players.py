@@ -43,7 +43,7 @@ def resolve_player_ids(
 
 def new_players(entrants: DataFrame, players: DataFrame) -> DataFrame:
     """The entrants, one row per name, whose exact `rsn` isn't on the roster."""
-    return entrants.join(players.select("rsn"), "rsn", "left_anti")
+    return entrants.join(players.select("rsn"), "rsn", "left_anti").select(*entrants.columns)
 
 
 def in_teams(players: DataFrame) -> DataFrame:

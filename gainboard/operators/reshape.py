@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gainboard.functions.values import constant
+
 _FIRST_SEEN = "min(struct(team IS NULL, team, rsn)) AS first_seen"
 
 
@@ -43,23 +45,26 @@ def pivot_metrics(
 ) -> DataFrame:
     """One row per `index`, with a struct `block_<n>` of the `values` for the n-th of `metrics`.
 
-    Cells are copied, never combined: a metric without a row gives null, and one with two rows
-    fails the job.
+    Other metrics are ignored. Cells are copied, never combined: a metric without a row gives null,
+    and one with two rows fails the job.
     """
-    if not metrics:
-        return rows.select(*index).distinct()
-    # One struct per metric plans and runs much faster than one aggregate per metric and value.
-    numbers = range(len(metrics))
-    pivoted = (
-        rows.groupBy(*index)
-        .pivot(metric, list(metrics))
-        .agg(F.first(F.struct(*values)), F.count(F.lit(1)))
-        .toDF(*index, *(f"{part}_{n}" for n in numbers for part in ("block", "rows")))
+    # A list of at most one cell per metric is three times as fast as `pivot`, which tests every row
+    # against every metric.
+    slot = F.array_position(constant(list(metrics), "array<string>"), F.col(metric))
+    cell = F.struct(F.expr("_slot - 1 AS slot"), F.struct(*values))
+    gathered = (
+        rows.withColumn("_slot", slot)
+        .where("_slot > 0")
+        .groupBy(*index)
+        .agg(F.collect_list(cell).alias("_cells"))
+    )
+    place = f"to_json(struct({', '.join(f'`{name}`' for name in index)}))"
+    unique = "size(array_distinct(_cells.slot)) = size(_cells)"
+    return (
+        gathered.where(f"assert_true({unique}, concat('two rows for one cell at ', {place})) IS NULL")
+        .withColumn("_cells", F.map_from_entries("_cells"))
+        .selectExpr("* EXCEPT (_cells)", *(f"_cells[{n}] AS block_{n}" for n in range(len(metrics))))
     )
-    most_rows = f"greatest(0, {', '.join(f'rows_{n}' for n in numbers)})"
-    where = f"to_json(struct({', '.join(f'`{name}`' for name in index)}))"
-    unique = f"assert_true({most_rows} <= 1, concat('two rows for one cell at ', {where})) IS NULL"
-    return pivoted.where(unique).select(*index, *(f"block_{n}" for n in numbers))
 
 
 def layout_wide(
@@ -109,7 +114,7 @@ def unpivot_metrics(
         .where(" OR ".join(f"_block.`{value}` IS NOT NULL" for value in values))
         .select(
             *index,
-            F.get(F.lit(list(metrics)).cast("array<string>"), "_number").alias(metric),
+            F.get(constant(list(metrics), "array<string>"), "_number").alias(metric),
             F.expr("_number + 1L AS block_position"),
             "_block.*",
         )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gainboard.functions.values import constant
 from gainboard.model import FAMILIES, Family
 from gainboard.operators.selection import exclude_metrics
 from gainboard.operators.skew import join_lookup
@@ -44,15 +45,11 @@ def bind_positional_rates(order: DataFrame, rate_cells: DataFrame) -> DataFrame:
 
     `order` has family, metric and position. Adds `cell`, such as `O3`, and its `rate`.
     """
-    starts = F.create_map(
-        *(
-            part
-            for family in FAMILIES
-            for part in (F.lit(family.name), F.struct(*map(F.lit, family.first_rate_cell)))
-        )
-    )
-    placed = order.withColumn("start", starts[F.col("family")]).selectExpr(
-        *order.columns, "start.col1 AS sheet_column", "start.col2 + position - 1 AS sheet_row"
+    family = F.col("family")
+    columns = constant({f.name: f.first_rate_cell[0] for f in FAMILIES}, "map<string, string>")
+    first_rows = constant({f.name: f.first_rate_cell[1] for f in FAMILIES}, "map<string, bigint>")
+    placed = order.withColumns(
+        {"sheet_column": columns[family], "sheet_row": first_rows[family] + F.col("position") - 1}
     )
     return placed.join(rate_cells, ["sheet_column", "sheet_row"], "left").selectExpr(
         *order.columns, "concat(sheet_column, sheet_row) AS cell", "rate"

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gainboard.functions.values import constant
 from gainboard.sources.outputs import materialize
 
 # Session setting that fixes how many rows of one key a task gets. Without it, that is a quarter of
@@ -41,9 +42,9 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """One number for any kind of key, nulls included. A collision only splits a key needlessly."""
-    return F.xxhash64(F.lit(0), *keys)
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for one number per key of any kind, nulls included. A collision only splits needlessly."""
+    return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,14 @@ class HotKeys:
     slice_rows: float
 
     def contains_row(self) -> Column:
-        return key_hash(self.keys).isin(list(self.sizes))
+        return F.expr(f"{key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.sizes)})")
 
     def slices_of_row(self) -> Column:
         """Into how many slices the row's key should be split."""
         counts = [math.ceil(size / self.slice_rows) for size in self.sizes.values()]
-        index = F.array_position(F.lit(list(self.sizes)), key_hash(self.keys)).cast("int")
-        return F.when(self.contains_row(), F.get(F.lit(counts), index - 1)).otherwise(1)
+        hashes = constant(list(self.sizes), "array<bigint>")
+        index = F.array_position(hashes, F.expr(key_hash(self.keys))).cast("int") - 1
+        return F.when(self.contains_row(), F.get(constant(counts, "array<int>"), index)).otherwise(1)
 
 
 def find_hot_keys(
@@ -77,7 +79,7 @@ def find_hot_keys(
     fixed = int(conf.get(SLICE_ROWS_SETTING, "0"))
     fraction = min(1.0, SAMPLES_PER_SLICE / (fixed or min_slice_rows))
     largest = (
-        rows.select(key_hash(keys).alias("key"))
+        rows.selectExpr(f"{key_hash(keys)} AS key")
         .sample(fraction, SAMPLE_SEED)
         .rollup("key")
         .agg((F.count("*") / fraction).alias("size"))

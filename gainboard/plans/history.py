@@ -26,7 +26,7 @@ from gainboard.operators.players import attach_players
 from gainboard.operators.ranking import number_rows
 from gainboard.operators.reshape import layout_wide, pivot_metrics
 from gainboard.operators.selection import last_copies
-from gainboard.plans.reports import sort_report
+from gainboard.plans.reports import report_order
 from gainboard.sources.outputs import publish
 from gainboard.sources.tables import scan_table
 
@@ -98,8 +98,8 @@ def sort_history(
     bossing, players = scan_table(spark, data_dir, BOSSING), scan_table(spark, data_dir, PLAYERS)
     columns = ["id", "team", "rsn", "boss_name", "kills", "created_date"]
     named = attach_players(bossing, players, spread_by=["id"]).select(*columns)
-    written = publish(sort_report(named, "boss_name", *READING_ORDER), output, fmt, "position")
-    return written.select("position", *columns)
+    in_order = named.orderBy(report_order("boss_name", *READING_ORDER))
+    return publish(in_order, output, fmt, position="position").select("position", *columns)
 
 
 def sort_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:

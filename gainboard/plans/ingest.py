@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -12,119 +13,105 @@ from pyspark.sql import functions as F
 from gainboard.defaults import RUN_TIME
 from gainboard.functions.labels import enum_name, metric_label
 from gainboard.model import (
-    BOSSING,
-    CLUES,
+    BOSS,
+    CLUE,
     FAMILIES,
     HISTORY_TABLES,
     PLAYER_DOCS,
     PLAYER_STATS,
-    SKILLING,
+    SKILL,
+    Family,
     Table,
 )
 from gainboard.operators.ranking import explode_with_ids
 from gainboard.plans.intake import accepted, take_back_rostered, take_in, unfinished
-from gainboard.plans.storage import MIGRATION_BATCH, trial_store
+from gainboard.plans.storage import trial_store
 from gainboard.session import run_together
 from gainboard.sources.documents import PLAYER, read_landed, usable_documents
 from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
 
-# The word in an activity's label that sends it to a table. Both can apply; with neither, it's dropped.
-ACTIVITY_ROUTES = {CLUES: "Clue", BOSSING: "Guardian"}
+# The sections of a snapshot, and what each calls its counter.
+SECTIONS = {"skills": "experience", "bosses": "kills", "activities": "score"}
 
 SNAPSHOT_DATE = "try_cast(body.latest_snapshot.created_at AS TIMESTAMP_NTZ) AS snapshot_date"
 
+# The service sends no clue hours.
+TOTALS = "struct(body.player.ehb, body.player.ehp, double(NULL) AS ehc)"
 
-def _section(name: str, reading: Callable[[Column, Column], Mapping[str, Column]]) -> Column:
-    """A section's entries in payload order, each as the struct that `reading(slug, entry)` names."""
 
-    def as_struct(entry: Column) -> Column:
-        fields = reading(entry["key"], entry["value"])
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
+@dataclass(frozen=True)
+class Route:
+    """Which entries of a snapshot's section become readings of a family."""
 
-    entries = F.expr(f"coalesce(map_entries(body.latest_snapshot.data.{name}), array())")
-    return F.transform(entries, as_struct)
+    section: str
+    family: Family
+    hours: str
+    """SQL for the hours of an `entry`."""
+    word: str | None = None
+    """What an entry's label must contain. None takes all."""
 
+    def takes(self, slug: str) -> str:
+        """SQL for whether a slug goes this way. A label has a capital wherever a word begins."""
+        return rf"{slug} RLIKE r'(?i)(?<!\p{{L}}){self.word}'" if self.word else "true"
 
-def flatten_skills() -> Column:
-    """A document's skills, as an array of `skilling` readings."""
-    return _section(
-        "skills",
-        lambda slug, skill: {
-            "skill_name": enum_name(slug),
-            "exp": skill["experience"],
-            "ehp": skill["ehp"],
-            "rank": skill["rank"],
-        },
-    )
 
+SKILLS = Route("skills", SKILL, hours="entry.value.ehp")
+BOSSES = Route("bosses", BOSS, hours="entry.value.ehb")
+GUARDIANS = Route("activities", BOSS, hours="0", word="Guardian")
+CLUE_TYPES = Route("activities", CLUE, hours="NULL", word="Clue")
+# In the order that ids are given. An activity can take both of its routes, or neither.
+ROUTES = (SKILLS, BOSSES, GUARDIANS, CLUE_TYPES)
 
-def flatten_bosses() -> Column:
-    """A document's bosses, as an array of `bossing` readings."""
-    return _section(
-        "bosses",
-        lambda slug, boss: {
-            "boss_name": metric_label(slug),
-            "kills": boss["kills"],
-            "ehb": boss["ehb"],
-            "rank": boss["rank"],
-        },
-    )
+
+def _entries(section: str, hours: str = "NULL", keep: str = "true") -> str:
+    """SQL for a section's entries in payload order: section, slug, amount, hours and rank."""
+    entries = f"coalesce(map_entries(body.latest_snapshot.data.{section}), array())"
+    return f"""transform(filter({entries}, entry -> {keep}), entry -> struct(
+        '{section}' AS section, entry.key AS slug, entry.value.{SECTIONS[section]} AS amount,
+        double({hours}) AS hours, entry.value.rank AS rank))"""
 
 
-def route_guardians() -> Column:
-    """The activities that count as bosses, as `bossing` readings. They earn no hours."""
-    activities = _section(
-        "activities",
-        lambda slug, activity: {
-            "boss_name": metric_label(slug),
-            "kills": activity["score"],
-            "ehb": F.lit(0.0),
-            "rank": activity["rank"],
-        },
+def _stored_name() -> Column:
+    return F.when(F.expr("section = 'skills'"), enum_name("slug")).otherwise(metric_label("slug"))
+
+
+def _polls(documents: DataFrame, readings: str) -> DataFrame:
+    return documents.selectExpr(
+        "doc_seq", "player_id", SNAPSHOT_DATE, "created_date", f"{readings} AS readings"
     )
-    return F.filter(activities, lambda row: row["boss_name"].contains(ACTIVITY_ROUTES[BOSSING]))
 
 
-def union_boss_rows() -> Column:
-    """All of a document's `bossing` readings: its bosses, then the activities that count as such."""
-    return F.concat(flatten_bosses(), route_guardians())
+def _routed(documents: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    parts = (_entries(route.section, route.hours, route.takes("entry.key")) for route in routes)
+    return _polls(documents, f"concat({', '.join(parts)})")
 
 
-def route_clues() -> Column:
-    """The activities that are clue types, as `clues` readings with their own rank."""
-    activities = _section(
-        "activities",
-        lambda slug, activity: {
-            "clue_type": metric_label(slug),
-            "clue_completions": activity["score"],
-            "rank": activity["rank"],
-        },
-    )
-    return F.filter(activities, lambda row: row["clue_type"].contains(ACTIVITY_ROUTES[CLUES]))
+def _as_readings(entries: DataFrame, family: Family) -> DataFrame:
+    columns = {family.metric: _stored_name(), family.counter: F.col("amount")}
+    if family.hours:
+        columns[family.hours] = F.col("hours")
+    return entries.withColumns(columns).drop("section", "slug", "amount", "hours")
 
 
-def extract_totals() -> Column:
-    """A document's one `player_stats` reading. The service sends no clue hours, so `ehc` is null."""
-    return F.expr("array(struct(body.player.ehb, body.player.ehp, double(NULL) AS ehc))")
+def flatten_readings(documents: DataFrame, *routes: Route) -> DataFrame:
+    """One row per entry of accepted documents that takes one of a family's `routes`, without ids."""
+    entries = _routed(documents, routes).selectExpr("* EXCEPT (readings)", "inline(readings)")
+    return _as_readings(entries, routes[0].family)
 
 
-READINGS_FOR = {
-    SKILLING: flatten_skills,
-    BOSSING: union_boss_rows,
-    CLUES: route_clues,
-    PLAYER_STATS: extract_totals,
-}
+def extract_totals(documents: DataFrame) -> DataFrame:
+    """One row per accepted document with its lifetime hours, without ids."""
+    return _polls(documents, TOTALS).selectExpr("* EXCEPT (readings)", "readings.*")
 
 
 def history_rows(documents: DataFrame, table: Table, last_id: int) -> DataFrame:
     """The rows that accepted documents add to a table, with ids by `doc_seq` and payload order."""
-    polls = documents.select(
-        *("doc_seq", "player_id", "created_date"),
-        F.expr(SNAPSHOT_DATE),
-        READINGS_FOR[table]().alias("readings"),
-    )
-    return explode_with_ids(polls, "readings", ["doc_seq"], last_id)
+    if table is PLAYER_STATS:
+        return explode_with_ids(_polls(documents, f"array({TOTALS})"), "readings", ["doc_seq"], last_id)
+    routes = [route for route in ROUTES if route.family.table is table]
+    entries = explode_with_ids(_routed(documents, routes), "readings", ["doc_seq"], last_id)
+    return _as_readings(entries, routes[0].family)
 
 
 def append_documents(store: Store, documents: DataFrame, run_time: datetime) -> None:
@@ -155,14 +142,16 @@ def _finish_batches(store: Store) -> None:
 def _last_id(store: Store, table: Table) -> int:
     """The table's largest id, or 0.
 
-    Ingest continues after all that is stored, so nothing older than its latest rows needs reading.
+    Ingest continues after all that is stored, so if its latest batch has rows, nothing older needs
+    to be read.
     """
     rows = store.read_with_layout(table)
-    ingested = set(store.intake(PLAYER).batches())
-    for batch in reversed(store.table(table).current()):
-        if batch in ingested and not store.table(table).read_batch(batch).isEmpty():
-            rows = rows.where(F.col("batch") >= batch)
-            break
+    ingested = store.table(table).current().keys() & store.intake(PLAYER).batches()
+    if ingested:
+        recent = rows.where(f"batch >= {max(ingested)}")
+        last_id, has_rows = recent.selectExpr("max(id)", f"any(batch = {max(ingested)})").first()
+        if has_rows:
+            return last_id
     return rows.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
@@ -171,29 +160,25 @@ def ingested_rows(store: Store) -> DataFrame:
     families = {family.table: family for family in FAMILIES}
 
     def uniform(table: Table) -> DataFrame:
-        rows = store.table(table).read().where(F.col("batch") != MIGRATION_BATCH)
+        rows = store.table(table).read().where("doc_seq IS NOT NULL")
         if family := families.get(table):
             rows = rows.withColumnsRenamed({family.metric: "metric", family.counter: "amount"})
-        return rows.where("doc_seq IS NOT NULL").withColumn("table_name", F.lit(table.name))
+        return rows.withColumn("table_name", F.lit(table.name))
 
     together = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(together, map(uniform, HISTORY_TABLES)).select(
-        *("table_name", "id", "doc_seq", "player_id", "metric", "amount", "ehp", "ehb", "rank"),
-        *("snapshot_date", "created_date"),
+        "table_name", "id", "doc_seq", "player_id", "metric", "amount", "ehp", "ehb", "rank",
+        "snapshot_date", "created_date",
     )
 
 
 def read_player_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per usable document in a landing folder: its totals and the size of its sections."""
-    sections = (
-        f"bigint(greatest(size(body.latest_snapshot.data.{name}), 0)) AS {name}"
-        for name in ("skills", "bosses", "activities")
-    )
     return usable_documents(read_landed(spark, folder, PLAYER), PLAYER).selectExpr(
-        *("doc_seq", "rsn", "fetched_at", SNAPSHOT_DATE),
+        "doc_seq", "rsn", "fetched_at", SNAPSHOT_DATE,
         "nanvl(body.player.ehp, NULL) AS ehp",
         "nanvl(body.player.ehb, NULL) AS ehb",
-        *sections,
+        *(f"greatest(size(body.latest_snapshot.data.{name}), 0L) AS {name}" for name in SECTIONS),
         "body.latest_snapshot.data.skills['overall'].experience AS overall_exp",
     )
 
@@ -205,33 +190,28 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, run_time: datetime = RU
     return ingested_rows(store).drop("doc_seq")
 
 
+def metric_entries(documents: DataFrame) -> DataFrame:
+    """Every entry of usable documents, routed or not: `doc_seq`, `section`, `slug` and `amount`."""
+    entries = documents.selectExpr("doc_seq", f"inline(concat({', '.join(map(_entries, SECTIONS))}))")
+    return entries.drop("hours", "rank")
+
+
 def metric_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric that the service sends, with its stored name and the table it goes to.
 
     This is where a new activity that ingest drops, or stores twice, shows up.
     """
-    counters = {"skills": "experience", "bosses": "kills", "activities": "score"}
-    sections = ", ".join(
-        f"""transform(coalesce(map_entries(body.latest_snapshot.data.{section}), array()),
-                e -> struct('{section}' AS section, e.key AS slug, e.value.{counter} AS amount))"""
-        for section, counter in counters.items()
+    tables = ", ".join(
+        f"if(section = '{route.section}' AND {route.takes('slug')}, '{route.family.table.name}', NULL)"
+        for route in ROUTES
     )
-    documents = usable_documents(scan_table(spark, data_dir, PLAYER_DOCS), PLAYER)
-    metrics = (
-        documents.selectExpr(f"inline(concat({sections}))")
+    return (
+        metric_entries(usable_documents(scan_table(spark, data_dir, PLAYER_DOCS), PLAYER))
         .groupBy("section", "slug")
         .agg(F.expr("count(*) AS entries"), F.expr("count_if(amount < 0) AS unranked"))
-    )
-    label = F.when(F.col("section") == "skills", enum_name("slug")).otherwise(metric_label("slug"))
-    routes = ", ".join(
-        f"if(contains(label, '{word}'), '{table.name}', NULL)"
-        for table, word in ACTIVITY_ROUTES.items()
-    )
-    targets = f"""
-        CASE section WHEN 'skills' THEN array('{SKILLING.name}')
-                     WHEN 'bosses' THEN array('{BOSSING.name}')
-                     ELSE array_compact(array({routes})) END"""
-    routed = metrics.withColumn("label", label).selectExpr("*", f"explode_outer({targets}) AS route")
-    return routed.selectExpr(
-        "section", "slug", "coalesce(route, 'dropped') AS target", "label", "entries", "unranked"
+        .withColumn("label", _stored_name())
+        .selectExpr("*", f"explode_outer(array_compact(array({tables}))) AS route")
+        .selectExpr(
+            "section", "slug", "coalesce(route, 'dropped') AS target", "label", "entries", "unranked"
+        )
     )

@@ -108,7 +108,7 @@ def quarantine_documents(
         take_in(store, kind, scan_table(spark, data_dir, kind.envelope), run_time)
         return quarantined(store, kind).select(
             F.lit(kind.name).alias("source"),
-            *("doc_seq", "reason", "deliveries", "fetched_at", "error", "payload"),
+            "doc_seq", "reason", "deliveries", "fetched_at", "error", "payload",
         )
 
     return reduce(DataFrame.unionByName, run_together(spark, refused, DOCUMENT_KINDS))

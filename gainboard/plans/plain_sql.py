@@ -242,15 +242,15 @@ WHERE b.created_date >= '2025-03-17' AND kills >= 100 AND boss_name <> 'Ka''Veth
 GROUP BY ALL
 """
 
-_SNAPSHOT_SKILLS = ("Overall", "Firemaking", "Agility", "Mining", "Slayer")
-_SNAPSHOT_CELLS = ", ".join(
+SNAPSHOT_SKILLS = ("Overall", "Firemaking", "Agility", "Mining", "Slayer")
+SNAPSHOT_CELLS = ", ".join(
     f"max({value}) FILTER (skill_name = '{skill}') AS {value}_{skill}"
-    for skill in _SNAPSHOT_SKILLS
+    for skill in SNAPSHOT_SKILLS
     for value in ("exp", "rank")
 )
 SKILLS_BY_SNAPSHOT_SQL = f"""
-SELECT player_id, snapshot_date, {_SNAPSHOT_CELLS}
-FROM (SELECT * FROM skilling WHERE snapshot_date IS NOT NULL AND skill_name IN {_SNAPSHOT_SKILLS}
+SELECT player_id, snapshot_date, {SNAPSHOT_CELLS}
+FROM (SELECT * FROM skilling WHERE snapshot_date IS NOT NULL AND skill_name IN {SNAPSHOT_SKILLS}
       QUALIFY id = max(id) OVER (PARTITION BY player_id, snapshot_date, skill_name))
 GROUP BY ALL
 """

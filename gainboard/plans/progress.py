@@ -27,8 +27,8 @@ def history_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skill reading with its change since the previous one and the gain so far."""
     skilling = scan_table(spark, data_dir, SKILLING)
     return with_cumulative(skilling, SKILL.series, SKILL.measures).select(
-        *("id", *SKILL.series, "created_date", "exp"),
-        *("delta_exp", "cumulative_exp", "delta_ehp", "cumulative_ehp", "is_latest"),
+        "id", *SKILL.series, "created_date", "exp",
+        "delta_exp", "cumulative_exp", "delta_ehp", "cumulative_ehp", "is_latest",
     )
 
 
@@ -37,9 +37,9 @@ def progress_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = stack_families(scan_history(spark, data_dir))
     progress = series_progress(readings, STACKED_SERIES, ["amount"])
     return attach_players(progress, scan_table(spark, data_dir, PLAYERS)).selectExpr(
-        *("family", "rsn", "metric", "team", "amount"),
-        *("delta_amount AS delta", "cumulative_amount AS cumulative"),
-        *("readings", "first_date", "last_date"),
+        "family", "rsn", "metric", "team", "amount",
+        "delta_amount AS delta", "cumulative_amount AS cumulative",
+        "readings", "first_date", "last_date",
     )
 
 
@@ -89,6 +89,6 @@ def report_changes(spark: SparkSession, data_dir: str, as_of: datetime = LAST_WE
         .where("NOT (old_completions <=> new_completions AND old_gain <=> new_gain)")
     )
     return attach_players(versions, scan_table(spark, data_dir, PLAYERS), ["rsn"]).selectExpr(
-        *("rsn", "clue_type", "if(old_gain IS NULL, 'added', 'updated') AS change"),
-        *("old_completions", "new_completions", "old_gain", "new_gain"),
+        "rsn", "clue_type", "if(old_gain IS NULL, 'added', 'updated') AS change",
+        "old_completions", "new_completions", "old_gain", "new_gain",
     )

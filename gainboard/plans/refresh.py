@@ -101,7 +101,7 @@ def run_digest(players: DataFrame, published: Mapping[str, DataFrame]) -> DataFr
         digest = digest.join(part, "rsn", "left")
     counts = ["skills", "bosses", "clue_types"]
     return digest.fillna(0, counts).select(
-        *("player_id", "rsn", "team", *counts),
-        *("exp_gain", "kills_gain", "clues_gain", "focus_gain"),
-        *("cumulative_ehp", "cumulative_ehb", "last_update", "ehb", "ehp", "ehc"),
+        "player_id", "rsn", "team", *counts,
+        "exp_gain", "kills_gain", "clues_gain", "focus_gain",
+        "cumulative_ehp", "cumulative_ehb", "last_update", "ehb", "ehp", "ehc",
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import format_timestamp
+from gainboard.functions.values import constant
 from gainboard.model import BOSS, CLUE, FOCUS_SKILLS, PLAYER_STATS, PLAYERS, SKILL, Family
 from gainboard.operators.players import attach_players
 from gainboard.operators.reshape import (
@@ -93,9 +94,9 @@ def publish_wide_report(
     return unpivot_metrics(written, ["rsn", "team", "row_position"], metric, value_types, metrics)
 
 
-def sort_report(rows: DataFrame, *then: str) -> DataFrame:
-    """Sort by team, with players who have none last, then by name."""
-    return rows.orderBy(F.asc_nulls_last("team"), "rsn", *then)
+def report_order(*then: str) -> list[Column | str]:
+    """By team, with players who have none last, then by name."""
+    return [F.asc_nulls_last("team"), "rsn", *then]
 
 
 def publish_totals_report(
@@ -103,8 +104,8 @@ def publish_totals_report(
 ) -> DataFrame:
     """Write each player's lifetime hours by team and name, and return them with `row_position`."""
     progress = series_progress(player_stats, ["player_id"], TOTALS_MEASURES)
-    rows = sort_report(attach_players(progress, players), "player_id").select(
-        *("rsn", "team"),
+    rows = attach_players(progress, players).orderBy(report_order("player_id")).select(
+        "rsn", "team",
         *progress_values(TOTALS_MEASURES),
         format_timestamp("last_date").alias("created_date"),
     )
@@ -170,7 +171,7 @@ def report_headers(
     series = stack_families(scan_history(spark, data_dir)).select(*STACKED_SERIES).distinct()
     named = attach_players(series, scan_table(spark, data_dir, PLAYERS))
 
-    def if_shown(report: WideReport):
+    def if_shown(report: WideReport) -> Column:
         shown = F.col("family") == report.family.name
         if report.only is not None:
             shown &= is_named("metric", report.only)
@@ -179,7 +180,7 @@ def report_headers(
     named = named.withColumn("report", F.explode(F.array(*map(if_shown, reports))))
     blocks = metric_order(named.where("report IS NOT NULL"), "metric", within=["report"])
 
-    values = F.create_map(*(F.lit(part) for r in reports for part in (r.name, r.values)))
+    values = constant({report.name: report.values for report in reports}, "map<string, array<string>>")
     cells = (
         blocks.withColumn("block", values[F.col("report")])
         .selectExpr("*", "posexplode(block) AS (offset, value)")

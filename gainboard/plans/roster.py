@@ -42,6 +42,11 @@ def named_entrants(documents: DataFrame, *carried: str) -> DataFrame:
     return flatten_roster(documents, *carried).where("rsn IS NOT NULL")
 
 
+def first_entries(documents: DataFrame) -> DataFrame:
+    """Each name's first participation in documents that have their `created_date`."""
+    return first_per_key(named_entrants(documents, "created_date"), ["rsn"], ["doc_seq", "position"])
+
+
 def read_competitions(
     spark: SparkSession, folder: str, competition_id: int | None = None
 ) -> DataFrame:
@@ -72,9 +77,8 @@ def append_players(store: Store, documents: DataFrame, run_time: datetime) -> No
     """
     take_in(store, COMPETITION, documents, run_time)
     for batch in unfinished(store, COMPETITION, [PLAYERS]):
-        entrants = named_entrants(accepted(store, COMPETITION, batch), "created_date")
-        first_seen = first_per_key(entrants, ["rsn"], ["doc_seq", "position"])
-        store.append(PLAYERS, batch, as_new_players(first_seen, store.read(PLAYERS)))
+        entrants = first_entries(accepted(store, COMPETITION, batch))
+        store.append(PLAYERS, batch, as_new_players(entrants, store.read(PLAYERS)))
 
 
 def upsert_players(store: Store, documents: DataFrame, run_time: datetime) -> DataFrame:

@@ -19,10 +19,7 @@ MIGRATION_BATCH = 0
 
 def trial_store(spark: SparkSession, data_dir: str) -> Store:
     """A scratch store that continues from the tables in `data_dir` and leaves them untouched."""
-    store = Store(spark, scratch_path(spark, "store"))
-    if any(map(Store(spark, data_dir).holds, STORED_TABLES)):
-        return migrate(store, data_dir)
-    return store.create(base=data_dir)
+    return Store(spark, scratch_path(spark, "store")).create(base=data_dir)
 
 
 def load_rows(store: Store, table: Table, batch: int, rows: DataFrame) -> None:

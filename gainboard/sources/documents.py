@@ -6,7 +6,7 @@ text in `payload`. Rows with the same `doc_seq` are repeated deliveries of one d
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +136,15 @@ def parse_documents(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     )
 
 
+def judge_fetches(documents: DataFrame) -> DataFrame:
+    """Player documents with their `reason` in place of the payload.
+
+    This only checks the JSON, which is over twice as fast as building the body from it.
+    """
+    outline = replace(PLAYER, body="STRUCT<latest_snapshot: STRUCT<data: STRUCT<>>>")
+    return parse_documents(documents, outline).drop("payload", "body")
+
+
 def split_failed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part parsed documents into the usable ones and the failed ones with their raw payload."""
     usable = parsed.where("reason IS NULL").drop("reason", "error", "payload")

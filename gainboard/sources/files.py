@@ -25,6 +25,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of an existing path, which means the same from any working directory."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    return system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gainboard.sources.files import scratch_path
+from gainboard.sources import files
 
 FORMATS = ("parquet", "csv")
 
@@ -28,13 +28,25 @@ CSV_DIALECT = {
 
 
 def write_report(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Create the output at `path`, or replace it wholly. Sorted rows keep their order across files."""
+    """Create the output at `path`, or replace an earlier one wholly. Sorted rows keep their order.
+
+    A path that holds anything but a written output is refused, so a slip can't cost other files.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {fmt!r}")
+    if _holds_other_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is not an earlier output, and won't be replaced")
     options = CSV_DIALECT if fmt == "csv" else {}
     rows.write.format(fmt).options(**options).mode("overwrite").save(path)
 
 
+def _holds_other_files(spark: SparkSession, path: str) -> bool:
+    if files.is_file(spark, path):
+        return True
+    names = (found.rsplit("/", 1)[-1] for found in files.glob(spark, f"{path}/*"))
+    return not all(name.startswith(("part-", "_SUCCESS", "_temporary")) for name in names)
+
+
 def read_report(
     spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet"
 ) -> DataFrame:
@@ -56,7 +68,7 @@ def publish(
     `position` names a column to add, which numbers the rows from 1 as they lie in the files.
     """
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "output")
+    path = path or files.scratch_path(spark, "output")
     write_report(rows, path, fmt)
     written = read_report(spark, path, rows.schema, fmt)
     return _with_file_position(written, fmt, position) if position else written
@@ -65,7 +77,7 @@ def publish(
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared storage, where they outlive any executor, and cut the lineage."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = files.scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -40,19 +40,15 @@ class Store:
     def create(self, base: str | None = None) -> Store:
         """Create the tables that are absent. Those that exist are checked and left as they are.
 
-        `base` is a folder of `<table>.parquet` with existing rows. New tables continue from those
-        where they lie, without copying or ever changing them.
+        `base` is another store or a folder of `<table>.parquet`. New tables continue from its rows
+        where they lie, without copying or ever changing them. It must not grow afterwards.
         """
         for table in STORED_TABLES:
             if self.holds(table):
                 self._base_of(table)
-                continue
-            rows = f"{base.rstrip('/')}/{table.name}.parquet" if base else None
-            found = files.glob(self.spark, rows) if rows else [None]
-            if not found:
-                raise FileNotFoundError(f"no existing rows at {rows}")
-            definition = {"schema": table.ddl, "base": found[0]}
-            files.create_text(self.spark, self._definition(table), json.dumps(definition))
+            else:
+                definition = {"schema": table.ddl, "base": base and files.qualified(self.spark, base)}
+                files.create_text(self.spark, self._definition(table), json.dumps(definition))
         return self
 
     def holds(self, table: Table) -> bool:
@@ -91,9 +87,13 @@ class Store:
         batches = self.table(table)
         rows = batches.read()
         base = self._base_of(table)
-        if base is None or any(batches.generations().values()):
+        was_replaced = any(generation > 0 for generation in batches.generations().values())
+        if base is None or was_replaced:
             return rows
-        existing = self.spark.read.schema(table.ddl).parquet(base)
+        if base.holds(table):
+            existing = base.read(table)
+        else:
+            existing = self.spark.read.schema(table.ddl).parquet(f"{base.location}/{table.name}.parquet")
         return _as_stored(existing, table).unionByName(rows, allowMissingColumns=True)
 
     def append(self, table: Table, batch: int, rows: DataFrame) -> None:
@@ -115,11 +115,11 @@ class Store:
     def _definition(self, table: Table) -> str:
         return f"{self.location}/{table.name}/{_DEFINITION}"
 
-    def _base_of(self, table: Table) -> str | None:
+    def _base_of(self, table: Table) -> Store | None:
         definition = json.loads(files.read_text(self.spark, self._definition(table)))
         if definition["schema"] != table.ddl:
             raise ValueError(f"{table.name} is stored with another schema: {definition['schema']}")
-        return definition["base"]
+        return definition["base"] and Store(self.spark, definition["base"])
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:

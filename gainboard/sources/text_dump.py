@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import parse_timestamp
@@ -18,7 +18,7 @@ def _time_columns(table: Table) -> list[str]:
 def export_text(rows: DataFrame, table: Table, dump: str) -> None:
     """Write CSV with a header. Timestamps get a six-digit fraction only if it isn't zero."""
 
-    def as_text(name: str):
+    def as_text(name: str) -> Column:
         text = f"CAST(`{name}` AS STRING)"
         return F.expr(f"if(contains({text}, '.'), rpad({text}, 26, '0'), {text})")
 

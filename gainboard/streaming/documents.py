@@ -12,7 +12,7 @@ from gainboard.functions.times import whole_hours
 from gainboard.plans.ingest import append_documents
 from gainboard.plans.roster import append_players
 from gainboard.sources.batches import BatchTable, KeyedTable
-from gainboard.sources.documents import COMPETITION, PLAYER, parse_documents, watch_landed
+from gainboard.sources.documents import COMPETITION, PLAYER, judge_fetches, watch_landed
 from gainboard.sources.store import Store
 from gainboard.streaming.runner import start_batches
 
@@ -76,7 +76,7 @@ class FetchHealth:
     def merge(self, batch: int, rows: DataFrame) -> None:
         if self._hours.has_batch(batch):
             return
-        verdicts = parse_documents(rows.where("fetched_at IS NOT NULL"), PLAYER).select(
+        verdicts = judge_fetches(rows.where("fetched_at IS NOT NULL")).select(
             "doc_seq", whole_hours("fetched_at").alias("hour_start"), "reason"
         )
         counted = self._fetches.read(before=batch)

@@ -17,7 +17,7 @@ def connect(data_dir: str):
     connection = duckdb.connect()
     for table in ALL_TABLES:
         columns = ", ".join(
-            f"nullif({name}, 'NaN'::DOUBLE) AS {name}" if sql_type == "double" else name
+            f"if(isnan({name}), NULL, {name}) AS {name}" if sql_type == "double" else name
             for name, sql_type in table.columns.items()
         )
         source = f"{data_dir}/{table.name}.parquet"
