@@ -18,7 +18,7 @@ from gainboard.plans.reports import (
     publish_wide_report,
     wide_reports,
 )
-from gainboard.plans.roster import append_players
+from gainboard.plans.roster import append_players, of_competition
 from gainboard.session import run_together
 from gainboard.sources.documents import COMPETITION, PLAYER, read_landed
 from gainboard.sources.outputs import materialize
@@ -32,6 +32,7 @@ def refresh(
     rates: DataFrame,
     run_time: datetime,
     *,
+    competition_id: int | None = None,
     output: str | None = None,
     fmt: str | None = None,
     focus_skills: Iterable[str] = FOCUS_SKILLS,
@@ -44,7 +45,8 @@ def refresh(
     """
     spark = store.spark
     store.create()
-    append_players(store, read_landed(spark, competitions_folder, COMPETITION), run_time)
+    entrant_lists = read_landed(spark, competitions_folder, COMPETITION)
+    append_players(store, of_competition(entrant_lists, competition_id), run_time)
     append_documents(store, read_landed(spark, players_folder, PLAYER), run_time)
     return publish_all(store, rates, output=output, fmt=fmt, focus_skills=focus_skills)
 

@@ -47,13 +47,18 @@ def first_entries(documents: DataFrame) -> DataFrame:
     return first_per_key(named_entrants(documents, "created_date"), ["rsn"], ["doc_seq", "position"])
 
 
+def of_competition(documents: DataFrame, competition_id: int | None) -> DataFrame:
+    """The documents of one competition, or all if no id is given. Payloads aren't parsed for this."""
+    if competition_id is None:
+        return documents
+    return documents.where(F.col("competition_id") == competition_id)
+
+
 def read_competitions(
     spark: SparkSession, folder: str, competition_id: int | None = None
 ) -> DataFrame:
     """Every entrant of every usable document in a landing folder, or of one competition's."""
-    documents = read_landed(spark, folder, COMPETITION)
-    if competition_id is not None:
-        documents = documents.where(F.col("competition_id") == competition_id)
+    documents = of_competition(read_landed(spark, folder, COMPETITION), competition_id)
     return flatten_roster(usable_documents(documents, COMPETITION), "competition_id", "fetched_at")
 
 

@@ -32,7 +32,19 @@ def nan_as_null(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     )
 
 
+def watch_files(
+    spark: SparkSession, pattern: str, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """Rows of a table as a stream, from the Parquet files that appear under a path or glob pattern."""
+    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return nan_as_null(reader.parquet(pattern), table)
+
+
 class Store:
+    """The tables under one location."""
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
@@ -96,6 +108,18 @@ class Store:
             existing = self.spark.read.schema(table.ddl).parquet(f"{base.location}/{table.name}.parquet")
         return _as_stored(existing, table).unionByName(rows, allowMissingColumns=True)
 
+    def watch(self, table: Table) -> DataFrame:
+        """A history table as a stream: the rows that it has, then those that are appended."""
+        rows = watch_files(self.spark, f"{self.location}/{table.name}", table)
+        base = self._base_of(table)
+        if base is None:
+            return rows
+        if base.holds(table):
+            return base.watch(table).unionByName(rows)
+        # A stream can't be given a single file, but it can be given a pattern that matches one.
+        existing = watch_files(self.spark, f"{base.location}/{{{table.name}.parquet}}", table)
+        return existing.unionByName(rows)
+
     def append(self, table: Table, batch: int, rows: DataFrame) -> None:
         """Add rows as a batch; submitting it again replaces only its own rows.
 

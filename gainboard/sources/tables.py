@@ -48,16 +48,3 @@ def scan_history(
 ) -> dict[Family, DataFrame]:
     """The readings of each family."""
     return {family: scan_table(spark, data_dir, family.table) for family in families}
-
-
-def watch_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
-    """Rows of a table as a stream, from Parquet files that arrive anywhere under `folder`.
-
-    The folder can be a history table of a store, to follow what ingest appends to it.
-    """
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_as_null(reader.parquet(folder), table)

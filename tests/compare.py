@@ -57,3 +57,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     types = (SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
     assert frame.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(rows_of(frame), expected.fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
