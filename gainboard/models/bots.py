@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.times import hours_between
 from gainboard.model import BOSS, PLAYER_STATS, PLAYERS, RATES, SKILL
+from gainboard.models.vectors import sum_of
 from gainboard.operators.players import attach_players
 from gainboard.operators.scoring import attach_rates
 from gainboard.operators.series import STACKED_SERIES
@@ -23,7 +24,8 @@ HABITS = {
 }
 # A player watched for this many days gets half the score that their habits would otherwise earn.
 HALF_TRUST_DAYS = 2
-SUSPECT_SCORE = 5.0
+# Keeps a habit in which nearly all players are alike from deciding everything.
+MIN_DEVIATION = 0.1
 
 
 def daily_habits(player_stats: DataFrame) -> DataFrame:
@@ -73,33 +75,35 @@ def gain_mix(readings: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def bot_suspects(spark: SparkSession, data_dir: str, threshold: float = SUSPECT_SCORE) -> DataFrame:
+def bot_suspects(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """Score every rostered player who gained hours; a high `score` is worth a referee's look.
 
-    The score adds up by how many robust standard deviations each habit is more machine-like than the
-    median player's. `main_reason` names the habit that adds most.
+    Each habit is measured in standard deviations from the median player, and the four are combined on
+    that same scale. Human habits count in a player's favour, so one odd figure makes no suspect.
+    `main_reason` names the habit that stands out most.
     """
     readings = scored_readings(scan_history(spark, data_dir, [SKILL, BOSS]))
     mix = gain_mix(readings, scan_table(spark, data_dir, RATES))
     habits = daily_habits(scan_table(spark, data_dir, PLAYER_STATS)).join(mix, "player_id", "left")
     players = materialize(attach_players(habits, scan_table(spark, data_dir, PLAYERS)))
 
-    quartiles = players.select(
-        *(F.percentile_approx(F.expr(habit), [0.25, 0.5, 0.75]) for habit in HABITS.values())
+    quantiles = players.select(
+        *(F.percentile_approx(F.expr(habit), [0.5, 0.9]) for habit in HABITS.values())
     ).first()
-    excess = []
-    for (name, habit), found in zip(HABITS.items(), quartiles, strict=True):
-        lower, median, upper = found or (0.0, 0.0, 0.0)
-        # A normal distribution's quartiles lie 1.35 standard deviations apart.
-        deviation = max((upper - lower) / 1.35, 0.1)
-        sigmas = F.greatest((F.expr(habit) - median) / deviation, F.lit(0.0))
-        excess.append(F.struct(sigmas.alias("sigmas"), F.lit(name).alias("habit")))
+    oddities = []
+    for (name, habit), found in zip(HABITS.items(), quantiles, strict=True):
+        # Habits are skewed, so the spread is taken on the side that matters, below where bots are.
+        # A normal distribution's ninth decile lies 1.28 standard deviations above its median.
+        median, ninth_decile = found or (0.0, 0.0)
+        deviation = max((ninth_decile - median) / 1.28, MIN_DEVIATION)
+        sigmas = F.zeroifnull((F.expr(habit) - median) / deviation)
+        oddities.append(F.struct(sigmas.alias("sigmas"), F.lit(name).alias("habit")))
 
-    total = "aggregate(excess.sigmas, 0D, (total, sigmas) -> total + sigmas)"
-    scored = players.withColumn("excess", F.array(*excess)).selectExpr(
+    combined = f"{sum_of('oddities.sigmas')} / sqrt({len(HABITS)})"
+    scored = players.withColumn("oddities", F.array(*oddities)).selectExpr(
         "player_id", "rsn", "team", "days", "hours_per_day", "variation", "active_share",
         "concentration", "top_metric",
-        f"{total} * days / (days + {HALF_TRUST_DAYS}) AS score",
-        "if(array_max(excess).sigmas > 0, array_max(excess).habit, NULL) AS main_reason",
+        f"{combined} * days / (days + {HALF_TRUST_DAYS}) AS score",
+        "array_max(oddities).habit AS main_reason",
     )
     return scored.withColumn("is_suspect", F.col("score") >= threshold)

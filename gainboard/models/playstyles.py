@@ -58,7 +58,8 @@ def playstyle_clusters(
 def _best_model(profiles: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int, seeding_steps: int = 2) -> KMeansModel:
         settings = {"seed": seed, "initSteps": seeding_steps, "maxIter": 50, "tol": 1e-3}
-        return KMeans(k=clusters, predictionCol="cluster", **settings).fit(profiles)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        return KMeans(k=clusters, predictionCol="cluster", solver="row", **settings).fit(profiles)
 
     models = run_together(profiles.sparkSession, fit, SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -55,3 +55,8 @@ def sample_data() -> Path:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def either_dir(request, awkward_dir, sample_data) -> str:
+    return awkward_dir if request.param == "awkward" else str(sample_data / "sf0.01")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from gainboard.model import SKILLING
-from gainboard.operators.reshape import distinct_headers, pivot_metrics
+from gainboard.operators.reshape import pivot_metrics
 from gainboard.plans.efficiency import skill_hours
 from gainboard.plans.history import player_history, run_sql
 from gainboard.plans.reports import focus_skills_report, skills_report
