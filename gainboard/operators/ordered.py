@@ -12,10 +12,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from gainboard.functions.times import EXACT_JSON_TIMES
-from gainboard.functions.values import as_column, count_at_most
+from gainboard.functions.values import as_column
 from gainboard.operators.skew import (
     MIN_SLICE_ROWS,
     SAMPLE_SEED,
@@ -35,7 +34,8 @@ _COMBINE = {
     F.max: F.greatest,
 }
 
-# 0 for a group that is whole; from 1, rising with the order, for the slices of a hot group.
+_HOT = "_hot"
+# Rises with the order within a hot group, and is 0 throughout any other.
 _SLICE = "_slice"
 
 
@@ -71,11 +71,11 @@ class OrderedGroups:
         hot = find_hot_keys(rows, keys, min_slice_rows)
         if hot is None:
             return cls(rows, keys, order, sliced=False)
-        return cls(rows.withColumn(_SLICE, _slice_of_row(rows, hot, order)), keys, order, True)
+        return cls(_with_slices(rows, hot, order), keys, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE) if self.sliced else self._rows
+        return self._rows.drop(_HOT, _SLICE) if self.sliced else self._rows
 
     def where(self, condition: Column | str) -> OrderedGroups:
         return replace(self, _rows=self._rows.where(condition))
@@ -89,23 +89,25 @@ class OrderedGroups:
         following: Mapping[str, Column | str] | None = None,
     ) -> OrderedGroups:
         """Add values of the row before and of the row after; null at the ends of a group."""
-        shifts = [(name, value, "lag", F.max_by) for name, value in (previous or {}).items()]
-        shifts += [(name, value, "lead", F.min_by) for name, value in (following or {}).items()]
-
-        def shifted(function: str, value: Column | str, *default: Column) -> Column:
-            return F.call_function(function, value, F.lit(1), *default)
-
+        sides = {"before": (previous, F.lag, F.max_by), "after": (following, F.lead, F.min_by)}
+        sides = {side: how for side, how in sides.items() if how[0]}
         window = self._within_slice()
+        local = {
+            name: shift(value).over(window)
+            for values, shift, _ in sides.values()
+            for name, value in values.items()
+        }
         if not self.sliced:
-            return self.with_columns(
-                {name: shifted(shift, value).over(window) for name, value, shift, _ in shifts}
-            )
+            return self.with_columns(local)
         edges, carried, results = {}, {}, {}
-        for name, value, shift, at_edge in shifts:
-            edges[name] = at_edge(value, F.struct(*self.order))
-            carried[name] = shifted(shift, name).over(self._across_slices())
-            results[name] = shifted(shift, value, _carried(name)).over(window)
-        return self._with_carry(self._summaries(edges), carried, results)
+        for side, (values, shift, at_edge) in sides.items():
+            local[f"_has_{side}"] = shift(_HOT).over(window)
+            together = F.struct(*(as_column(value).alias(name) for name, value in values.items()))
+            edges[side] = at_edge(together, F.struct(*self.order))
+            carried[side] = shift(side).over(self._across_slices())
+            for name in values:
+                results[name] = F.expr(f"if(_has_{side} IS NULL, _carried_{side}.`{name}`, `{name}`)")
+        return self._with_carry(local, edges, carried, results)
 
     def running(self, **folds: Fold) -> OrderedGroups:
         """Add folds over a group's rows up to and including the current one."""
@@ -116,9 +118,10 @@ class OrderedGroups:
             return self.with_columns(local)
         earlier = self._across_slices().rowsBetween(start, -1)
         return self._with_carry(
-            self._summaries({name: fold(value) for name, (fold, value) in folds.items()}),
+            local,
+            {name: fold(value) for name, (fold, value) in folds.items()},
             {name: fold(name).over(earlier) for name, (fold, _) in folds.items()},
-            {name: _COMBINE[folds[name][0]](local[name], _carried(name)) for name in folds},
+            {name: _COMBINE[fold](F.col(name), _carried(name)) for name, (fold, _) in folds.items()},
         )
 
     def totals(self, **folds: Fold) -> OrderedGroups:
@@ -130,9 +133,10 @@ class OrderedGroups:
             return self.with_columns(local)
         all_slices = self._across_slices().rowsBetween(*everything)
         return self._with_carry(
-            self._summaries({name: fold(value) for name, (fold, value) in folds.items()}),
+            local,
+            {name: fold(value) for name, (fold, value) in folds.items()},
             {name: fold(name).over(all_slices) for name, (fold, _) in folds.items()},
-            {name: F.coalesce(_carried(name), local[name]) for name in folds},
+            {name: F.coalesce(_carried(name), name) for name in folds},
         )
 
     def numbered(self, name: str) -> OrderedGroups:
@@ -146,43 +150,57 @@ class OrderedGroups:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
-    def _summaries(self, aggregates: Mapping[str, Column]) -> DataFrame:
-        """One row per slice of a hot group."""
-        slices = self._rows.where(f"{_SLICE} > 0").groupBy(*self.keys, _SLICE)
-        return slices.agg(*(value.alias(name) for name, value in aggregates.items()))
-
     def _with_carry(
-        self, summaries: DataFrame, carried: Mapping[str, Column], results: Mapping[str, Column]
+        self,
+        local: Mapping[str, Column],
+        summary: Mapping[str, Column],
+        carried: Mapping[str, Column],
+        results: Mapping[str, Column],
     ) -> OrderedGroups:
-        """Hand each slice its `carried` values, then add the `results` that use them."""
-        parts = [*self.keys, _SLICE]
+        """Add the `local` window values, and correct them with what the other slices hold.
+
+        `summary` reduces a slice to one row, `carried` are windows over those rows, and `results`
+        combine a row's local values with its slice's carried ones.
+        """
+        parts = [_SLICE, *self.keys]
+        slices = self._rows.where(_HOT).groupBy(*parts)
+        summaries = slices.agg(*(value.alias(name) for name, value in summary.items()))
         values = {**{part: F.col(part) for part in parts}, **carried}
         carry = summaries.select(*(v.alias(f"_carried_{name}") for name, v in values.items()))
         same_slice = [F.col(part).eqNullSafe(_carried(part)) for part in parts]
         # One row per hot group plus one per cut, and MAX_SLICES bounds the number of both.
-        joined = self._rows.join(F.broadcast(carry), same_slice, "left")
-        return replace(self, _rows=joined.withColumns(dict(results)).drop(*carry.columns))
+        joined = self._rows.withColumns(dict(local)).join(F.broadcast(carry), same_slice, "left")
+        helpers = [*carry.columns, *(local.keys() - results.keys())]
+        return replace(self, _rows=joined.withColumns(dict(results)).drop(*helpers))
 
 
 def _carried(name: str) -> Column:
     return F.col(f"_carried_{name}")
 
 
-def _slice_of_row(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> Column:
+def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
     """Cut the hot rows at evenly spaced points of a sorted sample, and find each row's slice.
 
-    The cuts become a constant of the plan, so every branch and every retry sees the same slices.
+    The cuts become constants of the plan, so every branch and every retry sees the same slices.
     """
     fields = [F.expr(key_hash(hot.keys)), *map(as_column, order)]
     place = F.struct(*(field.alias(f"f{i}") for i, field in enumerate(fields)))
-    fraction = min(1.0, SAMPLES_PER_SLICE / hot.slice_rows)
-    spacing = max(1, round(fraction * hot.slice_rows))
+    rows = rows.withColumn(_HOT, hot.contains_row())
 
     # About SAMPLES_PER_SLICE * MAX_SLICES rows at the most.
-    sample = rows.where(hot.contains_row()).select(place.alias("place"))
-    sample = sample.sample(fraction, SAMPLE_SEED)
-    picked = F.filter(F.sort_array(F.collect_list("place")), lambda _, i: i % spacing == 0)
-    count, text = sample.select(F.size(picked), F.to_json(picked, EXACT_JSON_TIMES)).first()
-
-    cuts = F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType), EXACT_JSON_TIMES)
-    return F.when(hot.contains_row(), 1 + count_at_most(cuts, count, place)).otherwise(0)
+    fraction = min(1.0, SAMPLES_PER_SLICE / hot.slice_rows)
+    sample = rows.where(_HOT).sample(fraction, SAMPLE_SEED)
+    spacing = max(1, round(fraction * hot.slice_rows))
+    picked = F.filter(F.sort_array(F.collect_list(place)), lambda _, i: i % spacing == 0)
+    cuts = sample.select(F.transform(picked, lambda cut: F.to_json(cut, EXACT_JSON_TIMES))).first()[0]
+
+    # A binary search, with one projection per level so that it compiles into the scan's own loop.
+    # Giving the place the cuts' exact type once saves converting it at every level.
+    cut_type = rows.select(place).dtypes[0][1]
+    rows = rows.withColumns({"_place": F.when(F.col(_HOT), place.cast(cut_type)), _SLICE: F.lit(0)})
+    for level in reversed(range(len(cuts).bit_length())):
+        listed = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivots = F.from_json(F.lit(f"[{listed}]"), f"array<{cut_type}>", EXACT_JSON_TIMES)
+        beyond = F.when(F.col("_place") >= F.get(pivots, _SLICE), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + beyond)
+    return rows.drop("_place")

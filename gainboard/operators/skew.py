@@ -11,17 +11,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
 from gainboard.sources.outputs import materialize
 
-# Session setting that fixes how many rows of one key a task gets. Without it, that is a quarter of
-# a shuffle partition's fair share, but at least MIN_SLICE_ROWS.
+# Session setting that fixes how many rows of one key a task gets; see `_slice_rows` for the default.
 SLICE_ROWS_SETTING = "spark.gainboard.sliceRows"
 MIN_SLICE_ROWS = 100_000
-SLICES_PER_PARTITION = 4
 
 # Slices grow once a table would need more than this many, which bounds all that is collected or
 # broadcast about hot keys, whatever the table's size.
@@ -75,8 +73,7 @@ def find_hot_keys(
     """
     if is_small(rows):
         return None
-    conf = rows.sparkSession.conf
-    fixed = int(conf.get(SLICE_ROWS_SETTING, "0"))
+    fixed = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
     fraction = min(1.0, SAMPLES_PER_SLICE / (fixed or min_slice_rows))
     largest = (
         rows.selectExpr(f"{key_hash(keys)} AS key")
@@ -89,14 +86,23 @@ def find_hot_keys(
     )
     sizes = dict(largest.collect())
     total = sizes.pop(None, 0)
-
-    fair_share = total / int(conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = fixed or max(min_slice_rows, fair_share / SLICES_PER_PARTITION)
+    slice_rows = fixed or _slice_rows(rows.sparkSession, total, min_slice_rows)
     slice_rows = max(slice_rows, total / MAX_SLICES)
     hot = {key: size for key, size in sizes.items() if size > slice_rows}
     return HotKeys(keys, hot, slice_rows) if hot else None
 
 
+def _slice_rows(spark: SparkSession, total: float, least: int) -> float:
+    """A quarter of a shuffle partition's fair share of the rows.
+
+    A modest key that is also under a quarter of a core's share can't hold a stage up, so it isn't
+    worth the extra pass that splitting takes.
+    """
+    per_partition = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_core = total / spark.sparkContext.defaultParallelism
+    return max(least, per_partition / 4, min(per_core / 4, 10 * least))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -92,13 +92,13 @@ class ProgressTracker:
         """Sort the new readings in among the stored ones around them, and keep what changed."""
         arriving = readings.withColumn("version", F.lit(_ARRIVING).cast("long"))
         rows = arriving.unionByName(self._around(batch, readings), allowMissingColumns=True)
-        first_stored = f"if(version = {_ARRIVING}, NULL, struct(created_date, id, old))"
+        first_stored = f"if(version = {_ARRIVING}, NULL, struct(created_date, id, -version, old))"
         placed = (
             OrderedGroups.of(materialize_if_large(rows), self.keys, [*READING_ORDER, "version"])
+            .totals(first_stored=(F.min, F.expr(first_stored)))
             .neighbours(following={"next_id": "id"})
             .where("next_id IS DISTINCT FROM id")
             .neighbours(previous={"before": F.struct(*self.measures)})
-            .totals(first_stored=(F.min, F.expr(first_stored)))
             .rows.selectExpr(
                 "*",
                 "coalesce(before, first_stored.old) AS previous",
