@@ -9,6 +9,7 @@ from gainboard.model import COMPETITION_DOCS, OVERALL, PLAYERS, SKILLING
 from gainboard.operators.components import connected_components
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import resolve_player_ids
+from gainboard.operators.ranking import with_place
 from gainboard.operators.selection import first_per_key, last_per_key
 from gainboard.operators.skew import materialize_if_large
 from gainboard.operators.timeline import values_as_of
@@ -53,6 +54,21 @@ def competition_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def competition_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the teams of each competition by the experience that their entrants gained during it."""
+    teams = (
+        competition_gains(spark, data_dir)
+        .where("team IS NOT NULL")
+        .groupBy("competition_id", "team")
+        .agg(
+            F.expr("count(*) AS entrants"),
+            F.expr("count(gain) AS measured"),
+            F.expr("coalesce(sum(gain), 0) AS gain"),
+        )
+    )
+    return with_place(materialize_if_large(teams), ["competition_id"], -F.col("gain"), member="team")
+
+
 def team_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was in which team of each competition, from which list until which.
 

@@ -150,6 +150,13 @@ LEFT JOIN skilling s
 GROUP BY competition_id, rsn, e.team
 """
 
+COMPETITION_STANDINGS_SQL = f"""
+SELECT competition_id, team, count(*) AS entrants, count(g.gain) AS measured,
+       coalesce(sum(g.gain), 0)::BIGINT AS gain,
+       rank() OVER (PARTITION BY competition_id ORDER BY coalesce(sum(g.gain), 0) DESC) AS place
+FROM ({COMPETITION_GAINS_SQL}) g WHERE team IS NOT NULL GROUP BY competition_id, team
+"""
+
 MEMBERSHIP_HISTORY_SQL = f"""
 WITH {ENTRANTS}, sequenced AS (
     SELECT doc_seq, lag(doc_seq) OVER fetches AS previous_seq, lead(doc_seq) OVER fetches AS next_seq,

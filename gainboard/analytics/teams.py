@@ -22,7 +22,7 @@ from gainboard.model import (
 )
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import attach_players, in_teams
-from gainboard.operators.ranking import number_rows, with_place
+from gainboard.operators.ranking import number_rows, with_overall_place, with_place
 from gainboard.operators.selection import include_metrics
 from gainboard.operators.series import series_gains, with_deltas
 from gainboard.operators.skew import materialize_if_large
@@ -39,19 +39,18 @@ def _with_overall_gain(players: DataFrame, skilling: DataFrame) -> DataFrame:
     return players.select("id", "rsn", "team").join(gains, "id", "left").fillna(0, ["gain"])
 
 
-def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank teams by the efficient hours that their members gained.
+def rank_teams(gains: DataFrame, rates: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per team with its members' scores added up per family and in all, and its `place`.
 
     A score that an unusable rate voids adds nothing, and is counted in `void_scores` instead.
     """
-    gains = scored_gains(scan_history(spark, data_dir))
-    scores = family_scores(gains, scan_table(spark, data_dir, RATES))
+    scores = family_scores(gains, rates)
     per_player = scores.groupBy(F.col("player_id").alias("id")).agg(
         *(F.expr(f"sum(hours) FILTER (WHERE family = '{f.name}') AS {f.score}") for f in FAMILIES),
         F.expr("count_if(hours IS NULL) AS void_scores"),
     )
     teams = (
-        in_teams(scan_table(spark, data_dir, PLAYERS))
+        in_teams(players)
         .join(per_player, "id", "left")
         .groupBy("team")
         .agg(
@@ -61,7 +60,13 @@ def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .selectExpr("* EXCEPT (void_scores)", "ehp + ehb + ehc AS hours", "void_scores")
     )
-    return with_place(materialize_if_large(teams), [], -F.round("hours", 6), member="team")
+    return with_overall_place(teams, -F.round("hours", 6), member="team")
+
+
+def team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank teams by the efficient hours that their members gained."""
+    rates, players = scan_table(spark, data_dir, RATES), scan_table(spark, data_dir, PLAYERS)
+    return rank_teams(scored_gains(scan_history(spark, data_dir)), rates, players)
 
 
 def team_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

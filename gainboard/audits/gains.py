@@ -1,4 +1,4 @@
-"""Whether the gains and rates that decide a competition can be trusted."""
+"""Whether the gains that decide a competition can be trusted."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gainboard.functions.times import hours_between
 from gainboard.model import BOSS, BOSSING, PLAYERS, RATES, SKILL, SKILLING
 from gainboard.operators.players import attach_players
-from gainboard.operators.scoring import attach_rates, best_rates
-from gainboard.operators.series import STACKED_SERIES, snapshot_steps, stack_families, with_deltas
+from gainboard.operators.scoring import attach_rates
+from gainboard.operators.series import snapshot_steps, with_deltas
 from gainboard.operators.skew import materialize_if_large
 from gainboard.operators.timeline import falls_with_recovery
-from gainboard.sources.tables import scan_history, scan_table
+from gainboard.sources.tables import scan_table
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,28 +58,6 @@ def gain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def implied_rates(spark: SparkSession, data_dir: str, tolerance: float = 0.1) -> DataFrame:
-    """Compare each kept rate with the one implied by how the service's hours rise with the counter."""
-    readings = stack_families(scan_history(spark, data_dir, [SKILL, BOSS]))
-    step = "FILTER (WHERE delta_amount > 0 AND delta_hours > 0 AND previous_amount >= 0)"
-    implied = (
-        with_deltas(readings, STACKED_SERIES, ["amount", "hours"])
-        .groupBy("family", "metric")
-        .agg(
-            F.expr(f"count(*) {step} AS steps"),
-            F.expr(f"sum(delta_amount) {step} / sum(delta_hours) {step} AS implied_rate"),
-        )
-    )
-    kept = best_rates(scan_table(spark, data_dir, RATES)).withColumnRenamed("rate", "kept_rate")
-    status = (
-        F.when(F.expr("coalesce(kept_rate, 0) = 0"), "no_rate")
-        .when(F.expr("steps = 0"), "no_evidence")
-        .when(F.expr("abs(kept_rate - implied_rate)") > tolerance * F.col("implied_rate"), "outdated")
-        .otherwise("ok")
-    )
-    return implied.join(kept, ["family", "metric"], "left").withColumn("status", status)
-
-
 def implausible_gains(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """Gains between two snapshots that would take over `factor` times the time that passed."""
     skilling = scan_table(spark, data_dir, SKILLING)

@@ -4,35 +4,27 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import EPOCH, timestamp_literal
-from gainboard.model import (
-    BOSSING,
-    CLUES,
-    FAMILIES,
-    HISTORY_TABLES,
-    OVERALL,
-    PLAYER_STATS,
-    PLAYERS,
-    SKILLING,
-)
+from gainboard.functions.values import constant
+from gainboard.model import FAMILIES, HISTORY_TABLES, OVERALL, PLAYER_STATS, PLAYERS, SKILLING
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import last_copies
 from gainboard.sources.tables import scan_table
 
 
 def _all_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the four tables, with `table_name`, `metric`, `amount` and the `counter` to check.
+    """Every row of the four tables, with `table_number`, `metric`, `amount` and the `counter` to check.
 
-    Totals have neither metric nor amount; their counter is the skill hours.
+    Totals have an empty metric and no amount; their counter is the skill hours.
     """
     columns = {family.table: (family.metric, family.counter, family.counter) for family in FAMILIES}
-    columns[PLAYER_STATS] = ("string(NULL)", "bigint(NULL)", "ehp")
+    columns[PLAYER_STATS] = ("''", "bigint(NULL)", "ehp")
     parts = (
         scan_table(spark, data_dir, table).selectExpr(
-            f"'{table.name}' AS table_name",
+            f"{HISTORY_TABLES.index(table)} AS table_number",
             "id", "player_id", "snapshot_date", "created_date",
             f"{metric} AS metric", f"{amount} AS amount", f"double({counter}) AS counter",
         )
@@ -41,30 +33,40 @@ def _all_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _table_name() -> Column:
+    names = constant([table.name for table in HISTORY_TABLES], "array<string>")
+    return F.get(names, F.expr("int(table_number)")).alias("table_name")
+
+
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per history table, how many rows have no player, lack a value, tie, came late or repeat.
 
     The last three compare a row with those of its series that arrived before it: `tied` has the same
     time as one, `late` an earlier time than one, and `repeated_snapshot` the same snapshot as one.
     """
-    series = ["player_id", "table_name", "metric"]
-    rows = _all_history(spark, data_dir)
-    newest_first = [timestamp_literal(EPOCH) - F.col("created_date"), F.bitwise_not("id")]
-    by_time = OrderedGroups.of(rows, series, newest_first).running(first_id_since=(F.min, "id"))
-    rows = by_time.neighbours(following={"time_before": "created_date"}).rows
-    by_snapshot = OrderedGroups.of(rows, series, ["snapshot_date", "id"])
-    rows = by_snapshot.neighbours(previous={"snapshot_before": "snapshot_date"}).rows
+    # Rows are sorted twice, so they carry no more than needed. Both `age` and `arrival` run backwards.
+    rows = _all_history(spark, data_dir).select(
+        "player_id", "table_number", "metric", "snapshot_date",
+        F.expr("counter < 0 AS is_negative"),
+        (timestamp_literal(EPOCH) - F.col("created_date")).alias("age"),
+        F.bitwise_not("id").alias("arrival"),
+    )
+    series = ["player_id", "table_number", "metric"]
+    by_time = OrderedGroups.of(rows, series, ["age", "arrival"])
+    rows = by_time.running(first_arrival=(F.max, "arrival")).neighbours(following={"next_age": "age"}).rows
+    by_snapshot = OrderedGroups.of(rows, series, ["snapshot_date", "arrival"])
+    rows = by_snapshot.neighbours(previous={"other_snapshot": "snapshot_date"}).rows
 
     faults = {
-        "null_metric": f"metric IS NULL AND table_name != '{PLAYER_STATS.name}'",
-        "null_counter": "counter IS NULL",
-        "negative_counter": "counter < 0",
+        "null_metric": "metric IS NULL",
+        "null_counter": "is_negative IS NULL",
+        "negative_counter": "is_negative",
         "null_snapshot_date": "snapshot_date IS NULL",
-        "tied": "created_date = time_before",
-        "late": "first_id_since < id",
-        "repeated_snapshot": "snapshot_date = snapshot_before",
+        "tied": "age = next_age",
+        "late": "first_arrival != arrival",
+        "repeated_snapshot": "snapshot_date = other_snapshot",
     }
-    per_player = rows.groupBy("player_id", "table_name").agg(
+    per_player = rows.groupBy("player_id", "table_number").agg(
         F.expr("count(*) AS row_count"),
         *(F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()),
     )
@@ -73,12 +75,11 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", "if(known, 0, row_count) AS unknown_player"
     )
     # A table without rows still gets its line.
-    names = [table.name for table in HISTORY_TABLES]
-    tables = spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("table_name"))
+    tables = spark.range(len(HISTORY_TABLES), numPartitions=1).toDF("table_number")
     counts = ["row_count", "unknown_player", *faults]
     return (
         checked.unionByName(tables, allowMissingColumns=True)
-        .groupBy("table_name")
+        .groupBy(_table_name())
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
     )
 
@@ -90,7 +91,7 @@ def history_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sums = (
         _all_history(spark, data_dir)
-        .groupBy("table_name", "player_id")
+        .groupBy("player_id", "table_number")
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("max(id) AS max_id"),
@@ -100,24 +101,19 @@ def history_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = scan_table(spark, data_dir, PLAYERS).selectExpr("id AS player_id", "rsn")
     return sums.join(names, "player_id", "left").select(
-        "table_name", "player_id", "rsn", "row_count", "max_id", "last_created", "amount_sum"
+        _table_name(), "player_id", "rsn", "row_count", "max_id", "last_created", "amount_sum"
     )
 
 
 def incomplete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that are in some of the four history tables but not in all."""
-    counts = {
-        "skill_rows": SKILLING,
-        "boss_rows": BOSSING,
-        "clue_rows": CLUES,
-        "stats_rows": PLAYER_STATS,
-    }
+    counts = ["skill_rows", "boss_rows", "clue_rows", "stats_rows"]
     return (
         _all_history(spark, data_dir)
         .where("snapshot_date IS NOT NULL")
         .groupBy("player_id", "snapshot_date")
         .agg(
-            *(F.expr(f"count_if(table_name = '{t.name}') AS {name}") for name, t in counts.items()),
+            *(F.expr(f"count_if(table_number = {n}) AS {name}") for n, name in enumerate(counts)),
             F.expr("min(created_date) AS first_created"),
         )
         .where(F.least(*counts) == 0)

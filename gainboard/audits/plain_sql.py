@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gainboard.analytics.plain_sql import TEAM_STANDINGS_SQL
 from gainboard.operators.plain_sql import ENTRIES, GAINS, delta
 from gainboard.plans.plain_sql import SNAPSHOT_STEPS
 
@@ -129,6 +130,28 @@ SELECT family, metric, count(*) FILTER (is_step) AS steps,
 FROM moves LEFT JOIN kept_rates USING (family, metric) GROUP BY family, metric, rate
 """
 
+MISSING_RATES_SQL = f"""
+WITH {GAINS}, terms AS (
+    SELECT *, gain / nullif(rate, 0) AS hours FROM gains LEFT JOIN kept_rates USING (family, metric)
+    WHERE scored AND player_id IN (SELECT id FROM players)
+), restorable AS (
+    SELECT player_id, family, coalesce(sum(hours), 0) AS other_hours FROM terms
+    GROUP BY ALL HAVING count(*) - count(hours) = 1
+)
+SELECT family, metric, count(*) AS void_scores, count(other_hours) AS restorable_scores,
+       coalesce(sum(other_hours), 0) AS restorable_hours
+FROM terms LEFT JOIN restorable USING (player_id, family) WHERE hours IS NULL GROUP BY ALL
+"""
+
+STANDINGS_AT_IMPLIED_RATES_SQL = f"""
+WITH implied AS (SELECT family, metric, implied_rate AS rate FROM ({IMPLIED_RATES_SQL}) WHERE steps > 0)
+SELECT team, a.hours, a.place, b.hours AS implied_hours, b.place AS implied_place,
+       a.place - b.place AS places_gained
+FROM ({TEAM_STANDINGS_SQL}) a
+JOIN (WITH rates AS (FROM implied UNION ALL FROM rates ANTI JOIN implied USING (family, metric))
+      FROM ({TEAM_STANDINGS_SQL})) b USING (team)
+"""
+
 IMPLAUSIBLE_GAINS_SQL = f"""
 WITH {GAINS}
 SELECT rsn, team, skill_name, previous_date AS from_time, snapshot_date AS to_time,

@@ -9,7 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from gainboard.analytics import accounts, competitions, estimates, players, teams
-from gainboard.audits import fetches, gains, integrity
+from gainboard.audits import fetches, gains, integrity, rates
 from gainboard.models import bosses, bots, builds, forecasts, neighbours, playstyles, renames
 from gainboard.plans import (
     efficiency,
@@ -28,21 +28,21 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     reports, efficiency, history, progress,
     teams, players, competitions, accounts, estimates,
-    fetches, integrity, gains,
+    fetches, integrity, gains, rates,
     bosses, neighbours, playstyles, forecasts, builds, bots, renames,
     storage, intake, roster, ingest, previews,
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
-    return {
-        name: function
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function, eval_str=True)
+    takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_folder and signature.return_annotation is DataFrame
 
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+def _public_functions(module: ModuleType) -> list[Callable]:
+    functions = filter(inspect.isfunction, vars(module).values())
+    return [f for f in functions if f.__module__ == module.__name__ and f.__name__[0] != "_"]
+
+
+JOBS = {f.__name__: f for module in _MODULES for f in _public_functions(module) if _is_job(f)}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from gainboard.functions.times import EXACT_JSON_TIMES
 from gainboard.functions.values import as_column
 from gainboard.operators.skew import (
-    MIN_SLICE_ROWS,
     SAMPLE_SEED,
     SAMPLES_PER_SLICE,
     HotKeys,
@@ -57,18 +57,12 @@ class OrderedGroups:
     sliced: bool
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        min_slice_rows: int = MIN_SLICE_ROWS,
-    ) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Look for hot groups in `rows` and choose their cuts.
 
         This samples a large input at once, so materialize one that is costly to compute.
         """
-        hot = find_hot_keys(rows, keys, min_slice_rows)
+        hot = find_hot_keys(rows, keys)
         if hot is None:
             return cls(rows, keys, order, sliced=False)
         return cls(_with_slices(rows, hot, order), keys, order, sliced=True)
@@ -77,17 +71,17 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop(_HOT, _SLICE) if self.sliced else self._rows
 
-    def where(self, condition: Column | str) -> OrderedGroups:
+    def where(self, condition: Column | str) -> Self:
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_columns(self, columns: Mapping[str, Column]) -> OrderedGroups:
+    def with_columns(self, columns: Mapping[str, Column]) -> Self:
         return replace(self, _rows=self._rows.withColumns(dict(columns)))
 
     def neighbours(
         self,
         previous: Mapping[str, Column | str] | None = None,
         following: Mapping[str, Column | str] | None = None,
-    ) -> OrderedGroups:
+    ) -> Self:
         """Add values of the row before and of the row after; null at the ends of a group."""
         sides = {"before": (previous, F.lag, F.max_by), "after": (following, F.lead, F.min_by)}
         sides = {side: how for side, how in sides.items() if how[0]}
@@ -109,7 +103,7 @@ class OrderedGroups:
                 results[name] = F.expr(f"if(_has_{side} IS NULL, _carried_{side}.`{name}`, `{name}`)")
         return self._with_carry(local, edges, carried, results)
 
-    def running(self, **folds: Fold) -> OrderedGroups:
+    def running(self, **folds: Fold) -> Self:
         """Add folds over a group's rows up to and including the current one."""
         start = Window.unboundedPreceding
         window = self._within_slice().rowsBetween(start, Window.currentRow)
@@ -124,7 +118,7 @@ class OrderedGroups:
             {name: _COMBINE[fold](F.col(name), _carried(name)) for name, (fold, _) in folds.items()},
         )
 
-    def totals(self, **folds: Fold) -> OrderedGroups:
+    def totals(self, **folds: Fold) -> Self:
         """Add folds over all of a group's rows."""
         everything = (Window.unboundedPreceding, Window.unboundedFollowing)
         window = self._within_slice().rowsBetween(*everything)
@@ -139,12 +133,13 @@ class OrderedGroups:
             {name: F.coalesce(_carried(name), name) for name in folds},
         )
 
-    def numbered(self, name: str) -> OrderedGroups:
+    def numbered(self, name: str) -> Self:
         """Number a group's rows from 1."""
         return self.running(**{name: (F.sum, F.lit(1))})
 
     def _within_slice(self) -> WindowSpec:
-        parts = [*self.keys, _SLICE] if self.sliced else self.keys
+        # With the flag among these, Spark pushes a later carry's filter on it down to the scan.
+        parts = [*self.keys, _SLICE, _HOT] if self.sliced else self.keys
         return Window.partitionBy(*parts).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
@@ -156,7 +151,7 @@ class OrderedGroups:
         summary: Mapping[str, Column],
         carried: Mapping[str, Column],
         results: Mapping[str, Column],
-    ) -> OrderedGroups:
+    ) -> Self:
         """Add the `local` window values, and correct them with what the other slices hold.
 
         `summary` reduces a slice to one row, `carried` are windows over those rows, and `results`

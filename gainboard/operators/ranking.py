@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.values import as_column
 from gainboard.operators.ordered import OrderedGroups
-from gainboard.sources.outputs import publish
-
-# Lists are sliced more finely than plain rows, since each becomes dozens of rows.
-_LISTS_PER_SLICE = 5_000
+from gainboard.sources.outputs import publish, with_totals_before
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -28,54 +25,49 @@ def assign_ids(rows: DataFrame, order: Sequence[Column | str], after: int) -> Da
     return number_rows(rows, order, "id").withColumn("id", F.col("id") + after)
 
 
-def explode_with_ids(
-    rows: DataFrame, entries: str, order: Sequence[Column | str], after: int
+def with_offsets(
+    rows: DataFrame, order: Sequence[Column | str], sizes: Sequence[str]
 ) -> DataFrame:
-    """One row per struct in the arrays `entries`, with consecutive ids continuing after `after`.
+    """Add `<size>_before` for each of the columns `sizes`: its sum over all earlier rows in `order`.
 
-    Ids follow `order`, then the position in the array. Only the outer rows are sorted: a running
-    total of the arrays' lengths says where each one's ids end.
+    This numbers the elements of lists while sorting only one narrow row per list.
     """
-    length = F.array_size(entries)
-    lists = OrderedGroups.of(rows, [], order, _LISTS_PER_SLICE).running(_end=(F.sum, length))
-    others = [name for name in rows.columns if name != entries]
-    exploded = lists.rows.withColumn("_first", F.col("_end") - length + (after + 1)).select(
-        *others, "_first", F.posexplode(entries).alias("_position", "_entry")
-    )
-    return exploded.select(F.expr("_first + _position AS id"), *others, "_entry.*")
+    amounts = {f"{size}_before": F.col(size) for size in sizes}
+    return with_totals_before(publish(rows.orderBy(*order)), amounts)
 
 
-def with_place(
-    rows: DataFrame, keys: Sequence[str], by: Column | str, member: str, name: str = "place"
-) -> DataFrame:
-    """Add 1 plus the number of rows in the group with a smaller `by`, so that ties share a place.
+def with_overall_place(rows: DataFrame, by: Column | str, member: str) -> DataFrame:
+    """Add `place`: 1 plus the number of all rows with a smaller `by`. `member` tells rows apart."""
+    numbered = number_rows(rows.withColumn("_by", as_column(by)), ["_by", member], "_number")
+    ties = OrderedGroups.of(numbered, ["_by"], ["_number"])
+    return ties.totals(place=(F.min, "_number")).rows.drop("_by", "_number")
+
+
+def with_place(rows: DataFrame, keys: Sequence[str], by: Column | str, member: str) -> DataFrame:
+    """Add `place`: 1 plus the number of rows in the group with a smaller `by`, so ties share one.
 
     `member` tells the rows of a group apart, which lets even a huge tie be split between tasks.
     """
     groups = OrderedGroups.of(rows.withColumn("_by", as_column(by)), keys, ["_by", member])
     if not groups.sliced:
         place = F.rank().over(Window.partitionBy(*keys).orderBy("_by")).cast("long")
-        return groups.rows.withColumn(name, place).drop("_by")
+        return groups.rows.withColumn("place", place).drop("_by")
     opens_tie = F.expr("CASE WHEN _number = 1 OR _before IS DISTINCT FROM _by THEN _number END")
     placed = (
         groups.numbered("_number")
         .neighbours(previous={"_before": "_by"})
-        .running(**{name: (F.max, opens_tie)})
+        .running(place=(F.max, opens_tie))
     )
     return placed.rows.drop("_by", "_number", "_before")
 
 
 def top_per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    count: int,
-    name: str = "place",
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
-    """The first `count` rows of each group, numbered from 1.
+    """The first `count` rows of each group, with their `place` from 1.
 
     Spark applies such a limit in every task before the shuffle, so large groups never meet.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    first = rows.withColumn(name, number).where(F.col(name) <= count)
-    return first.withColumn(name, F.col(name).cast("long"))
+    first = rows.withColumn("place", number).where(F.col("place") <= count)
+    return first.withColumn("place", F.expr("bigint(place)"))

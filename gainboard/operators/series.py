@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gainboard.functions.values import null_if_nan, without_noise, zero_if_missing
+from gainboard.functions.values import null_if_nan, without_noise
 from gainboard.model import READING_ORDER, Family
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import last_copies, last_per_key
@@ -45,7 +45,7 @@ def stack_families(history: Mapping[Family, DataFrame]) -> DataFrame:
 
 def delta_of(measure: str) -> Column:
     """The delta of a row that has the columns `<measure>` and `previous_<measure>`."""
-    return zero_if_missing(F.expr(f"`{measure}` - `previous_{measure}`"))
+    return F.expr(f"coalesce(`{measure}` - `previous_{measure}`, 0)")
 
 
 def float_columns(rows: DataFrame, among: Sequence[str]) -> list[str]:

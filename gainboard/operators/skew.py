@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gainboard.functions.values import constant
 from gainboard.sources.outputs import materialize
 
-# Session setting that fixes how many rows of one key a task gets; see `_slice_rows` for the default.
+# Session setting that fixes how many rows of one key a task gets. By default that follows the data.
 SLICE_ROWS_SETTING = "spark.gainboard.sliceRows"
 MIN_SLICE_ROWS = 100_000
 
@@ -64,9 +64,7 @@ class HotKeys:
         return F.when(self.contains_row(), F.get(constant(counts, "array<int>"), index)).otherwise(1)
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], min_slice_rows: int = MIN_SLICE_ROWS
-) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Estimate key sizes from a sample of the key columns; None if no key is hot.
 
     The estimate only chooses between plans that give the same result.
@@ -74,33 +72,32 @@ def find_hot_keys(
     if is_small(rows):
         return None
     fixed = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
-    fraction = min(1.0, SAMPLES_PER_SLICE / (fixed or min_slice_rows))
+    fraction = min(1.0, SAMPLES_PER_SLICE / (fixed or MIN_SLICE_ROWS))
     largest = (
         rows.selectExpr(f"{key_hash(keys)} AS key")
         .sample(fraction, SAMPLE_SEED)
         .rollup("key")
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > (fixed or min_slice_rows))
+        .where(F.col("size") > (fixed or MIN_SLICE_ROWS))
         .orderBy(F.desc("size"))
         .limit(MAX_SLICES + 1)
     )
     sizes = dict(largest.collect())
     total = sizes.pop(None, 0)
-    slice_rows = fixed or _slice_rows(rows.sparkSession, total, min_slice_rows)
-    slice_rows = max(slice_rows, total / MAX_SLICES)
-    hot = {key: size for key, size in sizes.items() if size > slice_rows}
-    return HotKeys(keys, hot, slice_rows) if hot else None
-
+    # Splitting takes an extra pass, so only a key that could hold up the stage sets it off. Then the
+    # slices are made fine, for hashing to spread them evenly.
+    share = _fair_share(rows.sparkSession, total)
+    slice_rows = max(fixed or max(MIN_SLICE_ROWS, share / 16), total / MAX_SLICES)
+    if max(sizes.values(), default=0) <= max(slice_rows, 0 if fixed else share / 2):
+        return None
+    return HotKeys(keys, {key: size for key, size in sizes.items() if size > slice_rows}, slice_rows)
 
-def _slice_rows(spark: SparkSession, total: float, least: int) -> float:
-    """A quarter of a shuffle partition's fair share of the rows.
 
-    A modest key that is also under a quarter of a core's share can't hold a stage up, so it isn't
-    worth the extra pass that splitting takes.
-    """
+def _fair_share(spark: SparkSession, total: float) -> float:
+    """The rows of one shuffle partition or, where those are few, of the several that a core works off."""
     per_partition = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_core = total / spark.sparkContext.defaultParallelism
-    return max(least, per_partition / 4, min(per_core / 4, 10 * least))
+    return max(per_partition, min(per_core, 20 * MIN_SLICE_ROWS))
 
 
 def join_lookup(

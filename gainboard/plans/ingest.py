@@ -12,18 +12,9 @@ from pyspark.sql import functions as F
 
 from gainboard.defaults import RUN_TIME
 from gainboard.functions.labels import enum_name, metric_label
-from gainboard.model import (
-    BOSS,
-    CLUE,
-    FAMILIES,
-    HISTORY_TABLES,
-    PLAYER_DOCS,
-    PLAYER_STATS,
-    SKILL,
-    Family,
-    Table,
-)
-from gainboard.operators.ranking import explode_with_ids
+from gainboard.model import BOSS, CLUE, FAMILIES, HISTORY_TABLES, PLAYER_DOCS, SKILL, Family, Table
+from gainboard.operators.ranking import with_offsets
+from gainboard.operators.skew import materialize_if_large
 from gainboard.plans.intake import accepted, take_back_rostered, take_in, unfinished
 from gainboard.plans.storage import trial_store
 from gainboard.session import run_together
@@ -76,42 +67,54 @@ def _stored_name() -> Column:
     return F.when(F.expr("section = 'skills'"), enum_name("slug")).otherwise(metric_label("slug"))
 
 
-def _polls(documents: DataFrame, readings: str) -> DataFrame:
-    return documents.selectExpr(
-        "doc_seq", "player_id", SNAPSHOT_DATE, "created_date", f"{readings} AS readings"
-    )
-
-
-def _routed(documents: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    parts = (_entries(route.section, route.hours, route.takes("entry.key")) for route in routes)
-    return _polls(documents, f"concat({', '.join(parts)})")
+def _routes_to(table: Table) -> list[Route]:
+    return [route for route in ROUTES if route.family.table is table]
 
 
-def _as_readings(entries: DataFrame, family: Family) -> DataFrame:
+def _exploded(documents: DataFrame, routes: Sequence[Route], *carried: str) -> DataFrame:
+    """One row per entry that takes one of `routes`, with its `index`. No routes give the totals."""
+    parts = [_entries(route.section, route.hours, route.takes("entry.key")) for route in routes]
+    readings = f"concat({', '.join(parts)})" if routes else f"array({TOTALS})"
+    poll = ["doc_seq", "player_id", SNAPSHOT_DATE, "created_date", *carried]
+    polls = documents.selectExpr(*poll, f"{readings} AS readings")
+    rows = polls.selectExpr("* EXCEPT (readings)", "posexplode(readings) AS (index, reading)")
+    rows = rows.selectExpr("* EXCEPT (reading)", "reading.*")
+    if not routes:
+        return rows
+    family = routes[0].family
     columns = {family.metric: _stored_name(), family.counter: F.col("amount")}
     if family.hours:
         columns[family.hours] = F.col("hours")
-    return entries.withColumns(columns).drop("section", "slug", "amount", "hours")
+    return rows.withColumns(columns).drop("section", "slug", "amount", "hours")
 
 
 def flatten_readings(documents: DataFrame, *routes: Route) -> DataFrame:
     """One row per entry of accepted documents that takes one of a family's `routes`, without ids."""
-    entries = _routed(documents, routes).selectExpr("* EXCEPT (readings)", "inline(readings)")
-    return _as_readings(entries, routes[0].family)
+    return _exploded(documents, routes).drop("index")
 
 
 def extract_totals(documents: DataFrame) -> DataFrame:
     """One row per accepted document with its lifetime hours, without ids."""
-    return _polls(documents, TOTALS).selectExpr("* EXCEPT (readings)", "readings.*")
+    return _exploded(documents, routes=[]).drop("index")
+
+
+def row_offsets(documents: DataFrame) -> DataFrame:
+    """Per document and history table, `<table>_before`: the rows that earlier documents add to it."""
+
+    def size(route: Route) -> str:
+        slugs = f"coalesce(map_keys(body.latest_snapshot.data.{route.section}), array())"
+        return f"size(filter({slugs}, slug -> {route.takes('slug')}))"
 
+    sizes = (f"{' + '.join(map(size, _routes_to(t))) or 1} AS {t.name}" for t in HISTORY_TABLES)
+    counted = materialize_if_large(documents.selectExpr("doc_seq", *sizes))
+    return with_offsets(counted, ["doc_seq"], [table.name for table in HISTORY_TABLES])
 
-def history_rows(documents: DataFrame, table: Table, last_id: int) -> DataFrame:
+
+def history_rows(documents: DataFrame, offsets: DataFrame, table: Table, last_id: int) -> DataFrame:
     """The rows that accepted documents add to a table, with ids by `doc_seq` and payload order."""
-    if table is PLAYER_STATS:
-        return explode_with_ids(_polls(documents, f"array({TOTALS})"), "readings", ["doc_seq"], last_id)
-    routes = [route for route in ROUTES if route.family.table is table]
-    entries = explode_with_ids(_routed(documents, routes), "readings", ["doc_seq"], last_id)
-    return _as_readings(entries, routes[0].family)
+    first_ids = offsets.selectExpr("doc_seq", f"{table.name}_before + {last_id + 1} AS first_id")
+    rows = _exploded(documents.join(first_ids, "doc_seq"), _routes_to(table), "first_id")
+    return rows.withColumn("id", F.expr("first_id + index")).drop("first_id", "index")
 
 
 def append_documents(store: Store, documents: DataFrame, run_time: datetime) -> None:
@@ -131,12 +134,21 @@ def replay_quarantine(store: Store) -> None:
 
 
 def _finish_batches(store: Store) -> None:
-    def append(batch: int, table: Table) -> None:
-        documents = accepted(store, PLAYER, batch)
-        store.append(table, batch, history_rows(documents, table, _last_id(store, table)))
-
     for batch, tables in unfinished(store, PLAYER, HISTORY_TABLES).items():
-        run_together(store.spark, partial(append, batch), tables)
+        _append_batch(store, batch, tables)
+
+
+def _append_batch(store: Store, batch: int, tables: Sequence[Table]) -> None:
+    documents = accepted(store, PLAYER, batch)
+    offsets = row_offsets(documents)
+
+    def append(table: Table) -> None:
+        rows = history_rows(documents, offsets, table, _last_id(store, table))
+        # Late documents are scattered, and would leave a tiny file per task in each earlier day.
+        by_day = rows.withColumn("day", F.expr("date(created_date)")).hint("rebalance", "day")
+        store.append(table, batch, by_day)
+
+    run_together(store.spark, append, tables)
 
 
 def _last_id(store: Store, table: Table) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gainboard.model import to_ddl
+from gainboard.operators.skew import is_small
 from gainboard.sources import files
 
 _FINISHED = re.compile(r"/generation=(\d+)/batch=(\d+)/_SUCCESS$")
@@ -119,9 +120,14 @@ class KeyedTable:
     def has_batch(self, batch: int) -> bool:
         return batch in self.versions.generations()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, now or as it stood `before` a batch."""
+    def read(self, before: int | None = None, needed_for: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, now or as it stood `before` a batch.
+
+        A large table is first narrowed to the keys in `needed_for`, so that only those are shuffled.
+        """
         rows = self.versions.read(before)
+        if needed_for is not None and not is_small(rows):
+            rows = rows.join(needed_for.select(*self.keys).distinct(), list(self.keys), "left_semi")
         return self._newest(rows) if len(self.versions.current(before)) > 1 else rows.drop("batch")
 
     def upsert(self, batch: int, changed: DataFrame) -> None:
@@ -136,7 +142,7 @@ class KeyedTable:
     def add(self, batch: int, amounts: DataFrame) -> None:
         """Add `amounts`, any number of rows per key, to the columns that aren't keys."""
         rows = amounts.withColumn("_added", F.lit(True))
-        rows = rows.unionByName(self.read(before=batch), allowMissingColumns=True)
+        rows = rows.unionByName(self.read(before=batch, needed_for=amounts), allowMissingColumns=True)
         sums = (F.sum(name).alias(name) for name in self.versions.columns if name not in self.keys)
         totals = rows.groupBy(*self.keys).agg(F.bool_or("_added").alias("_added"), *sums)
         self.upsert(batch, totals.where("_added"))

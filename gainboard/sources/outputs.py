@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,26 +84,44 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _with_file_position(written: DataFrame, fmt: str, name: str) -> DataFrame:
-    rows = written.withColumn("_file", F.col("_metadata.file_name"))
-    if fmt == "parquet":
-        rows = rows.withColumn(name, F.expr("_metadata.row_index + 1"))
-    else:
+    if fmt == "csv":
         # CSV with line breaks inside fields is never split, so each file is read from top to bottom.
-        lines = Window.partitionBy("_file").orderBy("_line")
-        rows = rows.withColumn("_line", F.monotonically_increasing_id())
-        rows = rows.withColumn(name, F.row_number().over(lines).cast("long")).drop("_line")
-    if len(written.inputFiles()) <= 1:
-        return rows.drop("_file")
+        numbered = with_totals_before(written, {name: F.lit(1)}, F.monotonically_increasing_id())
+        return numbered.withColumn(name, F.col(name) + 1)
+    rows = written.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _line")
+    rows = _with_earlier_files(rows, {name: F.lit(1)})
+    return rows.withColumn(name, F.expr(f"`{name}` + _line + 1")).drop("_file", "_line")
+
 
+def with_totals_before(
+    written: DataFrame, amounts: Mapping[str, Column], line: Column | None = None
+) -> DataFrame:
+    """Add the sum of each whole-number amount over the rows that lie before a row in its output.
+
+    `line` orders the rows of one file; Parquet knows that itself.
+    """
+    line = F.col("_metadata.row_index") if line is None else line
+    rows = written.withColumns({"_file": F.col("_metadata.file_name"), "_line": line})
+    above = Window.partitionBy("_file").orderBy("_line").rowsBetween(Window.unboundedPreceding, -1)
+    totals = {
+        name: F.col(name) + F.coalesce(F.sum(amount).over(above), F.lit(0))
+        for name, amount in amounts.items()
+    }
+    return _with_earlier_files(rows, amounts).withColumns(totals).drop("_file", "_line")
+
+
+def _with_earlier_files(rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add the sum of each amount over the files before the row's `_file`."""
+    if len(rows.inputFiles()) <= 1:
+        return rows.withColumns(dict.fromkeys(amounts, F.expr("0L")))
     # One row per file: no more than the listing that planning the read already holds.
-    counts = dict(rows.groupBy("_file").count().collect())
-    files = sorted(counts, key=_file_number)
-    before = list(accumulate((counts[file] for file in files), initial=0))[:-1]
-    offsets = written.sparkSession.createDataFrame(
-        pa.table({"_file": pa.array(files, pa.string()), "_before": pa.array(before, pa.int64())})
-    )
-    shifted = rows.join(F.broadcast(offsets), "_file")
-    return shifted.withColumn(name, F.col(name) + F.col("_before")).drop("_file", "_before")
+    per_file = rows.groupBy("_file").agg(*map(F.sum, amounts.values())).collect()
+    per_file.sort(key=lambda row: _file_number(row[0]))
+    offsets = {"_file": pa.array([row[0] for row in per_file], pa.string())}
+    for index, name in enumerate(amounts, start=1):
+        running = accumulate((row[index] for row in per_file), initial=0)
+        offsets[name] = pa.array(list(running)[:-1], pa.int64())
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(offsets))), "_file")
 
 
 def _file_number(file_name: str) -> tuple[int, ...]:

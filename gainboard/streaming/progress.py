@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gainboard.model import READING_ORDER, Table
 from gainboard.operators.ordered import OrderedGroups
-from gainboard.operators.series import drop_noise
+from gainboard.operators.series import delta_of, drop_noise
 from gainboard.operators.skew import join_lookup, materialize_if_large
 from gainboard.sources.batches import BatchTable, KeyedTable
 from gainboard.sources.store import nan_as_null
@@ -49,7 +49,7 @@ class ProgressTracker:
             f"{location}/ledger",
             {
                 **typed([*keys, *READING_ORDER], ""),
-                **typed(measures, "", "previous_", "delta_", "old_delta_"),
+                **typed(measures, "", "previous_", "old_delta_"),
                 "is_new": "boolean",
             },
         )
@@ -74,11 +74,11 @@ class ProgressTracker:
 
         `delta_<measure>` replaces `old_delta_<measure>`, which is 0 for a new reading.
         """
-        return self._ledger.read_batch(batch)
+        return self._with_deltas(self._ledger.read_batch(batch))
 
     def changes_through(self, batch: int) -> DataFrame:
         """The `changes` of all batches up to this one, each with its `batch`."""
-        return self._ledger.read(before=batch + 1)
+        return self._with_deltas(self._ledger.read(before=batch + 1))
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         if self._progress.has_batch(batch):
@@ -88,13 +88,19 @@ class ProgressTracker:
         self._ledger.append(batch, self._entries(batch, readings))
         self._progress.upsert(batch, self._touched_series(batch))
 
+    def _with_deltas(self, entries: DataFrame) -> DataFrame:
+        return entries.withColumns({f"delta_{m}": delta_of(m) for m in self.measures})
+
     def _entries(self, batch: int, readings: DataFrame) -> DataFrame:
         """Sort the new readings in among the stored ones around them, and keep what changed."""
-        arriving = readings.withColumn("version", F.lit(_ARRIVING).cast("long"))
-        rows = arriving.unionByName(self._around(batch, readings), allowMissingColumns=True)
+        no_values = f"if(false, struct({', '.join(self.measures)}), NULL)"
+        rows = readings.selectExpr("*", f"{no_values} AS old", f"{_ARRIVING}L AS version")
+        if self._ledger.current(before=batch):
+            around = materialize_if_large(self._around(batch, readings))
+            rows = rows.unionByName(around)
         first_stored = f"if(version = {_ARRIVING}, NULL, struct(created_date, id, -version, old))"
         placed = (
-            OrderedGroups.of(materialize_if_large(rows), self.keys, [*READING_ORDER, "version"])
+            OrderedGroups.of(rows, self.keys, [*READING_ORDER, "version"])
             .totals(first_stored=(F.min, F.expr(first_stored)))
             .neighbours(following={"next_id": "id"})
             .where("next_id IS DISTINCT FROM id")
@@ -111,7 +117,6 @@ class ProgressTracker:
             for m in self.measures
             for column in (
                 f"previous.{m} AS previous_{m}",
-                f"coalesce({m} - previous.{m}, 0) AS delta_{m}",
                 f"coalesce({m} - old.{m}, 0) AS old_delta_{m}",
             )
         )
@@ -127,7 +132,7 @@ class ProgressTracker:
             .where(F.col("created_date") >= oldest)
             .selectExpr(*readings.columns, f"struct({old}) AS old", "batch AS version")
         )
-        last_readings = self._progress.read(before=batch).selectExpr(
+        last_readings = self._progress.read(before=batch, needed_for=readings).selectExpr(
             *self.keys, "created_date", "last_id AS id", *self.measures, "0L AS version"
         )
         stored = entries.unionByName(last_readings, allowMissingColumns=True)
@@ -146,7 +151,7 @@ class ProgressTracker:
             "bigint(is_new) AS readings",
         )
         sums = [*(f"cumulative_{m}" for m in self.measures), "readings"]
-        stored = self._progress.read(before=batch).selectExpr(
+        stored = self._progress.read(before=batch, needed_for=changes).selectExpr(
             *self.keys, f"struct(created_date, last_id, false AS changed, {latest}) AS latest", *sums
         )
         return (

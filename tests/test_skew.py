@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gainboard.operators.ordered import OrderedGroups
-from gainboard.operators.ranking import assign_ids, explode_with_ids, top_per_group, with_place
+from gainboard.operators.ranking import (
+    assign_ids,
+    top_per_group,
+    with_offsets,
+    with_overall_place,
+    with_place,
+)
 from gainboard.operators.skew import find_hot_keys, is_small, join_lookup
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -84,23 +90,33 @@ def test_a_salted_join_equals_a_plain_one(at_scale, how):
     assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, "key", how)))
 
 
-def test_ids_continue_without_gaps_across_files(spark):
+@pytest.fixture
+def many_files(spark):
+    """A session that spreads even a few rows over many files, several to a task."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.files.maxRecordsPerFile", "30")
-    rows = session.range(500).selectExpr("id AS arrival")
-    numbered = assign_ids(rows, [F.desc("arrival")], after=1000)
-    assert len(numbered.inputFiles()) > 8
+    return session
+
+
+def test_ids_continue_without_gaps_across_files(many_files):
+    numbered = assign_ids(many_files.range(500).toDF("arrival"), [F.desc("arrival")], after=1000)
+    assert len(numbered.inputFiles()) > 8 and "SinglePartition" not in plan_of(numbered)
     assert_same_rows(rows_of(numbered), [(arrival, 1500 - arrival) for arrival in range(500)])
 
 
-def test_exploded_entries_are_numbered_by_row_then_position(either_session):
-    lists = either_session.range(30).selectExpr(
-        "id AS seq", "slice(array(struct(5 AS x), struct(3 AS x), struct(4 AS x)), 1, id % 4) AS items"
-    )
-    entries = [(seq, x) for seq in range(30) for x in [5, 3, 4][: seq % 4]]
-    expected = [(n, *entry) for n, entry in enumerate(entries, start=8)]
-    assert_same_rows(rows_of(explode_with_ids(lists, "items", ["seq"], after=7)), expected)
+def test_offsets_add_up_across_files(many_files):
+    offsets = with_offsets(many_files.range(500).selectExpr("id", "id % 4 AS n"), ["id"], ["n"])
+    assert "SinglePartition" not in plan_of(offsets)
+    expected = [(row, row % 4, sum(earlier % 4 for earlier in range(row))) for row in range(500)]
+    assert_same_rows(rows_of(offsets), expected)
+
+
+def test_overall_places_equal_a_plain_rank(many_files):
+    rows = skewed(many_files)
+    placed = with_overall_place(rows, "value", member="id")
+    assert "SinglePartition" not in plan_of(placed)
+    assert_same_rows(rows_of(placed), rows_of(rows.selectExpr("*", "rank() OVER (ORDER BY value)")))
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):
