@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import COMPETITION_DOCS, OVERALL, PLAYERS, SKILLING
 from gainboard.operators.components import connected_components
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import resolve_player_ids
 from gainboard.operators.ranking import with_place
 from gainboard.operators.selection import first_per_key, last_per_key
-from gainboard.operators.skew import materialize_if_large
 from gainboard.operators.timeline import values_as_of
 from gainboard.plans.roster import named_entrants
+from gainboard.schema import COMPETITION_DOCS, OVERALL, PLAYERS, SKILLING
 from gainboard.sources.documents import COMPETITION, usable_documents
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import materialize, materialize_if_large
 from gainboard.sources.tables import scan_table
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import count_at_most
-from gainboard.model import PLAYER_STATS, PLAYERS, SKILL, SKILLING
 from gainboard.operators.players import attach_players
 from gainboard.operators.ranking import top_per_group
 from gainboard.operators.series import (
@@ -16,8 +15,9 @@ from gainboard.operators.series import (
     stack_families,
     with_deltas,
 )
-from gainboard.operators.skew import join_lookup, materialize_if_large
-from gainboard.sources.outputs import materialize
+from gainboard.operators.skew import join_lookup
+from gainboard.schema import PLAYER_STATS, PLAYERS, SKILL, SKILLING
+from gainboard.sources.scratch import materialize, materialize_if_large
 from gainboard.sources.tables import scan_history, scan_table
 
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.

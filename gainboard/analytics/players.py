@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gainboard.model import OVERALL, PLAYER_STATS, PLAYERS, SKILL, SKILLING
 from gainboard.operators.players import attach_players
 from gainboard.operators.ranking import top_per_group
 from gainboard.operators.series import STACKED_SERIES, series_gains, stack_families, with_deltas
 from gainboard.operators.timeline import fill_days
+from gainboard.schema import OVERALL, PLAYER_STATS, PLAYERS, SKILL, SKILLING
 from gainboard.sources.tables import scan_history, scan_table
 
 

@@ -8,7 +8,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gainboard.model import (
+from gainboard.operators.ordered import OrderedGroups
+from gainboard.operators.players import attach_players, in_teams
+from gainboard.operators.ranking import number_rows, with_overall_place, with_place
+from gainboard.operators.selection import include_metrics
+from gainboard.operators.series import series_gains, with_deltas
+from gainboard.operators.timeline import fill_days
+from gainboard.plans.efficiency import family_scores, scored_gains
+from gainboard.schema import (
     BOSS,
     BOSSING,
     FAMILIES,
@@ -20,15 +27,7 @@ from gainboard.model import (
     SKILL,
     SKILLING,
 )
-from gainboard.operators.ordered import OrderedGroups
-from gainboard.operators.players import attach_players, in_teams
-from gainboard.operators.ranking import number_rows, with_overall_place, with_place
-from gainboard.operators.selection import include_metrics
-from gainboard.operators.series import series_gains, with_deltas
-from gainboard.operators.skew import materialize_if_large
-from gainboard.operators.timeline import fill_days
-from gainboard.plans.efficiency import family_scores, scored_gains
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import materialize, materialize_if_large
 from gainboard.sources.tables import scan_history, scan_table
 
 

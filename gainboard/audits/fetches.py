@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import PLAYER_DOCS, PLAYER_STATS, PLAYERS
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import resolve_player_ids
-from gainboard.operators.skew import materialize_if_large
+from gainboard.schema import PLAYER_DOCS, PLAYER_STATS, PLAYERS
 from gainboard.sources.documents import distinct_documents, judge_fetches
+from gainboard.sources.scratch import materialize_if_large
 from gainboard.sources.tables import scan_table
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import hours_between
-from gainboard.model import BOSS, BOSSING, PLAYERS, RATES, SKILL, SKILLING
 from gainboard.operators.players import attach_players
 from gainboard.operators.scoring import attach_rates
 from gainboard.operators.series import snapshot_steps, with_deltas
-from gainboard.operators.skew import materialize_if_large
 from gainboard.operators.timeline import falls_with_recovery
+from gainboard.schema import BOSS, BOSSING, PLAYERS, RATES, SKILL, SKILLING
+from gainboard.sources.scratch import materialize_if_large
 from gainboard.sources.tables import scan_table
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.times import EPOCH, timestamp_literal
 from gainboard.functions.values import constant
-from gainboard.model import FAMILIES, HISTORY_TABLES, OVERALL, PLAYER_STATS, PLAYERS, SKILLING
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import last_copies
+from gainboard.schema import FAMILIES, HISTORY_TABLES, OVERALL, PLAYER_STATS, PLAYERS, SKILLING
 from gainboard.sources.tables import scan_table
 
 

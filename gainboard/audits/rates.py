@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.analytics.teams import rank_teams
-from gainboard.model import BOSS, PLAYERS, RATES, SKILL
 from gainboard.operators.players import attach_players
 from gainboard.operators.scoring import attach_rates, best_rates
 from gainboard.operators.series import STACKED_SERIES, stack_families, with_deltas
 from gainboard.plans.efficiency import scored_gains
+from gainboard.schema import BOSS, PLAYERS, RATES, SKILL
 from gainboard.session import run_together
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_history, scan_table
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
-from gainboard.model import BOSS, BOSSING, PLAYER_STATS, PLAYERS
 from gainboard.models.vectors import (
     by_name,
     catalogue,
@@ -18,7 +17,8 @@ from gainboard.models.vectors import (
 )
 from gainboard.operators.players import attach_players
 from gainboard.operators.selection import last_copies
-from gainboard.sources.outputs import materialize
+from gainboard.schema import BOSS, BOSSING, PLAYER_STATS, PLAYERS
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_table
 
 

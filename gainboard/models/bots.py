@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import hours_between
-from gainboard.model import BOSS, PLAYER_STATS, PLAYERS, RATES, SKILL
 from gainboard.models.vectors import sum_of
 from gainboard.operators.players import attach_players
 from gainboard.operators.scoring import attach_rates
 from gainboard.operators.series import STACKED_SERIES
 from gainboard.plans.efficiency import scored_readings
-from gainboard.sources.outputs import materialize
+from gainboard.schema import BOSS, PLAYER_STATS, PLAYERS, RATES, SKILL
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_history, scan_table
 
 # Each habit as a number that is larger the more machine-like the play is.

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import OVERALL, PLAYERS, SKILLING
 from gainboard.models import kernels
 from gainboard.models.vectors import catalogue, collect_bounded, sum_of, to_vectors
 from gainboard.operators.players import attach_players
-from gainboard.sources.outputs import materialize
+from gainboard.schema import OVERALL, PLAYERS, SKILLING
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_table
 
 # A build shows in the skills that it avoids, so shares are compared as logarithms, down to this one.

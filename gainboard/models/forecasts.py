@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from gainboard.defaults import LAST_WEEK
 from gainboard.functions.times import hours_between, timestamp_literal
-from gainboard.model import PLAYER_STATS, PLAYERS, READING_ORDER
 from gainboard.models.vectors import least_squares
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import attach_players
-from gainboard.sources.outputs import materialize
+from gainboard.schema import PLAYER_STATS, PLAYERS, READING_ORDER
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_table
 
 WEEK = 7

@@ -15,14 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import OVERALL, PLAYERS, SKILLING
 from gainboard.models import kernels
 from gainboard.models.vectors import catalogue, sum_of, to_vectors
 from gainboard.operators.players import attach_players
 from gainboard.operators.ranking import top_per_group
-from gainboard.operators.skew import join_lookup, materialize_if_large
+from gainboard.operators.skew import join_lookup
+from gainboard.schema import OVERALL, PLAYERS, SKILLING
 from gainboard.sources.batches import empty_frame
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import materialize, materialize_if_large
 from gainboard.sources.tables import scan_table
 
 # The share of its search radius within which a profile crosses a border. At 1 the search is exact.

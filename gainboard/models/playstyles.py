@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
-from gainboard.model import BOSS, BOSSING, OVERALL, PLAYERS, SKILL, SKILLING
 from gainboard.models.vectors import catalogue, sum_of, to_vectors
 from gainboard.operators.players import attach_players
 from gainboard.operators.series import stack_families
+from gainboard.schema import BOSS, BOSSING, OVERALL, PLAYERS, SKILL, SKILLING
 from gainboard.session import run_together
-from gainboard.sources.outputs import materialize, publish
+from gainboard.sources.outputs import publish
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_table
 
 # k-means can settle on a poor grouping, so the best of a few starts is kept.

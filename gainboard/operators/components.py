@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainboard.operators.ordered import OrderedGroups
-from gainboard.operators.skew import join_lookup, materialize_if_large
-from gainboard.sources.outputs import materialize
+from gainboard.operators.skew import join_lookup
+from gainboard.sources.scratch import materialize, materialize_if_large
 
 
 def connected_components(memberships: DataFrame, node: str, group: Sequence[str]) -> DataFrame:

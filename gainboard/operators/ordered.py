@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.times import EXACT_JSON_TIMES
 from gainboard.functions.values import as_column
-from gainboard.operators.skew import (
-    SAMPLE_SEED,
-    SAMPLES_PER_SLICE,
-    HotKeys,
-    find_hot_keys,
-    key_hash,
-)
+from gainboard.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, HotKeys, find_hot_keys, key_hash
 
 Fold = tuple[Callable[[Column | str], Column], Column | str]
 """One of `F.sum`, `F.min` and `F.max`, with the column to apply it to."""

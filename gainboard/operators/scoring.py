@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
-from gainboard.model import FAMILIES, Family
 from gainboard.operators.selection import exclude_metrics
 from gainboard.operators.skew import join_lookup
+from gainboard.schema import FAMILIES, Family
 
 
 def scored_metrics(rows: DataFrame, family: Family) -> DataFrame:

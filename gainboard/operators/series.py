@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import null_if_nan, without_noise
-from gainboard.model import READING_ORDER, Family
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import last_copies, last_per_key
+from gainboard.schema import READING_ORDER, Family
 
 # The columns that identify a series once families are stacked.
 STACKED_SERIES = ["player_id", "family", "metric"]

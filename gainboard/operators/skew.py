@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import is_small
 
 # Session setting that fixes how many rows of one key a task gets. By default that follows the data.
 SLICE_ROWS_SETTING = "spark.gainboard.sliceRows"
@@ -28,18 +28,6 @@ SAMPLES_PER_SLICE = 16
 SAMPLE_SEED = 17
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that `rows` reads fits under the session's broadcast threshold. Runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """Prepare a costly result for operators that sample their input unless it is small."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 def key_hash(keys: Sequence[str]) -> str:
     """SQL for one number per key of any kind, nulls included. A collision only splits needlessly."""
     return f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gainboard.model import READING_ORDER
 from gainboard.operators.ordered import OrderedGroups
-from gainboard.operators.skew import materialize_if_large
+from gainboard.schema import READING_ORDER
+from gainboard.sources.scratch import materialize_if_large
 
 
 def fill_days(

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import BOSS, CLUE, PLAYERS, RATE_CELLS, RATES, SKILL, Family
 from gainboard.operators.players import attach_players
 from gainboard.operators.reshape import metric_order
 from gainboard.operators.scoring import (
@@ -18,7 +17,9 @@ from gainboard.operators.scoring import (
     scored_metrics,
 )
 from gainboard.operators.series import STACKED_SERIES, series_gains, stack_families
-from gainboard.sources.outputs import materialize, publish
+from gainboard.schema import BOSS, CLUE, PLAYERS, RATE_CELLS, RATES, SKILL, Family
+from gainboard.sources.outputs import publish
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_history, scan_table
 
 # The efficiency table's columns, from left to right.

@@ -12,21 +12,13 @@ from pyspark.sql import functions as F
 
 from gainboard.defaults import THIRD_WEEK
 from gainboard.functions.times import timestamp_literal
-from gainboard.model import (
-    BOSS,
-    BOSSING,
-    PLAYER_STATS,
-    PLAYERS,
-    READING_ORDER,
-    SKILLING,
-    STORED_TABLES,
-)
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import attach_players
 from gainboard.operators.ranking import number_rows
 from gainboard.operators.reshape import layout_wide, pivot_metrics
 from gainboard.operators.selection import last_copies
 from gainboard.plans.reports import report_order
+from gainboard.schema import BOSS, BOSSING, PLAYER_STATS, PLAYERS, READING_ORDER, SKILLING, STORED_TABLES
 from gainboard.sources.outputs import publish
 from gainboard.sources.tables import scan_table
 

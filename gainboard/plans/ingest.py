@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from gainboard.defaults import RUN_TIME
 from gainboard.functions.labels import enum_name, metric_label
-from gainboard.model import BOSS, CLUE, FAMILIES, HISTORY_TABLES, PLAYER_DOCS, SKILL, Family, Table
 from gainboard.operators.ranking import with_offsets
-from gainboard.operators.skew import materialize_if_large
 from gainboard.plans.intake import accepted, take_back_rostered, take_in, unfinished
 from gainboard.plans.storage import trial_store
+from gainboard.schema import BOSS, CLUE, FAMILIES, HISTORY_TABLES, PLAYER_DOCS, SKILL, Family, Table
 from gainboard.session import run_together
 from gainboard.sources.documents import PLAYER, read_landed, usable_documents
+from gainboard.sources.scratch import materialize_if_large
 from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from gainboard.defaults import RUN_TIME
 from gainboard.functions.times import timestamp_literal, whole_seconds
-from gainboard.model import PLAYERS, Table
 from gainboard.operators.players import resolve_player_ids
 from gainboard.plans.storage import trial_store
+from gainboard.schema import PLAYERS, Table
 from gainboard.session import run_together
 from gainboard.sources.documents import (
     DOCUMENT_KINDS,

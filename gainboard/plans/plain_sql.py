@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from gainboard.model import STORED_TABLES
 from gainboard.operators.plain_sql import ENTRANTS, ENTRIES, FOCUS_FILTER, GAINS, delta, progress
+from gainboard.schema import STORED_TABLES
 
 STORED_COLUMNS_SQL = " UNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name,

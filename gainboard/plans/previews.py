@@ -15,21 +15,6 @@ from gainboard.defaults import RUN_TIME
 from gainboard.functions.labels import enum_name, metric_label
 from gainboard.functions.times import format_timestamp, parse_timestamp, seconds_between
 from gainboard.functions.values import zero_if_missing
-from gainboard.model import (
-    BOSS,
-    BOSSING,
-    CLUE,
-    CLUES,
-    COMPETITION_DOCS,
-    FOCUS_SKILLS,
-    PLAYER_DOCS,
-    PLAYER_STATS,
-    PLAYERS,
-    RATES,
-    SKILL,
-    SKILLING,
-    TABLES_BY_NAME,
-)
 from gainboard.operators.players import attach_players, new_players, resolve_player_ids
 from gainboard.operators.ranking import number_rows
 from gainboard.operators.reshape import layout_wide, list_metrics, metric_order, pivot_metrics
@@ -48,6 +33,21 @@ from gainboard.plans.history import SNAPSHOT_SKILLS
 from gainboard.plans.intake import stamp_ingest_time
 from gainboard.plans.reports import TOTALS_MEASURES, progress_values, report_order
 from gainboard.plans.storage import trial_store
+from gainboard.schema import (
+    BOSS,
+    BOSSING,
+    CLUE,
+    CLUES,
+    COMPETITION_DOCS,
+    FOCUS_SKILLS,
+    PLAYER_DOCS,
+    PLAYER_STATS,
+    PLAYERS,
+    RATES,
+    SKILL,
+    SKILLING,
+    TABLES_BY_NAME,
+)
 from gainboard.sources.documents import (
     COMPETITION,
     PLAYER,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gainboard.defaults import LAST_WEEK
 from gainboard.functions.times import timestamp_literal
-from gainboard.model import CLUE, CLUES, PLAYERS, READING_ORDER, SKILL, SKILLING
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import attach_players
 from gainboard.operators.series import (
@@ -20,6 +19,7 @@ from gainboard.operators.series import (
     stack_families,
     with_cumulative,
 )
+from gainboard.schema import CLUE, CLUES, PLAYERS, READING_ORDER, SKILL, SKILLING
 from gainboard.sources.tables import scan_history, scan_table
 
 

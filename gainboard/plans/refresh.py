@@ -9,7 +9,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gainboard.model import FAMILIES, FOCUS_SKILLS, PLAYER_STATS, PLAYERS, Family
 from gainboard.plans.efficiency import gains_of, publish_scores
 from gainboard.plans.ingest import append_documents
 from gainboard.plans.reports import (
@@ -19,9 +18,10 @@ from gainboard.plans.reports import (
     wide_reports,
 )
 from gainboard.plans.roster import append_players, of_competition
+from gainboard.schema import FAMILIES, FOCUS_SKILLS, PLAYER_STATS, PLAYERS, Family
 from gainboard.session import run_together
 from gainboard.sources.documents import COMPETITION, PLAYER, read_landed
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import materialize
 from gainboard.sources.store import Store
 
 

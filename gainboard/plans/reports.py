@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.times import format_timestamp
 from gainboard.functions.values import constant
-from gainboard.model import BOSS, CLUE, FOCUS_SKILLS, PLAYER_STATS, PLAYERS, SKILL, Family
 from gainboard.operators.players import attach_players
 from gainboard.operators.reshape import (
     layout_wide,
@@ -21,7 +20,9 @@ from gainboard.operators.reshape import (
 )
 from gainboard.operators.selection import include_metrics, is_named
 from gainboard.operators.series import STACKED_SERIES, series_progress, stack_families
-from gainboard.sources.outputs import materialize, publish
+from gainboard.schema import BOSS, CLUE, FOCUS_SKILLS, PLAYER_STATS, PLAYERS, SKILL, Family
+from gainboard.sources.outputs import publish
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_history, scan_table
 
 TOTALS_MEASURES = ("ehb", "ehp", "ehc")

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from gainboard.defaults import RUN_TIME
 from gainboard.functions.labels import enum_name
-from gainboard.model import COMPETITION_DOCS, PLAYERS
 from gainboard.operators.players import new_players
 from gainboard.operators.ranking import assign_ids
 from gainboard.operators.selection import first_per_key, last_per_key
 from gainboard.plans.intake import accepted, stamp_ingest_time, take_in, unfinished
 from gainboard.plans.storage import trial_store
+from gainboard.schema import COMPETITION_DOCS, PLAYERS
 from gainboard.sources.documents import COMPETITION, read_landed, usable_documents
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import materialize
 from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
 

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import STORED_TABLES, Family, Table
+from gainboard.schema import STORED_TABLES, Family, Table
 from gainboard.session import run_together
-from gainboard.sources.files import scratch_path
+from gainboard.sources.scratch import scratch_path
 from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
 

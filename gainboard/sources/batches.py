@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gainboard.model import to_ddl
-from gainboard.operators.skew import is_small
+from gainboard.schema import to_ddl
 from gainboard.sources import files
+from gainboard.sources.scratch import is_small
 
 _FINISHED = re.compile(r"/generation=(\d+)/batch=(\d+)/_SUCCESS$")
 

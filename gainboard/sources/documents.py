@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import EXACT_JSON_TIMES
-from gainboard.model import COMPETITION_DOCS, PLAYER_DOCS, Table
+from gainboard.schema import COMPETITION_DOCS, PLAYER_DOCS, Table
 
 # The `error` given to a line of a landed file that is no envelope at all.
 UNREADABLE_LINE = "unreadable_line"
@@ -60,15 +60,15 @@ def land_documents(documents: DataFrame, folder: str) -> None:
 
 
 def read_landed(spark: SparkSession, folder: str, kind: DocumentKind) -> DataFrame:
-    """The envelopes in a folder of JSON-lines files."""
-    return _envelopes(spark.read.text(folder), kind)
+    """The envelopes in the JSON-lines files anywhere under a folder."""
+    return _envelopes(spark.read.text(folder, recursiveFileLookup=True), kind)
 
 
 def watch_landed(
     spark: SparkSession, folder: str, kind: DocumentKind, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The envelopes in a folder of JSON-lines files, as a stream."""
-    reader = spark.readStream
+    """The envelopes in the JSON-lines files anywhere under a folder, as a stream."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _envelopes(reader.text(folder), kind)

@@ -2,18 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-import threading
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-_run_folders: dict[tuple[str, str | None], str] = {}
-_run_folders_lock = threading.Lock()
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -54,37 +47,27 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears whole or not at all."""
-    system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, _locate(spark, path)[1]):
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give something just written its final name, which must be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise OSError(f"could not create {path}")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that all executors can reach, kept until the application ends.
-
-    It lies under `spark.checkpoint.dir`. Only a local session may leave that unset.
-    """
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def _run_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared and not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    key = (context.applicationId, shared)
-    with _run_folders_lock:
-        if key not in _run_folders:
-            parent = shared or f"file://{tempfile.gettempdir()}"
-            folder = f"{parent.rstrip('/')}/gainboard-{uuid.uuid4().hex}"
-            system, location = _locate(spark, folder)
-            system.mkdirs(location)
-            # Only this new folder of our own goes at exit, never the shared one above it.
-            system.deleteOnExit(location)
-            _run_folders[key] = folder
-        return _run_folders[key]
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder under `parent`. It alone is removed again when the application ends."""
+    folder = f"{parent.rstrip('/')}/gainboard-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

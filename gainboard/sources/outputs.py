@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gainboard.sources import files
+from gainboard.sources.scratch import scratch_path
 
 FORMATS = ("parquet", "csv")
 
@@ -69,20 +70,12 @@ def publish(
     `position` names a column to add, which numbers the rows from 1 as they lie in the files.
     """
     spark = rows.sparkSession
-    path = path or files.scratch_path(spark, "output")
+    path = path or scratch_path(spark, "output")
     write_report(rows, path, fmt)
     written = read_report(spark, path, rows.schema, fmt)
     return _with_file_position(written, fmt, position) if position else written
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, where they outlive any executor, and cut the lineage."""
-    spark = rows.sparkSession
-    path = files.scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _with_file_position(written: DataFrame, fmt: str, name: str) -> DataFrame:
     if fmt == "csv":
         # CSV with line breaks inside fields is never split, so each file is read from top to bottom.

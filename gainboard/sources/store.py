@@ -13,7 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import HISTORY_TABLES, STORED_TABLES, Table
+from gainboard.schema import HISTORY_TABLES, STORED_TABLES, Table
 from gainboard.sources import files
 from gainboard.sources.batches import BatchTable
 from gainboard.sources.documents import DOCUMENT_KINDS, DocumentKind

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gainboard.model import FAMILIES, STORED_TABLES, Family, Table
+from gainboard.schema import FAMILIES, STORED_TABLES, Family, Table
 from gainboard.sources import files
 from gainboard.sources.documents import DOCUMENT_KINDS, read_landed
 from gainboard.sources.store import Store, nan_as_null

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import parse_timestamp
-from gainboard.model import Table, to_ddl
+from gainboard.schema import Table, to_ddl
 from gainboard.sources.outputs import publish, read_report, write_report
 from gainboard.sources.store import nan_as_null
 

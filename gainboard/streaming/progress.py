@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import READING_ORDER, Table
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.series import delta_of, drop_noise
-from gainboard.operators.skew import join_lookup, materialize_if_large
+from gainboard.operators.skew import join_lookup
+from gainboard.schema import READING_ORDER, Table
 from gainboard.sources.batches import BatchTable, KeyedTable
+from gainboard.sources.scratch import materialize_if_large
 from gainboard.sources.store import nan_as_null
 
 # The version of a reading that has just arrived. Any stored version outranks it, so a reading that
@@ -51,6 +52,7 @@ class ProgressTracker:
                 **typed([*keys, *READING_ORDER], ""),
                 **typed(measures, "", "previous_", "old_delta_"),
                 "is_new": "boolean",
+                "is_latest": "boolean",
             },
         )
         self._progress = KeyedTable(
@@ -59,14 +61,19 @@ class ProgressTracker:
             {
                 **typed(keys, ""),
                 **typed(measures, "", "delta_", "cumulative_"),
-                **{"readings": "bigint", "last_id": "bigint", "created_date": "timestamp_ntz"},
+                "readings": "bigint",
+                "last_id": "bigint",
+                "created_date": "timestamp_ntz",
             },
             keys,
         )
 
     def read(self) -> DataFrame:
-        """Per series and measure the last value, `delta_` and `cumulative_`; then `readings`, and the
-        `last_id` and `created_date` of the last reading."""
+        """One row per series.
+
+        Per measure it has the last value, `delta_` and `cumulative_`. Then come `readings`, and the
+        `last_id` and `created_date` of the last reading.
+        """
         return drop_noise(self._progress.read(), self.measures)
 
     def changes(self, batch: int) -> DataFrame:
@@ -81,6 +88,7 @@ class ProgressTracker:
         return self._with_deltas(self._ledger.read(before=batch + 1))
 
     def merge(self, batch: int, rows: DataFrame) -> None:
+        """Take in a batch of readings of any age. A batch submitted again changes nothing."""
         if self._progress.has_batch(batch):
             return
         readings = nan_as_null(rows, self.table).dropna(subset=self.keys)
@@ -109,6 +117,7 @@ class ProgressTracker:
                 "*",
                 "coalesce(before, first_stored.old) AS previous",
                 f"version = {_ARRIVING} AS is_new",
+                "next_id IS NULL AS is_latest",
             )
         )
         moved = " OR ".join(f"previous.{m} IS DISTINCT FROM old.{m}" for m in self.measures)
@@ -123,8 +132,11 @@ class ProgressTracker:
         return placed.where(f"is_new OR {moved}").selectExpr("*", *derived)
 
     def _around(self, batch: int, readings: DataFrame) -> DataFrame:
-        """For each touched series, the stored readings from its earliest new one on, with the `old`
-        values of their predecessor. Where there are none, its last stored reading instead."""
+        """The stored readings that the new ones could have as neighbours.
+
+        For each touched series, those are all from its earliest new reading on, with the `old` values
+        of their predecessor. Where there are none, it is the last stored reading, without `old`.
+        """
         old = ", ".join(f"previous_{m} AS {m}" for m in self.measures)
         oldest = readings.select(F.min("created_date")).scalar()
         entries = (
@@ -143,25 +155,17 @@ class ProgressTracker:
 
     def _touched_series(self, batch: int) -> DataFrame:
         """The stored row of each series that the batch changed, with those changes folded in."""
-        latest = ", ".join(f"{m}, delta_{m}" for m in self.measures)
-        changes = self.changes(batch).selectExpr(
-            *self.keys,
-            f"struct(created_date, id AS last_id, true AS changed, {latest}) AS latest",
-            *(f"delta_{m} - old_delta_{m} AS cumulative_{m}" for m in self.measures),
-            "bigint(is_new) AS readings",
-        )
-        sums = [*(f"cumulative_{m}" for m in self.measures), "readings"]
-        stored = self._progress.read(before=batch, needed_for=changes).selectExpr(
-            *self.keys, f"struct(created_date, last_id, false AS changed, {latest}) AS latest", *sums
+        changes = self.changes(batch).withColumnRenamed("id", "last_id")
+        latest = [*self.measures, *(f"delta_{m}" for m in self.measures), "last_id", "created_date"]
+        sums = {f"cumulative_{m}": f"sum(delta_{m} - old_delta_{m})" for m in self.measures}
+        sums["readings"] = "count_if(is_new)"
+        added = changes.groupBy(*self.keys).agg(
+            *(F.expr(f"max({name}) FILTER (WHERE is_latest) AS {name}") for name in latest),
+            *(F.expr(f"{total} AS {name}") for name, total in sums.items()),
         )
-        return (
-            changes.unionByName(stored)
-            .groupBy(*self.keys)
-            .agg(
-                F.expr("bool_or(latest.changed) AS touched"),
-                F.expr("max(latest) AS latest"),
-                *(F.expr(f"sum({name}) AS {name}") for name in sums),
-            )
-            .where("touched")
-            .select(*self.keys, "latest.*", *sums)
+        stored = self._progress.read(before=batch, needed_for=changes)
+        return added.join(stored.selectExpr(*self.keys, "struct(*) AS old"), self.keys, "left").selectExpr(
+            *self.keys,
+            *(f"if(last_id IS NULL, old.{name}, {name}) AS {name}" for name in latest),
+            *(f"{name} + coalesce(old.{name}, 0) AS {name}" for name in sums),
         )

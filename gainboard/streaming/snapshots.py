@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.functions.times import epoch_seconds
-from gainboard.model import OVERALL, PLAYER_STATS
 from gainboard.operators.selection import first_per_key
-from gainboard.operators.skew import join_lookup, materialize_if_large
+from gainboard.operators.skew import join_lookup
+from gainboard.schema import OVERALL, PLAYER_STATS
 from gainboard.sources.batches import BatchTable
+from gainboard.sources.scratch import materialize_if_large
 
 _POLL = {
     name: PLAYER_STATS.columns[name] for name in ("id", "player_id", "snapshot_date", "created_date")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.model import BOSS, CLUE
 from gainboard.operators.players import attach_players, in_teams
 from gainboard.operators.scoring import scored_metrics
 from gainboard.operators.selection import exclude_metrics
 from gainboard.plans.efficiency import family_scores, gains_of
+from gainboard.schema import BOSS, CLUE
 from gainboard.sources.batches import BatchTable, KeyedTable
 from gainboard.streaming.progress import ProgressTracker
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-from gainboard.model import ALL_TABLES
+from gainboard.schema import ALL_TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 

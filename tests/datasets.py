@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gainboard.model import ALL_TABLES, Table
+from gainboard.schema import ALL_TABLES, Table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

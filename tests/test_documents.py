@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 
-from gainboard.model import COMPETITION_DOCS, PLAYER_DOCS
 from gainboard.plans.ingest import read_player_documents
 from gainboard.plans.roster import read_competitions
+from gainboard.schema import COMPETITION_DOCS, PLAYER_DOCS
 from gainboard.sources.documents import (
     PLAYER,
     judge_fetches,

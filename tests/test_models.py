@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from gainboard.defaults import LAST_WEEK
-from gainboard.model import ALL_TABLES
 from gainboard.models.bosses import fit_boss_weights, player_strength
 from gainboard.models.bots import bot_suspects
 from gainboard.models.builds import predict_build
@@ -21,6 +20,7 @@ from gainboard.models.forecasts import dropout_risk, forecast_weekly_gain
 from gainboard.models.neighbours import DEFAULT_REACH, nearest_neighbours, similar_players
 from gainboard.models.playstyles import playstyle_clusters
 from gainboard.models.renames import probable_renames
+from gainboard.schema import ALL_TABLES
 from gainboard.session import run_together
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.datasets import march, player, write_tables

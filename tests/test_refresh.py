@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from gainboard.cli import build_parser, main
-from gainboard.model import BOSSING, CLUES, COMPETITION_DOCS, PLAYER_DOCS, PLAYERS, RATES
 from gainboard.plans.ingest import append_documents, ingested_rows, replay_quarantine
 from gainboard.plans.intake import quarantined
 from gainboard.plans.refresh import refresh, run_digest
 from gainboard.plans.roster import append_players, upsert_players
+from gainboard.schema import BOSSING, CLUES, COMPETITION_DOCS, PLAYER_DOCS, PLAYERS, RATES
 from gainboard.sources.documents import PLAYER
 from gainboard.sources.store import Store
 from tests.compare import assert_same_rows, rows_of

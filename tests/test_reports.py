@@ -11,11 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from gainboard.model import SKILLING
 from gainboard.operators.reshape import pivot_metrics
 from gainboard.plans.efficiency import skill_hours
 from gainboard.plans.history import player_history, run_sql
 from gainboard.plans.reports import focus_skills_report, skills_report
+from gainboard.schema import SKILLING
 from gainboard.sources.outputs import publish, write_report
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.datasets import AWKWARD_TEXTS, frame, march, player, write_tables

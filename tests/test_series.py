@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gainboard.model import SKILL, SKILLING
 from gainboard.operators.components import connected_components
 from gainboard.operators.series import series_progress, with_cumulative
 from gainboard.operators.timeline import falls_with_recovery
+from gainboard.schema import SKILL, SKILLING
 from gainboard.sources.tables import scan_table
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.datasets import frame, march

@@ -13,7 +13,8 @@ from gainboard.operators.ranking import (
     with_overall_place,
     with_place,
 )
-from gainboard.operators.skew import find_hot_keys, is_small, join_lookup
+from gainboard.operators.skew import find_hot_keys, join_lookup
+from gainboard.sources.scratch import is_small
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 

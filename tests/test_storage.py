@@ -5,11 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from gainboard.model import BOSS, BOSSING, PLAYER_STATS, PLAYERS
 from gainboard.plans.storage import describe_days, load_rows, migrate, trial_store
+from gainboard.schema import BOSS, BOSSING, PLAYER_STATS, PLAYERS
 from gainboard.sources.batches import KeyedTable
-from gainboard.sources.files import scratch_path
-from gainboard.sources.outputs import materialize
+from gainboard.sources.scratch import materialize, scratch_path
 from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
 from gainboard.sources.text_dump import export_text, import_text
