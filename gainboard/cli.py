@@ -8,6 +8,7 @@ import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -149,14 +150,14 @@ def progress_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def boss_hours_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a team scoreboard of efficient boss hours."""
-    players, rates = Store(spark, args.store).read(PLAYERS), read_file(spark, args.rates, RATES)
-    board = TeamBossHours(spark, args.state, players, rates)
+    players = partial(Store(spark, args.store).read, PLAYERS)
+    board = TeamBossHours(spark, args.state, players, partial(read_file, spark, args.rates, RATES))
     return _keep(_appends(spark, args, BOSSING), board, args)
 
 
 def daily_clues_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep each team's clue completions per day current."""
-    days = TeamDailyClues(spark, args.state, Store(spark, args.store).read(PLAYERS))
+    days = TeamDailyClues(spark, args.state, partial(Store(spark, args.store).read, PLAYERS))
     return _keep(_appends(spark, args, CLUES), days, args)
 
 

@@ -25,7 +25,7 @@ from gainboard.sources.tables import scan_table
 WEEK = 7
 # Pace and activity are each averaged with these half-lives, in days.
 HALF_LIVES = (1, 3, 14)
-# With fewer past outcomes than this, a fitted model is noise, and a plain rule stands in for it.
+# With fewer past gains than this, the regression is noise, and a player's recent pace stands in for it.
 MIN_EXAMPLES = 30
 
 _FEATURES = (
@@ -123,7 +123,7 @@ def dropout_risk(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_WEE
         for rows in _past_and_present(spark, data_dir, cutoff)
     )
     examples, idle = past.selectExpr("count(*)", "count_if(idle)").first()
-    if examples >= MIN_EXAMPLES and 0 < idle < examples:
+    if 0 < idle < examples:
         regression = LogisticRegression(regParam=1 / examples, maxIter=25, tol=1e-4)
         present = regression.fit(past.selectExpr("*", "double(idle) AS label")).transform(present)
         risk = vector_to_array("probability")[1]

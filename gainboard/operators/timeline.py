@@ -80,7 +80,8 @@ def falls_with_recovery(readings: DataFrame, keys: Sequence[str], counter: str)
         _all_falls=(F.max, "_falls")
     )
     grouped = (
-        counted.rows.selectExpr(
+        materialize_if_large(counted.rows)
+        .selectExpr(
             "*",
             "_falls - int(_fell) AS _number",
             "explode(sequence(0, length(bin(_all_falls)) - 1)) AS _bit",
@@ -90,7 +91,7 @@ def falls_with_recovery(readings: DataFrame, keys: Sequence[str], counter: str)
     )
     highest_first = [F.expr(f"~if(_fell, `{previous}`, `{counter}`)"), "_fell", "id"]
     return (
-        OrderedGroups.of(materialize_if_large(grouped), [*keys, "_bit", "_prefix"], highest_first)
+        OrderedGroups.of(grouped, [*keys, "_bit", "_prefix"], highest_first)
         .running(recovered_at=(F.min, F.expr("if(_fell, NULL, created_date)")))
         .rows.where("_fell")
         .groupBy(*readings.columns, previous, "previous_snapshot")

@@ -14,8 +14,19 @@ from gainboard.defaults import RUN_TIME
 from gainboard.functions.labels import enum_name, metric_label
 from gainboard.operators.ranking import with_offsets
 from gainboard.plans.intake import accepted, take_back_rostered, take_in, unfinished
+from gainboard.plans.roster import append_players
 from gainboard.plans.storage import trial_store
-from gainboard.schema import BOSS, CLUE, FAMILIES, HISTORY_TABLES, PLAYER_DOCS, SKILL, Family, Table
+from gainboard.schema import (
+    BOSS,
+    CLUE,
+    COMPETITION_DOCS,
+    FAMILIES,
+    HISTORY_TABLES,
+    PLAYER_DOCS,
+    SKILL,
+    Family,
+    Table,
+)
 from gainboard.session import run_together
 from gainboard.sources.documents import PLAYER, read_landed, usable_documents
 from gainboard.sources.scratch import materialize_if_large
@@ -167,12 +178,12 @@ def _last_id(store: Store, table: Table) -> int:
     return rows.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
-def ingested_rows(store: Store) -> DataFrame:
-    """All that ingest appended to the four tables, under one schema, with each row's `doc_seq`."""
+def ingested_rows(store: Store, since: int = 0) -> DataFrame:
+    """What ingest appended to the four tables from batch `since` on, under one schema, with `doc_seq`."""
     families = {family.table: family for family in FAMILIES}
 
     def uniform(table: Table) -> DataFrame:
-        rows = store.table(table).read().where("doc_seq IS NOT NULL")
+        rows = store.table(table).read().where(f"doc_seq IS NOT NULL AND batch >= {since}")
         if family := families.get(table):
             rows = rows.withColumnsRenamed({family.metric: "metric", family.counter: "amount"})
         return rows.withColumn("table_name", F.lit(table.name))
@@ -202,6 +213,16 @@ def ingest_snapshots(spark: SparkSession, data_dir: str, run_time: datetime = RU
     return ingested_rows(store).drop("doc_seq")
 
 
+def replayed_snapshots(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The rows that a replay of the quarantine recovers when polls were ingested before the roster sync."""
+    store = trial_store(spark, data_dir)
+    append_documents(store, scan_table(spark, data_dir, PLAYER_DOCS), run_time)
+    append_players(store, scan_table(spark, data_dir, COMPETITION_DOCS), run_time)
+    replay = store.next_batch()
+    replay_quarantine(store)
+    return ingested_rows(store, since=replay)
+
+
 def metric_entries(documents: DataFrame) -> DataFrame:
     """Every entry of usable documents, routed or not: `doc_seq`, `section`, `slug` and `amount`."""
     entries = documents.selectExpr("doc_seq", f"inline(concat({', '.join(map(_entries, SECTIONS))}))")

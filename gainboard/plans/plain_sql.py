@@ -90,6 +90,14 @@ FROM routed JOIN polls USING (doc_seq) JOIN players USING (rsn) JOIN last_ids US
 
 INGESTED_ROWS_SQL = f"SELECT * EXCLUDE (doc_seq) FROM ({INGESTED_WITH_SOURCE_SQL})"
 
+REPLAYED_ROWS_SQL = f"""
+WITH ingested AS (SELECT table_name, count(*) AS earlier FROM ({INGESTED_ROWS_SQL}) GROUP BY ALL)
+SELECT * EXCLUDE (earlier) REPLACE (id + coalesce(earlier, 0) AS id)
+FROM (WITH players AS (FROM ({SYNCED_ROSTER_SQL}) ANTI JOIN players USING (id))
+      FROM ({INGESTED_WITH_SOURCE_SQL}))
+LEFT JOIN ingested USING (table_name)
+"""
+
 METRIC_ROUTES_SQL = f"""
 WITH {ENTRIES}, routed AS (
     SELECT *, 'skilling' AS target FROM entries WHERE section = 'skills'

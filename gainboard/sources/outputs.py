@@ -22,7 +22,6 @@ FORMATS = ("parquet", "csv")
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -38,7 +37,7 @@ def write_report(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise ValueError(f"the format must be one of {FORMATS}, not {fmt!r}")
     if _holds_other_files(rows.sparkSession, path):
         raise FileExistsError(f"{path} is not an earlier output, and won't be replaced")
-    options = CSV_DIALECT if fmt == "csv" else {}
+    options = {**CSV_DIALECT, "lineSep": "\n"} if fmt == "csv" else {}
     rows.write.format(fmt).options(**options).mode("overwrite").save(path)
 
 
@@ -52,12 +51,12 @@ def _holds_other_files(spark: SparkSession, path: str) -> bool:
 def read_report(
     spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read what `write_report` wrote."""
+    """Read files as `write_report` writes them. A CSV header must name the schema's columns in order."""
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         # An empty field is null under any marker; the default marker would also swallow "".
         reader = reader.options(
-            **CSV_DIALECT, multiLine="true", mode="FAILFAST", nullValue=uuid.uuid4().hex
+            **CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid.uuid4().hex
         )
     return reader.load(path)
 

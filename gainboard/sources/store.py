@@ -140,6 +140,8 @@ class Store:
         return f"{self.location}/{table.name}/{_DEFINITION}"
 
     def _base_of(self, table: Table) -> Store | None:
+        if not self.holds(table):
+            raise FileNotFoundError(f"{self.location} is not a store: it has no table {table.name}")
         definition = json.loads(files.read_text(self.spark, self._definition(table)))
         if definition["schema"] != table.ddl:
             raise ValueError(f"{table.name} is stored with another schema: {definition['schema']}")

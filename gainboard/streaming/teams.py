@@ -1,7 +1,9 @@
-"""Live team figures. The roster and rates are those given when the object is made."""
+"""Live team figures."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from gainboard.schema import BOSS, CLUE
 from gainboard.sources.batches import BatchTable, KeyedTable
 from gainboard.streaming.progress import ProgressTracker
 
+Reader = Callable[[], DataFrame]
+"""Reads a table. It is called for every batch, so a running stream sees players who join later."""
+
 # A clue type with this in its name totals the others, and would count every clue twice.
 CLUE_TOTAL = "All"
 
@@ -23,9 +28,7 @@ class TeamBossHours:
     A player whose score an unusable rate voids adds nothing, and is counted in `void_players`.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, players: DataFrame, rates: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, players: Reader, rates: Reader) -> None:
         self.location = location
         self._players = players
         self._rates = rates
@@ -40,9 +43,9 @@ class TeamBossHours:
         if batch in self._board.batches():
             return
         self._kills.merge(batch, scored_metrics(rows, BOSS))
-        scores = family_scores(gains_of(self._kills.read(), BOSS), self._rates)
+        scores = family_scores(gains_of(self._kills.read(), BOSS), self._rates())
         board = (
-            attach_players(scores, in_teams(self._players), ["team"])
+            attach_players(scores, in_teams(self._players()), ["team"])
             .groupBy("team")
             .agg(
                 F.expr("count(hours) AS scored_players"),
@@ -59,10 +62,11 @@ class TeamBossHours:
 class TeamDailyClues:
     """Each team's clue readings, completions and active players per day.
 
-    A late reading corrects its own day and that of the reading after it.
+    A late reading corrects its own day and that of the reading after it. Stored days aren't moved
+    when a player changes team, so start in a new location after updating the roster's teams.
     """
 
-    def __init__(self, spark: SparkSession, location: str, players: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, location: str, players: Reader) -> None:
         self.location = location
         self._players = players
         self._clues = ProgressTracker(spark, location, CLUE.table, CLUE.series, [CLUE.counter])
@@ -102,6 +106,6 @@ class TeamDailyClues:
             )
             .where("gain IS NOT NULL")
         )
-        return attach_players(per_player, in_teams(self._players), ["team"]).selectExpr(
+        return attach_players(per_player, in_teams(self._players()), ["team"]).selectExpr(
             "team", "day", "readings", "gain", "int(is_active) - int(was_active) AS active_players"
         )

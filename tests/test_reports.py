@@ -111,6 +111,13 @@ def test_an_unusable_rate_voids_only_the_scores_that_need_it(spark, tmp_path, sl
     ]
 
 
+def test_two_players_with_one_name_keep_their_own_rows(spark, tmp_path):
+    namesakes = [player("Ada", "Red"), player("Ada", "Red")]
+    report = focus_skills_report(spark, write_tables(tmp_path, players=namesakes, skilling=READINGS))
+    cells = rows_of(report.select("row_position", "skill_name", "cumulative_exp"))
+    assert_same_rows(cells, [(1, "Mining", 300), (1, "Agility", 5), (2, "Mining", 0)])
+
+
 def test_sql_arguments_are_values_and_never_sql(spark, data_dir):
     question = "SELECT count(*) FROM players WHERE rsn = :name"
     assert run_sql(spark, data_dir, question, {"name": "Ada"}).first()[0] == 1

@@ -128,3 +128,17 @@ def test_a_malformed_time_fails_the_import(spark, tmp_path):
     (tmp_path / "dump.csv").write_text(f"{','.join(PLAYER_STATS.columns)}\n1,7,,,,,2025-13-02 00:00:00\n")
     with pytest.raises(Exception, match="malformed timestamp: 2025-13-02"):
         import_text(spark, str(tmp_path), PLAYER_STATS)
+
+
+def test_a_dump_may_end_its_lines_as_windows_does(spark, tmp_path):
+    lines = [",".join(PLAYER_STATS.columns), "1,7,0.5,,,,2025-03-02 00:00:00", ""]
+    (tmp_path / "dump.csv").write_bytes("\r\n".join(lines).encode())
+    imported = import_text(spark, str(tmp_path), PLAYER_STATS)
+    assert rows_of(imported) == [(1, 7, 0.5, None, None, None, march(2))]
+
+
+def test_a_dump_with_columns_in_another_order_is_refused(spark, tmp_path):
+    header = ",".join(PLAYER_STATS.columns).replace("ehb,ehp", "ehp,ehb")
+    (tmp_path / "dump.csv").write_text(f"{header}\n1,7,0.5,,,,2025-03-02 00:00:00\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        import_text(spark, str(tmp_path), PLAYER_STATS)

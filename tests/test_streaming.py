@@ -97,7 +97,7 @@ def test_a_stream_that_fails_mid_batch_resumes_without_loss(spark, awkward_dir,
 
 
 def test_the_live_board_agrees_with_the_standings(spark, table, awkward_dir, tmp_path):
-    board = TeamBossHours(spark, str(tmp_path), table(PLAYERS), table(RATES))
+    board = TeamBossHours(spark, str(tmp_path), lambda: table(PLAYERS), lambda: table(RATES))
     rows = merge_shuffled(board, table(BOSSING))
     standings = dict(rows_of(team_standings(spark, awkward_dir).select("team", "ehb")))
     assert {team: ehb for team, _, _, ehb in rows if ehb} == pytest.approx(
@@ -117,7 +117,7 @@ def test_late_readings_correct_earlier_days(spark, table, tmp_path):
             F.expr("count(DISTINCT player_id) FILTER (WHERE delta_clue_completions > 0)"),
         )
     )
-    days = TeamDailyClues(spark, str(tmp_path), table(PLAYERS))
+    days = TeamDailyClues(spark, str(tmp_path), lambda: table(PLAYERS))
     assert_same_rows(merge_shuffled(days, table(CLUES)), rows_of(expected))
 
 
