@@ -52,9 +52,13 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bitwise_not("id").alias("arrival"),
     )
     series = ["player_id", "table_number", "metric"]
-    by_time = OrderedGroups.of(rows, series, ["age", "arrival"])
-    rows = by_time.running(first_arrival=(F.max, "arrival")).neighbours(following={"next_age": "age"}).rows
-    by_snapshot = OrderedGroups.of(rows, series, ["snapshot_date", "arrival"])
+    newest_first = (
+        OrderedGroups.of(rows, series, ["age", "arrival"])
+        # A row is on time if it arrived before all that are newer.
+        .running(first_arrival=(F.max, "arrival"))
+        .neighbours(following={"next_age": "age"})
+    )
+    by_snapshot = OrderedGroups.of(newest_first.rows, series, ["snapshot_date", "arrival"])
     rows = by_snapshot.neighbours(previous={"other_snapshot": "snapshot_date"}).rows
 
     faults = {

@@ -58,7 +58,9 @@ def values_as_of(
 
 
 def falls_with_recovery(readings: DataFrame, keys: Sequence[str], counter: str) -> DataFrame:
-    """The readings below their predecessor, with `previous_<counter>` and `recovered_at`: the time of
+    """The readings below their predecessor, and when each fall was made good.
+
+    Adds the predecessor's `previous_<counter>` and `previous_snapshot`, and `recovered_at`: the time of
     the first later reading that is back at that level, if any. The counter must not be null.
 
     Pairing each fall with all later readings is quadratic in a series that keeps flapping. Instead,

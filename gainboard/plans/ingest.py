@@ -23,6 +23,7 @@ from gainboard.schema import (
     FAMILIES,
     HISTORY_TABLES,
     PLAYER_DOCS,
+    PLAYER_STATS,
     SKILL,
     Family,
     Table,
@@ -57,6 +58,12 @@ class Route:
         """SQL for whether a slug goes this way. A label has a capital wherever a word begins."""
         return rf"{slug} RLIKE r'(?i)(?<!\p{{L}}){self.word}'" if self.word else "true"
 
+    @property
+    def count(self) -> str:
+        """SQL for how many of a document's entries go this way."""
+        slugs = f"coalesce(map_keys(body.latest_snapshot.data.{self.section}), array())"
+        return f"size(filter({slugs}, slug -> {self.takes('slug')}))"
+
 
 SKILLS = Route("skills", SKILL, hours="entry.value.ehp")
 BOSSES = Route("bosses", BOSS, hours="entry.value.ehb")
@@ -112,12 +119,11 @@ def extract_totals(documents: DataFrame) -> DataFrame:
 def row_offsets(documents: DataFrame) -> DataFrame:
     """Per document and history table, `<table>_before`: the rows that earlier documents add to it."""
 
-    def size(route: Route) -> str:
-        slugs = f"coalesce(map_keys(body.latest_snapshot.data.{route.section}), array())"
-        return f"size(filter({slugs}, slug -> {route.takes('slug')}))"
+    def row_count(table: Table) -> str:
+        count = "1" if table is PLAYER_STATS else " + ".join(route.count for route in _routes_to(table))
+        return f"{count} AS {table.name}"
 
-    sizes = (f"{' + '.join(map(size, _routes_to(t))) or 1} AS {t.name}" for t in HISTORY_TABLES)
-    counted = materialize_if_large(documents.selectExpr("doc_seq", *sizes))
+    counted = materialize_if_large(documents.selectExpr("doc_seq", *map(row_count, HISTORY_TABLES)))
     return with_offsets(counted, ["doc_seq"], [table.name for table in HISTORY_TABLES])
 
 

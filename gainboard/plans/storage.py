@@ -23,7 +23,12 @@ def trial_store(spark: SparkSession, data_dir: str) -> Store:
 
 
 def load_rows(store: Store, table: Table, batch: int, rows: DataFrame) -> None:
-    """Append rows that bring their own ids. Refuses them all if an id would be stored twice."""
+    """Append rows that bring their own ids. Refuses them all if an id would be stored twice.
+
+    They must be the table's newest batch, or ingest wouldn't see their ids when it numbers its rows.
+    """
+    if batch < max(store.table(table).batches(), default=batch):
+        raise ValueError(f"{table.name} already has batches after {batch}")
     kept = store.read_with_layout(table).where(f"batch IS DISTINCT FROM {batch}")
     # Ids are mostly consecutive, so a bit mask per 64 of them shuffles a fraction of the rows.
     clash = (

@@ -57,14 +57,14 @@ class Store:
         """
         for table in STORED_TABLES:
             if self.holds(table):
-                self._base_of(table)
+                self._checked_definition(table)
             else:
                 definition = {"schema": table.ddl, "base": base and files.qualified(self.spark, base)}
-                files.create_text(self.spark, self._definition(table), json.dumps(definition))
+                files.create_text(self.spark, self._definition_path(table), json.dumps(definition))
         return self
 
     def holds(self, table: Table) -> bool:
-        return files.exists(self.spark, self._definition(table))
+        return files.exists(self.spark, self._definition_path(table))
 
     def table(self, table: Table) -> BatchTable:
         """The batches appended to a table."""
@@ -125,27 +125,31 @@ class Store:
 
         A null in a required column fails the write, and nothing of the batch is stored.
         """
-        self.table(table).append(batch, _as_stored(_checked(rows, table), table))
+        self.table(table).append(batch, _as_stored(_refusing_nulls(rows, table), table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content, in one step that readers can't see half of."""
-        self.table(table).replace(self.next_batch(), _as_stored(_checked(rows, table), table))
+        self.table(table).replace(self.next_batch(), _as_stored(_refusing_nulls(rows, table), table))
 
     def next_batch(self) -> int:
         """A batch number above all that the store has used."""
         logs = [*map(self.table, STORED_TABLES), *map(self.intake, DOCUMENT_KINDS)]
         return 1 + max((batch for log in logs for batch in log.batches()), default=0)
 
-    def _definition(self, table: Table) -> str:
+    def _definition_path(self, table: Table) -> str:
         return f"{self.location}/{table.name}/{_DEFINITION}"
 
     def _base_of(self, table: Table) -> Store | None:
+        base = self._checked_definition(table)["base"]
+        return Store(self.spark, base) if base else None
+
+    def _checked_definition(self, table: Table) -> dict:
         if not self.holds(table):
             raise FileNotFoundError(f"{self.location} is not a store: it has no table {table.name}")
-        definition = json.loads(files.read_text(self.spark, self._definition(table)))
+        definition = json.loads(files.read_text(self.spark, self._definition_path(table)))
         if definition["schema"] != table.ddl:
             raise ValueError(f"{table.name} is stored with another schema: {definition['schema']}")
-        return definition["base"] and Store(self.spark, definition["base"])
+        return definition
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -155,7 +159,7 @@ def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
     return nan_as_null(rows, table, source, "date(created_date) AS ingest_day")
 
 
-def _checked(rows: DataFrame, table: Table) -> DataFrame:
+def _refusing_nulls(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns(
         {
             name: F.coalesce(name, F.raise_error(f"{table.name}.{name} must not be null"))

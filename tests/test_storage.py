@@ -56,6 +56,8 @@ def test_an_id_is_never_stored_twice(spark, store):
     for clashing in ([5, 63], [-1], [7, 7]):
         with pytest.raises(ValueError, match="twice"):
             load_rows(store, BOSSING, 2, kills(spark, *clashing))
+    with pytest.raises(ValueError, match="already has batches after 0"):
+        load_rows(store, BOSSING, 0, kills(spark, 900))
     assert stored_ids(store) == [-1, 63, 64]
 
 
