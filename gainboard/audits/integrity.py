@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.functions.times import EPOCH, timestamp_literal
+from gainboard.functions.times import newest_first
 from gainboard.functions.values import constant
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import last_copies
@@ -48,17 +48,17 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _all_history(spark, data_dir).select(
         "player_id", "table_number", "metric", "snapshot_date",
         F.expr("counter < 0 AS is_negative"),
-        (timestamp_literal(EPOCH) - F.col("created_date")).alias("age"),
+        newest_first("created_date").alias("age"),
         F.bitwise_not("id").alias("arrival"),
     )
     series = ["player_id", "table_number", "metric"]
-    newest_first = (
+    by_time = (
         OrderedGroups.of(rows, series, ["age", "arrival"])
         # A row is on time if it arrived before all that are newer.
         .running(first_arrival=(F.max, "arrival"))
         .neighbours(following={"next_age": "age"})
     )
-    by_snapshot = OrderedGroups.of(newest_first.rows, series, ["snapshot_date", "arrival"])
+    by_snapshot = OrderedGroups.of(by_time.rows, series, ["snapshot_date", "arrival"])
     rows = by_snapshot.neighbours(previous={"other_snapshot": "snapshot_date"}).rows
 
     faults = {

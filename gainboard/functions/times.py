@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.values import as_column
 
-EPOCH = datetime(1970, 1, 1)
-
 # Options under which JSON keeps a timestamp's microseconds; the default stops at milliseconds.
 EXACT_JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -61,6 +59,6 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return seconds_between(start, end).cast("double") / 3600
 
 
-def epoch_seconds(moment: Column | str) -> Column:
-    """A timestamp as an exact number, for bucketing or to reverse its order."""
-    return seconds_between(timestamp_literal(EPOCH), moment)
+def newest_first(moment: Column | str) -> Column:
+    """An exact value that sorts later timestamps first, where only ascending orders can be given."""
+    return timestamp_literal(datetime(1970, 1, 1)) - as_column(moment)

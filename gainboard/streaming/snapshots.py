@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.functions.times import epoch_seconds
+from gainboard.functions.times import newest_first
+from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import first_per_key
-from gainboard.operators.skew import join_lookup
 from gainboard.schema import OVERALL, PLAYER_STATS
 from gainboard.sources.batches import BatchTable
 from gainboard.sources.scratch import materialize_if_large
@@ -51,36 +51,25 @@ def polls_and_totals(skilling: DataFrame, player_stats: DataFrame) -> DataFrame:
 def unmatched_polls(polls: DataFrame, totals: DataFrame, seconds: int) -> DataFrame:
     """The polls that no totals row of their player follows within `seconds`.
 
-    The two must agree on the snapshot, unless either has none. With time cut into spans of `seconds`,
-    a match is either the last totals row of the poll's span or the first of the next. So totals are
-    reduced to those two per span, and polls are never paired with all the rows around them.
+    The two must agree on the snapshot, unless either has none. Nearly all polls find their totals under
+    their own snapshot, so few are left for the second look.
     """
-
-    def timed(rows: DataFrame) -> DataFrame:
-        moment = epoch_seconds("created_date")
-        return rows.withColumns({"moment": moment, "span": F.floor(moment / seconds).cast("long")})
-
-    # A totals row answers to its own snapshot, or 'undated', and to polls that accept 'any'.
-    key = ["player_id", "lane", "span"]
-    reach = materialize_if_large(
-        timed(totals)
-        .selectExpr("*", "explode(array(coalesce(string(snapshot_date), 'undated'), 'any')) AS lane")
-        .selectExpr("*", "explode(array(0, 1)) AS ahead")
-        .groupBy("player_id", "lane", F.expr("span - ahead AS span"))
-        .agg(
-            F.expr("max(moment) FILTER (WHERE ahead = 0) AS last_here"),
-            F.expr("min(moment) FILTER (WHERE ahead = 1) AS first_next"),
-        )
-    )
-    lanes = "explode(array(coalesce(string(snapshot_date), 'any'), 'undated')) AS lane"
-    matched = f"bool_or(last_here >= moment OR first_next <= moment + {seconds}) AS matched"
-    return (
-        join_lookup(timed(polls).selectExpr("*", lanes), reach, key, "left", spread_by=["id"])
-        .groupBy(*_POLL)
-        .agg(F.expr(matched))
-        .where("matched IS NOT TRUE")
-        .drop("matched")
+    left = _without_match(polls, totals, ["player_id", "snapshot_date"], "next_totals", seconds)
+    either_undated = "if(snapshot_date IS NULL, next_totals, next_undated)"
+    return _without_match(materialize_if_large(left), totals, ["player_id"], either_undated, seconds)
+
+
+def _without_match(
+    polls: DataFrame, totals: DataFrame, keys: list[str], match_time: str, seconds: int
+) -> DataFrame:
+    """Sort polls in among the totals of their key, which shows each the next one without pairing them."""
+    events = polls.selectExpr(*_POLL, "true AS is_poll").union(totals.selectExpr(*_POLL, "false"))
+    upcoming = OrderedGroups.of(events, keys, [newest_first("created_date"), "is_poll", "id"]).running(
+        next_totals=(F.min, F.expr("if(is_poll, NULL, created_date)")),
+        next_undated=(F.min, F.expr("if(is_poll OR snapshot_date IS NOT NULL, NULL, created_date)")),
     )
+    in_time = f"{match_time} <= created_date + INTERVAL {seconds} SECONDS"
+    return upcoming.rows.where(f"is_poll AND ({in_time}) IS NOT TRUE").select(*_POLL)
 
 
 class SnapshotAlerts:

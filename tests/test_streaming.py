@@ -121,7 +121,7 @@ def test_late_readings_correct_earlier_days(spark, table, tmp_path):
     assert_same_rows(merge_shuffled(days, table(CLUES)), rows_of(expected))
 
 
-def test_alerts_are_the_polls_that_no_totals_follow(spark, table, tmp_path):
+def test_alerts_are_the_polls_that_no_totals_follow(either_session, awkward_dir, tmp_path):
     tables = awkward_tables()
 
     def completes(total: dict, poll: dict) -> bool:
@@ -134,8 +134,8 @@ def test_alerts_are_the_polls_that_no_totals_follow(spark, table, tmp_path):
         for number, poll in enumerate(tables["skilling"], start=1)
         if poll["skill_name"] == "Overall" and not any(completes(t, poll) for t in tables["player_stats"])
     ]
-    events = polls_and_totals(table(SKILLING), table(PLAYER_STATS))
-    alerts = merge_shuffled(SnapshotAlerts(spark, str(tmp_path)), events)
+    events = polls_and_totals(*(scan_table(either_session, awkward_dir, t) for t in (SKILLING, PLAYER_STATS)))
+    alerts = merge_shuffled(SnapshotAlerts(either_session, str(tmp_path)), events)
     assert expected and sorted(alert[0] for alert in alerts) == expected
 
 
