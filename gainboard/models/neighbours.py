@@ -12,14 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.models import kernels
 from gainboard.models.vectors import catalogue, sum_of, to_vectors
 from gainboard.operators.players import attach_players
 from gainboard.operators.ranking import top_per_group
-from gainboard.operators.skew import join_lookup
+from gainboard.operators.skew import HotKeys, find_hot_keys, join_lookup
 from gainboard.schema import OVERALL, PLAYERS, SKILLING
 from gainboard.sources.batches import empty_frame
 from gainboard.sources.scratch import materialize, materialize_if_large
@@ -81,40 +81,65 @@ def nearest_neighbours(
 
 def _search(points: DataFrame, wanted: int, reach: float, min_cell_size: int) -> DataFrame:
     """Rows of `_MATCHES` that include each point's `wanted` most similar players."""
-    spark = points.sparkSession
     total = points.count()
     if not total:
-        return empty_frame(spark, _MATCHES)
+        return empty_frame(points.sparkSession, _MATCHES)
     cells = max(1, min(MAX_CELLS, total // min_cell_size, 2 * math.isqrt(total)))
     sample = points.sample(min(1.0, (2 * cells + 100) / total), seed=1)
     chosen = sample.orderBy(F.xxhash64("point")).limit(cells).select("vector").toArrow()
-    centres = spark.sparkContext.broadcast(kernels.as_matrix(chosen["vector"]))
+    centres = points.sparkSession.sparkContext.broadcast(kernels.as_matrix(chosen["vector"]))
 
+    # Sampled centres keep cells even. Should one be crowded all the same, its residents are split into
+    # shards and its visitors into parties, and every party meets every shard in a task of its own.
+    residents = materialize(_with_cell(points, centres))
+    crowded = find_hot_keys(residents, ["cell"])
+    residents = residents.withColumn("shard", _own_piece(crowded))
+    visits = _plan_visits(residents, centres, wanted, reach)
+    popular = None
+    if crowded:
+        visits = materialize(visits)
+        popular = find_hot_keys(visits, ["cell"])
+    visits = visits.withColumn("party", _own_piece(popular)).withColumn("shard", _every_piece(crowded))
+    return _compare(visits, residents.withColumn("party", _every_piece(popular)), wanted)
+
+
+def _own_piece(hot: HotKeys | None) -> Column:
+    return F.pmod(F.hash("point"), hot.slices_of_row()) if hot else F.lit(0)
+
+
+def _every_piece(hot: HotKeys | None) -> Column:
+    return F.explode(F.sequence(F.lit(0), hot.slices_of_row() - 1)) if hot else F.lit(0)
+
+
+def _with_cell(points: DataFrame, centres: Broadcast) -> DataFrame:
     def add_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest, _ = kernels.closest(kernels.as_matrix(batch["vector"]), centres.value, 1)
             yield batch.append_column("cell", pa.array(nearest[:, 0]))
 
-    def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    return points.mapInArrow(add_cell, f"{points.schema.toDDL()}, cell bigint")
+
+
+def _compare(visits: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
+    """The closest residents of each visit, as far as they reach the visitor's `floor`."""
+
+    def compare(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         rows = similarity = np.zeros((0, 0), int)
-        if visitors.num_rows and residents.num_rows:
-            vectors = (kernels.as_matrix(side["vector"]) for side in (visitors, residents))
+        if visitors.num_rows and hosts.num_rows:
+            vectors = (kernels.as_matrix(side["vector"]) for side in (visitors, hosts))
             rows, similarity = kernels.closest(*vectors, wanted)
         useful = similarity >= visitors["floor"].to_numpy()[: len(rows), None] - 1e-12
         return pa.table(
             {
                 "point": visitors["point"].take(useful.nonzero()[0]),
-                "players": residents["players"].take(rows[useful]),
+                "players": hosts["players"].take(rows[useful]),
                 "similarity": np.minimum(similarity[useful], 1.0),
             }
         )
 
-    residents = materialize(points.mapInArrow(add_cell, f"{points.schema.toDDL()}, cell bigint"))
-    visits = _plan_visits(residents, centres, wanted, reach)
-    found = (
-        visits.groupBy("cell")
-        .cogroup(residents.groupBy("cell"))
-        .applyInArrow(compare, "point bigint, players array<bigint>, similarity double")
+    meeting = ["cell", "shard", "party"]
+    found = visits.groupBy(*meeting).cogroup(residents.groupBy(*meeting)).applyInArrow(
+        compare, "point bigint, players array<bigint>, similarity double"
     )
     return found.selectExpr("point", "explode(players) AS match", "similarity")
 
@@ -141,4 +166,4 @@ def _plan_visits(residents: DataFrame, centres: Broadcast, wanted: int, reach: f
         return visits.append_column("floor", [floor[rows]]).append_column("cell", targets)
 
     schema = "point bigint, vector array<double>, floor double, cell bigint"
-    return residents.groupBy("cell").applyInArrow(plan, schema)
+    return residents.groupBy("cell", "shard").applyInArrow(plan, schema)

@@ -137,6 +137,13 @@ def test_the_search_crosses_cells_and_copes_with_many_equal_profiles(spark, reac
     assert share_of_true_neighbours(rows, pd.DataFrame(vectors)) >= least_share
 
 
+def test_crowded_cells_are_split_without_losing_neighbours(at_scale):
+    vectors = np.random.default_rng(2).lognormal(size=(90, 4))
+    profiles = at_scale.createDataFrame(pa.table({"player_id": range(90), "vector": list(vectors)}))
+    rows = rows_of(nearest_neighbours(profiles, 5, reach=1.0, min_cell_size=30))
+    assert share_of_true_neighbours(rows, pd.DataFrame(vectors)) == 1
+
+
 def test_playstyles_are_tight_clusters_around_their_stored_centres(spark, either_dir, tmp_path):
     hours = matrix(
         either_dir,
