@@ -14,6 +14,17 @@ from gainboard.operators.selection import last_copies
 from gainboard.schema import FAMILIES, HISTORY_TABLES, OVERALL, PLAYER_STATS, PLAYERS, SKILLING
 from gainboard.sources.tables import scan_table
 
+# What the audit counts, as conditions on the rows that `_faults_per_player` prepares.
+_FAULTS = {
+    "null_metric": "metric IS NULL",
+    "null_counter": "is_negative IS NULL",
+    "negative_counter": "is_negative",
+    "null_snapshot_date": "snapshot_date IS NULL",
+    "tied": "age = next_age",
+    "late": "first_arrival != arrival",
+    "repeated_snapshot": "snapshot_date = other_snapshot",
+}
+
 
 def _all_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the four tables, with `table_number`, `metric`, `amount` and the `counter` to check.
@@ -38,14 +49,9 @@ def _table_name() -> Column:
     return F.get(names, F.expr("int(table_number)")).alias("table_name")
 
 
-def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per history table, how many rows have no player, lack a value, tie, came late or repeat.
-
-    The last three compare a row with those of its series that arrived before it: `tied` has the same
-    time as one, `late` an earlier time than one, and `repeated_snapshot` the same snapshot as one.
-    """
+def _faults_per_player(history: DataFrame) -> DataFrame:
     # Rows are sorted twice, so they carry no more than needed. Both `age` and `arrival` run backwards.
-    rows = _all_history(spark, data_dir).select(
+    rows = history.select(
         "player_id", "table_number", "metric", "snapshot_date",
         F.expr("counter < 0 AS is_negative"),
         newest_first("created_date").alias("age"),
@@ -60,27 +66,26 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_snapshot = OrderedGroups.of(by_time.rows, series, ["snapshot_date", "arrival"])
     rows = by_snapshot.neighbours(previous={"other_snapshot": "snapshot_date"}).rows
-
-    faults = {
-        "null_metric": "metric IS NULL",
-        "null_counter": "is_negative IS NULL",
-        "negative_counter": "is_negative",
-        "null_snapshot_date": "snapshot_date IS NULL",
-        "tied": "age = next_age",
-        "late": "first_arrival != arrival",
-        "repeated_snapshot": "snapshot_date = other_snapshot",
-    }
-    per_player = rows.groupBy("player_id", "table_number").agg(
+    return rows.groupBy("player_id", "table_number").agg(
         F.expr("count(*) AS row_count"),
-        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()),
+        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()),
     )
+
+
+def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per history table, how many rows have no player, lack a value, tie, came late or repeat.
+
+    The last three compare a row with those of its series that arrived before it: `tied` has the same
+    time as one, `late` an earlier time than one, and `repeated_snapshot` the same snapshot as one.
+    """
+    per_player = _faults_per_player(_all_history(spark, data_dir))
     roster = scan_table(spark, data_dir, PLAYERS).selectExpr("id AS player_id", "true AS known")
     checked = per_player.join(roster, "player_id", "left").selectExpr(
         "*", "if(known, 0, row_count) AS unknown_player"
     )
     # A table without rows still gets its line.
     tables = spark.range(len(HISTORY_TABLES), numPartitions=1).toDF("table_number")
-    counts = ["row_count", "unknown_player", *faults]
+    counts = ["row_count", "unknown_player", *_FAULTS]
     return (
         checked.unionByName(tables, allowMissingColumns=True)
         .groupBy(_table_name())

@@ -246,6 +246,7 @@ def _add_job(parsers, name: str, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Parsed arguments carry the function to call as `command`."""
     parser = argparse.ArgumentParser(prog="gainboard", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, options) in _COMMANDS.items():
@@ -266,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save its result if it has one."""
     args = build_parser().parse_args(argv)
     result = args.command(get_spark(), args)
     if result is None:

@@ -37,18 +37,18 @@ _FEATURES = (
 )
 
 
-def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per rostered player, the `features` known at an origin and the `gain` in the week after it.
+def _steps_by_origin(player_stats: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each reading once per `origin`: the cutoff (day 0) and a week before it.
 
-    There is a row for the cutoff, and a row with `is_past` for a week earlier, provided that the
-    player had been read by then. The gain is null if the week has no reading.
+    `age` and `next_age` are the days from it and from its successor to the origin, positive for what
+    was known by then. `span` and `rise` are the days and the hours gained since its predecessor.
     """
     readings = player_stats.select(
         "player_id", *READING_ORDER,
         F.expr("ehp + ehb AS hours"),
         (hours_between(timestamp_literal(cutoff), "created_date") / 24).alias("day"),
     ).where(f"hours IS NOT NULL AND day < {WEEK}")
-    steps = (
+    return (
         OrderedGroups.of(readings, ["player_id"], READING_ORDER)
         .neighbours({"previous_hours": "hours", "previous_day": "day"}, {"next_day": "day"})
         .rows.selectExpr("*", f"explode(array(-{WEEK}, 0)) AS origin")
@@ -61,10 +61,18 @@ def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetim
         )
     )
 
+
+def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per rostered player, the `features` known at an origin and the `gain` in the week after it.
+
+    There is a row for the cutoff, and a row with `is_past` for a week earlier, provided that the
+    player had been read by then. The gain is null if the week has no reading.
+    """
+
     def recent(value: str, half_life: int) -> str:
+        weight = f"if(age > 0, pow(0.5, age / {half_life}), NULL)"
         # The added tenth of a day keeps two readings moments apart from implying a huge pace.
-        weighted = f"sum(({{}}) * pow(0.5, age / {half_life})) FILTER (WHERE age > 0)"
-        return f"{weighted.format(value)} / ({weighted.format('span')} + 0.1)"
+        return f"sum({value} * {weight}) / (sum(span * {weight}) + 0.1)"
 
     def last_hours(age: int) -> str:
         return f"max(hours) FILTER (WHERE age > {age} AND (next_age > {age}) IS NOT TRUE)"
@@ -78,6 +86,7 @@ def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetim
         f"{last_hours(-WEEK)} - {last_hours(0)} AS gain",
         f"bool_or(age <= 0 AND age > -{WEEK}) AS read_in_week",
     ]
+    steps = _steps_by_origin(player_stats, cutoff)
     known = steps.groupBy("player_id", "origin").agg(*map(F.expr, summary))
     return attach_players(known.where("tracked_days IS NOT NULL"), players, ["rsn"]).selectExpr(
         "rsn",

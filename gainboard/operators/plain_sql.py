@@ -8,10 +8,12 @@ from __future__ import annotations
 
 
 def delta(value: str, window: str = "series") -> str:
+    """A value minus the previous one in a named window, or 0."""
     return f"coalesce({value} - lag({value}) OVER {window}, 0)"
 
 
 def title_case(slug: str) -> str:
+    """Text with each letter capitalised that doesn't follow a letter."""
     return rf"""array_to_string(list_transform(range(1, length({slug}) + 1), lambda i:
         CASE WHEN i > 1 AND regexp_matches({slug}[i - 1], '\pL')
              THEN lower({slug}[i]) ELSE upper({slug}[i]) END), '')"""

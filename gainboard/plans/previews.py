@@ -1,6 +1,6 @@
 """The steps of a run one at a time, to see what a run would do or why a figure is what it is.
 
-Each function runs the same code as the run itself, over a whole data folder, which it doesn't change.
+Each function applies one of the library's steps to a whole data folder, which it doesn't change.
 """
 
 from __future__ import annotations

@@ -58,6 +58,7 @@ FOCUS_REPORT = WideReport("focus", SKILL, ("cumulative_exp",), only=FOCUS_SKILLS
 
 
 def wide_reports(focus_skills: Iterable[str] = FOCUS_SKILLS) -> list[WideReport]:
+    """The four wide reports of a competition."""
     focus = replace(FOCUS_REPORT, only=tuple(focus_skills))
     return [SKILLS_REPORT, BOSSES_REPORT, CLUES_REPORT, focus]
 

@@ -22,6 +22,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "reje
 
 @dataclass(frozen=True)
 class DocumentKind:
+    """One kind of response: its envelope, and what its payload must look like."""
+
     name: str
     envelope: Table
     body: str

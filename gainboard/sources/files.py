@@ -14,11 +14,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and is no folder."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
@@ -32,11 +34,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full addresses of all that matches a pattern."""
     system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:

@@ -68,6 +68,15 @@ def test_progress_is_right_in_any_order_of_arrival(either_session, awkward_dir,
     assert_tracks(tracker, skilling)
 
 
+def test_progress_stays_right_through_many_corrections_and_a_rewrite(spark, table, tmp_path):
+    tracker = skill_tracker(spark, tmp_path)
+    for batch in range(10):
+        redelivered = F.pmod(F.hash("id", F.lit(batch)), 20) == 0
+        tracker.merge(batch, table(SKILLING).where((F.pmod(F.hash("id"), 10) == batch) | redelivered))
+    assert (tmp_path / "progress" / "generation=1").exists()
+    assert_tracks(tracker, table(SKILLING))
+
+
 def test_a_late_reading_rewrites_only_its_successor_and_a_repeat_nothing(spark, tmp_path):
     def reading(day: int, exp: int | None) -> dict:
         return dict(id=day, player_id=1, skill_name="Mining", exp=exp, created_date=march(day))
