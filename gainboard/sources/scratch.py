@@ -36,8 +36,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def is_small(rows: DataFrame) -> bool:
     """Whether all that `rows` reads fits under the session's broadcast threshold. Runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    # A table that the plan reads in several places counts once.
+    tables = {
+        (leaf.semanticHash(), int(leaf.stats().sizeInBytes()))
+        for leaf in map(leaves.apply, range(leaves.size()))
+    }
+    return sum(size for _, size in tables) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
