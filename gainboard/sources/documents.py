@@ -6,6 +6,7 @@ text in `payload`. Rows with the same `doc_seq` are repeated deliveries of one d
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,28 +114,30 @@ def parse_documents(documents: DataFrame, kind: DocumentKind) -> DataFrame:
     Reasons, of which the first that applies is given: `unreadable_line`, `fetch_error`,
     `no_payload`, `bad_json` (not one valid JSON object) and `no_content`.
     """
-    # Spark's parser stops after the first value and salvages what it can from a broken one. It only
-    # reaches a marker placed after the payload without complaint if the payload is whole.
-    wrapped = F.expr("""concat('{"body":', if(error IS NULL, payload, NULL), ',"whole":true}')""")
-    schema = f"body {kind.body}, whole BOOLEAN, rejected STRING"
+    # Spark's parser stops after the first value and salvages what it can from a broken one. So the payload
+    # goes into an array before a marker that it can't know. That comes second only after one whole value.
+    marker = f"end_{uuid.uuid4().hex}"
+    pair = f"""concat('[', if(error IS NULL, payload, NULL), ',{{"{marker}":true}}]')"""
+    wrapped = F.expr(f"""concat('{{"{marker}":', {pair}, '}}')""")
+    schema = f"{marker} ARRAY<{kind.body.replace('<', f'<{marker}: BOOLEAN,', 1)}>, rejected STRING"
+    body = f"get(parsed.{marker}, 0)"
     # A complaint can also mean valid JSON with a field of the wrong type; only then parse again.
-    is_object = """
+    is_object = f"""
         if(parsed.rejected IS NULL,
-           parsed.whole AND parsed.body IS NOT NULL,
-           json_array_length(concat('[', payload, ',0]')) = 2
-               AND json_object_keys(payload) IS NOT NULL
-               AND try_parse_json(payload) IS NOT NULL)"""
+           get(parsed.{marker}, 1).{marker} AND {body} IS NOT NULL,
+           try_variant_get(try_parse_json({pair}), '$[1].{marker}', 'boolean')
+               AND json_object_keys(payload) IS NOT NULL)"""
     reason = f"""
         CASE WHEN error = '{UNREADABLE_LINE}' AND doc_seq < 0 THEN '{UNREADABLE_LINE}'
              WHEN error IS NOT NULL THEN 'fetch_error'
              WHEN coalesce(payload, '') = '' THEN 'no_payload'
              WHEN {is_object} IS NOT TRUE THEN 'bad_json'
-             WHEN parsed.body.{kind.content} IS NULL THEN 'no_content'
+             WHEN {body}.{kind.content} IS NULL THEN 'no_content'
         END"""
     # Filters can't be pushed through a generator, where each would parse the payload again.
     once = F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
-    return documents.select("*", once.alias("parsed")).selectExpr(
-        *documents.columns, "parsed.body AS body", f"{reason} AS reason"
+    return documents.select("*", once.alias("parsed")).select(
+        *documents.columns, F.expr(body).dropFields(marker).alias("body"), F.expr(reason).alias("reason")
     )
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from gainboard.plans.ingest import read_player_documents
 from gainboard.plans.roster import read_competitions
 from gainboard.schema import COMPETITION_DOCS, PLAYER_DOCS
 from gainboard.sources.documents import (
+    COMPETITION,
     PLAYER,
     judge_fetches,
     land_documents,
@@ -50,6 +53,18 @@ def test_payloads_are_judged_alike_with_and_without_a_body(spark):
         assert dict(zip(REASONS, reasons, strict=True)) == REASONS
 
 
+@pytest.mark.parametrize(
+    ("kind", "good"), [(PLAYER, GOOD), (COMPETITION, entrant_list(("Ada", "Red", "main")))], ids=["poll", "list"]
+)
+def test_nothing_may_surround_a_payload(spark, kind, good):
+    mistyped = good.replace("2.25", '"many"').replace('{"team_name": "Red"}', "7")
+    endings = [',"x":1', ',"whole":true} junk', ",1]", ",{}", ",null", "]}", '],"x":[{}', f",{good}", ""]
+    payloads = [start + body + end for start in ('null],"x":[', "") for end in endings for body in (good, mistyped)]
+    documents = frame(spark, kind.envelope, [dict(doc_seq=n, payload=p) for n, p in enumerate(payloads)])
+    reasons = [row.reason for row in parse_documents(documents, kind).orderBy("doc_seq").collect()]
+    assert reasons == ["bad_json"] * (len(payloads) - 2) + [None, None]
+
+
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, awkward_dir):
     parsed = parse_documents(scan_table(spark, awkward_dir, PLAYER_DOCS), PLAYER)
     usable = parsed.where("reason IS NULL AND body.player.ehp > 0").select("body.player.*")
