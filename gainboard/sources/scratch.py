@@ -55,3 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Prepare a costly result for the operators that sample their input unless it is small."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def as_constant(rows: DataFrame) -> DataFrame:
+    """Compute a result of bounded size once, and make its rows part of the plan."""
+    spark = rows.sparkSession
+    held = spark._jsparkSession.createDataFrame(rows._jdf.collectAsList(), rows._jdf.schema())
+    return DataFrame(held, spark)

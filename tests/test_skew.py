@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from gainboard.audits.integrity import integrity_audit
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.ranking import (
     assign_ids,
@@ -14,6 +15,7 @@ from gainboard.operators.ranking import (
     with_place,
 )
 from gainboard.operators.skew import find_hot_keys, join_lookup
+from gainboard.plans.progress import history_deltas
 from gainboard.sources.scratch import is_small
 from tests.compare import assert_same_rows, plan_of, rows_of
 
@@ -76,6 +78,12 @@ def test_sliced_windows_equal_plain_ones(at_scale, keys):
     assert_same_rows(rows_of(sliced.rows), rows_of(plain))
 
 
+@pytest.mark.parametrize("job", [history_deltas, integrity_audit])
+def test_chained_sliced_windows_scan_no_more_than_plain_ones(spark, at_scale, awkward_dir, job):
+    plain, sliced = (plan_of(job(session, awkward_dir)) for session in (spark, at_scale))
+    assert "_slice" in sliced and sliced.count("FileScan") == plain.count("FileScan")
+
+
 def test_a_tie_that_spans_slices_shares_one_place(either_session):
     rows = skewed(either_session)
     ranked = rows.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY value)")
