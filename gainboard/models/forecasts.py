@@ -1,6 +1,8 @@
 """What players will do in the week from a cutoff, learned from what they did in the week before.
 
-The models are trained as if the cutoff had been a week earlier, and then applied at the real one.
+The models are trained as if the cutoff had been on each of the seven days before, with the outcome known
+by the real one, and are then applied at the real one. Both are regularised, so the same fit serves a
+history of any size: the less there is, the closer it stays to a player's recent pace and to even odds.
 Rows from the cutoff on only ever fill in the outcome that a prediction is shown beside.
 """
 
@@ -8,14 +10,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.defaults import LAST_WEEK
 from gainboard.functions.times import hours_between, timestamp_literal
-from gainboard.models.vectors import least_squares
+from gainboard.models.vectors import dot, logistic_regression, ridge_regression
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import attach_players
 from gainboard.schema import PLAYER_STATS, PLAYERS, READING_ORDER
@@ -25,8 +26,8 @@ from gainboard.sources.tables import scan_table
 WEEK = 7
 # Pace and activity are each averaged with these half-lives, in days.
 HALF_LIVES = (1, 3, 14)
-# With fewer past gains than this, the regression is noise, and a player's recent pace stands in for it.
-MIN_EXAMPLES = 30
+# How strongly the weights are pulled toward what is assumed without any history.
+PENALTY = 1.0
 
 _FEATURES = (
     *(f"sqrt({WEEK} * pace_{days})" for days in HALF_LIVES),
@@ -34,14 +35,17 @@ _FEATURES = (
     "ln(1 + quiet_days)",
     "1 / (1 + tracked_days)",
     f"sqrt({WEEK} * pace_{HALF_LIVES[-1]}) * exp(-quiet_days / 3)",
+    "1D",
 )
+_RECENT_PACE = np.eye(len(_FEATURES))[1]
 
 
 def _steps_by_origin(player_stats: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each reading once per `origin`: the cutoff (day 0) and a week before it.
+    """Each reading once per `origin`: the cutoff (day 0) and each of the seven days before it.
 
     `age` and `next_age` are the days from it and from its successor to the origin, positive for what
     was known by then. `span` and `rise` are the days and the hours gained since its predecessor.
+    `horizon` is the days after the origin that its outcome covers: a week, or else up to the cutoff.
     """
     readings = player_stats.select(
         "player_id", *READING_ORDER,
@@ -51,9 +55,10 @@ def _steps_by_origin(player_stats: DataFrame, cutoff: datetime) -> DataFrame:
     return (
         OrderedGroups.of(readings, ["player_id"], READING_ORDER)
         .neighbours({"previous_hours": "hours", "previous_day": "day"}, {"next_day": "day"})
-        .rows.selectExpr("*", f"explode(array(-{WEEK}, 0)) AS origin")
+        .rows.selectExpr("*", f"explode(sequence(-{WEEK}, 0)) AS origin")
         .selectExpr(
             "player_id", "origin", "hours",
+            f"if(origin < 0, -origin, {WEEK}) AS horizon",
             "origin - day AS age",
             "origin - next_day AS next_age",
             "coalesce(day - previous_day, 0) AS span",
@@ -65,8 +70,9 @@ def _steps_by_origin(player_stats: DataFrame, cutoff: datetime) -> DataFrame:
 def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetime) -> DataFrame:
     """Per rostered player, the `features` known at an origin and the `gain` in the week after it.
 
-    There is a row for the cutoff, and a row with `is_past` for a week earlier, provided that the
-    player had been read by then. The gain is null if the week has no reading.
+    There is a row for the cutoff, and a row with `is_past` for each earlier origin by which the player
+    had been read. A gain over fewer days is scaled to a week, and is null if those days have no reading.
+    An example's `weight` is full if it has a week of history before its origin and a week of outcome after.
     """
 
     def recent(value: str, half_life: int) -> str:
@@ -74,7 +80,7 @@ def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetim
         # The added tenth of a day keeps two readings moments apart from implying a huge pace.
         return f"sum({value} * {weight}) / (sum(span * {weight}) + 0.1)"
 
-    def last_hours(age: int) -> str:
+    def last_hours(age: str) -> str:
         return f"max(hours) FILTER (WHERE age > {age} AND (next_age > {age}) IS NOT TRUE)"
 
     last_rise = "coalesce(min(age) FILTER (WHERE age > 0 AND rise > 0), max(age))"
@@ -83,17 +89,18 @@ def weekly_examples(player_stats: DataFrame, players: DataFrame, cutoff: datetim
         *(f"{recent('if(rise > 0, span, 0)', days)} AS activity_{days}" for days in HALF_LIVES),
         f"{last_rise} - min(age) FILTER (WHERE age > 0) AS quiet_days",
         "sum(span) FILTER (WHERE age > 0) AS tracked_days",
-        f"{last_hours(-WEEK)} - {last_hours(0)} AS gain",
-        f"bool_or(age <= 0 AND age > -{WEEK}) AS read_in_week",
+        f"{last_hours('-horizon')} - {last_hours('0')} AS gain",
+        "bool_or(age <= 0 AND age > -horizon) AS read_in_week",
     ]
     steps = _steps_by_origin(player_stats, cutoff)
-    known = steps.groupBy("player_id", "origin").agg(*map(F.expr, summary))
+    known = steps.groupBy("player_id", "origin", "horizon").agg(*map(F.expr, summary))
     return attach_players(known.where("tracked_days IS NOT NULL"), players, ["rsn"]).selectExpr(
         "rsn",
         "origin < 0 AS is_past",
         f"array({', '.join(_FEATURES)}) AS features",
-        f"{WEEK} * pace_{HALF_LIVES[1]} AS recent_pace",
-        "if(read_in_week, gain, NULL) AS gain",
+        "horizon",
+        f"horizon * least(tracked_days, {WEEK}) / {WEEK * WEEK} AS weight",
+        f"if(read_in_week, gain * ({WEEK} / horizon), NULL) AS gain",
     )
 
 
@@ -112,30 +119,20 @@ def forecast_weekly_gain(
 
     The regression is on square roots, which keeps a few huge gains from deciding the fit.
     """
-    past, present = (
-        rows.withColumn("features", F.expr("array_append(features, 1D)"))
-        for rows in _past_and_present(spark, data_dir, cutoff)
-    )
-    predicted = "recent_pace"
-    if past.count() >= MIN_EXAMPLES:
-        target = F.expr("sqrt(greatest(gain, 0))")
-        weights = least_squares(past, "features", target, len(_FEATURES) + 1)
-        root = " + ".join(f"{weight:.17e} * features[{n}]" for n, weight in enumerate(weights))
-        predicted = f"pow(greatest({root}, 0), 2)"
-    return present.selectExpr("rsn", f"{predicted} AS predicted_gain", "gain AS actual_gain")
+    past, present = _past_and_present(spark, data_dir, cutoff)
+    weights = ridge_regression(past.selectExpr("*", "sqrt(greatest(gain, 0)) AS target"), _RECENT_PACE, PENALTY)
+    predicted = F.greatest(dot("features", weights), F.lit(0)) ** 2
+    return present.select("rsn", predicted.alias("predicted_gain"), F.expr("gain AS actual_gain"))
 
 
 def dropout_risk(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_WEEK) -> DataFrame:
     """The probability that each player gains nothing in the week from `cutoff`."""
+    # More players are idle for a day than for a week, so the model is told how long the outcome was watched.
     past, present = (
-        rows.select("rsn", array_to_vector("features").alias("features"), F.expr("gain <= 0 AS idle"))
+        rows.withColumn("features", F.expr(f"array_append(features, 1 - horizon / {WEEK})"))
         for rows in _past_and_present(spark, data_dir, cutoff)
     )
-    examples, idle = past.selectExpr("count(*)", "count_if(idle)").first()
-    if 0 < idle < examples:
-        regression = LogisticRegression(regParam=1 / examples, maxIter=25, tol=1e-4)
-        present = regression.fit(past.selectExpr("*", "double(idle) AS label")).transform(present)
-        risk = vector_to_array("probability")[1]
-    else:
-        risk = F.lit((idle + 1) / (examples + 2))
-    return present.select("rsn", risk.alias("risk"), F.expr("idle AS went_idle"))
+    examples = past.selectExpr("*", "double(gain <= 0) AS target")
+    weights = logistic_regression(examples, len(_FEATURES) + 1, PENALTY)
+    risk = 1 / (1 + F.exp(-dot("features", weights)))
+    return present.select("rsn", risk.alias("risk"), F.expr("gain <= 0 AS went_idle"))

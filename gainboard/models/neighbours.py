@@ -1,7 +1,8 @@
 """Nearest neighbours by cosine, without comparing every player with every other.
 
-Profiles are split into cells around sampled centres. A profile first searches its own cell, which
-shows how far away its neighbours can be, and then visits the cells whose border lies near enough.
+A tree cuts the profiles into cells of a fixed size. A profile first searches its own cell, which shows how
+far away its neighbours can be, and then visits the cells near enough. How near that must be is measured
+on the data: a sample of profiles is searched by brute force, to see where its true neighbours lie.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.models import kernels
+from gainboard.models.cells import CellTree
 from gainboard.models.vectors import catalogue, sum_of, to_vectors
 from gainboard.operators.players import attach_players
 from gainboard.operators.ranking import top_per_group
@@ -25,28 +27,30 @@ from gainboard.sources.batches import empty_frame
 from gainboard.sources.scratch import materialize, materialize_if_large
 from gainboard.sources.tables import scan_table
 
-# The share of its search radius within which a profile crosses a border. At 1 the search is exact.
-# In a dozen dimensions little of a ball lies beyond a third of its radius in any one direction.
-DEFAULT_REACH = 0.35
-MIN_CELL_SIZE = 200
-# Bounds the centres, which are broadcast.
-MAX_CELLS = 200_000
+# The share of the true neighbours to find. At 1 the search is exact.
+DEFAULT_RECALL = 0.98
+MIN_CELL_SIZE = 128
+# These bound what is collected and broadcast: the tree, the sample it is fitted on, and the profiles that
+# are searched by brute force. That many measure the recall to within about a hundredth.
+MAX_DEPTH = 16
+SAMPLES_PER_CELL = 16
+PROBES = 1000
 
 _MATCHES = {"point": "bigint", "match": "bigint", "similarity": "double"}
 
 
 def similar_players(
-    spark: SparkSession, data_dir: str, count: int = 5, reach: float = DEFAULT_REACH
+    spark: SparkSession, data_dir: str, count: int = 5, recall: float = DEFAULT_RECALL
 ) -> DataFrame:
     """Each player's `count` closest matches by the mix of their skills, as substitutes or rivals."""
     skills = scan_table(spark, data_dir, SKILLING).where(F.col("skill_name") != OVERALL)
     profiles = to_vectors(skills, ["player_id"], "skill_name", "exp", catalogue(skills, "skill_name"))
     rostered = attach_players(profiles, scan_table(spark, data_dir, PLAYERS), columns=[])
-    return nearest_neighbours(rostered, count, reach)
+    return nearest_neighbours(rostered, count, recall)
 
 
 def nearest_neighbours(
-    profiles: DataFrame, count: int, reach: float, min_cell_size: int = MIN_CELL_SIZE
+    profiles: DataFrame, count: int, recall: float, min_cell_size: int = MIN_CELL_SIZE
 ) -> DataFrame:
     """For each `player_id` with a non-zero `vector`: `neighbor_id`, `similarity` and `place`."""
     units = materialize(
@@ -62,7 +66,7 @@ def nearest_neighbours(
         .groupBy("vector")
         .agg(F.expr("min(player_id) AS point"), F.expr("collect_list(player_id) AS players"))
     )
-    matches = _search(points, wanted, reach, min_cell_size)
+    matches = _search(points, wanted, recall, min_cell_size)
     best = (
         top_per_group(matches, ["point"], [F.desc("similarity"), "match"], wanted)
         .groupBy("point")
@@ -79,30 +83,58 @@ def nearest_neighbours(
     )
 
 
-def _search(points: DataFrame, wanted: int, reach: float, min_cell_size: int) -> DataFrame:
+def _search(points: DataFrame, wanted: int, recall: float, min_cell_size: int) -> DataFrame:
     """Rows of `_MATCHES` that include each point's `wanted` most similar players."""
     total = points.count()
     if not total:
         return empty_frame(points.sparkSession, _MATCHES)
-    cells = max(1, min(MAX_CELLS, total // min_cell_size, 2 * math.isqrt(total)))
-    sample = points.sample(min(1.0, (2 * cells + 100) / total), seed=1)
-    chosen = sample.orderBy(F.xxhash64("point")).limit(cells).select("vector").toArrow()
-    centres = points.sparkSession.sparkContext.broadcast(kernels.as_matrix(chosen["vector"]))
-
-    # Sampled centres keep cells even. Should one be crowded all the same, its residents are split into
-    # shards and its visitors into parties, and every party meets every shard in a task of its own.
-    residents = materialize(_with_cell(points, centres))
+    depth = min(MAX_DEPTH, max(total // min_cell_size, 1).bit_length() - 1)
+    size = max(SAMPLES_PER_CELL << depth, PROBES)
+    sample = points.sample(min(1.0, 2 * size / total), seed=1).orderBy(F.xxhash64("point")).limit(size)
+    sample = kernels.as_matrix(sample.select("vector").toArrow()["vector"])
+    tree = CellTree.fit(sample, depth)
+    planes = points.sparkSession.sparkContext.broadcast(tree.planes)
+
+    # Halving a sample keeps cells even. Should one be crowded all the same, its residents are split into
+    # shards; the visitors of a popular one are split into parties; and every party meets every shard.
+    residents = materialize(_with_cell(points, planes))
     crowded = find_hot_keys(residents, ["cell"])
     residents = residents.withColumn("shard", _own_piece(crowded))
-    visits = _plan_visits(residents, centres, wanted, reach)
-    popular = None
-    if crowded:
-        visits = materialize(visits)
-        popular = find_hot_keys(visits, ["cell"])
+    reach = _reach(residents, tree, sample[:PROBES], wanted, recall)
+    visits = materialize(_plan_visits(residents, planes, wanted, reach))
+    popular = find_hot_keys(visits, ["cell"])
     visits = visits.withColumn("party", _own_piece(popular)).withColumn("shard", _every_piece(crowded))
     return _compare(visits, residents.withColumn("party", _every_piece(popular)), wanted)
 
 
+def _reach(residents: DataFrame, tree: CellTree, probes: np.ndarray, wanted: int, recall: float) -> float:
+    """The budget, in search radii, on which the probes get to `recall` of their true neighbours."""
+    if recall >= 1 or not tree.depth:
+        return math.sqrt(tree.depth)
+    homes = tree.cells(probes)
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, count = batch["cell"].to_numpy(), min(wanted, len(batch))
+            for start, block in kernels.similarity_blocks(probes, kernels.as_matrix(batch["vector"])):
+                numbers = np.arange(start, start + len(block))
+                for at_home in (False, True):
+                    scores = np.where(homes[numbers, None] == cells, block, -1) if at_home else block
+                    best = np.argpartition(scores, -count, axis=1)[:, -count:]
+                    similarity = np.take_along_axis(scores, best, axis=1).ravel()
+                    columns = [numbers.repeat(count), np.full(best.size, at_home), cells[best].ravel(), similarity]
+                    yield pa.record_batch(columns, ["probe", "at_home", "cell", "similarity"])
+
+    schema = "probe long, at_home boolean, cell long, similarity double"
+    found = residents.select("vector", "cell").mapInArrow(closest, schema)
+    best = top_per_group(found, ["probe", "at_home"], [F.desc("similarity"), "cell"], wanted).toArrow().to_pandas()
+    radii = kernels.chord(best[best.at_home].groupby("probe").similarity.min().to_numpy())
+    # In first place is the probe itself.
+    true = best[~best.at_home & (best.place > 1)]
+    costs = tree.costs(probes[true.probe], true.cell.to_numpy()) / np.maximum(radii[true.probe], 1e-12)
+    return min(float(np.quantile(costs, recall, method="higher")), math.sqrt(tree.depth))
+
+
 def _own_piece(hot: HotKeys | None) -> Column:
     return F.pmod(F.hash("point"), hot.slices_of_row()) if hot else F.lit(0)
 
@@ -111,11 +143,11 @@ def _every_piece(hot: HotKeys | None) -> Column:
     return F.explode(F.sequence(F.lit(0), hot.slices_of_row() - 1)) if hot else F.lit(0)
 
 
-def _with_cell(points: DataFrame, centres: Broadcast) -> DataFrame:
+def _with_cell(points: DataFrame, planes: Broadcast) -> DataFrame:
     def add_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest, _ = kernels.closest(kernels.as_matrix(batch["vector"]), centres.value, 1)
-            yield batch.append_column("cell", pa.array(nearest[:, 0]))
+            cells = CellTree(planes.value).cells(kernels.as_matrix(batch["vector"]))
+            yield batch.append_column("cell", pa.array(cells))
 
     return points.mapInArrow(add_cell, f"{points.schema.toDDL()}, cell bigint")
 
@@ -144,26 +176,17 @@ def _compare(visits: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
     return found.selectExpr("point", "explode(players) AS match", "similarity")
 
 
-def _plan_visits(residents: DataFrame, centres: Broadcast, wanted: int, reach: float) -> DataFrame:
+def _plan_visits(residents: DataFrame, planes: Broadcast, wanted: int, reach: float) -> DataFrame:
     """One row per point and cell to search, with the `floor` that its own cell already guarantees."""
 
     def plan(cell: pa.Table) -> pa.Table:
-        vectors, home = kernels.as_matrix(cell["vector"]), cell["cell"][0].as_py()
+        vectors, tree = kernels.as_matrix(cell["vector"]), CellTree(planes.value)
         enough = len(vectors) >= wanted
         floor = kernels.closest(vectors, vectors, wanted)[1].min(axis=1) if enough else -1.0
         floor = np.broadcast_to(floor, len(vectors))
-        radius = kernels.chord(floor) * (reach if enough else 1)
-        # The border with another cell lies (lead of the own centre) / (distance of the centres) away.
-        apart = kernels.chord(centres.value @ centres.value[home])
-        rows, targets = [], []
-        for start, block in kernels.similarity_blocks(vectors, centres.value):
-            limit = np.outer(radius[start : start + len(block)], apart) + 1e-12
-            row, target = (block[:, [home]] - block <= limit).nonzero()
-            rows.append(row + start)
-            targets.append(target)
-        rows = np.concatenate(rows)
+        rows, targets = tree.cells_within(vectors, kernels.chord(floor) * (reach if enough else np.inf))
         visits = cell.select(["point", "vector"]).take(rows)
-        return visits.append_column("floor", [floor[rows]]).append_column("cell", targets)
+        return visits.append_column("floor", [floor[rows]]).append_column("cell", [targets])
 
     schema = "point bigint, vector array<double>, floor double, cell bigint"
     return residents.groupBy("cell", "shard").applyInArrow(plan, schema)

@@ -17,7 +17,7 @@ from gainboard.models.bosses import fit_boss_weights, player_strength
 from gainboard.models.bots import bot_suspects
 from gainboard.models.builds import predict_build
 from gainboard.models.forecasts import dropout_risk, forecast_weekly_gain
-from gainboard.models.neighbours import DEFAULT_REACH, nearest_neighbours, similar_players
+from gainboard.models.neighbours import DEFAULT_RECALL, nearest_neighbours, similar_players
 from gainboard.models.playstyles import playstyle_clusters
 from gainboard.models.renames import probable_renames
 from gainboard.schema import ALL_TABLES
@@ -118,29 +118,39 @@ def share_of_true_neighbours(rows: list[tuple], profiles: pd.DataFrame) -> float
     return (found[2] >= np.repeat(fifth, 5) - 1e-12).mean()
 
 
-def test_similar_players_are_the_closest(spark, either_dir):
+@pytest.mark.parametrize("tables", ["awkward", "sf0.01", "sf0.1"])
+def test_similar_players_are_the_closest(spark, awkward_dir, sample_data, tables):
+    data_dir = awkward_dir if tables == "awkward" else str(sample_data / tables)
     profiles = matrix(
-        either_dir,
+        data_dir,
         """SELECT player_id, skill_name, max(exp) FROM skilling
            WHERE skill_name != 'Overall' AND player_id IN (SELECT id FROM players) GROUP BY ALL""",
     )
-    assert share_of_true_neighbours(rows_of(similar_players(spark, either_dir)), profiles) >= 0.95
+    assert share_of_true_neighbours(rows_of(similar_players(spark, data_dir)), profiles) >= 0.95
 
 
-@pytest.mark.parametrize(("reach", "least_share"), [(1.0, 1.0), (DEFAULT_REACH, 0.95)])
-def test_the_search_crosses_cells_and_copes_with_many_equal_profiles(spark, reach, least_share):
+@pytest.mark.parametrize(("recall", "least_share"), [(1.0, 1.0), (DEFAULT_RECALL, 0.95)])
+def test_the_search_crosses_cells_and_copes_with_many_equal_profiles(spark, recall, least_share):
     vectors = np.random.default_rng(1).lognormal(size=(3000, 12))
     vectors[::3] = vectors[0]
     vectors[1] = 0
     profiles = spark.createDataFrame(pa.table({"player_id": range(3000), "vector": list(vectors)}))
-    rows = rows_of(nearest_neighbours(profiles, 5, reach, min_cell_size=20))
+    rows = rows_of(nearest_neighbours(profiles, 5, recall, min_cell_size=20))
     assert share_of_true_neighbours(rows, pd.DataFrame(vectors)) >= least_share
 
 
+@pytest.mark.parametrize("dimensions", [3, 60])
+def test_the_recall_holds_in_few_and_in_many_dimensions(spark, dimensions):
+    vectors = np.random.default_rng(3).standard_normal((2500, dimensions))
+    profiles = spark.createDataFrame(pa.table({"player_id": range(2500), "vector": list(vectors)}))
+    rows = rows_of(nearest_neighbours(profiles, 5, DEFAULT_RECALL, min_cell_size=20))
+    assert share_of_true_neighbours(rows, pd.DataFrame(vectors)) >= DEFAULT_RECALL - 0.015
+
+
 def test_crowded_cells_are_split_without_losing_neighbours(at_scale):
     vectors = np.random.default_rng(2).lognormal(size=(90, 4))
     profiles = at_scale.createDataFrame(pa.table({"player_id": range(90), "vector": list(vectors)}))
-    rows = rows_of(nearest_neighbours(profiles, 5, reach=1.0, min_cell_size=30))
+    rows = rows_of(nearest_neighbours(profiles, 5, recall=1.0, min_cell_size=30))
     assert share_of_true_neighbours(rows, pd.DataFrame(vectors)) == 1
 
 
@@ -182,17 +192,22 @@ def test_each_of_a_few_distinct_profiles_gets_a_cluster(spark, tmp_path, distinc
     assert result.select("cluster").distinct().count() == distinct
 
 
-def test_forecasts_beat_simple_guesses_on_the_held_out_week(spark, sample_data):
-    data_dir = str(sample_data / "sf0.1")
+@pytest.mark.parametrize(("first_day", "most_error", "least_order"), [(1, 0.6, 0.85), (17, 0.8, 0.75)])
+def test_forecasts_beat_simple_guesses_on_the_held_out_week(
+    spark, sample_data, tmp_path, first_day, most_error, least_order
+):
+    players, totals = (pq.read_table(sample_data / f"sf0.1/{name}.parquet") for name in ("players", "player_stats"))
+    kept = [row for row in totals.to_pylist() if row["created_date"] >= march(first_day)]
+    data_dir = write_tables(tmp_path, players=players.to_pylist(), player_stats=kept)
     gains = forecast_weekly_gain(spark, data_dir).toPandas()
     assert np.isfinite(gains.predicted_gain).all()
     error = (gains.predicted_gain - gains.actual_gain).abs().mean()
-    assert error <= 0.6 * (gains.actual_gain - gains.actual_gain.median()).abs().mean()
+    assert error <= most_error * (gains.actual_gain - gains.actual_gain.median()).abs().mean()
 
     risks = dropout_risk(spark, data_dir).toPandas()
     assert risks.risk.between(0, 1).all()
     idle, active = (risks.risk[risks.went_idle == outcome].to_numpy() for outcome in (True, False))
-    assert (idle[:, None] > active).mean() >= 0.85
+    assert (idle[:, None] > active).mean() >= least_order
 
 
 def test_forecasts_show_the_true_outcome(spark, either_dir):
@@ -276,3 +291,23 @@ def test_renames_are_found_unless_a_snapshot_already_proves_them(spark, sample_d
     pairs = set(rows_of(found.select("old_player_id", "new_player_id")))
     unproven = {(old, -old) for old in renamed if old != proof["player_id"]}
     assert pairs <= unproven and len(pairs) >= 0.95 * len(unproven) > 20
+
+
+@pytest.mark.parametrize("strangers", [0, 3000])
+def test_rises_make_a_rename_and_falls_refute_one_whoever_else_plays(spark, tmp_path, strangers):
+    chance = random.Random(1)
+    careers = [
+        (5, [1_234_567, 45_678, 912]), (6, [1_234_568, 45_679, 913]),
+        (5, [987_654_321, 700_000, 30_000]), (6, [987_654_321, 560_000, 24_000]),
+        (5, [5_000_017, 81_234, 333_333]), (15, [5_300_000, 83_000, 340_000]),
+    ]
+    # Each stranger stops in between, on one of the first pair's values.
+    careers += [(5.5, [1_234_568, *chance.choices(range(1, 10**6), k=2)]) for _ in range(strangers)]
+    skilling = [
+        skill_reading(player_id, skill, exp, day)
+        for player_id, (day, counters) in enumerate(careers, start=1)
+        for skill, exp in zip(["Mining", "Slayer", "Agility"], counters, strict=True)
+    ]
+    data_dir = write_tables(tmp_path, players=[player(f"P{n}") for n in range(len(careers))], skilling=skilling)
+    found = probable_renames(spark, data_dir).select("old_player_id", "new_player_id")
+    assert sorted(rows_of(found)) == [(1, 2), (5, 6)]
