@@ -17,7 +17,11 @@ from gainboard.operators.skew import join_lookup
 Weights = Mapping[str | None, float] | Sequence[float]
 """A weight by source, 0 for the others; or weights that the sources take in turn, by name with null last."""
 
-_COPIES = "whole_epochs + if(draw <= last_draw OR draw = closing_draw, 1, 0)"
+# The draws before the boundary get the extra copy. A closing draw beyond it gets one too, and a closing
+# draw before it hands its copy to the boundary.
+_COPIES = """whole_epochs + int(CASE draw WHEN closing_draw THEN draw >= boundary
+                                          WHEN boundary THEN closing_draw < boundary
+                                          ELSE draw < boundary END IS TRUE)"""
 
 
 def plan_mix(
@@ -27,8 +31,9 @@ def plan_mix(
 
     Sources share the volume by weight. One whose share exceeds `max_epochs` times its size is held there,
     and the excess is shared again, until none is above or all are full. Every document is taken once per
-    whole epoch of its source. For the last fraction, documents are taken in a seeded order while they fit,
-    and then the one that comes closest to closing the gap. Documents are never cut.
+    whole epoch of its source. For the last fraction, documents are taken in a seeded order while they fit.
+    Then one more is added, or one is exchanged, whichever best closes the gap. Documents are never cut,
+    so a source misses its target by at most half of the first one that didn't fit, and mostly by far less.
 
     Returns for each row `doc_id`, `source`, its words as `size`, `source_size`, the source's `target`,
     `copies`, and `taken`, the words of all copies. Null is a source like any other. A text without words
@@ -74,15 +79,16 @@ def _plan(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int) ->
     draws = store(sizes.where("size > 0").groupBy("key", "draw").agg(F.sum("size").alias("size")))
     draws_with_fraction = join_lookup(draws, fractions, ["key"], spread_by=["draw"])
     running = OrderedGroups.of(draws_with_fraction, ["key"], ["draw"]).running(filled=(F.sum, "size")).rows
-    fitting = running.where("filled <= fraction").groupBy("key")
-    fitting = fitting.agg(F.max("draw").alias("last_draw"), F.max("filled").alias("filled"))
-    gaps = fractions.join(fitting, "key", "left")
-    gaps = store(gaps.selectExpr("key", "last_draw", "fraction - nvl(filled, 0) AS gap"))
-
-    left_over = join_lookup(draws, gaps, ["key"], spread_by=["draw"])
-    helpful = left_over.where("nvl(draw > last_draw, true) AND size < 2 * gap")
-    closing = helpful.groupBy("key").agg(F.expr("min_by(draw, (abs(size - gap), draw)) AS closing_draw"))
-    return store(sources.join(gaps, "key").join(closing, "key", "left"))
+    gaps = running.where("filled - size <= fraction AND fraction < filled").selectExpr(
+        "key", "draw AS boundary", "size AS boundary_size", "fraction - (filled - size) AS gap"
+    )
+    gaps = store(gaps)
+
+    moves = join_lookup(draws, gaps, ["key"], spread_by=["draw"])
+    moves = moves.withColumn("miss", F.expr("abs(gap - if(draw < boundary, boundary_size - size, size))"))
+    closing = moves.where("miss < gap").groupBy("key")
+    closing = closing.agg(F.expr("min_by(draw, (miss, draw)) AS closing_draw"))
+    return store(sources.join(gaps, "key", "left").join(closing, "key", "left"))
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
