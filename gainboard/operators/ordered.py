@@ -2,8 +2,8 @@
 
 A plain window sorts a whole group in one task. Here a hot group is cut, along its order, into slices
 of similar size. The window runs per slice, and one summary row per slice carries across the cuts
-whatever the neighbouring slices need. The cuts and all summaries come from one stored copy of the hot
-rows, so no chain of calls reads the table again. Without hot groups, the plan is the plain window.
+whatever the neighbouring slices need. All summaries come from one stored copy of the hot rows,
+so no chain of calls reads the table again. Without hot groups, the plan is the plain window.
 """
 
 from __future__ import annotations
@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.times import EXACT_JSON_TIMES
 from gainboard.functions.values import as_column
-from gainboard.operators.skew import SAMPLE_SEED, SAMPLES_PER_SLICE, HotKeys, find_hot_keys, key_hash
-from gainboard.sources.scratch import as_constant, materialize
+from gainboard.operators.skew import (
+    SAMPLE_SEED,
+    SAMPLES_PER_SLICE,
+    HotKeys,
+    hot_keys_in,
+    key_hash,
+    sample_fraction,
+    sample_of,
+)
+from gainboard.sources.scratch import as_constant, is_small, materialize
 
 Fold = tuple[Callable[[Column | str], Column], Column | str]
 """One of `F.sum`, `F.min` and `F.max`, with the column to apply it to."""
@@ -50,8 +58,9 @@ class OrderedGroups:
     _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    sliced: bool
     _hot_rows: DataFrame | None = None
-    """The stored copy of the hot groups, with all that was done to `_rows`."""
+    """From the first carry on: the stored copy of the hot groups, with all that was done to `_rows` since."""
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
@@ -59,21 +68,27 @@ class OrderedGroups:
 
         This samples a large input at once, so materialize one that is costly to compute.
         """
-        hot = find_hot_keys(rows, keys)
+        if is_small(rows):
+            return cls(rows, keys, order, sliced=False)
+        fields = [F.expr(key_hash(keys)), *map(as_column, order)]
+        place = F.struct(*(field.alias(f"f{i}") for i, field in enumerate(fields)))
+        sample = materialize(sample_of(rows.select(fields[0].alias("key"), place.alias("place"))))
+        hot = hot_keys_in(sample, keys)
         if hot is None:
-            return cls(rows, keys, order)
-        rows = rows.withColumn(_HOT, hot.contains_row())
-        hot_rows = materialize(rows.where(_HOT))
-        return cls(rows, keys, order, hot_rows)._transformed(_slicer(hot_rows, hot, order))
-
-    @property
-    def sliced(self) -> bool:
-        return self._hot_rows is not None
+            return cls(rows, keys, order, sliced=False)
+        return cls(_with_slices(rows, hot, place, _cuts(sample, hot)), keys, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(_HOT, _SLICE) if self.sliced else self._rows
 
+    def slices_apart(self) -> Self:
+        """Each slice as a group of its own, for results that are merged afterwards instead of carried.
+
+        If there are slices, their rising number is the last of the `keys`.
+        """
+        return type(self)(self._rows, [*self.keys, _SLICE], self.order, sliced=False) if self.sliced else self
+
     def where(self, condition: Column | str) -> Self:
         return self._transformed(lambda rows: rows.where(condition))
 
@@ -141,7 +156,8 @@ class OrderedGroups:
         return self.running(**{name: (F.sum, F.lit(1))})
 
     def _transformed(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        return replace(self, _rows=step(self._rows), _hot_rows=step(self._hot_rows) if self.sliced else None)
+        hot_rows = None if self._hot_rows is None else step(self._hot_rows)
+        return replace(self, _rows=step(self._rows), _hot_rows=hot_rows)
 
     def _within_slice(self) -> WindowSpec:
         parts = [*self.keys, _SLICE] if self.sliced else self.keys
@@ -163,8 +179,8 @@ class OrderedGroups:
         combine a row's local values with its slice's carried ones.
         """
         parts = [_SLICE, *self.keys]
-        slices = self._hot_rows.groupBy(*parts)
-        summaries = slices.agg(*(value.alias(name) for name, value in summary.items()))
+        hot_rows = materialize(self._rows.where(_HOT)) if self._hot_rows is None else self._hot_rows
+        summaries = hot_rows.groupBy(*parts).agg(*(value.alias(name) for name, value in summary.items()))
         values = {**{part: F.col(part) for part in parts}, **carried}
         # One row per hot group plus one per cut, and MAX_SLICES bounds the number of both.
         carry = as_constant(summaries.select(*(v.alias(f"_carried_{name}") for name, v in values.items())))
@@ -175,40 +191,34 @@ class OrderedGroups:
             joined = rows.withColumns(dict(local)).join(F.broadcast(carry), same_slice, "left")
             return joined.withColumns(dict(results)).drop(*helpers)
 
-        return self._transformed(corrected)
+        return replace(self, _hot_rows=hot_rows)._transformed(corrected)
 
 
 def _carried(name: str) -> Column:
     return F.col(f"_carried_{name}")
 
 
-def _slicer(
-    hot_rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]
-) -> Callable[[DataFrame], DataFrame]:
-    """Cut the hot rows at evenly spaced points of a sorted sample; the result finds each row's slice.
-
-    The cuts become constants of the plan, so every branch and every retry sees the same slices.
-    """
-    fields = [F.expr(key_hash(hot.keys)), *map(as_column, order)]
-    place = F.struct(*(field.alias(f"f{i}") for i, field in enumerate(fields)))
-
+def _cuts(sample: DataFrame, hot: HotKeys) -> list[str]:
+    """Evenly spaced places of the hot rows in a sample, in order and as JSON."""
+    drawn = sample_fraction(sample.sparkSession)
     # About SAMPLES_PER_SLICE * MAX_SLICES rows at the most.
-    fraction = min(1.0, SAMPLES_PER_SLICE / hot.slice_rows)
-    sample = hot_rows.sample(fraction, SAMPLE_SEED)
+    fraction = min(drawn, SAMPLES_PER_SLICE / hot.slice_rows)
+    thinned = sample.where(hot.contains_hash("key")).sample(fraction / drawn, SAMPLE_SEED)
     spacing = max(1, round(fraction * hot.slice_rows))
-    picked = F.filter(F.sort_array(F.collect_list(place)), lambda _, i: i % spacing == 0)
-    cuts = sample.select(F.transform(picked, lambda cut: F.to_json(cut, EXACT_JSON_TIMES))).first()[0]
-    cut_type = hot_rows.select(place).dtypes[0][1]
-
-    def with_slices(rows: DataFrame) -> DataFrame:
-        # A binary search, with one projection per level so that it compiles into the scan's own loop.
-        # Giving the place the cuts' exact type once saves converting it at every level.
-        rows = rows.withColumns({"_place": F.when(F.col(_HOT), place.cast(cut_type)), _SLICE: F.lit(0)})
-        for level in reversed(range(len(cuts).bit_length())):
-            listed = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
-            pivots = F.from_json(F.lit(f"[{listed}]"), f"array<{cut_type}>", EXACT_JSON_TIMES)
-            beyond = F.when(F.col("_place") >= F.get(pivots, _SLICE), 1).otherwise(0)
-            rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + beyond)
-        return rows.drop("_place")
-
-    return with_slices
+    picked = F.filter(F.sort_array(F.collect_list("place")), lambda _, i: i % spacing == 0)
+    return thinned.select(F.transform(picked, lambda cut: F.to_json(cut, EXACT_JSON_TIMES))).first()[0]
+
+
+def _with_slices(rows: DataFrame, hot: HotKeys, place: Column, cuts: Sequence[str]) -> DataFrame:
+    """Find each row's slice. The cuts are constants of the plan, so every retry sees the same slices."""
+    # A binary search, with one projection per level so that it compiles into the scan's own loop.
+    # Giving the place the cuts' exact type once saves converting it at every level.
+    cut_type = rows.select(place).dtypes[0][1]
+    rows = rows.withColumn(_HOT, hot.contains_row())
+    rows = rows.withColumns({"_place": F.when(F.col(_HOT), place.cast(cut_type)), _SLICE: F.lit(0)})
+    for level in reversed(range(len(cuts).bit_length())):
+        listed = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivots = F.from_json(F.lit(f"[{listed}]"), f"array<{cut_type}>", EXACT_JSON_TIMES)
+        beyond = F.when(F.col("_place") >= F.get(pivots, _SLICE), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + beyond)
+    return rows.drop("_place")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import null_if_nan, without_noise
@@ -60,24 +60,19 @@ def drop_noise(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: without_noise(name) for name in noisy}) if noisy else rows
 
 
-def _series_with_deltas(
+def _series(
     readings: DataFrame, keys: Sequence[str], measures: Sequence[str], order: Sequence[str]
 ) -> OrderedGroups:
     if floats := float_columns(readings, measures):
         readings = readings.withColumns({name: null_if_nan(name) for name in floats})
-    return (
-        OrderedGroups.of(readings, keys, order)
-        .neighbours(
-            previous={f"previous_{measure}": measure for measure in measures},
-            following={"is_latest": F.lit(False)},
-        )
-        .with_columns(
-            {
-                "is_latest": F.expr("is_latest IS NULL"),
-                **{f"delta_{measure}": delta_of(measure) for measure in measures},
-            }
-        )
-    )
+    return OrderedGroups.of(readings, keys, order)
+
+
+def _with_deltas(series: OrderedGroups, measures: Sequence[str]) -> OrderedGroups:
+    previous = {f"previous_{measure}": measure for measure in measures}
+    deltas = {f"delta_{measure}": delta_of(measure) for measure in measures}
+    around = series.neighbours(previous, following={"is_latest": F.lit(False)})
+    return around.with_columns({"is_latest": F.expr("is_latest IS NULL"), **deltas})
 
 
 def with_deltas(
@@ -87,7 +82,7 @@ def with_deltas(
     order: Sequence[str] = READING_ORDER,
 ) -> DataFrame:
     """Add `previous_<measure>`, `delta_<measure>` and `is_latest` to every reading."""
-    return _series_with_deltas(readings, keys, measures, order).rows
+    return _with_deltas(_series(readings, keys, measures, order), measures).rows
 
 
 def with_cumulative(
@@ -98,7 +93,7 @@ def with_cumulative(
 ) -> DataFrame:
     """As `with_deltas`, plus `cumulative_<measure>`: the sum of the deltas so far."""
     sums = {f"cumulative_{measure}": (F.sum, f"delta_{measure}") for measure in measures}
-    series = _series_with_deltas(readings, keys, measures, order).running(**sums)
+    series = _with_deltas(_series(readings, keys, measures, order), measures).running(**sums)
     return drop_noise(series.rows, measures)
 
 
@@ -134,14 +129,35 @@ def series_progress(
         f"min(`{order[0]}`) AS first_date",
         f"max(`{order[0]}`) AS last_date",
     ]
-    deltas = with_deltas(readings, keys, measures, order)
-    return drop_noise(deltas.groupBy(*keys).agg(*map(F.expr, summary)), measures)
+    series = _series(readings, keys, measures, order)
+    slices = _with_deltas(series.slices_apart(), measures)
+    if not series.sliced:
+        return drop_noise(slices.rows.groupBy(*keys).agg(*map(F.expr, summary)), measures)
+    summary += [f"max(`{m}`) FILTER (WHERE follows IS NULL) AS `opening_{m}`" for m in measures]
+    marked = slices.neighbours(previous={"follows": F.lit(True)}).rows
+    per_slice = marked.groupBy(*slices.keys).agg(*map(F.expr, summary))
+    return drop_noise(_merge_slices(per_slice, keys, slices.keys[-1], measures), measures)
+
+
+def _merge_slices(slices: DataFrame, keys: Sequence[str], number: str, measures: Sequence[str]) -> DataFrame:
+    """The progress of whole series from that of their slices, which lacks only the deltas across the cuts."""
+    in_order = Window.partitionBy(*keys).orderBy(number)
+    merged = []
+    for measure in measures:
+        step = F.col(f"opening_{measure}") - F.lag(measure).over(in_order)
+        slices = slices.withColumn(f"across_{measure}", F.coalesce(step, F.lit(0)))
+        merged += [
+            f"max_by(`{measure}`, {number}) AS `{measure}`",
+            f"max_by(if(readings = 1, `across_{measure}`, `delta_{measure}`), {number}) AS `delta_{measure}`",
+            f"sum(`cumulative_{measure}` + `across_{measure}`) AS `cumulative_{measure}`",
+        ]
+    merged += ["sum(readings) AS readings", "min(first_date) AS first_date", "max(last_date) AS last_date"]
+    return slices.groupBy(*keys).agg(*map(F.expr, merged))
 
 
 def series_gains(readings: DataFrame, keys: Sequence[str], counter: str) -> DataFrame:
     """One row per series with its `gain`, the sum of the counter's deltas."""
-    deltas = with_deltas(readings, keys, [counter])
-    return deltas.groupBy(*keys).agg(F.expr(f"sum(`delta_{counter}`) AS gain"))
+    return series_progress(readings, keys, [counter]).selectExpr(*keys, f"`cumulative_{counter}` AS gain")
 
 
 def snapshot_steps(readings: DataFrame, keys: Sequence[str], counter: str) -> DataFrame:

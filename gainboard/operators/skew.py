@@ -42,7 +42,10 @@ class HotKeys:
     slice_rows: float
 
     def contains_row(self) -> Column:
-        return F.expr(f"{key_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.sizes)})")
+        return self.contains_hash(key_hash(self.keys))
+
+    def contains_hash(self, hashed: str) -> Column:
+        return F.expr(f"{hashed} IN ({', '.join(f'{key}L' for key in self.sizes)})")
 
     def slices_of_row(self) -> Column:
         """Into how many slices the row's key should be split."""
@@ -59,12 +62,24 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """
     if is_small(rows):
         return None
-    fixed = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, "0"))
-    fraction = min(1.0, SAMPLES_PER_SLICE / (fixed or MIN_SLICE_ROWS))
+    return hot_keys_in(sample_of(rows.selectExpr(f"{key_hash(keys)} AS key")), keys)
+
+
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of rows that shows `SAMPLES_PER_SLICE` of the smallest slice."""
+    return min(1.0, SAMPLES_PER_SLICE / (int(spark.conf.get(SLICE_ROWS_SETTING, "0")) or MIN_SLICE_ROWS))
+
+
+def sample_of(rows: DataFrame) -> DataFrame:
+    return rows.sample(sample_fraction(rows.sparkSession), SAMPLE_SEED)
+
+
+def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """As `find_hot_keys`, from a `sample_of` the rows that has their `key_hash` as `key`."""
+    spark = sample.sparkSession
+    fixed, fraction = int(spark.conf.get(SLICE_ROWS_SETTING, "0")), sample_fraction(spark)
     largest = (
-        rows.selectExpr(f"{key_hash(keys)} AS key")
-        .sample(fraction, SAMPLE_SEED)
-        .rollup("key")
+        sample.rollup("key")
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > (fixed or MIN_SLICE_ROWS))
         .orderBy(F.desc("size"))
@@ -74,7 +89,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     total = sizes.pop(None, 0)
     # Splitting takes an extra pass, so only a key that could hold up the stage sets it off. Then the
     # slices are made fine, for hashing to spread them evenly.
-    share = _fair_share(rows.sparkSession, total)
+    share = _fair_share(spark, total)
     slice_rows = max(fixed or max(MIN_SLICE_ROWS, share / 16), total / MAX_SLICES)
     if max(sizes.values(), default=0) <= max(slice_rows, 0 if fixed else share / 2):
         return None
