@@ -39,6 +39,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def listing(spark: SparkSession, folder: str) -> str:
+    """The addresses in a folder as one text, `{first,second}`, fetched in one call however many they are."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return "{}"
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, path)
@@ -49,9 +58,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
+    """A free path beside `path`, under a name that Spark's readers skip."""
+    _, location = _locate(spark, path)
+    name = location.getName()
+    return f"{location.toString().removesuffix(name)}_{name}.{purpose}-{uuid.uuid4().hex}"
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}"
+    draft = hidden_sibling(spark, path, "draft")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
@@ -70,7 +86,15 @@ def rename(spark: SparkSession, draft: str, path: str) -> None:
 
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder under `parent`. It alone is removed again when the application ends."""
-    folder = f"{parent.rstrip('/')}/gainboard-{uuid.uuid4().hex}"
+    return _create_temporary(spark, f"{parent.rstrip('/')}/gainboard-{uuid.uuid4().hex}")
+
+
+def create_draft_folder(spark: SparkSession, path: str) -> str:
+    """Make a hidden folder beside `path`. Unless it is renamed, it is removed when the application ends."""
+    return _create_temporary(spark, hidden_sibling(spark, path, "draft"))
+
+
+def _create_temporary(spark: SparkSession, folder: str) -> str:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)

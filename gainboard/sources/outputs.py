@@ -31,14 +31,24 @@ CSV_DIALECT = {
 def write_report(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Create the output at `path`, or replace an earlier one wholly. Sorted rows keep their order.
 
-    A path that holds anything but a written output is refused, so a slip can't cost other files.
+    A replacement is written beside the earlier output and takes its place only when complete. The earlier
+    one moves to `_<name>.replaced-*` and stays until its owner expires it. A path that holds anything but
+    a written output is refused.
     """
     if fmt not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {fmt!r}")
-    if _holds_other_files(rows.sparkSession, path):
-        raise FileExistsError(f"{path} is not an earlier output, and won't be replaced")
+    spark = rows.sparkSession
     options = {**CSV_DIALECT, "lineSep": "\n"} if fmt == "csv" else {}
-    rows.write.format(fmt).options(**options).mode("overwrite").save(path)
+    writer = rows.write.format(fmt).options(**options)
+    if not files.exists(spark, path):
+        writer.save(path)
+        return
+    if _holds_other_files(spark, path):
+        raise FileExistsError(f"{path} is not an earlier output, and won't be replaced")
+    draft = files.create_draft_folder(spark, path)
+    writer.mode("append").save(draft)
+    files.rename(spark, path, files.hidden_sibling(spark, path, "replaced"))
+    files.rename(spark, draft, path)
 
 
 def _holds_other_files(spark: SparkSession, path: str) -> bool:

@@ -8,6 +8,7 @@ import pytest
 from gainboard.plans.storage import describe_days, load_rows, migrate, trial_store
 from gainboard.schema import BOSS, BOSSING, PLAYER_STATS, PLAYERS
 from gainboard.sources.batches import KeyedTable
+from gainboard.sources.outputs import write_report
 from gainboard.sources.scratch import materialize, scratch_path
 from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
@@ -100,6 +101,16 @@ def test_a_keyed_table_stays_right_through_rewrites(spark, tmp_path):
     assert_same_rows(rows_of(table.read(before=1)), [(n, 1) for n in range(5)])
 
 
+def test_a_failed_write_leaves_the_earlier_report_readable(spark, tmp_path):
+    path = str(tmp_path / "report")
+    write_report(spark.range(2), path)
+    with pytest.raises(Exception, match="halfway"):
+        write_report(spark.range(9).selectExpr("if(id < 5, id, raise_error('halfway')) AS id"), path)
+    assert spark.read.parquet(path).count() == 2
+    write_report(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
