@@ -9,9 +9,9 @@ from gainboard.operators.components import connected_components
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.players import resolve_player_ids
 from gainboard.operators.ranking import with_place
-from gainboard.operators.selection import first_per_key, last_per_key
+from gainboard.operators.selection import first_per_key
 from gainboard.operators.timeline import values_as_of
-from gainboard.plans.roster import named_entrants
+from gainboard.plans.roster import current_entrants, named_entrants
 from gainboard.schema import COMPETITION_DOCS, OVERALL, PLAYERS, SKILLING
 from gainboard.sources.documents import COMPETITION, usable_documents
 from gainboard.sources.scratch import materialize, materialize_if_large
@@ -28,12 +28,7 @@ def competition_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest list of a competition counts. An entrant first read after the start is measured from
     that reading; one never read by the end has no gain.
     """
-    latest = last_per_key(_entrant_lists(spark, data_dir), ["competition_id"], ["doc_seq"])
-    dated = latest.withColumns(
-        {time: F.col(f"body.{time}").try_cast("timestamp_ntz") for time in ("starts_at", "ends_at")}
-    )
-    listed = named_entrants(dated, "competition_id", "starts_at", "ends_at").drop("build")
-    entrants = materialize_if_large(first_per_key(listed, ["competition_id", "rsn"], ["position"]))
+    entrants = materialize_if_large(current_entrants(scan_table(spark, data_dir, COMPETITION_DOCS)))
     players = scan_table(spark, data_dir, PLAYERS)
     requests = resolve_player_ids(entrants, players, spread_by=["competition_id"]).selectExpr(
         "competition_id", "rsn", "team", "player_id", "starts_at",

@@ -232,3 +232,41 @@ SELECT day, player_id, count(*) AS polls, sum(count(*)) OVER (PARTITION BY day):
 FROM (SELECT created_date::DATE AS day, player_id FROM player_stats)
 GROUP BY day, player_id QUALIFY polls * 50 >= day_polls
 """
+
+TILE_BOARD_SQL = f"""
+WITH {GAINS}, {ENTRANTS}, latest AS (
+    SELECT doc_seq, coalesce((body ->> 'starts_at')::TIMESTAMP, '-infinity') AS starts_at,
+           coalesce((body ->> 'ends_at')::TIMESTAMP, 'infinity') AS ends_at
+    FROM lists WHERE reason IS NULL QUALIFY doc_seq = max(doc_seq) OVER (PARTITION BY competition_id)
+), members AS (
+    SELECT competition_id, rsn, team, starts_at, ends_at FROM entrants JOIN latest USING (doc_seq)
+    WHERE rsn IS NOT NULL QUALIFY position = min(position) OVER (PARTITION BY doc_seq, rsn) AND team IS NOT NULL
+), steps AS (
+    SELECT *, {delta("amount")} AS step FROM readings
+    WINDOW series AS (PARTITION BY player_id, family, metric ORDER BY created_date, id)
+), running AS (
+    SELECT t.*, m.team, step, s.created_date,
+           sum(step) OVER (PARTITION BY competition_id, m.team, board_row, board_column
+                           ORDER BY s.created_date) AS total
+    FROM (SELECT DISTINCT * FROM tiles) t JOIN members m USING (competition_id) LEFT JOIN players p USING (rsn)
+    LEFT JOIN steps s ON player_id = p.id AND s.family = t.family AND s.metric = t.metric
+                     AND s.created_date > starts_at AND s.created_date <= ends_at
+), scored AS (
+    SELECT competition_id, team, board_row, board_column, family, metric, goal,
+           coalesce(sum(step), 0)::BIGINT AS gain, min(created_date) FILTER (total >= goal) AS completed_at
+    FROM running GROUP BY ALL
+), sides AS (
+    SELECT competition_id, max(greatest(board_row, board_column)) AS side FROM tiles GROUP BY ALL
+), full_lines AS (
+    SELECT competition_id, team, kind
+    FROM (SELECT *, unnest(['row', 'column', 'diagonal', 'diagonal']) AS kind,
+                 unnest([board_row, board_column, if(board_row = board_column, 1, NULL),
+                         if(board_row + board_column = side + 1, 2, NULL)]) AS line
+          FROM scored JOIN sides USING (competition_id)
+          WHERE completed_at IS NOT NULL AND least(board_row, board_column) >= 1)
+    WHERE line IS NOT NULL GROUP BY competition_id, team, kind, line, side HAVING count(*) = side
+)
+SELECT scored.*, count(*) FILTER (kind = 'row') AS full_rows, count(*) FILTER (kind = 'column') AS full_columns,
+       count(*) FILTER (kind = 'diagonal') AS full_diagonals
+FROM scored LEFT JOIN full_lines USING (competition_id, team) GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from gainboard.analytics import accounts, competitions, estimates, players, teams
+from gainboard.analytics import accounts, boards, competitions, estimates, players, teams
 from gainboard.audits import fetches, gains, integrity, rates
 from gainboard.models import bosses, bots, builds, forecasts, neighbours, playstyles, renames
 from gainboard.plans import (
@@ -21,16 +21,17 @@ from gainboard.plans import (
     reports,
     roster,
     storage,
+    upkeep,
 )
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
     reports, efficiency, history, progress,
-    teams, players, competitions, accounts, estimates,
+    teams, players, competitions, boards, accounts, estimates,
     fetches, integrity, gains, rates,
     bosses, neighbours, playstyles, forecasts, builds, bots, renames,
-    storage, intake, roster, ingest, previews,
+    storage, intake, roster, ingest, upkeep, previews,
 )
 
 

@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from gainboard.plans.ingest import append_documents, replay_quarantine
 from gainboard.plans.refresh import refresh
 from gainboard.plans.roster import append_players, of_competition, upsert_players
 from gainboard.plans.storage import load_rows, migrate
+from gainboard.plans.upkeep import TARGET_FILE_BYTES, merge_small_files, rename_metrics, retire_players
 from gainboard.schema import (
     BOSSING,
     CLUES,
@@ -34,9 +35,10 @@ from gainboard.schema import (
 from gainboard.session import get_spark
 from gainboard.sources.documents import COMPETITION, PLAYER, read_landed, watch_landed
 from gainboard.sources.outputs import FORMATS, write_report
-from gainboard.sources.store import Store
-from gainboard.sources.tables import read_file
+from gainboard.sources.store import Feed, Store
+from gainboard.sources.tables import read_file, scan_table
 from gainboard.sources.text_dump import import_text
+from gainboard.streaming.competition import track_competition
 from gainboard.streaming.documents import FetchHealth, stream_ingest, stream_sync_roster
 from gainboard.streaming.progress import ProgressTracker
 from gainboard.streaming.runner import Incremental, follow
@@ -51,7 +53,12 @@ _OPTIONS = {
     "documents": dict(required=True, help="a landing folder of JSON-lines documents"),
     "competitions": dict(required=True, help="the landing folder of competition documents"),
     "players": dict(required=True, help="the landing folder of player documents"),
-    "rates": dict(required=True, help="family, metric and rate, as Parquet or a .csv file"),
+    "rates": dict(help="family, metric and rate, as Parquet or a .csv file; default: the store's"),
+    "skill-names": dict(type=json.loads, help='stored names by slug, such as {"star_lore": "Stargazing"}'),
+    "build-names": dict(type=json.loads, help='stored names by slug, such as {"tier2x": "TierTwo"}'),
+    "renames": dict(required=True, type=json.loads, help='by family, such as {"skill": {"mining": "Mining"}}'),
+    "before": dict(required=True, type=date.fromisoformat, help="merge the ingest days before this date"),
+    "target-mb": dict(type=int, default=TARGET_FILE_BYTES >> 20, help="the size of a merged file"),
     "state": dict(required=True, help="the folder for the result and its checkpoint"),
     "dump": dict(required=True, help="a CSV file, or a folder of them"),
     "table": dict(required=True, choices=[table.name for table in STORED_TABLES]),
@@ -88,19 +95,19 @@ def sync_roster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the unseen entrants of landed competition documents to the roster."""
     store = Store(spark, args.store).create()
     documents = of_competition(read_landed(spark, args.documents, COMPETITION), args.competition_id)
-    (upsert_players if args.update else append_players)(store, documents, _run_time(args))
+    (upsert_players if args.update else append_players)(store, documents, _run_time(args), args.build_names)
     print(f"The roster has {store.read(PLAYERS).count()} players.")
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append landed player documents to the history."""
     documents = read_landed(spark, args.documents, PLAYER)
-    append_documents(Store(spark, args.store).create(), documents, _run_time(args))
+    append_documents(Store(spark, args.store).create(), documents, _run_time(args), args.skill_names)
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the quarantined documents of players who have joined the roster since."""
-    replay_quarantine(Store(spark, args.store))
+    replay_quarantine(Store(spark, args.store), args.skill_names)
 
 
 def refresh_all(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,16 +116,52 @@ def refresh_all(spark: SparkSession, args: argparse.Namespace) -> None:
         Store(spark, args.store),
         args.competitions,
         args.players,
-        read_file(spark, args.rates, RATES),
+        _rates(spark, args),
         _run_time(args),
         competition_id=args.competition_id,
         output=args.output,
         fmt=args.format,
         focus_skills=args.focus,
+        skill_names=args.skill_names,
+        build_names=args.build_names,
     )
     print(f"Published {', '.join(published)}.")
 
 
+def track(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take in what has landed for one competition since the last call, and publish its reports."""
+    return track_competition(
+        Store(spark, args.store),
+        args.competitions,
+        args.players,
+        args.competition_id,
+        skill_names=args.skill_names,
+        build_names=args.build_names,
+        focus_skills=args.focus,
+        run_time=args.run_time,
+    )
+
+
+def keep_rates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the rates that a store keeps."""
+    Store(spark, args.store).create().keep_rates(read_file(spark, args.file, RATES))
+
+
+def rename(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move stored history and rates to new metric names."""
+    rename_metrics(Store(spark, args.store), args.renames, _rates(spark, args))
+
+
+def retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive the players whom no competition's latest landed list names, with their history."""
+    retire_players(Store(spark, args.store), read_landed(spark, args.documents, COMPETITION))
+
+
+def merge_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the small files of earlier days in the history tables."""
+    return merge_small_files(Store(spark, args.store), args.before, args.target_mb << 20)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the stored tables."""
     named = (argument.partition("=") for argument in args.arg)
@@ -127,12 +170,14 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def roster_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add entrants to the roster as competition documents land."""
-    stream_sync_roster(Store(spark, args.store), args.documents, every=args.every).awaitTermination()
+    chosen = {"competition_id": args.competition_id, "build_names": args.build_names}
+    stream_sync_roster(Store(spark, args.store), args.documents, **chosen, every=args.every).awaitTermination()
 
 
 def ingest_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append player documents to the history as they land."""
-    stream_ingest(Store(spark, args.store), args.documents, every=args.every).awaitTermination()
+    store = Store(spark, args.store)
+    stream_ingest(store, args.documents, skill_names=args.skill_names, every=args.every).awaitTermination()
 
 
 def fetch_health_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +196,7 @@ def progress_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def boss_hours_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a team scoreboard of efficient boss hours."""
     players = partial(Store(spark, args.store).read, PLAYERS)
-    board = TeamBossHours(spark, args.state, players, partial(read_file, spark, args.rates, RATES))
+    board = TeamBossHours(spark, args.state, players, partial(_rates, spark, args))
     return _keep(_appends(spark, args, BOSSING), board, args)
 
 
@@ -163,7 +208,7 @@ def daily_clues_stream(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 def alerts_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the polls whose skills were stored but whose totals haven't followed."""
-    events = polls_and_totals(_appends(spark, args, SKILLING), _appends(spark, args, PLAYER_STATS))
+    events = Store(spark, args.store).watch(SKILLING, PLAYER_STATS, combine=polls_and_totals)
     return _keep(events, SnapshotAlerts(spark, args.state), args)
 
 
@@ -175,17 +220,20 @@ def distinct_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS = {
     "create-tables": (create_tables, "store copy-from continue-from"),
     "import-dump": (import_dump, "store table dump"),
-    "sync-roster": (sync_roster, "store documents competition-id update run-time"),
-    "ingest": (ingest, "store documents run-time"),
-    "replay-quarantine": (replay, "store"),
+    "sync-roster": (sync_roster, "store documents competition-id update run-time build-names"),
+    "ingest": (ingest, "store documents run-time skill-names"),
+    "replay-quarantine": (replay, "store skill-names"),
     "refresh": (
         refresh_all,
-        "store competitions players rates competition-id run-time output format focus",
+        "store competitions players rates competition-id run-time output format focus skill-names build-names",
     ),
+    "rename-metrics": (rename, "store renames rates"),
+    "retire-players": (retire, "store documents"),
+    "merge-files": (merge_files, "store before target-mb save rows"),
 }
 _STREAMS = {
-    "roster": (roster_stream, "store documents"),
-    "ingest": (ingest_stream, "store documents"),
+    "roster": (roster_stream, "store documents competition-id build-names"),
+    "ingest": (ingest_stream, "store documents skill-names"),
     "fetch-health": (fetch_health_stream, "documents state save rows"),
     "progress": (progress_stream, "store state family save rows"),
     "boss-hours": (boss_hours_stream, "store state rates save rows"),
@@ -195,15 +243,19 @@ _STREAMS = {
 }
 
 
-def _appends(spark: SparkSession, args: argparse.Namespace, table: Table) -> DataFrame:
+def _appends(spark: SparkSession, args: argparse.Namespace, table: Table) -> Feed:
     return Store(spark, args.store).watch(table)
 
 
-def _keep(stream: DataFrame, result: Incremental, args: argparse.Namespace) -> DataFrame:
+def _keep(stream: DataFrame | Feed, result: Incremental, args: argparse.Namespace) -> DataFrame:
     follow(stream, result, args.every).awaitTermination()
     return result.read()
 
 
+def _rates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_file(spark, args.rates, RATES) if args.rates else scan_table(spark, args.store, RATES)
+
+
 def _run_time(args: argparse.Namespace) -> datetime:
     return args.run_time or datetime.now(UTC)
 
@@ -238,7 +290,7 @@ def _add_job(parsers, name: str, job: Job) -> None:
         kind = type(parameter.default)
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type={int: int, float: float, datetime: datetime.fromisoformat}.get(kind, str),
+            type={int: int, float: float, dict: json.loads, datetime: datetime.fromisoformat}.get(kind, str),
             nargs="*" if kind is tuple else None,
             default=parameter.default,
             help="default: %(default)s",
@@ -252,6 +304,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (command, options) in _COMMANDS.items():
         _add_command(commands, name, command, options)
     _add_command(commands, "sql", sql, "data arg save rows").add_argument("text", help="the query")
+    _add_command(commands, "keep-rates", keep_rates, "store").add_argument("file", help="Parquet or .csv")
+    tracked = "store competitions players skill-names build-names focus run-time save rows"
+    _add_command(commands, "track", track, tracked).add_argument("competition_id", type=int)
 
     runner = commands.add_parser("run", help="Run a report, analysis, audit, model or preview.")
     jobs = runner.add_subparsers(required=True, metavar="JOB")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
 
+Overrides = Mapping[str, str] | None
+"""Stored names by slug, for the slugs that don't follow the rule."""
+
 
 def metric_label(slug: Column | str) -> Column:
     """The stored name of a boss or an activity: `3rd_ka'veth` gives `3Rd Ka'Veth`.
@@ -22,7 +25,7 @@ def metric_label(slug: Column | str) -> Column:
     return F.when(F.rlike(slug, F.lit("[^a-z_]")), general).otherwise(F.initcap(words))
 
 
-def enum_name(slug: Column | str, overrides: Mapping[str, str] | None = None) -> Column:
+def enum_name(slug: Column | str, overrides: Overrides = None) -> Column:
     """The stored name of a skill or an account build: `star_lore` gives `StarLore`.
 
     `overrides` names the slugs that don't follow the rule.

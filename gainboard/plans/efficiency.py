@@ -60,13 +60,14 @@ def publish_scores(
     output: str | None = None,
     fmt: str = "parquet",
     families: tuple[Family, ...] = TABLE_FAMILIES,
+    position: str | None = None,
 ) -> DataFrame:
     """Write the families' scores side by side, one row per scored player, in order of name."""
     columns = (f"max(hours) FILTER (WHERE family = '{f.name}') AS {f.score}" for f in families)
     scores = family_scores(gains, rates).groupBy("player_id").agg(*map(F.expr, columns))
     table = attach_players(scores, players)
     rows = table.orderBy("rsn", "player_id").select("rsn", "team", *(f.score for f in families))
-    return publish(rows, output, fmt)
+    return publish(rows, output, fmt, position)
 
 
 def _publish_from(

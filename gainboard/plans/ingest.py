@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.defaults import RUN_TIME
-from gainboard.functions.labels import enum_name, metric_label
+from gainboard.functions.labels import Overrides, enum_name, metric_label
 from gainboard.operators.ranking import with_offsets
 from gainboard.plans.intake import accepted, take_back_rostered, take_in, unfinished
 from gainboard.plans.roster import append_players
@@ -81,15 +81,18 @@ def _entries(section: str, hours: str = "NULL", keep: str = "true") -> str:
         double({hours}) AS hours, entry.value.rank AS rank))"""
 
 
-def _stored_name() -> Column:
-    return F.when(F.expr("section = 'skills'"), enum_name("slug")).otherwise(metric_label("slug"))
+def _stored_name(skill_names: Overrides = None) -> Column:
+    is_skill = F.expr("section = 'skills'")
+    return F.when(is_skill, enum_name("slug", skill_names)).otherwise(metric_label("slug"))
 
 
 def _routes_to(table: Table) -> list[Route]:
     return [route for route in ROUTES if route.family.table is table]
 
 
-def _exploded(documents: DataFrame, routes: Sequence[Route], *carried: str) -> DataFrame:
+def _exploded(
+    documents: DataFrame, routes: Sequence[Route], *carried: str, skill_names: Overrides = None
+) -> DataFrame:
     """One row per entry that takes one of `routes`, with its `index`. No routes give the totals."""
     parts = [_entries(route.section, route.hours, route.takes("entry.key")) for route in routes]
     readings = f"concat({', '.join(parts)})" if routes else f"array({TOTALS})"
@@ -100,7 +103,7 @@ def _exploded(documents: DataFrame, routes: Sequence[Route], *carried: str) -> D
     if not routes:
         return rows
     family = routes[0].family
-    columns = {family.metric: _stored_name(), family.counter: F.col("amount")}
+    columns = {family.metric: _stored_name(skill_names), family.counter: F.col("amount")}
     if family.hours:
         columns[family.hours] = F.col("hours")
     return rows.withColumns(columns).drop("section", "slug", "amount", "hours")
@@ -127,40 +130,46 @@ def row_offsets(documents: DataFrame) -> DataFrame:
     return with_offsets(counted, ["doc_seq"], [table.name for table in HISTORY_TABLES])
 
 
-def history_rows(documents: DataFrame, offsets: DataFrame, table: Table, last_id: int) -> DataFrame:
+def history_rows(
+    documents: DataFrame, offsets: DataFrame, table: Table, last_id: int, skill_names: Overrides = None
+) -> DataFrame:
     """The rows that accepted documents add to a table, with ids by `doc_seq` and payload order."""
     first_ids = offsets.selectExpr("doc_seq", f"{table.name}_before + {last_id + 1} AS first_id")
-    rows = _exploded(documents.join(first_ids, "doc_seq"), _routes_to(table), "first_id")
+    rows = _exploded(documents.join(first_ids, "doc_seq"), _routes_to(table), "first_id", skill_names=skill_names)
     return rows.withColumn("id", F.expr("first_id + index")).drop("first_id", "index")
 
 
-def append_documents(store: Store, documents: DataFrame, run_time: datetime) -> None:
+def append_documents(
+    store: Store, documents: DataFrame, run_time: datetime, skill_names: Overrides = None
+) -> None:
     """Append the readings of player documents that the store hasn't seen to its history.
 
     A snapshot that hasn't changed is appended again: it records that nothing was gained. Whatever
     an earlier run left unfinished is finished first.
     """
+    store = store.for_one_run()
     take_in(store, PLAYER, documents, run_time)
-    _finish_batches(store)
+    _finish_batches(store, skill_names)
 
 
-def replay_quarantine(store: Store) -> None:
+def replay_quarantine(store: Store, skill_names: Overrides = None) -> None:
     """Ingest the documents that came before their player was on the roster, if they are by now."""
+    store = store.for_one_run()
     take_back_rostered(store)
-    _finish_batches(store)
+    _finish_batches(store, skill_names)
 
 
-def _finish_batches(store: Store) -> None:
+def _finish_batches(store: Store, skill_names: Overrides) -> None:
     for batch, tables in unfinished(store, PLAYER, HISTORY_TABLES).items():
-        _append_batch(store, batch, tables)
+        _append_batch(store, batch, tables, skill_names)
 
 
-def _append_batch(store: Store, batch: int, tables: Sequence[Table]) -> None:
+def _append_batch(store: Store, batch: int, tables: Sequence[Table], skill_names: Overrides) -> None:
     documents = accepted(store, PLAYER, batch)
     offsets = row_offsets(documents)
 
     def append(table: Table) -> None:
-        rows = history_rows(documents, offsets, table, _last_id(store, table))
+        rows = history_rows(documents, offsets, table, _last_id(store, table), skill_names)
         # Late documents are scattered, and would leave a tiny file per task in each earlier day.
         by_day = rows.withColumn("day", F.expr("date(created_date)")).hint("rebalance", "day")
         store.append(table, batch, by_day)
@@ -169,7 +178,7 @@ def _append_batch(store: Store, batch: int, tables: Sequence[Table]) -> None:
 
 
 def _last_id(store: Store, table: Table) -> int:
-    """The table's largest id, or 0.
+    """The largest id that the table ever held, or 0.
 
     Ingest continues after all that is stored, so if its latest batch has rows, nothing older needs
     to be read.
@@ -181,7 +190,7 @@ def _last_id(store: Store, table: Table) -> int:
         last_id, has_rows = recent.selectExpr("max(id)", f"any(batch = {max(ingested)})").first()
         if has_rows:
             return last_id
-    return rows.selectExpr("coalesce(max(id), 0)").first()[0]
+    return max(rows.selectExpr("coalesce(max(id), 0)").first()[0], store.last_archived_id(table))
 
 
 def ingested_rows(store: Store, since: int = 0) -> DataFrame:

@@ -20,6 +20,7 @@ from gainboard.operators.players import resolve_player_ids
 from gainboard.plans.storage import trial_store
 from gainboard.schema import PLAYERS, Table
 from gainboard.session import run_together
+from gainboard.sources.batches import BatchTable
 from gainboard.sources.documents import (
     DOCUMENT_KINDS,
     PLAYER,
@@ -27,6 +28,7 @@ from gainboard.sources.documents import (
     distinct_documents,
     parse_documents,
 )
+from gainboard.sources.scratch import materialize
 from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
 
@@ -42,12 +44,25 @@ def take_in(store: Store, kind: DocumentKind, documents: DataFrame, run_time: da
     intake = store.intake(kind)
     unseen = distinct_documents(documents)
     if intake.batches():
-        unseen = unseen.join(intake.read().select("doc_seq"), "doc_seq", "left_anti")
+        unseen = materialize(unseen.join(_possible_repeats(intake, documents), "doc_seq", "left_anti"))
         if unseen.isEmpty():
             return
     _record(store, kind, stamp_ingest_time(unseen, run_time))
 
 
+def _possible_repeats(intake: BatchTable, documents: DataFrame) -> DataFrame:
+    """The recorded numbers from the lowest of `documents` on. Batches that end before it stay closed.
+
+    Unreadable lines have negative numbers in no order, so those are sought only if there are any.
+    """
+    bounds = documents.selectExpr("min(doc_seq) FILTER (WHERE doc_seq >= 0)", "any(doc_seq < 0)")
+    lowest, has_unreadable = bounds.first()
+    seen = intake.read(reaching=lowest).where(F.col("doc_seq") >= F.lit(lowest))
+    if has_unreadable:
+        seen = seen.union(intake.read().where("doc_seq < 0"))
+    return seen.select("doc_seq")
+
+
 def take_back_rostered(store: Store) -> None:
     """Accept the quarantined player documents whose name has joined the roster since."""
     waiting = quarantined(store, PLAYER).where("reason = 'unknown_player'")

@@ -337,3 +337,39 @@ JOIN players p ON p.id = player_id
 WHERE clue_type IS NOT NULL
   AND (o.id IS NULL OR old_completions IS DISTINCT FROM new_completions OR old_gain != new_gain)
 """
+
+RENAMED_SERIES_SQL = f"""
+WITH {GAINS}, renames(family, metric, new_name) AS (
+    VALUES ('skill', 'mining', 'Mining'), ('skill', 'AGILITY', 'Agility'), ('skill', 'StarLore', 'Stargazing'),
+           ('boss', 'Vault Of Murmurs', 'Murmur Vault'), ('clue', 'Guardian Clue', 'Warden Clue')
+), steps AS (
+    SELECT family, player_id, name AS metric, new_name,
+           {delta("amount")} AS step, {delta("amount", "former")} AS former_step
+    FROM (SELECT * RENAME (metric AS old_name), coalesce(new_name, metric) AS name
+          FROM readings LEFT JOIN renames USING (family, metric))
+    WINDOW series AS (PARTITION BY player_id, family, name ORDER BY created_date, id),
+           former AS (PARTITION BY player_id, family, old_name ORDER BY created_date, id)
+), new_rates(family, metric, rate) AS (
+    SELECT family, coalesce(new_name, metric), max(rate)
+    FROM rates LEFT JOIN renames USING (family, metric) GROUP BY ALL
+)
+SELECT family, player_id, metric, count(*) AS readings, count(new_name) AS renamed,
+       sum(step)::BIGINT AS gain, sum(former_step)::BIGINT AS gain_before, rate
+FROM steps LEFT JOIN new_rates USING (family, metric) GROUP BY ALL
+"""
+
+RETIREMENT_PLACES_SQL = f"""
+WITH {ENTRANTS}, listed AS (
+    SELECT id FROM players JOIN entrants USING (rsn)
+    WHERE doc_seq IN (SELECT max(doc_seq) FROM lists WHERE reason IS NULL GROUP BY competition_id)
+), stored_rows(table_name, id, player_id, amount) AS (
+    SELECT 'skilling', id, player_id, exp FROM skilling
+    UNION ALL SELECT 'bossing', id, player_id, kills FROM bossing
+    UNION ALL SELECT 'clues', id, player_id, clue_completions FROM clues
+    UNION ALL SELECT 'player_stats', id, player_id, NULL FROM player_stats
+    UNION ALL SELECT 'players', id, id, NULL FROM players
+)
+SELECT table_name, player_id, if(player_id IN (FROM listed), 'live', 'archive') AS place,
+       count(*) AS row_count, max(id) AS max_id, sum(amount)::BIGINT AS amount_sum
+FROM stored_rows GROUP BY table_name, player_id
+"""

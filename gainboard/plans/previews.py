@@ -29,7 +29,6 @@ from gainboard.operators.series import (
 )
 from gainboard.plans import ingest, roster
 from gainboard.plans.efficiency import family_scores, scored_gains
-from gainboard.plans.history import SNAPSHOT_SKILLS
 from gainboard.plans.intake import stamp_ingest_time
 from gainboard.plans.reports import TOTALS_MEASURES, progress_values, report_order
 from gainboard.plans.storage import trial_store
@@ -273,9 +272,7 @@ def block_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_order(named, "metric", within=["family"])
 
 
-def latest_skills_wide(
-    spark: SparkSession, data_dir: str, skills: Sequence[str] = SNAPSHOT_SKILLS
-) -> DataFrame:
+def latest_skills_wide(spark: SparkSession, data_dir: str, skills: Sequence[str] = ()) -> DataFrame:
     """Each player's latest experience and rank, laid out like a report. No `skills` means all."""
     latest = latest_per_series(scan_table(spark, data_dir, SKILLING), SKILL.series)
     named = attach_players(latest, scan_table(spark, data_dir, PLAYERS))

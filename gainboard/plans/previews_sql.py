@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gainboard.operators.plain_sql import ENTRANTS, ENTRIES, FOCUS_FILTER, GAINS, delta, progress
-from gainboard.plans.plain_sql import SNAPSHOT_CELLS, SNAPSHOT_SKILLS, SYNCED_ROSTER_SQL
+from gainboard.plans.plain_sql import SYNCED_ROSTER_SQL
 
 TABLE_ROWS_SQL = "SELECT * FROM players"
 
@@ -127,10 +127,11 @@ FROM (SELECT *, row_number() OVER (ORDER BY team NULLS LAST, rsn, metric) AS lin
 GROUP BY family, metric
 """
 
-LATEST_SKILLS_WIDE_SQL = f"""
-SELECT player_id, rsn, team, {SNAPSHOT_CELLS}
+# The wide layout's columns depend on the data, so this states its cells.
+LATEST_SKILL_CELLS_SQL = f"""
+SELECT player_id, rsn, team, skill_name, exp, rank
 FROM ({progress("skilling", "player_id, skill_name", "exp")}) JOIN players p ON p.id = player_id
-WHERE skill_name IN {SNAPSHOT_SKILLS} GROUP BY ALL
+ORDER BY team NULLS LAST, rsn, skill_name
 """
 
 SCORED_BOSS_READINGS_SQL = f"""

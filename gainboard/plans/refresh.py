@@ -6,9 +6,10 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gainboard.functions.labels import Overrides
 from gainboard.plans.efficiency import gains_of, publish_scores
 from gainboard.plans.ingest import append_documents
 from gainboard.plans.reports import (
@@ -36,6 +37,8 @@ def refresh(
     output: str | None = None,
     fmt: str | None = None,
     focus_skills: Iterable[str] = FOCUS_SKILLS,
+    skill_names: Overrides = None,
+    build_names: Overrides = None,
 ) -> dict[str, DataFrame]:
     """Take in two landing folders, then publish everything; see `publish_all`.
 
@@ -46,14 +49,14 @@ def refresh(
     spark = store.spark
     store.create()
     entrant_lists = read_landed(spark, competitions_folder, COMPETITION)
-    append_players(store, of_competition(entrant_lists, competition_id), run_time)
-    append_documents(store, read_landed(spark, players_folder, PLAYER), run_time)
+    append_players(store, of_competition(entrant_lists, competition_id), run_time, build_names)
+    append_documents(store, read_landed(spark, players_folder, PLAYER), run_time, skill_names)
     return publish_all(store, rates, output=output, fmt=fmt, focus_skills=focus_skills)
 
 
 def publish_all(
     store: Store,
-    rates: DataFrame,
+    rates: DataFrame | None,
     *,
     output: str | None = None,
     fmt: str | None = None,
@@ -63,6 +66,7 @@ def publish_all(
 
     They go to folders of those names under `output`, by default `reports` in the store, each in
     its usual format unless `fmt` is given. Every history table is shuffled once for all of them.
+    Without `rates`, efficiency is left out. The returned rows also have their `player_id`.
     """
     output = output or f"{store.location}/reports"
     players = store.read(PLAYERS)
@@ -71,21 +75,39 @@ def publish_all(
         return materialize(player_progress(store.read(family.table), players, family))
 
     progress = dict(zip(FAMILIES, run_together(store.spark, progress_of, FAMILIES), strict=True))
-    gains = reduce(DataFrame.unionByName, (gains_of(progress[f], f) for f in FAMILIES))
-
-    writers = {
-        report.name: partial(publish_wide_report, progress[report.family], report)
-        for report in wide_reports(focus_skills)
-    }
-    writers["totals"] = partial(publish_totals_report, store.read(PLAYER_STATS), players)
-    writers["efficiency"] = partial(publish_scores, gains, rates, players)
+    writers, shown = {}, {}
+    for report in wide_reports(focus_skills):
+        writers[report.name] = partial(publish_wide_report, progress[report.family], report)
+        shown[report.name] = report.choose(progress[report.family])
+    shown["totals"] = store.read(PLAYER_STATS)
+    writers["totals"] = partial(publish_totals_report, shown["totals"], players)
+    if rates is not None:
+        gains = shown["efficiency"] = reduce(DataFrame.union, (gains_of(progress[f], f) for f in FAMILIES))
+        writers["efficiency"] = partial(publish_scores, gains, rates, players, position="row_position")
+    namesakes = players.groupBy("rsn").count().where("count > 1")
+    ambiguous = not namesakes.isEmpty()
 
     def write(name: str) -> DataFrame:
-        return writers[name](output=f"{output}/{name}", **({"fmt": fmt} if fmt else {}))
+        written = writers[name](output=f"{output}/{name}", **({"fmt": fmt} if fmt else {}))
+        roster = players.selectExpr("id AS player_id", "rsn", "team")
+        if ambiguous:
+            return _told_apart(written, roster.join(shown[name].select("player_id").distinct(), "player_id"))
+        return written.join(roster.drop("team"), "rsn")
 
     return dict(zip(writers, run_together(store.spark, write, writers), strict=True))
 
 
+def _told_apart(written: DataFrame, shown: DataFrame) -> DataFrame:
+    """Add `player_id` to an output's rows. The `shown` players of one name and team stand in order of id."""
+
+    def label(order: str) -> Column:
+        turn = F.dense_rank().over(Window.partitionBy("rsn", "team").orderBy(order))
+        return F.struct("rsn", "team", turn.alias("turn")).alias("label")
+
+    owners = shown.select("player_id", label("player_id"))
+    return written.select("*", label("row_position")).join(owners, "label").drop("label")
+
+
 def run_digest(players: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:
     """One line per rostered player with what each published output says about them."""
     sums = {
@@ -94,13 +116,14 @@ def run_digest(players: DataFrame, published: Mapping[str, DataFrame]) -> DataFr
         "clues": ["count(*) AS clue_types", "sum(cumulative_clue_completions) AS clues_gain"],
         "focus": ["sum(cumulative_exp) AS focus_gain"],
     }
-    parts = [published[name].groupBy("rsn").agg(*map(F.expr, sums[name])) for name in sums]
-    totals = ["rsn", "cumulative_ehp", "cumulative_ehb", "created_date AS last_update"]
-    parts += [published["totals"].selectExpr(*totals), published["efficiency"].drop("team")]
+    parts = [published[name].groupBy("player_id").agg(*map(F.expr, sums[name])) for name in sums]
+    totals = ["player_id", "cumulative_ehp", "cumulative_ehb", "created_date AS last_update"]
+    scores = published["efficiency"].select("player_id", "ehb", "ehp", "ehc")
+    parts += [published["totals"].selectExpr(*totals), scores]
 
     digest = players.selectExpr("id AS player_id", "rsn", "team")
     for part in parts:
-        digest = digest.join(part, "rsn", "left")
+        digest = digest.join(part, "player_id", "left")
     counts = ["skills", "bosses", "clue_types"]
     return digest.fillna(0, counts).select(
         "player_id", "rsn", "team", *counts,

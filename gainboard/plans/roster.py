@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.defaults import RUN_TIME
-from gainboard.functions.labels import enum_name
+from gainboard.functions.labels import Overrides, enum_name
 from gainboard.operators.players import new_players
 from gainboard.operators.ranking import assign_ids
 from gainboard.operators.selection import first_per_key, last_per_key
@@ -24,7 +24,7 @@ from gainboard.sources.tables import scan_table
 logger = logging.getLogger(__name__)
 
 
-def flatten_roster(documents: DataFrame, *carried: str) -> DataFrame:
+def flatten_roster(documents: DataFrame, *carried: str, build_names: Overrides = None) -> DataFrame:
     """One row per participation: `doc_seq`, `position` from 1, `carried`, `rsn`, `team`, `build`."""
     entries = F.expr("posexplode(body.participations.participation) AS (index, entry)")
     return documents.select("doc_seq", *carried, entries).select(
@@ -33,18 +33,29 @@ def flatten_roster(documents: DataFrame, *carried: str) -> DataFrame:
         *carried,
         F.expr("entry.player.display_name AS rsn"),
         F.expr("entry.data.team_name AS team"),
-        enum_name("entry.player.build").alias("build"),
+        enum_name("entry.player.build", build_names).alias("build"),
     )
 
 
-def named_entrants(documents: DataFrame, *carried: str) -> DataFrame:
+def named_entrants(documents: DataFrame, *carried: str, build_names: Overrides = None) -> DataFrame:
     """As `flatten_roster`, without the participations that have no name."""
-    return flatten_roster(documents, *carried).where("rsn IS NOT NULL")
+    return flatten_roster(documents, *carried, build_names=build_names).where("rsn IS NOT NULL")
 
 
-def first_entries(documents: DataFrame) -> DataFrame:
+def first_entries(documents: DataFrame, build_names: Overrides = None) -> DataFrame:
     """Each name's first participation in documents that have their `created_date`."""
-    return first_per_key(named_entrants(documents, "created_date"), ["rsn"], ["doc_seq", "position"])
+    entrants = named_entrants(documents, "created_date", build_names=build_names)
+    return first_per_key(entrants, ["rsn"], ["doc_seq", "position"])
+
+
+def current_entrants(documents: DataFrame) -> DataFrame:
+    """Each name in each competition's latest usable list, with its first `team`, `starts_at` and `ends_at`."""
+    latest = last_per_key(usable_documents(documents, COMPETITION), ["competition_id"], ["doc_seq"])
+    dated = latest.withColumns(
+        {time: F.col(f"body.{time}").try_cast("timestamp_ntz") for time in ("starts_at", "ends_at")}
+    )
+    listed = named_entrants(dated, "competition_id", "starts_at", "ends_at").drop("build")
+    return first_per_key(listed, ["competition_id", "rsn"], ["position"])
 
 
 def of_competition(documents: DataFrame, competition_id: int | None) -> DataFrame:
@@ -67,26 +78,32 @@ def roster_count(players: DataFrame) -> DataFrame:
     return players.selectExpr("count(*) AS players", "coalesce(max(id), 0) AS last_id")
 
 
-def as_new_players(entrants: DataFrame, players: DataFrame) -> DataFrame:
+def as_new_players(entrants: DataFrame, players: DataFrame, last_archived_id: int = 0) -> DataFrame:
     """Roster rows for the unknown among one entrant per name, with ids in order of arrival."""
-    last_id = roster_count(players).first().last_id
+    last_id = max(roster_count(players).first().last_id, last_archived_id)
     numbered = assign_ids(new_players(entrants, players), ["doc_seq", "position"], last_id)
     return numbered.withColumn("modified_date", F.col("created_date")).select(*PLAYERS.columns)
 
 
-def append_players(store: Store, documents: DataFrame, run_time: datetime) -> None:
+def append_players(
+    store: Store, documents: DataFrame, run_time: datetime, build_names: Overrides = None
+) -> None:
     """Add the unseen entrants of competition documents to the stored roster.
 
     A name keeps the team and build that it was first seen with. Names compare exactly, so a renamed
     player is a new one. Stored rows never change, and repeating the call adds nothing.
     """
+    store = store.for_one_run()
     take_in(store, COMPETITION, documents, run_time)
     for batch in unfinished(store, COMPETITION, [PLAYERS]):
-        entrants = first_entries(accepted(store, COMPETITION, batch))
-        store.append(PLAYERS, batch, as_new_players(entrants, store.read(PLAYERS)))
+        entrants = first_entries(accepted(store, COMPETITION, batch), build_names)
+        added = as_new_players(entrants, store.read(PLAYERS), store.last_archived_id(PLAYERS))
+        store.append(PLAYERS, batch, added)
 
 
-def upsert_players(store: Store, documents: DataFrame, run_time: datetime) -> DataFrame:
+def upsert_players(
+    store: Store, documents: DataFrame, run_time: datetime, build_names: Overrides = None
+) -> DataFrame:
     """Give stored players their latest team and build, and add unseen entrants.
 
     A missing team or build never erases a stored one. Returns the whole roster, with the `action`
@@ -94,7 +111,7 @@ def upsert_players(store: Store, documents: DataFrame, run_time: datetime) -> Da
     """
     before = store.read(PLAYERS)
     usable = stamp_ingest_time(usable_documents(documents, COMPETITION), run_time)
-    entrants = named_entrants(usable, "created_date")
+    entrants = named_entrants(usable, "created_date", build_names=build_names)
     latest = materialize(last_per_key(entrants, ["rsn"], ["doc_seq", -F.col("position")]))
 
     incoming = latest.selectExpr("rsn", "struct(team, build, created_date) AS seen")
@@ -109,7 +126,8 @@ def upsert_players(store: Store, documents: DataFrame, run_time: datetime) -> Da
         "created_date",
         f"if({changed}, seen.created_date, modified_date) AS modified_date",
     )
-    store.replace(PLAYERS, updated.unionByName(as_new_players(latest, before)))
+    added = as_new_players(latest, before, store.last_archived_id(PLAYERS))
+    store.replace(PLAYERS, updated.unionByName(added))
 
     action = """
         CASE WHEN old IS NULL THEN 'inserted'

@@ -86,10 +86,21 @@ RATES = Table("rates", {"family": "string", "metric": "string", "rate": "double"
 RATE_CELLS = Table(
     "rate_cells", {"sheet_column": "string", "sheet_row": "bigint", "rate": "double"}
 )
+TILES = Table(
+    "tiles",
+    {
+        "competition_id": "bigint",
+        "board_row": "bigint",
+        "board_column": "bigint",
+        "family": "string",
+        "metric": "string",
+        "goal": "bigint",
+    },
+)
 
 HISTORY_TABLES = (SKILLING, BOSSING, CLUES, PLAYER_STATS)
 STORED_TABLES = (PLAYERS, *HISTORY_TABLES)
-ALL_TABLES = (*STORED_TABLES, PLAYER_DOCS, COMPETITION_DOCS, RATES, RATE_CELLS)
+ALL_TABLES = (*STORED_TABLES, PLAYER_DOCS, COMPETITION_DOCS, RATES, RATE_CELLS, TILES)
 TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}
 
 # Readings follow the time they were ingested; the id settles those of the same second.

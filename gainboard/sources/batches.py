@@ -2,17 +2,50 @@
 
 from __future__ import annotations
 
+import json
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gainboard.functions.values import constant
 from gainboard.schema import to_ddl
 from gainboard.sources import files
 from gainboard.sources.scratch import is_small
 
-_FINISHED = re.compile(r"/generation=(\d+)/batch=(\d+)/_SUCCESS$")
+_COMMIT = re.compile(r"/commits/(\d+)_(\d+)_(\d*)_(-?\d*)(?=,|}$)")
+_MERGED = "merged"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A finished write. All of this is in its file's name, so one listing tells the state of a table."""
+
+    attempt: int
+    generation: int
+    batch: int | None
+    """None for a merge of files."""
+    reach: int | None = None
+    """The largest value that the table's `ranged_by` has in the batch."""
+
+    @property
+    def name(self) -> str:
+        parts = (self.attempt, self.generation, self.batch, self.reach)
+        return "_".join("" if part is None else str(part) for part in parts)
+
+    @property
+    def folder(self) -> str:
+        if self.batch is None:
+            return f"{_MERGED}/merge={self.attempt}"
+        return f"generation={self.generation}/batch={self.batch}/attempt={self.attempt}"
+
+
+Listings = dict[str, list[Commit]]
+"""The commits of tables by path. Tables that are given one list their commits once, until it is cleared."""
 
 
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -22,11 +55,14 @@ def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 
 class BatchTable:
-    """A table laid out as `generation=G/batch=N/[partition=P/]`, with one writer at a time.
+    """A table laid out as `generation=G/batch=N/attempt=A/[partition=P/]`, with one writer at a time.
 
-    A batch counts once Spark has marked its write as finished, so readers never see half of one.
-    A generation begins with a batch that holds the whole table. Readers ignore older generations,
-    which stay in place until their owner expires them.
+    A write counts once it has a file in `commits/`, so neither readers nor streams ever see half of one.
+    A generation begins with a batch that holds the whole table. Readers ignore older generations, earlier
+    attempts and files that were merged, all of which stay in place until their owner expires them.
+
+    `ranged_by` is SQL for a whole number that tends to rise from batch to batch, such as a day. A read
+    that needs only the rows from some value on then doesn't open the batches that end before it.
     """
 
     def __init__(
@@ -35,17 +71,20 @@ class BatchTable:
         path: str,
         columns: Mapping[str, str],
         partition_by: Sequence[str] = (),
+        *,
+        ranged_by: str | None = None,
+        listings: Listings | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.columns = columns
         self.partition_by = partition_by
+        self.ranged_by = ranged_by
+        self._listings = listings
 
     def generations(self) -> dict[int, int]:
         """The generation of every finished batch, oldest batch first."""
-        markers = files.glob(self.spark, f"{self.path}/generation=*/batch=*/_SUCCESS")
-        found = (_FINISHED.search(marker).groups() for marker in markers)
-        return dict(sorted((int(batch), int(generation)) for generation, batch in found))
+        return {commit.batch: commit.generation for commit in _last_attempts(self._commits())}
 
     def batches(self) -> list[int]:
         """Every batch that was ever finished, oldest first."""
@@ -53,16 +92,23 @@ class BatchTable:
 
     def current(self, before: int | None = None) -> dict[int, int]:
         """The batches that make up the table, now or as it stood `before` a batch."""
-        earlier = {b: g for b, g in self.generations().items() if before is None or b < before}
-        newest = max(earlier.values(), default=0)
-        return {batch: generation for batch, generation in earlier.items() if generation == newest}
+        return {commit.batch: commit.generation for commit in _in_use(self._commits(), before)}
+
+    def read(self, before: int | None = None, reaching: int | None = None) -> DataFrame:
+        """The table's rows with their `batch`, now or as it stood `before` a batch.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows with their `batch`, now or as it stood `before` a batch."""
-        return self._read(self.current(before))
+        With `reaching`, batches in which `ranged_by` stays below that value are left out.
+        """
+        commits = self._commits()
+        wanted = _in_use(commits, before)
+        if reaching is not None:
+            wanted = [commit for commit in wanted if commit.reach is not None and commit.reach >= reaching]
+        return self._read(commits, wanted)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._read({batch: self.generations()[batch]})
+    def read_batch(self, *batches: int) -> DataFrame:
+        """The rows of those of the given batches that are part of the table."""
+        commits, numbers = self._commits(), set(batches)
+        return self._read(commits, [commit for commit in _in_use(commits) if commit.batch in numbers])
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch. Submitted again, it replaces its own rows and no others."""
@@ -73,29 +119,114 @@ class BatchTable:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._write(max(self.current(before=batch).values(), default=0) + 1, batch, rows)
 
-    def _folder(self, generation: int, batch: int) -> str:
-        return f"{self.path}/generation={generation}/batch={batch}"
+    def layout(self) -> DataFrame:
+        """One row per `folder` in use, with its partition and its numbers of `files` and `bytes`."""
+        commits = self._commits()
+        rows = self._read(commits, _in_use(commits), "_metadata.file_path", "_metadata.file_size")
+        folder = F.regexp_extract("file_path", rf".*/((?:generation=|{_MERGED}/merge=).*)/", 1).alias("folder")
+        data_files = rows.select(*self.partition_by, "file_path", "file_size").distinct()
+        return data_files.groupBy(folder, *self.partition_by).agg(
+            F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        )
+
+    def merge_files(self, partitions: Column, target_bytes: int, order: Sequence[str]) -> None:
+        """Rewrite the partitions that meet a condition into files of about `target_bytes`, sorted by `order`.
+
+        A partition that has few enough files is left alone. Rows keep their batch, so one that is submitted
+        again afterwards still replaces just its own. The table must have one partition column.
+        """
+        (partition,) = self.partition_by
+        value = F.col(partition).cast("string")
+        folders = self.layout().withColumns({"value": value, "chosen": partitions}).collect()
+        pieces = _files_needed([folder for folder in folders if folder.chosen], target_bytes)
+        if not pieces:
+            return
+        commits = self._commits()
+        in_use = _in_use(commits)
+        merge = Commit(len(commits), in_use[0].generation, None)
+        rows = self._read(commits, in_use, "attempt").where(value.isin(*pieces))
+        piece = F.pmod(F.xxhash64(*order), constant(pieces, "map<string, int>")[value])
+        spread = rows.repartition(4 * sum(pieces.values()), partition, piece)
+        self._save(spread.sortWithinPartitions(partition, *order), merge)
+        kept = [folder.folder for folder in folders if folder.value not in pieces]
+        self._commit(merge, json.dumps(kept + [f"{merge.folder}/{partition}={value}" for value in pieces]))
+
+    def _commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        listings = {} if self._listings is None else self._listings
+        if (commits := listings.get(self.path)) is None:
+            names = _COMMIT.findall(files.listing(self.spark, f"{self.path}/commits"))
+            found = (Commit(*(int(part) if part else None for part in name)) for name in names)
+            commits = listings[self.path] = sorted(found, key=lambda commit: commit.attempt)
+        return commits
+
+    def _commit(self, commit: Commit, content: str) -> None:
+        files.create_text(self.spark, f"{self.path}/commits/{commit.name}", content)
+        if self._listings is not None:
+            self._listings[self.path] = [*self._commits()[: commit.attempt], commit]
 
-    def _read(self, batches: Mapping[int, int]) -> DataFrame:
-        columns = {**self.columns, "batch": "bigint"}
-        if not batches:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(to_ddl(columns)).option("basePath", self.path)
-        folders = (self._folder(generation, batch) for batch, generation in batches.items())
-        return reader.parquet(*folders).select(*columns)
+    def _read(self, commits: Sequence[Commit], wanted: Sequence[Commit], *extra: str) -> DataFrame:
+        """The rows of some commits of one generation, from wherever the last merge has left them."""
+        merges = [c for c in commits if c.batch is None and wanted and c.generation == wanted[0].generation]
+        older = {commit.folder: commit for commit in wanted if merges and commit.attempt < merges[-1].attempt}
+        folders = [commit.folder for commit in wanted if commit.folder not in older]
+        if not older:
+            return self._scan(self.path, folders, extra)
+        left = json.loads(files.read_text(self.spark, f"{self.path}/commits/{merges[-1].name}"))
+        folders += [folder for folder in left if folder.rpartition("/")[0] in older]
+        merged = self._scan(f"{self.path}/{_MERGED}", [f for f in left if f.startswith(_MERGED)], extra, older)
+        return self._scan(self.path, folders, extra).unionByName(merged)
+
+    def _scan(
+        self, base: str, folders: Sequence[str], extra: Sequence[str], only: Mapping[str, Commit] | None = None
+    ) -> DataFrame:
+        columns = {**self.columns, "batch": "bigint", "attempt": "bigint"}
+        if folders:
+            reader = self.spark.read.schema(to_ddl(columns)).option("basePath", base)
+            rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        else:
+            rows = empty_frame(self.spark, {**columns, "_metadata": "struct<file_path: string, file_size: long>"})
+        if only:
+            rows = rows.where(f"attempt IN ({', '.join(str(commit.attempt) for commit in only.values())})")
+        return rows.select(*self.columns, "batch", *extra)
 
     def _write(self, generation: int, batch: int, rows: DataFrame) -> None:
         if batch < 0:
             raise ValueError(f"a batch number can't be negative: {batch}")
+        commit = Commit(len(self._commits()), generation, batch)
         typed = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        (
-            rows.selectExpr(*typed)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(self._folder(generation, batch))
-        )
+        self._save(rows.selectExpr(*typed), commit)
+        if self.ranged_by:
+            written = self._scan(self.path, [commit.folder], [])
+            commit = replace(commit, reach=written.selectExpr(f"max({self.ranged_by})").first()[0])
+        self._commit(commit, str(batch))
+
+    def _save(self, rows: DataFrame, commit: Commit) -> None:
+        # The folder can only hold what a stopped write of this same attempt has left.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.folder}")
+
+
+def _last_attempts(commits: Iterable[Commit]) -> list[Commit]:
+    """The latest commit of each batch, in the order of the batches."""
+    latest = {commit.batch: commit for commit in commits if commit.batch is not None}
+    return [latest[batch] for batch in sorted(latest)]
+
+
+def _in_use(commits: Iterable[Commit], before: int | None = None) -> list[Commit]:
+    earlier = [commit for commit in _last_attempts(commits) if before is None or commit.batch < before]
+    newest = max((commit.generation for commit in earlier), default=0)
+    return [commit for commit in earlier if commit.generation == newest]
+
+
+def _files_needed(folders: Iterable[Row], target_bytes: int) -> dict[str, int]:
+    """For each partition that has more files than its size calls for, the number that it should have."""
+    counts, sizes = Counter(), Counter()
+    for folder in folders:
+        counts[folder.value] += folder.files
+        sizes[folder.value] += folder.bytes
+    needed = {value: math.ceil(size / target_bytes) for value, size in sizes.items()}
+    return {value: count for value, count in needed.items() if count < counts[value]}
 
 
 class KeyedTable:
@@ -112,8 +243,10 @@ class KeyedTable:
         columns: Mapping[str, str],
         keys: Sequence[str],
         rewrite_every: int = 8,
+        *,
+        listings: Listings | None = None,
     ) -> None:
-        self.versions = BatchTable(spark, path, columns)
+        self.versions = BatchTable(spark, path, columns, listings=listings)
         self.keys = keys
         self.rewrite_every = rewrite_every
 
@@ -123,11 +256,12 @@ class KeyedTable:
     def read(self, before: int | None = None, needed_for: DataFrame | None = None) -> DataFrame:
         """The current row of each key, now or as it stood `before` a batch.
 
-        A large table is first narrowed to the keys in `needed_for`, so that only those are shuffled.
+        A large table is first narrowed by the key columns that `needed_for` has, so that less is shuffled.
         """
         rows = self.versions.read(before)
         if needed_for is not None and not is_small(rows):
-            rows = rows.join(needed_for.select(*self.keys).distinct(), list(self.keys), "left_semi")
+            keys = [key for key in self.keys if key in needed_for.columns]
+            rows = rows.join(needed_for.select(*keys).distinct(), keys, "left_semi")
         return self._newest(rows) if len(self.versions.current(before)) > 1 else rows.drop("batch")
 
     def upsert(self, batch: int, changed: DataFrame) -> None:

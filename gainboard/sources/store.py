@@ -2,23 +2,33 @@
 
     <location>/players/, skilling/, bossing/, clues/, player_stats/
     <location>/competition_intake/, player_intake/      accepted and quarantined documents
+    <location>/rates/                                   the hourly rates, once they are kept here
+    <location>/archive/                                 a store of its own, with the retired players
 
 History is partitioned by `ingest_day`. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import copy
 import json
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.schema import HISTORY_TABLES, STORED_TABLES, Table
+from gainboard.schema import HISTORY_TABLES, RATES, STORED_TABLES, Table
 from gainboard.sources import files
-from gainboard.sources.batches import BatchTable
+from gainboard.sources.batches import BatchTable, Listings
 from gainboard.sources.documents import DOCUMENT_KINDS, DocumentKind
 
 _DEFINITION = "_table.json"
+# Lies among a table's commits, and tells a stream to begin with the rows of the base.
+_CREATED = "created"
+_COMMITS_PER_BATCH = 1000
+_LAYOUT = {"layout": "commits"}
 
 
 def nan_as_null(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
@@ -42,12 +52,27 @@ def watch_files(
     return nan_as_null(reader.parquet(pattern), table)
 
 
+@dataclass(frozen=True)
+class Feed:
+    """A stream of `notices`, and the function that reads the `rows` which a micro-batch of them announces."""
+
+    notices: DataFrame
+    rows: Callable[[DataFrame], DataFrame]
+
+
 class Store:
     """The tables under one location."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self._listings: Listings | None = None
+
+    def for_one_run(self) -> Store:
+        """A view that lists each table once, and from then on knows only of its own writes."""
+        view = copy.copy(self)
+        view._listings = {}
+        return view
 
     def create(self, base: str | None = None) -> Store:
         """Create the tables that are absent. Those that exist are checked and left as they are.
@@ -56,13 +81,26 @@ class Store:
         where they lie, without copying or ever changing them. It must not grow afterwards.
         """
         for table in STORED_TABLES:
-            if self.holds(table):
-                self._checked_definition(table)
-            else:
-                definition = {"schema": table.ddl, "base": base and files.qualified(self.spark, base)}
-                files.create_text(self.spark, self._definition_path(table), json.dumps(definition))
+            self._define(table, base)
         return self
 
+    def keep_rates(self, rates: DataFrame) -> None:
+        """Make these the store's rates. Jobs on the store then prefer them to a `rates.csv` in it."""
+        self.replace(RATES, rates)
+        self._define(RATES, base=None)
+
+    @property
+    def archive(self) -> Store:
+        return Store(self.spark, f"{self.location}/archive")
+
+    def last_archived_id(self, table: Table) -> int:
+        """The largest id that has left a table for an archive, or 0. New rows must be numbered above it."""
+        base = self._base_of(table)
+        inherited = base.last_archived_id(table) if base and base.holds(table) else 0
+        if not self.archive.holds(table):
+            return inherited
+        return max(inherited, self.archive.read(table).selectExpr("coalesce(max(id), 0)").first()[0])
+
     def holds(self, table: Table) -> bool:
         return files.exists(self.spark, self._definition_path(table))
 
@@ -71,8 +109,8 @@ class Store:
         path = f"{self.location}/{table.name}"
         if table in HISTORY_TABLES:
             columns = {**table.columns, "doc_seq": "bigint", "ingest_day": "date"}
-            return BatchTable(self.spark, path, columns, partition_by=["ingest_day"])
-        return BatchTable(self.spark, path, table.columns)
+            return BatchTable(self.spark, path, columns, ["ingest_day"], listings=self._listings)
+        return BatchTable(self.spark, path, table.columns, listings=self._listings)
 
     def intake(self, kind: DocumentKind) -> BatchTable:
         """The documents taken in, with `status=accepted` and `status=quarantined` in folders apart."""
@@ -85,7 +123,8 @@ class Store:
             "body": kind.body,
             "status": "string",
         }
-        return BatchTable(self.spark, f"{self.location}/{kind.name}_intake", columns, ["status"])
+        path = f"{self.location}/{kind.name}_intake"
+        return BatchTable(self.spark, path, columns, ["status"], ranged_by="doc_seq", listings=self._listings)
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table, with its declared columns."""
@@ -96,29 +135,27 @@ class Store:
 
         A filter on batch or day reads only the matching folders. Base rows have no batch.
         """
-        batches = self.table(table)
-        rows = batches.read()
-        base = self._base_of(table)
-        was_replaced = any(generation > 0 for generation in batches.generations().values())
-        if base is None or was_replaced:
-            return rows
-        if base.holds(table):
-            existing = base.read(table)
-        else:
-            existing = self.spark.read.schema(table.ddl).parquet(f"{base.location}/{table.name}.parquet")
-        return _as_stored(existing, table).unionByName(rows, allowMissingColumns=True)
+        return self._with_base(table, self.table(table).read())
 
-    def watch(self, table: Table) -> DataFrame:
-        """A history table as a stream: the rows that it has, then those that are appended."""
-        rows = watch_files(self.spark, f"{self.location}/{table.name}", table)
-        base = self._base_of(table)
-        if base is None:
-            return rows
-        if base.holds(table):
-            return base.watch(table).unionByName(rows)
-        # A stream can't be given a single file, but it can be given a pattern that matches one.
-        existing = watch_files(self.spark, f"{base.location}/{{{table.name}.parquet}}", table)
-        return existing.unionByName(rows)
+    def watch(self, *tables: Table, combine: Callable[..., DataFrame] = lambda rows: rows) -> Feed:
+        """The rows that a table has, then those of each batch once it is committed, for `runner.follow`.
+
+        A batch that is submitted again is delivered again. `combine` makes one frame of several tables.
+        """
+        reader = self.spark.readStream.option("maxFilesPerTrigger", _COMMITS_PER_BATCH)
+        notices = (reader.text(self._commits_path(t)).withColumn("name", F.lit(t.name)) for t in tables)
+
+        def announced(table: Table, notices: list[tuple[str, str]]) -> DataFrame:
+            own = {text for text, name in notices if name == table.name}
+            view = self.for_one_run()
+            rows = view.table(table).read_batch(*(int(text) for text in own if text.isdigit()))
+            return (view._with_base(table, rows) if _CREATED in own else rows).select(*table.columns)
+
+        def rows(batch: DataFrame) -> DataFrame:
+            notices = batch.collect()
+            return combine(*(announced(table, notices) for table in tables))
+
+        return Feed(reduce(DataFrame.union, notices), rows)
 
     def append(self, table: Table, batch: int, rows: DataFrame) -> None:
         """Add rows as a batch; submitting it again replaces only its own rows.
@@ -131,11 +168,38 @@ class Store:
         """Make `rows` the table's whole content, in one step that readers can't see half of."""
         self.table(table).replace(self.next_batch(), _as_stored(_refusing_nulls(rows, table), table))
 
+    def generation(self, table: Table) -> int:
+        """How often the table was replaced."""
+        return max(self.table(table).generations().values(), default=0)
+
     def next_batch(self) -> int:
         """A batch number above all that the store has used."""
-        logs = [*map(self.table, STORED_TABLES), *map(self.intake, DOCUMENT_KINDS)]
+        logs = [*map(self.table, (*STORED_TABLES, RATES)), *map(self.intake, DOCUMENT_KINDS)]
         return 1 + max((batch for log in logs for batch in log.batches()), default=0)
 
+    def _define(self, table: Table, base: str | None) -> None:
+        if self.holds(table):
+            self._checked_definition(table)
+            return
+        definition = {"schema": table.ddl, "base": base and files.qualified(self.spark, base)}
+        notice = f"{self._commits_path(table)}/{_CREATED}"
+        if not files.exists(self.spark, notice):
+            files.create_text(self.spark, notice, _CREATED)
+        files.create_text(self.spark, self._definition_path(table), json.dumps({**definition, **_LAYOUT}))
+
+    def _with_base(self, table: Table, rows: DataFrame) -> DataFrame:
+        base = self._base_of(table)
+        if base is None or self.generation(table):
+            return rows
+        if base.holds(table):
+            existing = base.read(table)
+        else:
+            existing = self.spark.read.schema(table.ddl).parquet(f"{base.location}/{table.name}.parquet")
+        return _as_stored(existing, table).unionByName(rows, allowMissingColumns=True)
+
+    def _commits_path(self, table: Table) -> str:
+        return f"{self.location}/{table.name}/commits"
+
     def _definition_path(self, table: Table) -> str:
         return f"{self.location}/{table.name}/{_DEFINITION}"
 
@@ -149,6 +213,8 @@ class Store:
         definition = json.loads(files.read_text(self.spark, self._definition_path(table)))
         if definition["schema"] != table.ddl:
             raise ValueError(f"{table.name} is stored with another schema: {definition['schema']}")
+        if not definition.items() >= _LAYOUT.items():
+            raise ValueError(f"{table.name} is stored in an earlier layout, which has no record of its commits")
         return definition
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gainboard.schema import FAMILIES, STORED_TABLES, Family, Table
+from gainboard.schema import FAMILIES, Family, Table
 from gainboard.sources import files
 from gainboard.sources.documents import DOCUMENT_KINDS, read_landed
 from gainboard.sources.store import Store, nan_as_null
@@ -31,7 +31,7 @@ def read_file(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """All rows of a table in a data folder, whichever form it has there."""
     store = Store(spark, data_dir)
-    if table in STORED_TABLES and store.holds(table):
+    if store.holds(table):
         return store.read(table)
     stem = f"{store.location}/{table.name}"
     for path in (f"{stem}.parquet", f"{stem}.csv"):

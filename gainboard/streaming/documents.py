@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gainboard.functions.labels import Overrides
 from gainboard.functions.times import whole_hours
 from gainboard.plans.ingest import append_documents
-from gainboard.plans.roster import append_players
-from gainboard.sources.batches import BatchTable, KeyedTable
+from gainboard.plans.roster import append_players, of_competition
+from gainboard.sources.batches import BatchTable, KeyedTable, Listings
 from gainboard.sources.documents import COMPETITION, PLAYER, judge_fetches, watch_landed
 from gainboard.sources.store import Store
 from gainboard.streaming.runner import start_batches
@@ -21,6 +22,7 @@ def stream_ingest(
     store: Store,
     folder: str,
     *,
+    skill_names: Overrides = None,
     run_time: datetime | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -32,7 +34,7 @@ def stream_ingest(
     return start_batches(
         watch_landed(store.spark, folder, PLAYER, files_per_batch),
         f"{store.create().location}/_checkpoints/{PLAYER.name}",
-        lambda _, documents: append_documents(store, documents, run_time or datetime.now(UTC)),
+        lambda _, documents: append_documents(store, documents, run_time or datetime.now(UTC), skill_names),
         every,
     )
 
@@ -41,17 +43,25 @@ def stream_sync_roster(
     store: Store,
     folder: str,
     *,
+    competition_id: int | None = None,
+    build_names: Overrides = None,
     run_time: datetime | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add the unseen entrants of each competition document that lands in `folder` to the roster."""
-    return start_batches(
-        watch_landed(store.spark, folder, COMPETITION, files_per_batch),
-        f"{store.create().location}/_checkpoints/{COMPETITION.name}",
-        lambda _, documents: append_players(store, documents, run_time or datetime.now(UTC)),
-        every,
-    )
+    """Add the unseen entrants of each competition document that lands in `folder` to the roster.
+
+    With a `competition_id`, the documents of other competitions are passed over.
+    """
+
+    def sync(_: int, documents: DataFrame) -> None:
+        chosen = of_competition(documents, competition_id)
+        append_players(store, chosen, run_time or datetime.now(UTC), build_names)
+
+    # What a stream for one competition has passed over must still be new to a stream for another.
+    name = COMPETITION.name if competition_id is None else f"{COMPETITION.name}_{competition_id}"
+    landed = watch_landed(store.spark, folder, COMPETITION, files_per_batch)
+    return start_batches(landed, f"{store.create().location}/_checkpoints/{name}", sync, every)
 
 
 class FetchHealth:
@@ -66,24 +76,28 @@ class FetchHealth:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
         hour = {"hour_start": "timestamp_ntz"}
+        fetch = {"doc_seq": "bigint", **hour, "reason": "string"}
+        counts = {**hour, **dict.fromkeys(self._COUNTS, "bigint")}
+        self._listings: Listings = {}
         self._fetches = BatchTable(
-            spark, f"{location}/fetches", {"doc_seq": "bigint", **hour, "reason": "string"}
-        )
-        self._hours = KeyedTable(
-            spark, f"{location}/hours", {**hour, **dict.fromkeys(self._COUNTS, "bigint")}, [*hour]
+            spark, f"{location}/fetches", fetch, ranged_by="doc_seq", listings=self._listings
         )
+        self._hours = KeyedTable(spark, f"{location}/hours", counts, [*hour], listings=self._listings)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
+        self._listings.clear()
         if self._hours.has_batch(batch):
             return
-        verdicts = judge_fetches(rows.where("fetched_at IS NOT NULL")).select(
+        timed = rows.where("fetched_at IS NOT NULL")
+        verdicts = judge_fetches(timed).select(
             "doc_seq", whole_hours("fetched_at").alias("hour_start"), "reason"
         )
-        counted = self._fetches.read(before=batch)
+        counted = self._fetches.read(before=batch, reaching=timed.select(F.min("doc_seq")).first()[0])
         self._fetches.append(batch, verdicts.distinct().join(counted, "doc_seq", "left_anti"))
 
         counts = (F.expr(f"{count} AS {name}") for name, count in self._COUNTS.items())
         self._hours.add(batch, self._fetches.read_batch(batch).groupBy("hour_start").agg(*counts))
 
     def read(self) -> DataFrame:
+        self._listings.clear()
         return self._hours.read().selectExpr("*", "(errors + malformed) / documents AS failure_rate")

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.series import delta_of, drop_noise
 from gainboard.operators.skew import join_lookup
 from gainboard.schema import READING_ORDER, Table
-from gainboard.sources.batches import BatchTable, KeyedTable
-from gainboard.sources.scratch import materialize_if_large
+from gainboard.sources.batches import BatchTable, KeyedTable, Listings
+from gainboard.sources.scratch import materialize, materialize_if_large
 from gainboard.sources.store import nan_as_null
 
 # The version of a reading that has just arrived. Any stored version outranks it, so a reading that
 # is delivered again changes nothing.
 _ARRIVING = -1
+# The ledger is partitioned by a hash of the first key. Changing this number takes a new location.
+LEDGER_BUCKETS = 8
+DAY_NUMBER = "unix_date(date(created_date))"
 
 
 class ProgressTracker:
@@ -25,8 +28,8 @@ class ProgressTracker:
 
     Beside it lies a ledger that has each reading with the values of the one before. A reading that
     comes in order needs only its series' row. A late one takes its predecessor's values from the
-    entry that it lands in front of, and that entry is written again, corrected. So a batch reads
-    the ledger back to its own oldest reading and no further.
+    entry that it lands in front of, and that entry is written again, corrected. So the ledger is
+    read only for late readings: their own buckets, of the batches that reach their day.
     """
 
     def __init__(
@@ -41,6 +44,7 @@ class ProgressTracker:
         self.table = table
         self.keys = list(keys)
         self.measures = list(measures)
+        self._listings: Listings = {}
 
         def typed(names: Sequence[str], *prefixes: str) -> dict[str, str]:
             return {prefix + name: table.columns[name] for name in names for prefix in prefixes}
@@ -53,7 +57,11 @@ class ProgressTracker:
                 **typed(measures, "", "previous_", "old_delta_"),
                 "is_new": "boolean",
                 "is_latest": "boolean",
+                "bucket": "int",
             },
+            ["bucket"],
+            ranged_by=DAY_NUMBER,
+            listings=self._listings,
         )
         self._progress = KeyedTable(
             spark,
@@ -66,15 +74,17 @@ class ProgressTracker:
                 "created_date": "timestamp_ntz",
             },
             keys,
+            listings=self._listings,
         )
 
-    def read(self) -> DataFrame:
-        """One row per series.
+    def read(self, needed_for: DataFrame | None = None) -> DataFrame:
+        """One row per series, or at least for those that share their keys with a row of `needed_for`.
 
         Per measure it has the last value, `delta_` and `cumulative_`. Then come `readings`, and the
         `last_id` and `created_date` of the last reading.
         """
-        return drop_noise(self._progress.read(), self.measures)
+        self._listings.pop(self._progress.versions.path, None)
+        return drop_noise(self._progress.read(needed_for=needed_for), self.measures)
 
     def changes(self, batch: int) -> DataFrame:
         """The readings that a batch added (`is_new`) or gave another predecessor.
@@ -83,26 +93,32 @@ class ProgressTracker:
         """
         return self._with_deltas(self._ledger.read_batch(batch))
 
-    def changes_through(self, batch: int) -> DataFrame:
-        """The `changes` of all batches up to this one, each with its `batch`."""
-        return self._with_deltas(self._ledger.read(before=batch + 1))
+    def changes_through(self, batch: int, from_day: int | None = None) -> DataFrame:
+        """The `changes` of all batches up to this one that reach a `DAY_NUMBER`, each with its `batch`."""
+        return self._with_deltas(self._ledger.read(before=batch + 1, reaching=from_day))
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Take in a batch of readings of any age. A batch submitted again changes nothing."""
+        self._listings.clear()
         if self._progress.has_batch(batch):
             return
         readings = nan_as_null(rows, self.table).dropna(subset=self.keys)
         readings = readings.select(*self.keys, *READING_ORDER, *self.measures)
-        self._ledger.append(batch, self._entries(batch, readings))
+        self._ledger.append(batch, self._entries(batch, readings).withColumn("bucket", self._bucket()))
         self._progress.upsert(batch, self._touched_series(batch))
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast(self.table.columns[self.keys[0]])), LEDGER_BUCKETS)
+
     def _with_deltas(self, entries: DataFrame) -> DataFrame:
         return entries.withColumns({f"delta_{m}": delta_of(m) for m in self.measures})
 
+    def _no_values(self) -> str:
+        return f"if(false, struct({', '.join(self.measures)}), NULL)"
+
     def _entries(self, batch: int, readings: DataFrame) -> DataFrame:
         """Sort the new readings in among the stored ones around them, and keep what changed."""
-        no_values = f"if(false, struct({', '.join(self.measures)}), NULL)"
-        rows = readings.selectExpr("*", f"{no_values} AS old", f"{_ARRIVING}L AS version")
+        rows = readings.selectExpr("*", f"{self._no_values()} AS old", f"{_ARRIVING}L AS version")
         if self._ledger.current(before=batch):
             around = materialize_if_large(self._around(batch, readings))
             rows = rows.unionByName(around)
@@ -137,21 +153,32 @@ class ProgressTracker:
         For each touched series, those are all from its earliest new reading on, with the `old` values
         of their predecessor. Where there are none, it is the last stored reading, without `old`.
         """
+        starts = readings.groupBy(*self.keys).agg(F.expr("min(struct(created_date, id)) AS start"))
+        last_readings = self._progress.read(before=batch, needed_for=readings).selectExpr(
+            *self.keys, "created_date", "last_id AS id", *self.measures
+        )
+        touched = materialize(last_readings.join(starts, self.keys))
+        in_order = touched.where("struct(created_date, id) < start").selectExpr(
+            *readings.columns, f"{self._no_values()} AS old", "0L AS version"
+        )
+
+        late = touched.where("struct(created_date, id) >= start").select(*self.keys, "start")
+        late_days = late.select(self._bucket().alias("bucket"), "start.created_date")
+        first_days = dict(late_days.groupBy("bucket").agg(F.expr(f"min({DAY_NUMBER})")).collect())
+        if not first_days:
+            return in_order
+        needed = (
+            f"bucket = {bucket} AND created_date >= CAST(date_from_unix_date({day}) AS TIMESTAMP_NTZ)"
+            for bucket, day in first_days.items()
+        )
         old = ", ".join(f"previous_{m} AS {m}" for m in self.measures)
-        oldest = readings.select(F.min("created_date")).scalar()
         entries = (
-            self._ledger.read(before=batch)
-            .where(F.col("created_date") >= oldest)
+            self._ledger.read(before=batch, reaching=min(first_days.values()))
+            .where(" OR ".join(needed))
             .selectExpr(*readings.columns, f"struct({old}) AS old", "batch AS version")
         )
-        last_readings = self._progress.read(before=batch, needed_for=readings).selectExpr(
-            *self.keys, "created_date", "last_id AS id", *self.measures, "0L AS version"
-        )
-        stored = entries.unionByName(last_readings, allowMissingColumns=True)
-
-        starts = readings.groupBy(*self.keys).agg(F.expr("min(struct(created_date, id)) AS start"))
-        touched = join_lookup(stored, starts, self.keys, spread_by=["id"])
-        return touched.where("(struct(created_date, id) < start) = (old IS NULL)").drop("start")
+        following = join_lookup(entries, late, self.keys, spread_by=["id"])
+        return in_order.unionByName(following.where("struct(created_date, id) >= start").drop("start"))
 
     def _touched_series(self, batch: int) -> DataFrame:
         """The stored row of each series that the batch changed, with those changes folded in."""

@@ -8,6 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gainboard.sources.store import Feed
+
 
 class Incremental(Protocol):
     """A stored result that can take in new rows."""
@@ -40,9 +42,15 @@ def start_batches(
     )
 
 
-def follow(stream: DataFrame, result: Incremental, every: str | None = None) -> StreamingQuery:
-    """Keep `result` current from a stream.
+def follow(stream: DataFrame | Feed, result: Incremental, every: str | None = None) -> StreamingQuery:
+    """Keep `result` current from a stream, or from the batches of a store.
 
     The checkpoint lies inside the result's folder, since its batch numbers only fit that result.
     """
-    return start_batches(stream, f"{result.location}/_checkpoint", result.merge, every)
+    feed = stream if isinstance(stream, Feed) else Feed(stream, lambda rows: rows)
+    return start_batches(
+        feed.notices,
+        f"{result.location}/_checkpoint",
+        lambda batch, notices: result.merge(batch, feed.rows(notices)),
+        every,
+    )

@@ -20,7 +20,7 @@ _POLL = {
 class DistinctSnapshots:
     """The rows of `player_stats` without the repeats of a player's snapshot. Nothing is retracted.
 
-    A row without a snapshot time can't be told from any other, and always passes.
+    A row without a snapshot time can't be told from any other, and passes once for its id.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -34,16 +34,21 @@ class DistinctSnapshots:
         dated = rows.where("snapshot_date IS NOT NULL")
         # Parquet's statistics skip the files that end before the batch's oldest snapshot.
         oldest = dated.select(F.min("snapshot_date")).scalar()
-        seen = self._emitted.read(before=batch).where(F.col("snapshot_date") >= oldest)
+        emitted = self._emitted.read(before=batch)
+        seen = emitted.where(F.col("snapshot_date") >= oldest)
         unseen = first_per_key(dated, snapshot, ["id"]).join(seen, snapshot, "left_anti")
-        self._emitted.append(batch, unseen.unionByName(rows.where("snapshot_date IS NULL")))
+
+        undated = rows.where("snapshot_date IS NULL").distinct()
+        lowest = undated.select(F.min("id")).scalar()
+        passed = emitted.where(F.isnull("snapshot_date") & (F.col("id") >= lowest))
+        self._emitted.append(batch, unseen.unionByName(undated.join(passed, "id", "left_anti")))
 
     def read(self) -> DataFrame:
         return self._emitted.read().drop("batch")
 
 
 def polls_and_totals(skilling: DataFrame, player_stats: DataFrame) -> DataFrame:
-    """The two streams that `SnapshotAlerts` matches, as one. A poll is its total-experience row."""
+    """The two tables that `SnapshotAlerts` matches, as one. A poll is its total-experience row."""
     polls = skilling.where(F.col("skill_name") == OVERALL).selectExpr(*_POLL, "true AS is_poll")
     return polls.unionByName(player_stats.selectExpr(*_POLL, "false AS is_poll"))
 
@@ -94,7 +99,7 @@ class SnapshotAlerts:
         oldest = new_polls.select(F.min("created_date")).scalar()
         earlier = self._totals.read(before=batch).where(F.col("created_date") >= oldest)
         totals = earlier.unionByName(self._totals.read_batch(batch))
-        polls = new_polls.unionByName(self.read())
+        polls = new_polls.unionByName(self.read()).distinct()
         self._alerts.replace(batch, unmatched_polls(polls, totals, self.seconds))
 
     def read(self) -> DataFrame:

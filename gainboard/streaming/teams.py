@@ -7,13 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gainboard.functions.values import without_noise
 from gainboard.operators.players import attach_players, in_teams
-from gainboard.operators.scoring import scored_metrics
+from gainboard.operators.scoring import best_rates, scored_metrics
 from gainboard.operators.selection import exclude_metrics
 from gainboard.plans.efficiency import family_scores, gains_of
 from gainboard.schema import BOSS, CLUE
-from gainboard.sources.batches import BatchTable, KeyedTable
-from gainboard.streaming.progress import ProgressTracker
+from gainboard.sources.batches import BatchTable, KeyedTable, Listings
+from gainboard.sources.scratch import materialize
+from gainboard.streaming.progress import DAY_NUMBER, ProgressTracker
 
 Reader = Callable[[], DataFrame]
 """Reads a table. It is called for every batch, so a running stream sees players who join later."""
@@ -25,7 +27,8 @@ CLUE_TOTAL = "All"
 class TeamBossHours:
     """A scoreboard of each team's efficient boss hours, published anew after every batch.
 
-    A player whose score an unusable rate voids adds nothing, and is counted in `void_players`.
+    A player whose score an unusable rate voids adds nothing, and is counted in `void_players`. A batch
+    rescores its own players and moves them to their present team. When the rates change, it does so for all.
     """
 
     def __init__(self, spark: SparkSession, location: str, players: Reader, rates: Reader) -> None:
@@ -33,30 +36,49 @@ class TeamBossHours:
         self._players = players
         self._rates = rates
         self._kills = ProgressTracker(spark, location, BOSS.table, BOSS.series, [BOSS.counter])
-        self._board = BatchTable(
-            spark,
-            f"{location}/board",
-            {"team": "string", "scored_players": "bigint", "void_players": "bigint", "ehb": "double"},
-        )
+        self._listings: Listings = {}
+        score = {"player_id": "bigint", "team": "string", "hours": "double"}
+        self._scores = KeyedTable(spark, f"{location}/scores", score, ["player_id"], listings=self._listings)
+        counts = dict.fromkeys(["scored_players", "void_players"], "bigint")
+        board = {"team": "string", **counts, "ehb": "double", "rates_digest": "bigint"}
+        self._board = BatchTable(spark, f"{location}/board", board, listings=self._listings)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
+        self._listings.clear()
         if batch in self._board.batches():
             return
         self._kills.merge(batch, scored_metrics(rows, BOSS))
-        scores = family_scores(gains_of(self._kills.read(), BOSS), self._rates())
-        board = (
-            attach_players(scores, in_teams(self._players()), ["team"])
-            .groupBy("team")
-            .agg(
-                F.expr("count(hours) AS scored_players"),
-                F.expr("count_if(hours IS NULL) AS void_players"),
-                F.expr("coalesce(sum(hours), 0) AS ehb"),
-            )
-        )
-        self._board.replace(batch, board)
+        rates, board = self._rates(), self._board.read()
+        digest = best_rates(rates).selectExpr("nvl(bit_xor(xxhash64(family, metric, rate)), 0)").first()[0]
+        if board.where(F.col("rates_digest") != digest).isEmpty():
+            touched = self._kills.changes(batch).select("player_id").distinct()
+            kills = self._kills.read(needed_for=touched).join(touched, "player_id", "left_semi")
+        else:
+            kills = self._kills.read()
+
+        scores = materialize(attach_players(family_scores(gains_of(kills, BOSS), rates), self._players()))
+        replaced = self._scores.read(batch, needed_for=scores).join(scores, "player_id", "left_semi")
+        if not self._scores.has_batch(batch):
+            self._scores.upsert(batch, scores)
+        changed = _with_scores(board, added=scores, removed=replaced)
+        self._board.replace(batch, changed.withColumn("rates_digest", F.lit(digest)))
 
     def read(self) -> DataFrame:
-        return self._board.read().drop("batch")
+        self._listings.clear()
+        return self._board.read().drop("batch", "rates_digest")
+
+
+def _with_scores(board: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The board after some players' scores have taken the place of their earlier ones."""
+
+    def counted(scores: DataFrame, sign: int) -> DataFrame:
+        figures = ("int(hours IS NOT NULL)", "int(hours IS NULL)", "coalesce(hours, 0)")
+        return in_teams(scores).selectExpr("team", *(f"{sign} * {figure}" for figure in figures))
+
+    figures = ["scored_players", "void_players", "ehb"]
+    terms = board.select("team", *figures).union(counted(added, 1)).union(counted(removed, -1))
+    totals = terms.groupBy("team").agg(*(F.sum(name).alias(name) for name in figures))
+    return totals.where("scored_players + void_players > 0").withColumn("ehb", without_noise("ehb"))
 
 
 class TeamDailyClues:
@@ -90,12 +112,12 @@ class TeamDailyClues:
         A player counts as active while their number of rises on a day is positive, so that number
         is summed before and after the batch, over the days that the batch reaches back to.
         """
-        first_day = self._clues.changes(batch).select(F.min("created_date").cast("date"))
-        since = first_day.scalar().cast("timestamp_ntz")
+        first_day = self._clues.changes(batch).selectExpr(f"min({DAY_NUMBER})").first()[0]
+        since = F.date_from_unix_date(F.lit(first_day)).cast("timestamp_ntz")
         delta, old_delta = f"delta_{CLUE.counter}", f"old_delta_{CLUE.counter}"
         rises = f"sum(int({delta} > 0) - int({old_delta} > 0))"
         per_player = (
-            self._clues.changes_through(batch)
+            self._clues.changes_through(batch, first_day)
             .where(F.col("created_date") >= since)
             .groupBy("player_id", F.expr("date(created_date) AS day"))
             .agg(

@@ -6,6 +6,7 @@ import json
 import random
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -120,9 +121,22 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for column in "OLI"
             for row, rate in [(3, 500.0), (4, 3.0), (5, chance.choice([0.0, None, 2.0]))]
         ],
+        "tiles": _awkward_tiles(chance),
     }
 
 
+def _awkward_tiles(chance: random.Random) -> list[dict]:
+    metrics = [("skill", "Mining"), ("skill", "Overall"), ("boss", "Zalcano"), ("clue", "Clue Gold")] * 4
+    metrics += [("drop", "Mining"), ("clue", None), ("skill", "mining ")]
+    tiles = []
+    for competition_id, row, column in product([1, 2, 3, 4, 5, 6, 9], range(1, 4), range(1, 4)):
+        family, metric = chance.choice(metrics)
+        cell = dict(competition_id=competition_id, board_row=row, board_column=column)
+        tile = dict(cell, family=family, metric=metric, goal=chance.choice([None, 2**40, *[0, 1, 3, 20] * 4]))
+        tiles += [tile] * chance.choice([0, 2, *[1] * 14])
+    return tiles
+
+
 def _awkward_history(chance: random.Random, ids: list[int]) -> dict[str, list[dict]]:
     def flawed(value, *flaws):
         return chance.choice(flaws) if chance.random() < 0.12 else value

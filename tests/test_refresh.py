@@ -11,7 +11,7 @@ import pytest
 from gainboard.cli import build_parser, main
 from gainboard.plans.ingest import append_documents, ingested_rows, replay_quarantine
 from gainboard.plans.intake import quarantined
-from gainboard.plans.refresh import refresh, run_digest
+from gainboard.plans.refresh import publish_all, refresh, run_digest
 from gainboard.plans.roster import append_players, upsert_players
 from gainboard.schema import BOSSING, CLUES, COMPETITION_DOCS, PLAYER_DOCS, PLAYERS, RATES
 from gainboard.sources.documents import PLAYER
@@ -87,6 +87,33 @@ def test_a_stopped_run_keeps_the_old_reports_and_is_finished_by_the_next(spark,
     )
 
 
+def test_namesakes_keep_their_own_figures_in_the_digest(spark, tmp_path):
+    readings = [
+        dict(player_id=player_id, skill_name="Mining", exp=exp, ehp=exp / 10, created_date=march(1 + exp))
+        for player_id, exp in [(2, 0), (2, 20), (3, 0), (3, 40)]
+    ]
+    base = write_tables(tmp_path / "base", players=[player("Ada")] * 3, skilling=readings, player_stats=readings)
+    store = Store(spark, str(tmp_path / "store")).create(base)
+    published = publish_all(store, frame(spark, RATES, [dict(family="skill", metric="Mining", rate=20.0)]))
+    digest = run_digest(store.read(PLAYERS), published).select("player_id", "exp_gain", "cumulative_ehp", "ehp")
+    assert_same_rows(rows_of(digest), [(1, None, None, None), (2, 20, 2.0, 1.0), (3, 40, 4.0, 2.0)])
+
+
+def test_one_competition_is_tracked_under_the_users_own_names(spark, tmp_path):
+    other = {**listing(1, ("Cy", "Blue", "main")), "competition_id": 2}
+    lists = land(tmp_path / "lists", other, listing(2, ("Ada", "Red", "tier2x"), ("Bo", None, "main")))
+    names = ["--skill-names", '{"mining": "Digging"}', "--build-names", '{"tier2x": "TierTwo"}']
+    for landing in ([poll(1, "Ada", 3, 4), poll(2, "Cy", 3, 1)], [poll(1, "Ada", 3, 4), poll(3, "Ada", 2, 1)]):
+        folders = ["--competitions", lists, "--players", land(tmp_path / "polls", *landing)]
+        main(["track", "1", "--store", f"{tmp_path}/store", *folders, *names, "--save", f"{tmp_path}/out"])
+    assert_same_rows(
+        rows_of(spark.read.parquet(f"{tmp_path}/out")),
+        [(1, "Ada", "Red", "TierTwo", "Digging", 2, 400, 300), (2, "Bo", None, "Main", None, 0, None, None)],
+    )
+    assert rows_of(quarantined(Store(spark, f"{tmp_path}/store"), PLAYER).select("rsn")) == [("Cy",)]
+    assert pq.read_table(f"{tmp_path}/store/reports/skills")["cumulative_exp_Digging"].to_pylist() == [300]
+
+
 def test_taking_in_the_same_documents_again_writes_nothing(spark, store):
     lists = frame(spark, COMPETITION_DOCS, [listing(1, ("Bo", "Blue", None), ("ada", None, None))])
     polls = frame(spark, PLAYER_DOCS, [poll(1, "Bo", 2, count=1), dict(doc_seq=2, error="")])

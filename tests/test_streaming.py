@@ -13,7 +13,7 @@ from gainboard.analytics.teams import team_standings
 from gainboard.defaults import RUN_TIME
 from gainboard.operators.players import attach_players, in_teams
 from gainboard.operators.series import series_progress, with_deltas
-from gainboard.plans.ingest import ingested_rows
+from gainboard.plans.ingest import append_documents, ingested_rows
 from gainboard.plans.plain_sql import INGESTED_WITH_SOURCE_SQL, SYNCED_ROSTER_SQL
 from gainboard.plans.storage import trial_store
 from gainboard.schema import (
@@ -28,8 +28,10 @@ from gainboard.schema import (
     SKILL,
     SKILLING,
 )
-from gainboard.sources.batches import KeyedTable
+from gainboard.sources import files
+from gainboard.sources.batches import BatchTable, KeyedTable
 from gainboard.sources.documents import judge_fetches, land_documents
+from gainboard.sources.store import Store
 from gainboard.sources.tables import scan_table
 from gainboard.streaming.documents import FetchHealth, stream_ingest, stream_sync_roster
 from gainboard.streaming.progress import ProgressTracker
@@ -37,7 +39,7 @@ from gainboard.streaming.runner import follow
 from gainboard.streaming.snapshots import DistinctSnapshots, SnapshotAlerts, polls_and_totals
 from gainboard.streaming.teams import TeamBossHours, TeamDailyClues
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.datasets import awkward_tables, frame, march
+from tests.datasets import awkward_tables, frame, march, player
 
 
 @pytest.fixture
@@ -182,3 +184,80 @@ def test_streamed_documents_give_the_store_of_one_batch_run(spark, table, awkwar
             start(store, folder, run_time=RUN_TIME).awaitTermination()
     assert_matches_sql(ingested_rows(store), awkward_dir, INGESTED_WITH_SOURCE_SQL)
     assert_matches_sql(store.read(PLAYERS), awkward_dir, SYNCED_ROSTER_SQL)
+
+
+def mining(spark, *readings: tuple[int, int, float, int]):
+    """Rows from (id, player, day, experience)."""
+    rows = [dict(id=n, player_id=p, skill_name="Mining", exp=e, created_date=march(d)) for n, p, d, e in readings]
+    return frame(spark, SKILLING, rows)
+
+
+def spoil(paths) -> None:
+    """Corrupt data files on purpose, so that any read of them fails."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        path.write_text("not to be read")
+
+
+def test_a_stream_never_reads_an_unfinished_batch(spark, tmp_path, monkeypatch):
+    store, tracker = Store(spark, str(tmp_path / "store")).create(), skill_tracker(spark, tmp_path / "live")
+    store.append(SKILLING, 1, mining(spark, (1, 1, 1, 10), (2, 1, 2, 20)))
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_commit", lambda *_: None)
+        store.append(SKILLING, 2, mining(spark, (3, 1, 3, 999)))
+    follow(store.watch(SKILLING), tracker).awaitTermination()
+    assert rows_of(tracker.read().select("readings", "cumulative_exp")) == [(2, 10)]
+
+    store.append(SKILLING, 2, mining(spark, (3, 1, 3, 25)))
+    follow(store.watch(SKILLING), tracker).awaitTermination()
+    assert rows_of(tracker.read().select("readings", "cumulative_exp")) == [(3, 15)]
+
+
+def test_a_resubmitted_batch_doubles_no_snapshot_and_no_alert(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store")).create()
+    distinct, alerts = DistinctSnapshots(spark, f"{tmp_path}/distinct"), SnapshotAlerts(spark, f"{tmp_path}/alerts")
+    poll = dict(player_id=1, skill_name="Overall", created_date=march(2))
+    for _ in range(2):
+        store.append(SKILLING, 1, frame(spark, SKILLING, [poll]))
+        store.append(PLAYER_STATS, 1, frame(spark, PLAYER_STATS, [{**poll, "player_id": 2}]))
+        follow(store.watch(PLAYER_STATS), distinct).awaitTermination()
+        follow(store.watch(SKILLING, PLAYER_STATS, combine=polls_and_totals), alerts).awaitTermination()
+    assert rows_of(distinct.read().select("id")) == rows_of(alerts.read().select("id")) == [(1,)]
+
+
+def test_only_a_late_reading_opens_the_ledger_and_only_its_own_part(spark, tmp_path):
+    tracker = skill_tracker(spark, tmp_path)
+    for batch in range(2):
+        tracker.merge(batch, mining(spark, *((100 * batch + p, p, 1 + 2 * batch, 10 * batch) for p in range(20))))
+    own_bucket = f"bucket={tracker.changes(1).where('player_id = 1').first().bucket}"
+    spoil(tmp_path.glob("ledger/*/batch=0/**/part-*"))
+    spoil(path for path in tmp_path.glob("ledger/*/batch=1/**/part-*") if path.parent.name != own_bucket)
+    tracker.merge(2, mining(spark, (200, 1, 2, 4)))
+    spoil(tmp_path.glob("ledger/**/part-*"))
+    tracker.merge(3, mining(spark, (300, 1, 3, 15), (301, 2, 4, 12)))
+    progress = tracker.read().where("player_id IN (1, 2)").select("player_id", "readings", "cumulative_exp")
+    assert_same_rows(rows_of(progress), [(1, 4, 15), (2, 3, 12)])
+
+
+def test_ingest_lists_each_table_once_and_opens_no_earlier_batch(spark, table, awkward_dir, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path)).create(awkward_dir)
+    append_documents(store, table(PLAYER_DOCS).where("doc_seq < 40"), RUN_TIME)
+    spoil(tmp_path.glob("player_intake/**/part-*"))
+    listed, listing = Counter(), files.listing
+    monkeypatch.setattr(files, "listing", lambda _, folder: listed.update([folder]) or listing(spark, folder))
+    append_documents(store, table(PLAYER_DOCS).where("doc_seq >= 40"), RUN_TIME)
+    assert set(listed.values()) == {1}
+    assert_matches_sql(ingested_rows(store), awkward_dir, INGESTED_WITH_SOURCE_SQL)
+
+
+def test_new_rates_rescore_the_players_that_a_batch_does_not_touch(spark, tmp_path):
+    rate = dict(family="boss", metric="Ogre", rate=0.0)
+    players = frame(spark, PLAYERS, [player("Ada", "Red"), player("Bo", "Blue")])
+    board = TeamBossHours(spark, str(tmp_path), lambda: players, lambda: frame(spark, RATES, [rate]))
+    kills = [dict(player_id=1 + n // 3, boss_name="Ogre", kills=4 * n, created_date=march(n)) for n in (1, 2, 3)]
+    board.merge(0, frame(spark, BOSSING, kills).where("player_id = 1"))
+    assert rows_of(board.read()) == [("Red", 0, 1, 0.0)]
+    rate["rate"] = 2.0
+    board.merge(1, frame(spark, BOSSING, kills).where("player_id = 2"))
+    assert_same_rows(rows_of(board.read()), [("Red", 1, 0, 2.0), ("Blue", 1, 0, 0.0)])
