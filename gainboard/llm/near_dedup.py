@@ -98,12 +98,13 @@ def near_duplicate_documents(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Of rows that share that id, the one with the first text stays. Rows without an id all stay.
+    Of rows that share that id, one stays, chosen by a hash of its columns. Rows without an id all stay.
     """
     groups = near_duplicate_documents(docs, threshold, shingle_words)
-    rows = docs.select(whole_row(), "doc_id", "text")
-    survivors = rows.where("doc_id IS NOT NULL").join(groups.where("NOT kept"), "doc_id", "left_anti")
-    once = top_per_group(survivors.drop("text"), ["doc_id"], ["row.text"], 1)
+    rows = docs.select(whole_row(), "doc_id")
+    copies = store(groups.where("NOT kept").select("doc_id"))
+    survivors = rows.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti")
+    once = top_per_group(survivors, ["doc_id"], [F.xxhash64(F.col("row").cast("string"))], 1)
     return once.select("row.*").union(rows.where("doc_id IS NULL").select("row.*"))
 
 
