@@ -11,9 +11,6 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
-_RAW, _COMPRESSED = b"r", b"z"
-_WORTH_COMPRESSING = 32
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
@@ -118,24 +115,20 @@ def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers. Whole ones are laid out byte plane by byte plane, so small ones cost few bits."""
-    if len(values) < _WORTH_COMPRESSING:
-        return _RAW + values.tobytes()
     if values.dtype.kind == "f":
-        return _COMPRESSED + zstandard.compress(values.tobytes(), 1)
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+        return zstandard.compress(values.tobytes(), 1)
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     stream = zstandard.ZstdCompressor(1).compressobj(values.nbytes)
     # Each plane ends a block, and so gets a code of its own.
     blocks = [
         stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes
     ]
-    return b"".join([_COMPRESSED, *blocks, stream.flush()])
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes, dtype: np.dtype) -> np.ndarray:
     """The numbers that `pack` was given."""
-    if packed[:1] == _RAW:
-        return np.frombuffer(packed[1:], dtype)
-    data, dtype = zstandard.decompress(packed[1:]), np.dtype(dtype)
+    data, dtype = zstandard.decompress(packed), np.dtype(dtype)
     if dtype.kind == "f":
         return np.frombuffer(data, dtype)
     return np.stack(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1), axis=1).view(dtype).ravel()

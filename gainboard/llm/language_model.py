@@ -13,7 +13,6 @@ tokens goes to unknown words, taken to be as many as the known ones plus one.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainboard.llm.arrays import GOLDEN, bounds_of, mix, opens_run, pack, ranges, unpack
-from gainboard.llm.sharded import Columns, ShardedTable, read_answers, rows_of
+from gainboard.llm.sharded import Columns, Row, ShardedTable, Sharding, read_answers, rows_of
 from gainboard.llm.steps import store
 from gainboard.llm.text import SLICE_BYTES, Texts, slices
 
@@ -98,18 +97,18 @@ def fit_and_score(
     if order < 1:
         raise ValueError(f"the order must be at least 1, not {order}")
     answered = blocks = _blocks(docs, F.lit(training), block_bytes)
-    # A shard gets no more keys than a block can have tokens.
-    shards = math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) * _BYTES_PER_TOKEN / block_bytes)
+    tokens = blocks.agg(F.sum("size")).first()[0] or 0
+    sharding = Sharding.for_keys(tokens, per_block=block_bytes // _BYTES_PER_TOKEN + 1)
     statistics, counts, contexts = [], [], []
     for length in range(1, order + 1):
         entries = partial(_training_counts, length=length)
-        counts.append(ShardedTable.of_sums(blocks, entries, {"count": np.int64}, shards))
+        counts.append(ShardedTable.of_sums(blocks, entries, {"count": np.int64}, sharding))
         statistics.append(_statistics(counts[-1]))
         answered = answered.join(_look_up_counts(counts[-1], blocks, length), "block")
         if length > 1:
             entries = partial(_context_sums, statistics=tuple(statistics))
             sums = {"count": np.int64, "freed": np.float64, "covered": np.float64}
-            contexts.append(ShardedTable.of_sums(answered, entries, sums, shards, _backoff_weights))
+            contexts.append(ShardedTable.of_sums(answered, entries, sums, sharding, _backoff_weights))
             answered = answered.join(_look_up_contexts(contexts[-1], blocks, length), "block")
     scores = answered.mapInArrow(partial(_scores, statistics=statistics), _SCORES)
     return KatzModel(statistics, counts, contexts), scores
@@ -118,11 +117,11 @@ def fit_and_score(
 class _Block:
     """The tokens of some whole texts, with whatever has been looked up for them."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: Row):
         self.row = row
-        self.lengths = unpack(row["lengths"], np.int64)
-        self.trained = unpack(row["trained"], np.bool_)
-        self.tokens = unpack(row["vocabulary"], np.uint64)[unpack(row["tokens"], np.int32)]
+        self.lengths = unpack(row["lengths"].as_py(), np.int64)
+        self.trained = unpack(row["trained"].as_py(), np.bool_)
+        self.tokens = unpack(row["vocabulary"].as_py(), np.uint64)[unpack(row["tokens"].as_py(), np.int32)]
         self.in_training = np.repeat(self.trained, self.lengths)
 
     def context_keys(self, length: int) -> np.ndarray:
@@ -219,7 +218,7 @@ def _look_up_contexts(table: ShardedTable, blocks: DataFrame, length: int) -> Da
     return table.look_up(blocks, lambda row: _distinct(_Block(row).context_keys(length)), f"contexts_{length}")
 
 
-def _training_counts(row: dict, length: int) -> tuple[np.ndarray, Columns]:
+def _training_counts(row: Row, length: int) -> tuple[np.ndarray, Columns]:
     block = _Block(row)
     keys, counts = np.unique(block.gram_keys(length)[block.in_training], return_counts=True)
     return keys, {"count": counts}
@@ -230,7 +229,7 @@ def _statistics(table: ShardedTable) -> Statistics:
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            counts = unpack(row["count"], np.int64)
+            counts = unpack(row["count"].as_py(), np.int64)
             having = np.bincount(counts[counts <= highest], minlength=highest + 1)
             yield pa.record_batch({"figures": [[counts.sum(), len(counts), *having]]})
 
@@ -240,7 +239,7 @@ def _statistics(table: ShardedTable) -> Statistics:
     return Statistics.good_turing(total, distinct, having)
 
 
-def _context_sums(row: dict, statistics: Sequence[Statistics]) -> tuple[np.ndarray, Columns]:
+def _context_sums(row: Row, statistics: Sequence[Statistics]) -> tuple[np.ndarray, Columns]:
     """For each context: its count, what the discounts free of it, and the shorter model's probability of
     the tokens seen after it. Each of an n-gram's c occurrences adds a c-th of that token's probability.
     """
@@ -269,7 +268,7 @@ def _scores(batches: Iterator[pa.RecordBatch], statistics: Sequence[Statistics])
         counts = block.counts(1)
         yield pa.record_batch(
             {
-                "doc_id": pa.array(block.row["doc_ids"], pa.int64()),
+                "doc_id": block.row["doc_ids"].values,
                 "trained": block.trained,
                 "n_tokens": block.lengths,
                 "n_known": per_text(counts > 0),

@@ -1,13 +1,14 @@
 """Tables of numbers by 64-bit hash, built and looked up a block of the corpus at a time.
 
-A row per n-gram would make the shuffles several times the size of the corpus. Instead a block sends each
-shard one packet with its distinct keys in that shard's range. So a key travels once per block however
-frequent it is, and evenly spread hashes give evenly sized shards.
+A block sends each shard one packet with its distinct keys in that shard's range. So a key travels once per
+block however frequent it is, and evenly spread hashes give evenly sized shards. Packets shrink as shards
+multiply, at worst to one row per distinct key of a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -17,21 +18,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gainboard.llm.arrays import opens_run, pack, unpack
+from gainboard.llm.arrays import as_binaries, bounds_of, from_binaries, opens_run, pack, unpack
 from gainboard.llm.steps import store
 
+# Packets of this many keys repay compressing them one by one. Smaller ones are sliced from one buffer.
+_LARGE_PACKET = 256
+
 Columns = Mapping[str, np.ndarray]
 Types = Mapping[str, type]
-Entries = Callable[[dict], tuple[np.ndarray, Columns]]
+Row = Mapping[str, pa.Scalar]
+Entries = Callable[[Row], tuple[np.ndarray, Columns]]
 """From a block's row to its distinct keys in ascending order, and their values."""
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """Into how many ranges the hashes are cut, and how the packets for them are encoded."""
+
+    count: int
+    compressed: bool
+
+    @classmethod
+    def for_keys(cls, total: int, per_block: int) -> Sharding:
+        """Enough shards that each gets no more keys than a block can have."""
+        count = math.ceil(max(total, 1) / per_block)
+        return cls(count, compressed=per_block >= _LARGE_PACKET * count)
+
+
 @dataclass(frozen=True)
 class ShardedTable:
     """One stored row per range of hashes: `shard`, and the packed `keys` and columns of `types`."""
 
     rows: DataFrame
-    shards: int
+    sharding: Sharding
     types: Types
 
     @classmethod
@@ -40,7 +59,7 @@ class ShardedTable:
         blocks: DataFrame,
         entries: Entries,
         types: Types,
-        shards: int,
+        sharding: Sharding,
         finish: Callable[[Columns], Columns] = dict,
     ) -> ShardedTable:
         """Add up the values that the blocks have for each key, and store what `finish` makes of the sums."""
@@ -48,95 +67,103 @@ class ShardedTable:
         stored = {name: values.dtype.type for name, values in example.items()}
 
         def add_up(packets: pa.Table) -> pa.Table:
-            keys, sums = _sums(packets, types)
-            columns = {"keys": _pack_keys(keys)} | {name: pack(v) for name, v in finish(sums).items()}
-            return pa.table({"shard": packets["shard"][:1]} | {name: [v] for name, v in columns.items()})
+            keys, sums = _sums(packets, types, sharding.compressed)
+            packed = {name: [_compress(values)] for name, values in {"keys": keys, **finish(sums)}.items()}
+            return pa.table({"shard": packets["shard"][:1], **packed})
 
-        by_shard = _packets(blocks, entries, types, shards).groupBy("shard")
-        return cls(store(by_shard.applyInArrow(add_up, _schema(["shard"], ["keys", *stored]))), shards, stored)
+        by_shard = _packets(blocks, entries, types, sharding).groupBy("shard")
+        return cls(store(by_shard.applyInArrow(add_up, _schema(["shard"], ["keys", *stored]))), sharding, stored)
 
-    def look_up(self, blocks: DataFrame, keys: Callable[[dict], np.ndarray], name: str) -> DataFrame:
+    def look_up(self, blocks: DataFrame, keys: Callable[[Row], np.ndarray], name: str) -> DataFrame:
         """`block`, and under `name` the values of its distinct, ascending `keys`, for `read_answers`."""
-        types = self.types
+        types, compressed = self.types, self.sharding.compressed
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            return _answer(questions, shard, types)
+            return _answer(questions, shard, types, compressed)
 
-        questions = _packets(blocks, lambda block: (keys(block), {}), {}, self.shards)
+        questions = _packets(blocks, lambda block: (keys(block), {}), {}, self.sharding)
         together = questions.groupBy("shard").cogroup(self.rows.groupBy("shard"))
         answers = together.applyInArrow(answer, _schema(["block", "shard"], types))
-        return store(answers.groupBy("block").agg(F.collect_list(F.struct("shard", *types)).alias(name)))
+        packets = F.collect_list(F.struct("shard", *types)).alias("packets")
+        return store(answers.groupBy("block").agg(F.struct(packets, F.lit(compressed).alias("compressed")).alias(name)))
 
 
-def read_answers(answers: Sequence[dict], column: str, dtype: type) -> np.ndarray:
+def read_answers(answers: pa.StructScalar, column: str, dtype: type) -> np.ndarray:
     """One value for each key that a block asked for, in their order; 0 for a key that isn't in the table."""
-    in_order = sorted(answers, key=lambda answer: answer["shard"])
-    return np.concatenate([unpack(answer[column], dtype) for answer in in_order])
+    packets = answers["packets"].values.sort(by="shard")
+    return _decode(packets.field(column), dtype, answers["compressed"].as_py())[1]
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    """The rows of a table of blocks, one at a time."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield {name: batch[name][number] for name in batch.column_names}
 
 
-def _schema(numbers: Sequence[str], packed: Sequence[str]) -> str:
+def _schema(numbers: Iterable[str], packed: Iterable[str]) -> str:
     return ", ".join([*(f"{name} long" for name in numbers), *(f"{name} binary" for name in packed)])
 
 
-def _pack_keys(ascending: np.ndarray) -> bytes:
-    gaps = ascending.copy()
-    gaps[1:] -= ascending[:-1]
-    return pack(gaps)
+def _compress(values: np.ndarray) -> bytes:
+    """Only keys are unsigned. They ascend, so their gaps take fewer bits than they do."""
+    return pack(np.diff(values, prepend=np.uint64(0)) if values.dtype == np.uint64 else values)
+
+
+def _expand(packed: pa.Scalar, dtype: type) -> np.ndarray:
+    values = unpack(packed.as_py(), dtype)
+    return values.cumsum() if values.dtype == np.uint64 else values
+
 
+def _encode(bounds: np.ndarray, values: np.ndarray, compressed: bool) -> pa.Array:
+    if not compressed:
+        return as_binaries(bounds, values)
+    return pa.array([_compress(values[start:end]) for start, end in pairwise(bounds)], pa.binary())
 
-def _unpack_keys(packed: pa.Scalar) -> np.ndarray:
-    return unpack(packed.as_py(), np.uint64).cumsum()
 
+def _decode(packets: pa.Array, dtype: type, compressed: bool) -> tuple[np.ndarray, np.ndarray]:
+    if not len(packets):
+        return np.zeros(1, np.int64), np.zeros(0, dtype)
+    if not compressed:
+        return from_binaries(packets, dtype)
+    parts = [_expand(packet, dtype) for packet in packets]
+    return bounds_of(np.array([len(part) for part in parts])), np.concatenate(parts)
 
-def _packets(blocks: DataFrame, entries: Entries, types: Types, shards: int) -> DataFrame:
-    split = partial(_split, entries=entries, shards=shards)
+
+def _packets(blocks: DataFrame, entries: Entries, types: Types, sharding: Sharding) -> DataFrame:
+    split = partial(_split, entries=entries, sharding=sharding)
     return blocks.mapInArrow(split, _schema(["block", "shard"], ["keys", *types]))
 
 
-def _split(batches: Iterator[pa.RecordBatch], entries: Entries, shards: int) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch], entries: Entries, sharding: Sharding) -> Iterator[pa.RecordBatch]:
     for block in rows_of(batches):
         keys, columns = entries(block)
         if not len(keys):
             continue
-        owners = ((keys >> 32) * shards >> 32).view(np.int64)
-        starts = np.flatnonzero(opens_run(owners))
-        parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
-        packets = {
-            "block": np.full(len(parts), block["block"]),
-            "shard": owners[starts],
-            "keys": [_pack_keys(keys[part]) for part in parts],
-        }
-        yield pa.record_batch(packets | {name: [pack(v[part]) for part in parts] for name, v in columns.items()})
-
-
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a table of blocks, one at a time."""
-    for batch in batches:
-        for number in range(len(batch)):
-            yield batch.slice(number, 1).to_pylist()[0]
+        shards = ((keys >> 32) * sharding.count >> 32).view(np.int64)
+        starts = np.flatnonzero(opens_run(shards))
+        bounds, columns = np.append(starts, len(keys)), {"keys": keys, **columns}
+        packed = {name: _encode(bounds, values, sharding.compressed) for name, values in columns.items()}
+        yield pa.record_batch({"block": pa.repeat(block["block"], len(starts)), "shard": shards[starts], **packed})
 
 
-def _sums(packets: pa.Table, types: Types) -> tuple[np.ndarray, Columns]:
+def _sums(packets: pa.Table, types: Types, compressed: bool) -> tuple[np.ndarray, Columns]:
     # In the order of the blocks, so that a task that runs again rounds the same way.
     packets = packets.sort_by("block")
-    keys, places = np.unique(np.concatenate(list(map(_unpack_keys, packets["keys"]))), return_inverse=True)
+    keys, places = np.unique(_decode(packets["keys"], np.uint64, compressed)[1], return_inverse=True)
     sums = {name: np.zeros(len(keys), dtype) for name, dtype in types.items()}
     for name, total in sums.items():
-        np.add.at(total, places, np.concatenate([unpack(part.as_py(), total.dtype) for part in packets[name]]))
+        np.add.at(total, places, _decode(packets[name], types[name], compressed)[1])
     return keys, sums
 
 
-def _answer(questions: pa.Table, shard: pa.Table, types: Types) -> pa.Table:
-    known = _unpack_keys(shard["keys"][0]) if len(shard) else np.zeros(1, np.uint64)
-    columns = {
-        name: unpack(shard[name][0].as_py(), dtype) if len(shard) else np.zeros(1, dtype)
-        for name, dtype in types.items()
-    }
-    answers = {name: [] for name in types}
-    for asked in map(_unpack_keys, questions["keys"]):
-        places = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-        found = known[places] == asked
-        for name, values in columns.items():
-            answers[name].append(pack(values[places] * found))
-    packed = {name: pa.array(parts, pa.binary()) for name, parts in answers.items()}
+def _answer(questions: pa.Table, shard: pa.Table, types: Types, compressed: bool) -> pa.Table:
+    def stored(name: str, dtype: type) -> np.ndarray:
+        return _expand(shard[name][0], dtype) if len(shard) else np.zeros(1, dtype)
+
+    known = stored("keys", np.uint64)
+    bounds, asked = _decode(questions["keys"], np.uint64, compressed)
+    places = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    found = known[places] == asked
+    packed = {name: _encode(bounds, stored(name, dtype)[places] * found, compressed) for name, dtype in types.items()}
     return pa.table({"block": questions["block"], "shard": questions["shard"], **packed})
