@@ -77,14 +77,18 @@ class ProgressTracker:
             listings=self._listings,
         )
 
-    def read(self, needed_for: DataFrame | None = None) -> DataFrame:
-        """One row per series, or at least for those that share their keys with a row of `needed_for`.
+    def read(self) -> DataFrame:
+        """One row per series.
 
         Per measure it has the last value, `delta_` and `cumulative_`. Then come `readings`, and the
         `last_id` and `created_date` of the last reading.
         """
-        self._listings.pop(self._progress.versions.path, None)
-        return drop_noise(self._progress.read(needed_for=needed_for), self.measures)
+        self._listings.clear()
+        return drop_noise(self._progress.read(), self.measures)
+
+    def read_after(self, batch: int, needed_for: DataFrame | None = None) -> DataFrame:
+        """The rows as a batch left them, or at least those that share their keys with one of `needed_for`."""
+        return drop_noise(self._progress.read(batch + 1, needed_for), self.measures)
 
     def changes(self, batch: int) -> DataFrame:
         """The readings that a batch added (`is_new`) or gave another predecessor.

@@ -9,7 +9,7 @@ from gainboard.functions.times import newest_first
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.selection import first_per_key
 from gainboard.schema import OVERALL, PLAYER_STATS
-from gainboard.sources.batches import BatchTable
+from gainboard.sources.batches import BatchTable, Listings
 from gainboard.sources.scratch import materialize_if_large
 
 _POLL = {
@@ -25,9 +25,11 @@ class DistinctSnapshots:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = location
-        self._emitted = BatchTable(spark, f"{location}/emitted", PLAYER_STATS.columns)
+        self._listings: Listings = {}
+        self._emitted = BatchTable(spark, f"{location}/emitted", PLAYER_STATS.columns, listings=self._listings)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
+        self._listings.clear()
         if batch in self._emitted.batches():
             return
         snapshot = ["player_id", "snapshot_date"]
@@ -44,6 +46,7 @@ class DistinctSnapshots:
         self._emitted.append(batch, unseen.unionByName(undated.join(passed, "id", "left_anti")))
 
     def read(self) -> DataFrame:
+        self._listings.clear()
         return self._emitted.read().drop("batch")
 
 
@@ -86,11 +89,13 @@ class SnapshotAlerts:
     def __init__(self, spark: SparkSession, location: str, seconds: int = 60) -> None:
         self.location = location
         self.seconds = seconds
-        self._totals = BatchTable(spark, f"{location}/totals", _POLL)
-        self._alerts = BatchTable(spark, f"{location}/alerts", _POLL)
+        self._listings: Listings = {}
+        self._totals = BatchTable(spark, f"{location}/totals", _POLL, listings=self._listings)
+        self._alerts = BatchTable(spark, f"{location}/alerts", _POLL, listings=self._listings)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Take in rows of `polls_and_totals`."""
+        self._listings.clear()
         if batch in self._alerts.batches():
             return
         self._totals.append(batch, rows.where("NOT is_poll"))
@@ -99,8 +104,9 @@ class SnapshotAlerts:
         oldest = new_polls.select(F.min("created_date")).scalar()
         earlier = self._totals.read(before=batch).where(F.col("created_date") >= oldest)
         totals = earlier.unionByName(self._totals.read_batch(batch))
-        polls = new_polls.unionByName(self.read()).distinct()
+        polls = new_polls.unionByName(self._alerts.read().drop("batch")).distinct()
         self._alerts.replace(batch, unmatched_polls(polls, totals, self.seconds))
 
     def read(self) -> DataFrame:
+        self._listings.clear()
         return self._alerts.read().drop("batch")

@@ -52,9 +52,9 @@ class TeamBossHours:
         digest = best_rates(rates).selectExpr("nvl(bit_xor(xxhash64(family, metric, rate)), 0)").first()[0]
         if board.where(F.col("rates_digest") != digest).isEmpty():
             touched = self._kills.changes(batch).select("player_id").distinct()
-            kills = self._kills.read(needed_for=touched).join(touched, "player_id", "left_semi")
+            kills = self._kills.read_after(batch, touched).join(touched, "player_id", "left_semi")
         else:
-            kills = self._kills.read()
+            kills = self._kills.read_after(batch)
 
         scores = materialize(attach_players(family_scores(gains_of(kills, BOSS), rates), self._players()))
         replaced = self._scores.read(batch, needed_for=scores).join(scores, "player_id", "left_semi")
@@ -93,17 +93,19 @@ class TeamDailyClues:
         self._players = players
         self._clues = ProgressTracker(spark, location, CLUE.table, CLUE.series, [CLUE.counter])
         figures = dict.fromkeys(["readings", "gain", "active_players"], "bigint")
-        self._days = KeyedTable(
-            spark, f"{location}/days", {"team": "string", "day": "date", **figures}, ["team", "day"]
-        )
+        keys = {"team": "string", "day": "date"}
+        self._listings: Listings = {}
+        self._days = KeyedTable(spark, f"{location}/days", keys | figures, [*keys], listings=self._listings)
 
     def merge(self, batch: int, rows: DataFrame) -> None:
+        self._listings.clear()
         if self._days.has_batch(batch):
             return
         self._clues.merge(batch, exclude_metrics(rows, CLUE.metric, [CLUE_TOTAL]))
         self._days.add(batch, self._corrections(batch))
 
     def read(self) -> DataFrame:
+        self._listings.clear()
         return self._days.read()
 
     def _corrections(self, batch: int) -> DataFrame:
