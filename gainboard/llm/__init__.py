@@ -4,7 +4,7 @@ Operators take a DataFrame with `doc_id` (a whole number) and `text`. Those that
 documents ignore every other column, whatever its name; those that filter or rewrite documents pass the
 other columns through. A null text counts as empty, and an empty table gives an empty result.
 
-Words, lines and n-grams are compared by 64-bit hashes of their whole content.
+Words, n-grams, lines and texts are compared by 64-bit hashes of their whole content.
 """
 
 import sys

@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gainboard.llm.expressions import let
 from gainboard.llm.steps import store, whole_row
 from gainboard.llm.text import WORD
 from gainboard.operators.skew import join_lookup
 
 WILDCARD = "<*>"
-# Numbers, dates, ids, mail addresses and links are variable wherever they stand.
+# Numbers, dates, ids, mail addresses and links are variable wherever they stand. But a line of nothing
+# else, such as a row of figures, follows no template and only matches its own repeats.
 VARIABLE = "[0-9@]|://"
+_FIXED_TOKEN = rf"(?<!\S)(?!\S*(?:{VARIABLE}))\S"
 
 _LINE = ["text_key", "line_number"]
 
@@ -78,20 +81,24 @@ def _boilerplate(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     described = F.struct("agreement", "chars", "texts", "line_number", "template")
     by_text = lines.groupBy("text_key", "text_chars").agg(F.collect_list(described).alias("lines"))
 
-    body = f"""aggregate(
-        sort_array(lines, false),
-        named_struct('missing', greatest(text_chars DIV 2, {rules.body_chars}), 'agreement', 0L),
-        (body, line) -> if(
-            body.missing > 0, named_struct('missing', body.missing - line.chars, 'agreement', line.agreement), body
-        ),
-        body -> if(body.missing > 0, 0, body.agreement))"""
-    # The bar goes through a one-element array so that it is worked out once, not once per line.
-    dropped = f"""transform(
-        array(greatest({rules.min_texts}, {rules.contrast} * {body})),
-        bar -> sort_array(transform(
-            filter(lines, line -> line.texts >= bar),
-            line -> named_struct('line_number', line.line_number, 'template', line.template))))[0]"""
-    return store(by_text.selectExpr("text_key", f"{dropped} AS dropped").where("size(dropped) > 0"))
+    def reaching(bar: Column) -> Column:
+        recurring = F.filter("lines", lambda line: line["texts"] >= bar)
+        return F.sort_array(F.transform(recurring, lambda line: line.dropFields("agreement", "chars", "texts")))
+
+    dropped = let(F.greatest(F.lit(rules.min_texts), rules.contrast * _body_agreement(rules)), reaching)
+    return store(by_text.select("text_key", dropped.alias("dropped")).where("size(dropped) > 0"))
+
+
+def _body_agreement(rules: TemplateRules) -> Column:
+    """How many texts share a text's body: the agreement at which its most widespread `lines` make up one."""
+
+    def take(body: Column, line: Column) -> Column:
+        grown = F.struct((body["missing"] - line["chars"]).alias("missing"), line["agreement"].alias("agreement"))
+        return F.when(body["missing"] > 0, grown).otherwise(body)
+
+    empty = F.expr(f"struct(greatest(text_chars DIV 2, {rules.body_chars}) AS missing, 0L AS agreement)")
+    in_order = F.sort_array("lines", asc=False)
+    return F.aggregate(in_order, empty, take, lambda body: F.when(body["missing"] <= 0, body["agreement"]))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -99,7 +106,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
-    return F.transform(F.array(F.split(text, "\n")), remaining)[0]
+    return let(F.split(text, "\n"), remaining)
 
 
 def _tokens() -> Column:
@@ -107,7 +114,7 @@ def _tokens() -> Column:
 
 
 def _masked(token: Column) -> Column:
-    return F.when(token.rlike(VARIABLE), WILDCARD).otherwise(token)
+    return F.when(F.col("has_fixed") & token.rlike(VARIABLE), WILDCARD).otherwise(token)
 
 
 def _lines_in_busy_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -115,7 +122,8 @@ def _lines_in_busy_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     keyed = texts.select(F.xxhash64("text").alias("text_key"), F.length("text").alias("text_chars"), "text")
     lines = keyed.select("text_key", "text_chars", F.posexplode(F.split("text", "\n")).alias(_LINE[1], "line"))
     leading = [_masked(F.get("tokens", place)) for place in range(rules.depth)]
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("tokens", _tokens())
+    lines = lines.where(F.col("line").rlike(WORD))
+    lines = lines.withColumns({"tokens": _tokens(), "has_fixed": F.col("line").rlike(_FIXED_TOKEN)})
     lines = lines.withColumn("leaf", F.xxhash64(F.size("tokens"), *leading)).drop("tokens")
     leaves = lines.groupBy("leaf").agg(F.countDistinct("text_key").alias("texts"))
     busy = store(leaves.where(F.col("texts") >= rules.min_texts).select("leaf"))
@@ -126,7 +134,7 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each line's `template`, and its `agreement`: how many texts share each of its commonest fields."""
     line = [*_LINE, "text_chars", "chars"]
     fields = lines.withColumn("chars", F.length("line"))
-    fields = fields.select(*line, "leaf", F.posexplode(_tokens()).alias("place", "token"))
+    fields = fields.select(*line, "leaf", "has_fixed", F.posexplode(_tokens()).alias("place", "token"))
     fields = fields.withColumn("token", _masked(F.col("token")))
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf")
     counts = fields.groupBy("field").agg(F.countDistinct("text_key").alias("texts"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
 from gainboard.llm.boosting import BoostedTrees
+from gainboard.llm.expressions import let, running
 from gainboard.llm.network import best_temperature, sigmoid
-from gainboard.llm.span_candidates import KINDS, candidates, features, let, running
+from gainboard.llm.span_candidates import KINDS, candidates, features
 from gainboard.llm.span_examples import labelled_examples
 from gainboard.llm.steps import store
 

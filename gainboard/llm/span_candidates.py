@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gainboard.llm.expressions import let, running
+
 KINDS = ("email", "ip", "card", "phone", "national_id", "account", "secret")
 CONTEXT_CHARS = 28
 
@@ -29,21 +31,6 @@ CUES = (
 KEY_PREFIXES = "AKIA|ghp_|sk_live_|xox[bp]-"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value worked out once, however often and deep in lambdas the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Fold each element of a cheap array with all before it, in a logarithmic number of passes."""
-
-    def reach_back(folded: Column, level: Column) -> Column:
-        step = F.pow(2, level).cast("int")
-        return F.transform(folded, lambda x, i: F.when(i < step, x).otherwise(combine(x, F.get(folded, i - step))))
-
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, reach_back)
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 

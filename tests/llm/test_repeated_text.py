@@ -67,6 +67,7 @@ def templated(spark):
     texts += ["A short text that is copied whole"] * 9
     texts += [f"Accept all cookies\n{edited(prose(30, 200, per_line=20), n, 1)}" for n in range(7)]
     texts += [f"{prose(n, 40)}\nAccept all cookies" for n in range(40, 60)] + ["Accept all cookies", *ODD_TEXTS]
+    texts += [f"{n} {n * n} 0.{n}\n{prose(n, 20)}" for n in range(70, 80)]
     return texts, by_id(remove_template_lines(documents(spark, texts)))
 
 
@@ -80,7 +81,7 @@ def test_recurring_templates_go_with_their_variable_fields(templated):
     assert tuple(found[52])[1:3] == ("", 1)
 
 
-def test_rare_lines_exact_copies_and_odd_texts_stay(templated):
+def test_rare_lines_exact_copies_figures_and_odd_texts_stay(templated):
     texts, found = templated
     for n in [*range(12, 25), *range(53, len(texts))]:
         assert tuple(found[n])[1:] == (texts[n], 0, [])
