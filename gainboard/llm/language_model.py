@@ -13,21 +13,23 @@ tokens goes to unknown words, taken to be as many as the known ones plus one.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.llm.arrays import GOLDEN, bounds_of, mix, opens_run, pack, ranges, unpack
 from gainboard.llm.sharded import Columns, Row, ShardedTable, Sharding, read_answers, rows_of
 from gainboard.llm.steps import store
 from gainboard.llm.text import SLICE_BYTES, Texts, slices
+from gainboard.sources import files
 
 # Counts above this are taken as reliable, and aren't discounted.
 DISCOUNTED_UP_TO = 5
@@ -47,7 +49,7 @@ class Statistics:
 
     total: int
     distinct: int
-    discounts: np.ndarray
+    discounts: Sequence[float]
     freed: float
 
     @classmethod
@@ -59,10 +61,10 @@ class Statistics:
             turing = counts[1:] * having[1:] / (counts[:-1] * having[:-1])
             discounts = (turing - reliable) / (1 - reliable)
         discounts = np.append(np.where((discounts > 0) & (discounts <= 1), discounts, 1), 1)
-        return cls(total, distinct, discounts, float((counts * having) @ (1 - discounts)))
+        return cls(total, distinct, discounts.tolist(), float((counts * having) @ (1 - discounts)))
 
     def discount(self, counts: np.ndarray) -> np.ndarray:
-        return self.discounts.take(counts, mode="clip")
+        return np.take(self.discounts, counts, mode="clip")
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,22 @@ class KatzModel:
     counts: Sequence[ShardedTable]
     contexts: Sequence[ShardedTable]
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. Otherwise its tables last only as long as the application."""
+        description = {"statistics": [asdict(statistics) for statistics in self.statistics]}
+        for name, tables in {"counts": self.counts, "contexts": self.contexts}.items():
+            description[name] = [table.save(f"{path}/{name}/{number}") for number, table in enumerate(tables)]
+        files.create_text(self.counts[0].rows.sparkSession, f"{path}/model.json", json.dumps(description))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KatzModel:
+        description = json.loads(files.read_text(spark, f"{path}/model.json"))
+        counts, contexts = (
+            [ShardedTable.load(spark, f"{path}/{name}/{n}", layout) for n, layout in enumerate(description[name])]
+            for name in ("counts", "contexts")
+        )
+        return cls([Statistics(**statistics) for statistics in description["statistics"]], counts, contexts)
+
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Score other documents, in the form that `fit_and_score` returns."""
         answered = blocks = _blocks(docs, F.lit(False), block_bytes)

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.llm.arrays import as_binaries, bounds_of, from_binaries, opens_run, pack, unpack
@@ -74,6 +74,16 @@ class ShardedTable:
         by_shard = _packets(blocks, entries, types, sharding).groupBy("shard")
         return cls(store(by_shard.applyInArrow(add_up, _schema(["shard"], ["keys", *stored]))), sharding, stored)
 
+    def save(self, path: str) -> dict:
+        """Write the rows to a new folder, and return what `load` needs to know besides, fit for JSON."""
+        self.rows.write.parquet(path)
+        return {"sharding": asdict(self.sharding), "types": {name: np.dtype(t).name for name, t in self.types.items()}}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, layout: dict) -> ShardedTable:
+        types = {name: np.dtype(dtype).type for name, dtype in layout["types"].items()}
+        return cls(spark.read.parquet(path), Sharding(**layout["sharding"]), types)
+
     def look_up(self, blocks: DataFrame, keys: Callable[[Row], np.ndarray], name: str) -> DataFrame:
         """`block`, and under `name` the values of its distinct, ascending `keys`, for `read_answers`."""
         types, compressed = self.types, self.sharding.compressed

@@ -8,7 +8,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from gainboard.llm.language_model import fit_and_score
+from gainboard.llm.language_model import KatzModel, fit_and_score
 from gainboard.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered_words
 
@@ -90,10 +90,11 @@ def test_scores_match_the_plain_model(spark, order):
         assert tuple(found[n])[4:] == pytest.approx((base, plain.score(text)), rel=1e-7)
 
 
-def test_a_stored_model_scores_other_rows_whatever_their_ids(spark):
+def test_a_stored_model_scores_other_rows_whatever_their_ids(spark, tmp_path):
     model, _ = fit_and_score(documents(spark, TRAINING))
+    model.save(str(tmp_path))
     texts = [zipf_text(999), zipf_text(999), "never seen", None]
-    found = model.score(documents(spark, texts, [1, 1, None, None])).collect()
+    found = KatzModel.load(spark, str(tmp_path)).score(documents(spark, texts, [1, 1, None, None])).collect()
     expected = sorted(map(PlainKatz(TRAINING, 2).score, texts))
     assert sorted(row.score for row in found) == pytest.approx(expected, rel=1e-7)
 
