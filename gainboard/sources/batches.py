@@ -202,9 +202,10 @@ class BatchTable:
         self._commit(commit, str(batch))
 
     def _save(self, rows: DataFrame, commit: Commit) -> None:
-        # The folder can only hold what a stopped write of this same attempt has left.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{commit.folder}")
+        folder = f"{self.path}/{commit.folder}"
+        if files.exists(self.spark, folder):
+            files.rename(self.spark, folder, files.hidden_sibling(self.spark, folder, "stopped"))
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
 
 
 def _last_attempts(commits: Iterable[Commit]) -> list[Commit]:
