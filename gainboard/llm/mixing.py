@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import constant
 from gainboard.llm.steps import store, whole_row
 from gainboard.llm.text import WORD
-from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.ranking import number_rows
 from gainboard.operators.skew import join_lookup
 
@@ -74,16 +73,9 @@ def _plan(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int) ->
     full = F.col("source_size").cast("double") * max_epochs
     sources = sources.withColumn("target", F.least(full, F.col("weight") * _level(sources, full, volume)))
     sources = sources.withColumn("whole_epochs", F.expr("nvl(floor(try_divide(target, source_size)), 0)"))
-    fractions = sources.selectExpr("key", "target - whole_epochs * source_size AS fraction")
 
     draws = store(sizes.where("size > 0").groupBy("key", "draw").agg(F.sum("size").alias("size")))
-    draws_with_fraction = join_lookup(draws, fractions, ["key"], spread_by=["draw"])
-    running = OrderedGroups.of(draws_with_fraction, ["key"], ["draw"]).running(filled=(F.sum, "size")).rows
-    gaps = running.where("filled - size <= fraction AND fraction < filled").selectExpr(
-        "key", "draw AS boundary", "size AS boundary_size", "fraction - (filled - size) AS gap"
-    )
-    gaps = store(gaps)
-
+    gaps = _boundaries(draws, sources.selectExpr("key", "target - whole_epochs * source_size AS gap"))
     moves = join_lookup(draws, gaps, ["key"], spread_by=["draw"])
     moves = moves.withColumn("miss", F.expr("abs(gap - if(draw < boundary, boundary_size - size, size))"))
     closing = moves.where("miss < gap").groupBy("key")
@@ -91,6 +83,24 @@ def _plan(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int) ->
     return store(sources.join(gaps, "key", "left").join(closing, "key", "left"))
 
 
+def _boundaries(draws: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Each source's first draw that doesn't fit into its `gap`, and the gap that the earlier ones leave.
+
+    Each pass narrows the range of draws by one more byte, so no source's documents are ever sorted.
+    """
+    ranges = gaps.withColumns({"low": F.lit(-(2**63)), "high": F.lit(2**63 - 1)})
+    earlier = F.sum("words").over(Window.partitionBy("key").orderBy("low")) - F.col("words")
+    for shift in range(56, -1, -8):
+        inside = join_lookup(draws, ranges, ["key"], spread_by=["draw"]).where("draw BETWEEN low AND high")
+        parts = inside.groupBy("key", "gap", F.shiftright("draw", shift).alias("part")).agg(
+            F.sum("size").alias("words"), F.min("draw").alias("low"), F.max("draw").alias("high")
+        )
+        ranges = store(parts.withColumn("gap", F.col("gap") - earlier).where("0 <= gap AND gap < words"))
+        if ranges.where("low != high").isEmpty():
+            break
+    return ranges.selectExpr("key", "low AS boundary", "words AS boundary_size", "gap")
+
+
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
