@@ -15,6 +15,7 @@ from gainboard.llm.passage_dedup import remove_repeated_passages
 from gainboard.llm.personal_data import find_personal_data
 from gainboard.llm.quality_classifier import fit_quality_classifier
 from gainboard.llm.quality_rules import judge_quality
+from gainboard.llm.steps import use_small_batches
 
 # Sources, by name, take these weights in turn and share one and a half times the corpus.
 TRAINING_MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_epochs": 2}
@@ -22,6 +23,8 @@ GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Open one of a folder's tables, and set the session up for its long rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -16,6 +16,7 @@ from gainboard.llm.text import slices
 from gainboard.sources.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Tallies are added up in sections of this many entries, first over this many tasks and then over all.
 SECTION = 1 << 17
@@ -36,6 +37,15 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MB of rows at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, and Spark's default suits far shorter rows.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def whole_row() -> Column:
     """All columns as the one struct `row`, out of the way of working names. `row.*` brings them back."""
     return F.struct("*").alias("row")
