@@ -93,8 +93,9 @@ def test_near_copies_lose_their_boilerplate_but_not_their_body(templated):
         assert found[n].text == texts[n].removeprefix("Accept all cookies\n")
 
 
-def test_templates_ignore_ids_also_when_hot_keys_are_split(at_scale):
-    texts = [f"{prose(n, 12)}\nAll rights reserved" for n in range(12)]
+def test_templates_ignore_ids_and_spacing_also_when_hot_keys_are_split(at_scale):
+    footers = ["All rights reserved"] * 9 + [" All rights reserved ", "All  rights\treserved", "All rights reserved\r"]
+    texts = [f"{prose(n, 12)}\n{footer}" for n, footer in enumerate(footers)]
     found = remove_template_lines(documents(at_scale, texts, [None, 1, 2] * 4)).collect()
     assert sorted(row.text for row in found) == sorted(prose(n, 12) for n in range(12))
 
