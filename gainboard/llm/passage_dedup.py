@@ -1,4 +1,8 @@
-"""Removing lines and passages that already occur earlier in the corpus."""
+"""Removing lines and passages that already occur earlier in the corpus.
+
+A first pass compares all long lines, and about one in eleven runs of words. That finds every long repeat,
+but not where it begins and ends. So a second pass compares all the runs around the edges of what was found.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import as_column
-from gainboard.llm.arrays import as_lists, as_structs, bounds_of, merge_spans, salted
+from gainboard.llm.arrays import as_binaries, as_lists, as_structs, bounds_of, merge_spans, ranges, salted
 from gainboard.llm.steps import store
 from gainboard.llm.text import Texts, per_text
 from gainboard.operators.skew import join_lookup
 
 _LAST_RANK = 2**63 - 1
-_SPANS = "array<struct<start: long, end: long>>"
+_TEXT = ["rank", "text_key"]
+# Units are placed by word. One without a digest repeats its own text; the first occurrence then `recurs`.
+_UNITS = "array<struct<digest: long, start: int, end: int, recurs: boolean>>"
+_REST = "text string, removed array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
@@ -30,9 +37,9 @@ def remove_repeated_passages(
     """Keep the earliest occurrence of every unit of text, and cut out the others.
 
     Units are compared by a digest of their lower-cased words, so case and spacing don't matter. A unit is
-    a line of at least `line_words` words. Since a passage is often pasted into the middle of a line, so
-    is every run of `window_words` words that its own content singles out. Each passage of `passage_words`
-    words holds such a run, and they cover it but for `passage_words - window_words` words at either end.
+    a line of at least `line_words` words or, since a passage is often pasted into the middle of a line, a
+    run of `window_words` words. A repeat of `passage_words` words or more goes whole, from its first word
+    to its last. A shorter one may stay, and no word goes unless it lies in a repeated unit.
 
     Occurrences are ordered by `rank`, a whole number with nulls last, and then by their place in the
     text. Rows of equal rank, such as repeated ones, remove nothing from each other.
@@ -42,57 +49,104 @@ def remove_repeated_passages(
     """
     if not 0 < window_words <= passage_words < 2 * window_words or line_words < 1:
         raise ValueError("units must have words, and a window more than half of a passage's")
+    reach = passage_words - window_words
     rows = docs.select(
         "doc_id",
         F.make_valid_utf8("text").alias("text"),
         F.coalesce(as_column(rank).cast("long"), F.lit(_LAST_RANK)).alias("rank"),
         F.xxhash64("text").alias("text_key"),
     )
-    cut = partial(_units, line_words=line_words, width=window_words, spacing=passage_words - window_words + 1)
-    units = per_text(cut, "array<struct<digest: long, start: int, end: int>>")
-    units = store(rows.select("rank", "text_key", F.inline(units)))
+    sparse = per_text(partial(_sparse_units, line_words=line_words, width=window_words, reach=reach), _UNITS)
+    units = store(rows.select(*_TEXT, F.inline(sparse)))
+    found = store(_by_text(_later_occurrences(units)))
 
-    contested = units.where("digest IS NOT NULL")
-    ranks = contested.groupBy("digest").agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
-    shared = store(ranks.where("earliest < latest").drop("latest"))
-    later = join_lookup(contested, shared, ["digest"], spread_by=["rank", "text_key"]).where("rank > earliest")
-    repeats = later.select(units.columns).union(units.where("digest IS NULL"))
-    spans = store(repeats.groupBy("rank", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    dense = per_text(partial(_units_around, width=window_words, reach=reach), _UNITS, beside=["sought"])
+    fringes = store(rows.join(_units_at_edges(units, found, reach), _TEXT).select(*_TEXT, F.inline(dense)))
+    spans = store(_by_text(found.select(*_TEXT, F.inline("spans")).unionByName(_later_occurrences(fringes))))
 
-    affected_text = F.when(F.col("spans").isNotNull(), F.col("text"))
-    rest = F.arrow_udf(_cut_out, f"text string, removed {_SPANS}")(affected_text, "spans")
-    cleaned = rows.join(spans, ["rank", "text_key"], "left").select("doc_id", "text", rest.alias("rest"))
+    affected = F.col("spans").isNotNull()
+    rest = per_text(_cut_out, _REST, F.when(affected, F.col("text")), beside=["spans"])
+    cleaned = rows.join(spans, _TEXT, "left").select("doc_id", "text", rest.alias("rest"))
     return cleaned.selectExpr(
         "doc_id",
-        "coalesce(rest.text, text) AS text",
+        "if(size(rest.removed) > 0, rest.text, text) AS text",
         "rest.removed",
         "bigint(size(rest.removed)) AS n_removed",
         "aggregate(rest.removed, 0L, (chars, span) -> chars + span.end - span.start) AS removed_chars",
     )
 
 
-def _units(column: pa.Array, line_words: int, width: int, spacing: int) -> pa.Array:
-    """Each text's first occurrence of every digest, and, without a digest, the spans of its own repeats."""
-    original, lowered = Texts(column), Texts(pc.utf8_lower(column))
-    line_bounds = np.searchsorted(lowered.word_starts, lowered.line_bounds)
+def _later_occurrences(units: DataFrame) -> DataFrame:
+    """The units that a text of lower rank has too, or that stand earlier in their own text."""
+    contested = units.where("digest IS NOT NULL")
+    ranks = contested.groupBy("digest").agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
+    shared = store(ranks.where("earliest < latest").drop("latest"))
+    later = join_lookup(contested, shared, ["digest"], spread_by=_TEXT).where("rank > earliest")
+    return later.select(units.columns).union(units.where("digest IS NULL")).drop("recurs")
+
+
+def _by_text(units: DataFrame) -> DataFrame:
+    return units.groupBy(*_TEXT).agg(F.collect_set(F.struct("digest", "start", "end")).alias("spans"))
+
+
+def _units_at_edges(units: DataFrame, found: DataFrame, reach: int) -> DataFrame:
+    """For each text, the digests `sought`: those from which some text's repeat may go on unnoticed."""
+
+    def near_edges(spans: pa.Array) -> pa.Array:
+        owners, cut = _flattened(spans)
+        starts, ends = _places(owners, cut)
+        edge_starts, edge_ends = merge_spans(starts, ends)
+        within = np.searchsorted(edge_starts, starts, "right") - 1
+        near = np.minimum(starts - edge_starts[within], edge_ends[within] - ends) < reach
+        return _listed(owners[near], cut.field("digest").filter(near), len(spans))
+
+    digests = found.select(F.explode(F.arrow_udf(near_edges, "array<long>")("spans")).alias("digest"))
+    digests = store(digests.union(units.where("recurs").select("digest")).dropna().distinct())
+    holders = join_lookup(units.where("digest IS NOT NULL"), digests, ["digest"], "left_semi", spread_by=_TEXT)
+    return store(holders.groupBy(*_TEXT).agg(F.collect_set("digest").alias("sought")))
+
+
+def _sparse_units(column: pa.Array, line_words: int, width: int, reach: int) -> pa.Array:
+    """Each text's long lines, and enough runs of `width` words that any `width + reach` words hold one."""
+    texts = Texts(pc.utf8_lower(column))
+    line_bounds = np.searchsorted(texts.word_starts, texts.line_bounds)
     long = np.diff(line_bounds) >= line_words
     lines, line_sizes = line_bounds[:-1][long], np.diff(line_bounds)[long]
-    windows, window_digests = _anchored_windows(lowered, width, spacing)
+    windows, window_digests = _anchored_windows(texts, width, reach + 1)
+    sizes = np.concatenate([line_sizes, np.full(len(windows), width)])
+    digests = np.concatenate([texts.phrase_hashes(lines, line_sizes), window_digests])
+    return _as_units(texts, np.concatenate([lines, windows]), sizes, digests)
+
+
+def _units_around(column: pa.Array, sought: pa.Array, width: int, reach: int) -> pa.Array:
+    """Each text's runs of `width` words that start within `reach` words of one with a `sought` digest."""
+    texts = Texts(pc.utf8_lower(column))
+    firsts, hashes = texts.windows(width)
+    owners, digests = _flattened(sought)
+    wanted = pa.array(salted(digests.to_numpy().view(np.uint64), owners))
+    centres = firsts[np.asarray(pc.is_in(pa.array(salted(hashes, texts.word_owners[firsts])), wanted))]
+    # Runs of different texts start at least `width` words apart, which is beyond reach.
+    lows, highs = np.searchsorted(firsts, merge_spans(centres - reach, centres + reach + 1))
+    near = ranges(lows, highs - lows)
+    return _as_units(texts, firsts[near], width, hashes[near])
 
-    firsts = np.concatenate([lines, windows])
-    starts = original.word_starts[firsts]
-    ends = original.word_ends[np.concatenate([lines + line_sizes, windows + width]) - 1]
-    digests = np.concatenate([lowered.phrase_hashes(lines, line_sizes), window_digests])
-    new = np.zeros(len(firsts), bool)
-    new[np.unique(salted(digests, original.word_owners[firsts]), return_index=True)[1]] = True
-    repeat_starts, repeat_ends = merge_spans(starts[~new], ends[~new])
+
+def _as_units(texts: Texts, firsts: np.ndarray, sizes: np.ndarray | int, digests: np.ndarray) -> pa.Array:
+    """Each text's first occurrence of every digest, and, without a digest, the spans of its own repeats."""
+    owners = texts.word_owners[firsts]
+    starts = (owners << 32) + firsts - texts.word_bounds[owners]
+    ends = starts + sizes
+    _, new, counts = np.unique(salted(digests, owners), return_index=True, return_counts=True)
+    repeat_starts, repeat_ends = merge_spans(np.delete(starts, new), np.delete(ends, new))
 
     starts, ends = np.concatenate([starts[new], repeat_starts]), np.concatenate([ends[new], repeat_ends])
-    owners = np.searchsorted(original.bounds, starts, "right") - 1
-    offsets = original.characters_before(np.stack([starts, ends]), owners).astype(np.int32)
-    digests = pa.concat_arrays([pa.array(digests[new].view(np.int64)), pa.nulls(len(repeat_ends), pa.int64())])
-    units = as_structs(digest=digests, start=offsets[0], end=offsets[1]).take(np.argsort(owners))
-    return as_lists(bounds_of(np.bincount(owners, minlength=original.count)), units)
+    units = as_structs(
+        digest=pa.concat_arrays([pa.array(digests[new].view(np.int64)), pa.nulls(len(repeat_ends), pa.int64())]),
+        start=starts.astype(np.int32),
+        end=ends.astype(np.int32),
+        recurs=np.pad(counts > 1, (0, len(repeat_ends))),
+    )
+    return _listed(starts >> 32, units, texts.count)
 
 
 def _anchored_windows(texts: Texts, width: int, spacing: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,18 +166,32 @@ def _anchored_windows(texts: Texts, width: int, spacing: int) -> tuple[np.ndarra
     return firsts[chosen], hashes[chosen]
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The merged spans and what they leave of each text that isn't null."""
-    bounds = spans.offsets.to_numpy()
-    all_starts, all_ends = (spans.values.field(name).to_numpy() for name in ("start", "end"))
-    rests, counts, merged = [None] * len(texts), np.zeros(len(texts), np.int64), [np.zeros((2, 0), np.int64)]
-    for row in np.flatnonzero(texts.is_valid()):
-        own = slice(bounds[row], bounds[row + 1])
-        starts, ends = merge_spans(all_starts[own], all_ends[own])
-        text = texts[row].as_py()
-        rests[row] = "".join(text[start:end] for start, end in zip([0, *ends], [*starts, None], strict=True))
-        counts[row] = len(starts)
-        merged.append(np.stack([starts, ends]))
-    starts, ends = np.concatenate(merged, axis=1)
-    removed = as_lists(bounds_of(counts), as_structs(start=starts, end=ends))
-    return as_structs(text=pa.array(rests, pa.string()), removed=removed)
+def _cut_out(column: pa.Array, spans: pa.Array) -> pa.Array:
+    """What the spans of words leave of each text, and their merged offsets in code points."""
+    texts = Texts(column)
+    firsts, beyond = merge_spans(*_places(*_flattened(spans)))
+    owners = firsts >> 32
+    starts = texts.word_starts[texts.word_bounds[owners] + firsts.astype(np.int32)]
+    ends = texts.word_ends[texts.word_bounds[owners] + beyond.astype(np.int32) - 1]
+    gone = np.concatenate([ranges(starts, ends - starts), texts.bounds[1:] - 1])
+    sizes = np.diff(texts.bounds) - 1 - np.bincount(owners, ends - starts, texts.count).astype(np.int64)
+    offsets = texts.characters_before(np.stack([starts, ends]), owners)
+    return as_structs(
+        text=as_binaries(bounds_of(sizes), np.delete(texts.data, gone)).cast(pa.string()),
+        removed=_listed(owners, as_structs(start=offsets[0], end=offsets[1]), texts.count),
+    )
+
+
+def _places(owners: np.ndarray, spans: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends with their text's number in the upper half, so that spans of two texts never touch."""
+    return (owners << 32) + spans.field("start").to_numpy(), (owners << 32) + spans.field("end").to_numpy()
+
+
+def _flattened(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The number of each element's list, and the elements."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+
+
+def _listed(owners: np.ndarray, elements: pa.Array, count: int) -> pa.ListArray:
+    """The reverse of `_flattened`, for `count` lists."""
+    return as_lists(bounds_of(np.bincount(owners, minlength=count)), elements.take(np.argsort(owners, stable=True)))

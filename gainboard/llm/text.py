@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -84,11 +84,13 @@ def slices(column: pa.Array, size: int = SLICE_BYTES, rows: int = SLICE_ROWS) ->
         start = end
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str = "text") -> Column:
-    """A column that `compute` derives from the texts, one slice of them at a time."""
+def per_text(
+    compute: Callable[..., pa.Array], result_type: str, text: Column | str = "text", beside: Sequence[str] = ()
+) -> Column:
+    """A column that `compute` derives from the texts and the columns `beside` them, one slice at a time."""
 
-    def apply(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(column[part]) for part in slices(column)])
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in slices(columns[0])])
 
     # The mark keeps the optimizer from copying the call into every filter that uses its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(text, *beside)
