@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from gainboard.llm.line_templates import remove_template_lines
@@ -16,7 +18,7 @@ def passages(spark):
         f"😀 é\n  {LINE.upper().replace(' ', '  ')}\nthe end",
         f"{prose(2, 70)} {PASSAGE} {prose(3, 70)}",
         f"{prose(4, 20)}\nshort line\n{prose(5, 20)}\nshort line\n{prose(4, 20)}",
-        *(f"{prose(n, n)} {SHORTEST} {prose(n + 100, 30)}" for n in range(10, 40)),
+        *(f"{prose(n, n)} <{n} {SHORTEST} {n}> {prose(n + 100, 30)}" for n in range(10, 40)),
         *(prose(n, 200, per_line=25) for n in range(200, 210)),
         *ODD_TEXTS,
     ]
@@ -36,11 +38,43 @@ def test_a_line_goes_whatever_its_case_and_spacing(passages):
     assert found[3].text == f"{prose(4, 20)}\nshort line\n{prose(5, 20)}\nshort line\n"
 
 
-def test_a_passage_goes_from_the_middle_of_a_line(passages):
+def test_a_passage_goes_whole_from_the_middle_of_a_line(passages):
     texts, found = passages
-    for n, passage, least in [(2, PASSAGE, 120), *((n, SHORTEST, 30) for n in range(4, 34))]:
+    for n, passage in [(2, PASSAGE), *((n, SHORTEST) for n in range(4, 34))]:
         ((start, end),) = found[n].removed
-        assert texts[n][start:end] in passage and len(words_of(texts[n][start:end])) >= least
+        assert texts[n][start:end] == passage
+
+
+def words_in_repeats(texts: list[str], width: int) -> list[set[int]]:
+    """For each text, the words in a run of `width` that occurs earlier in it or in an earlier text."""
+    seen, covered = set(), []
+    for words in map(words_of, texts):
+        covered.append(set())
+        for start in range(len(words) - width + 1):
+            run = tuple(words[start : start + width])
+            if run in seen:
+                covered[-1].update(range(start, start + width))
+            seen.add(run)
+    return covered
+
+
+def test_spliced_texts_lose_all_long_repeats_and_nothing_new(either_session):
+    chance, texts = random.Random(3), [prose(0, 300)]
+    for n in range(1, 120):
+        words = words_of(prose(n, 20 * chance.randrange(3)))
+        for piece in range(4):
+            source = words if len(words) > 60 and chance.random() < 0.3 else words_of(chance.choice(texts))
+            start = chance.randrange(len(source) - 20)
+            words += source[start : start + chance.randint(20, 120)]
+            words += words_of(prose(1000 * n + piece, chance.choice([0, 1, 25])))
+        texts.append(" ".join(words))
+
+    found = by_id(remove_repeated_passages(documents(either_session, texts)))
+    needed, allowed = words_in_repeats(texts, 50), words_in_repeats(texts, 30)
+    assert sum(map(bool, needed)) > 90
+    for n, text in enumerate(texts):
+        spans = [(len(words_of(text[:start])), len(words_of(text[:end]))) for start, end in found[n].removed]
+        assert needed[n] <= {word for span in spans for word in range(*span)} <= allowed[n]
 
 
 def test_the_offsets_lead_from_the_original_to_the_rest(passages):
