@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gainboard.llm.arrays import pack, unpack
 from gainboard.llm.text import slices
+from gainboard.sources import files
 from gainboard.sources.scratch import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,13 +30,29 @@ def store(rows: DataFrame) -> DataFrame:
 
     Later steps read the stored files, also after the loss of an executor.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`, which is computed unless it is there. It appears whole or not at all."""
+    if not files.exists(spark, path):
+        rows = compute()
+        draft = files.create_draft_folder(spark, path)
+        with _releasing_shuffles(spark):
+            rows.write.mode("append").parquet(draft)
+        files.rename(spark, draft, path)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def use_small_batches(spark: SparkSession) -> None:
