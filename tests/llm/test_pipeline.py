@@ -2,12 +2,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, build, pack, run
+from gainboard.llm.__main__ import main
 from gainboard.llm.queries import read_table
 from gainboard.llm.steps import store
-from tests.llm.corpus import ODD_TEXTS, documents, edited
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_data):
@@ -39,3 +41,33 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_data):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, [], source=[]).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_build_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [prose(n, 20) for n in range(6)]).write.parquet(f"{tmp_path}/documents.parquet")
+    output, started = tmp_path / "built", []
+
+    def keep_even(spark, docs, data_dir):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_while_writing(spark, docs, data_dir):
+        return docs.selectExpr("if(doc_id = 4, raise_error('stopped'), doc_id) AS doc_id")
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("even", keep_even), ("packing", fail_while_writing)])
+    with pytest.raises(Exception, match="stopped"):
+        build(spark, str(tmp_path), str(output))
+    assert not (output / "packing").exists()
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [("even", keep_even), ("packing", pack)])
+    (sequence,) = build(spark, str(tmp_path), str(output)).collect()
+    assert started == ["even"]
+    assert sorted(sequence.doc_ids) == [0, 2, 4] and len(sequence.ids) == 4 * 1024
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    documents(spark, [prose(0, 60), "too short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr("gainboard.llm.__main__.get_spark", lambda: spark)
+    main(["quality_verdicts", "--data", str(tmp_path), "--output", f"{tmp_path}/verdicts"])
+    verdicts = by_id(spark.read.parquet(f"{tmp_path}/verdicts"))
+    assert (verdicts[0].reason, verdicts[1].reason) == (None, "too_short")
