@@ -62,7 +62,8 @@ def remove_repeated_passages(
 
     dense = per_text(partial(_units_around, width=window_words, reach=reach), _UNITS, beside=["sought"])
     fringes = store(rows.join(_units_at_edges(units, found, reach), _TEXT).select(*_TEXT, F.inline(dense)))
-    spans = store(_by_text(found.select(*_TEXT, F.inline("spans")).unionByName(_later_occurrences(fringes))))
+    edges = _joined_up(_later_occurrences(fringes), window_words)
+    spans = store(_by_text(found.select(*_TEXT, F.inline("spans")).drop("digest").unionByName(edges)))
 
     affected = F.col("spans").isNotNull()
     rest = per_text(_cut_out, _REST, F.when(affected, F.col("text")), beside=["spans"])
@@ -85,8 +86,14 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     return later.select(units.columns).union(units.where("digest IS NULL")).drop("recurs")
 
 
+def _joined_up(runs: DataFrame, width: int) -> DataFrame:
+    """One span for all runs that start in the same `width` words. None is shorter than that, so they overlap."""
+    blocks = runs.groupBy(*_TEXT, F.expr(f"start DIV {width}").alias("block"))
+    return blocks.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("block")
+
+
 def _by_text(units: DataFrame) -> DataFrame:
-    return units.groupBy(*_TEXT).agg(F.collect_set(F.struct("digest", "start", "end")).alias("spans"))
+    return units.groupBy(*_TEXT).agg(F.collect_set(F.struct(*units.drop(*_TEXT).columns)).alias("spans"))
 
 
 def _units_at_edges(units: DataFrame, found: DataFrame, reach: int) -> DataFrame:
