@@ -6,9 +6,9 @@ import json
 
 import pytest
 
-from gainboard.plans.ingest import read_player_documents
+from gainboard.plans.ingest import SECTIONS, history_rows, read_player_documents
 from gainboard.plans.roster import read_competitions
-from gainboard.schema import COMPETITION_DOCS, PLAYER_DOCS
+from gainboard.schema import COMPETITION_DOCS, HISTORY_TABLES, PLAYER_DOCS
 from gainboard.sources.documents import (
     COMPETITION,
     PLAYER,
@@ -17,6 +17,7 @@ from gainboard.sources.documents import (
     parse_documents,
     read_landed,
 )
+from gainboard.sources.scratch import materialize
 from gainboard.sources.tables import scan_table
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.datasets import entrant_list, frame, march, snapshot
@@ -107,3 +108,21 @@ def test_a_competition_id_limits_the_entrants(spark, tmp_path):
             (1, 3, 7, None, "Ada", "Blue", "Tier2X"),
         ],
     )
+
+
+def test_each_history_table_reads_and_shuffles_only_its_own_sections(at_scale, sample_data):
+    parsed = parse_documents(scan_table(at_scale, str(sample_data / "sf0.001"), PLAYER_DOCS), PLAYER)
+    documents = materialize(parsed.selectExpr("doc_seq", "body", "1L AS player_id", "fetched_at AS created_date"))
+    offsets = at_scale.range(9).selectExpr("id AS doc_seq", *(f"id AS {t.name}_before" for t in HISTORY_TABLES))
+
+    def sections_read(table) -> set[str]:
+        plan = history_rows(documents, offsets, table, last_id=0)._jdf.queryExecution().sparkPlan()
+        scanned = plan.collectLeaves().head().schema().catalogString()
+        return {section for section in SECTIONS if f"{section}:" in scanned}
+
+    assert {table.name: sections_read(table) for table in HISTORY_TABLES} == {
+        "skilling": {"skills"},
+        "bossing": {"bosses", "activities"},
+        "clues": {"activities"},
+        "player_stats": set(),
+    }
