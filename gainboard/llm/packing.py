@@ -1,16 +1,18 @@
 """Packing documents into training sequences of a fixed length, each next to its lexical neighbours.
 
-The BM25 index is sharded by document. A document's topic is the min-hash of its words, so those with much
-the same words tend to share a shard, and the topics are laid end to end and cut into shards of equal size.
-All shards score with the whole corpus's document frequencies.
+The BM25 index is sharded by document. In each pass, some thousand seeds go to all shards, and the best unused
+documents of all shards are merged into one list per seed. The sequences then take from their lists in turn,
+which settles competing claims. One whose list runs out searches again in the next pass, so the search is exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +21,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gainboard.llm.arrays import as_binaries, bounds_of, from_binaries, mix, opens_run, owners_of, ranges, salted
-from gainboard.llm.steps import share, tally_texts
+from gainboard.llm.arrays import as_binaries, bounds_of, from_binaries, opens_run, owners_of, ranges
+from gainboard.llm.steps import collect, share, store, tally_texts
 from gainboard.llm.text import Texts, slices
 from gainboard.llm.tokens import BytePairEncoder
 
 # BM25's saturation of repeated words, and its correction for length.
 K1, B = 1.2, 0.75
-# Document frequencies and topic sizes are counted by hash, in tables of these sizes.
+# Document frequencies are counted by hash, in a table of this size.
 TERM_SLOTS = 1 << 20
-TOPICS = 1 << 16
 # A document takes at least this much of a shard, which bounds their number as well as their bytes.
 _LEAST_BYTES = 1024
+# The neighbours listed in one pass, the seeds scored at once, and the pieces stored at once.
+_PASS_NEIGHBOURS = 1 << 22
+_BLOCK_SEEDS = 512
+_STORED_PIECES = 1 << 18
+# A term that more than this share of all pairs have in common is cheaper in a matrix product than in postings.
+_DENSE_SHARE = 1 / 300
+_LOW_HALF = (1 << 32) - 1
 
-_ROUTED = "shard long, doc_id long, identity long, ids binary, terms binary, repeats binary"
-_PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
-             instance long, ids binary"""
+_ENCODED = "doc_id long, identity long, room long, doc_tokens long, ids binary, terms binary, repeats binary"
+_PLACED = ["row", "start", "length", "sequence_id", "offset", "instance"]
 
 
 def pack_documents(
@@ -46,35 +53,52 @@ def pack_documents(
 ) -> DataFrame:
     """Cut every document's ids, followed by `end_id`, into pieces that fill sequences of `window` ids.
 
-    A seed document opens a sequence, and the unused documents of its shard follow in the order of their
-    BM25 score for the seed's whole text. The one that overflows is cut, and its rest seeds the next
-    sequence. So only the last sequence of a shard of about `shard_bytes` of text needs padding.
+    A seed document opens a sequence, and the unused documents of the whole corpus follow in the order of
+    their BM25 score for the seed's whole text. The one that overflows is cut, and its rest seeds another
+    sequence. Those left unfinished are packed again in the same way, so only the very last needs padding.
+    A task indexes about `shard_bytes` of text at a time, which has no bearing on the neighbours.
 
     Returns for each piece `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens`,
-    `sequence_id`, `offset` (in the sequence), `instance`, and `ids` as little-endian unsigned 32-bit numbers.
+    `sequence_id` (with the seed's shard in its upper half), `offset` (in the sequence), `instance`, and
+    `ids` as little-endian unsigned 32-bit numbers.
 
     Every row is packed, an empty text as its `end_id`. Ids may be null or repeated: `instance` tells the
-    rows apart, and repeated rows share a sequence only if their shard has nothing else left. Ties go to
-    the smaller id.
+    rows apart, and repeated rows share a sequence only if nothing else is unused. Ties go to the smaller id.
     """
     if window < 1:
         raise ValueError(f"the window must hold at least one id, not {window}")
+    spark = docs.sparkSession
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.make_valid_utf8("text").alias("text"),
         F.xxhash64("doc_id", "text").alias("identity"),
     )
     tokenizer = BytePairEncoder(tokenizer_path)
-    dtype = tokenizer.dtype
+    dtype = np.dtype(tokenizer.dtype)
+    corpus = share(spark, _Corpus.of(tally_texts(docs, TERM_SLOTS + 2, _count)))
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder remembers.
-    encoder = share(docs.sparkSession, tokenizer)
-    corpus = share(docs.sparkSession, _Corpus.of(tally_texts(docs, TERM_SLOTS + TOPICS + 2, _count)))
-
-    def fill(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, corpus.value, dtype, window)
-
-    route = partial(_route, encoder=encoder, corpus=corpus, end_id=end_id, shard_bytes=shard_bytes)
-    return rows.mapInArrow(route, _ROUTED).groupBy("shard").applyInArrow(fill, _PIECES)
+    encode = partial(_encode, encoder=share(spark, tokenizer), end_id=end_id)
+    encoded = store(rows.mapInArrow(encode, _ENCODED).withColumn("row", F.monotonically_increasing_id()))
+
+    # Repeated rows are indexed once. Documents are numbered in the order of their ids.
+    facts = [F.count("*").alias("copies"), *(F.min(name).alias(name) for name in ("row", "room", "doc_tokens"))]
+    listed = encoded.groupBy("doc_id", "identity").agg(*facts).toArrow()
+    listed = listed.sort_by([("doc_id", "ascending"), ("identity", "ascending")])
+    numbers = spark.createDataFrame(pa.table({"row": listed["row"].to_numpy(), "number": np.arange(len(listed))}))
+    bags = encoded.join(numbers, "row").select("number", "room", "terms", "repeats")
+    bags = store(bags.repartition(spark.sparkContext.defaultParallelism, "number"))
+
+    def widened(ids: pa.Array) -> pa.Array:
+        bounds, values = from_binaries(ids, dtype)
+        return as_binaries(bounds, values.astype("<u4"))
+
+    pieces = _Packer(listed, window, shard_bytes).pieces(partial(_neighbours, bags, corpus, shard_bytes))
+    tables = (pa.table(list(np.array(some).T), _PLACED) for some in batched(pieces, _STORED_PIECES))
+    nothing = spark.range(0).select(*(F.col("id").alias(name) for name in _PLACED))
+    placed = reduce(DataFrame.union, (store(spark.createDataFrame(table)) for table in tables), nothing)
+    own_ids = F.expr(f"substring(ids, int(start * {dtype.itemsize} + 1), int(length * {dtype.itemsize}))")
+    ids = F.arrow_udf(widened, "binary")(own_ids).alias("ids")
+    return placed.join(encoded, "row").select("doc_id", "start", "length", "doc_tokens", *_PLACED[3:], ids)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
@@ -85,30 +109,56 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
     return sequences.selectExpr("sequence_id", "length", "pieces.doc_id AS doc_ids", ids)
 
 
-class InvertedIndex:
-    """The postings of one shard. Document i has the distinct terms from `bounds[i]` to `bounds[i + 1]`."""
+class _Postings:
+    """For each term, the texts that have it. Text i has the distinct terms from `bounds[i]` to `bounds[i + 1]`."""
+
+    def __init__(self, bounds: np.ndarray, terms: np.ndarray, weights: np.ndarray | None = None):
+        self.count = len(bounds) - 1
+        ordered = np.sort(terms.astype(np.int64) << 31 | np.arange(len(terms)))
+        order = ordered & (1 << 31) - 1
+        self.starts = np.flatnonzero(opens_run(ordered >> 31))
+        self.terms, self.sizes = ordered[self.starts] >> 31, np.diff(self.starts, append=len(terms))
+        self.owners = owners_of(bounds)[order]
+        self.weights = None if weights is None else weights[order]
+
+    def matrix(self, lists: np.ndarray) -> np.ndarray:
+        """A row for each of some terms, with its weight in every text."""
+        postings, matrix = ranges(self.starts[lists], self.sizes[lists]), np.zeros((len(lists), self.count))
+        cells = np.repeat(np.arange(len(lists)) * self.count, self.sizes[lists]) + self.owners[postings]
+        matrix.put(cells, 1 if self.weights is None else self.weights[postings])
+        return matrix
+
+
+class InvertedIndex(_Postings):
+    """The postings of one shard, weighted by BM25."""
 
     def __init__(
         self, bounds: np.ndarray, terms: np.ndarray, repeats: np.ndarray, rarity: np.ndarray, mean_words: float
     ):
-        self.count = len(bounds) - 1
         owners = owners_of(bounds)
-        damping = K1 * (1 - B + B * np.bincount(owners, repeats, self.count) / mean_words)
-        weights = rarity * repeats * (K1 + 1) / (repeats + damping[owners])
-        ordered = np.sort(terms.astype(np.int64) << 31 | np.arange(len(terms)))
-        order, opens = ordered & (1 << 31) - 1, opens_run(ordered >> 31)
-        self._documents, self._weights = owners[order], weights[order]
-        list_bounds = np.append(np.flatnonzero(opens), len(terms))
-        lists = np.empty(len(terms), np.int64)
-        lists[order] = np.cumsum(opens) - 1
-        self._bounds, self._starts, self._sizes = bounds, list_bounds[lists], np.diff(list_bounds)[lists]
+        damping = K1 * (1 - B + B * np.bincount(owners, repeats, len(bounds) - 1) / mean_words)
+        super().__init__(bounds, terms, rarity * repeats * (K1 + 1) / (repeats + damping[owners]))
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for a query of all the seed's terms."""
-        query = slice(self._bounds[seed], self._bounds[seed + 1])
-        postings = ranges(self._starts[query], self._sizes[query])
-        found = np.bincount(self._documents.take(postings), self._weights.take(postings), self.count)
-        return found.astype(float, copy=False)
+        """Every document's BM25 score for a query of all the terms of one of them."""
+        terms = np.repeat(self.terms, self.sizes)[self.owners == seed]
+        return self.search(_Postings(np.array([0, len(terms)]), terms))[0]
+
+    def search(self, queries: _Postings) -> np.ndarray:
+        """A row for each query, with every document's BM25 score."""
+        held = np.searchsorted(self.terms, queries.terms)
+        asked = np.flatnonzero(np.append(self.terms, -1)[held] == queries.terms)
+        held = held[asked]
+        dense = queries.sizes[asked] * self.sizes[held] > _DENSE_SHARE * queries.count * self.count
+        scores = queries.matrix(asked[dense]).T @ self.matrix(held[dense])
+
+        asked, held = asked[~dense], np.repeat(held[~dense], queries.sizes[asked[~dense]])
+        askers = queries.owners[ranges(queries.starts[asked], queries.sizes[asked])]
+        postings = ranges(self.starts[held], self.sizes[held])
+        cells = np.repeat(askers * self.count, self.sizes[held])
+        cells += self.owners.take(postings)
+        np.add.at(scores.reshape(-1), cells, self.weights.take(postings))
+        return scores
 
 
 @dataclass(frozen=True)
@@ -116,18 +166,22 @@ class _Corpus:
     """What all shards know of the whole corpus. It takes under 5 MB."""
 
     rarity: np.ndarray
-    topic_bounds: np.ndarray
     mean_words: float
 
     @classmethod
     def of(cls, tally: np.ndarray) -> _Corpus:
-        having, topic_bytes, (documents, words) = np.split(tally, [TERM_SLOTS, TERM_SLOTS + TOPICS])
+        having, (documents, words) = np.split(tally, [TERM_SLOTS])
         rarity = np.log1p((np.maximum(documents - having, 0) + 0.5) / (having + 0.5))
-        return cls(rarity.astype(np.float32), bounds_of(topic_bytes), max(words, 1) / max(documents, 1))
+        return cls(rarity.astype(np.float32), max(words, 1) / max(documents, 1))
+
+    def index(self, shard: pa.RecordBatch) -> InvertedIndex:
+        bounds, terms = from_binaries(shard["terms"], np.uint32)
+        repeats = from_binaries(shard["repeats"], np.uint16)[1].astype(float)
+        return InvertedIndex(bounds, terms, repeats, self.rarity[terms & TERM_SLOTS - 1], self.mean_words)
 
 
 class _Bags:
-    """Each text's distinct terms and their repeats, its topic, and the room it takes in a shard."""
+    """Each text's distinct terms and their repeats, and the room it takes in a shard."""
 
     def __init__(self, column: pa.Array):
         texts = Texts(pc.ascii_lower(column))
@@ -135,40 +189,28 @@ class _Bags:
         entries, self.repeats = np.unique(texts.word_owners << 32 | terms, return_counts=True)
         self.terms = entries.astype(np.uint32)
         self.bounds = np.searchsorted(entries, np.arange(texts.count + 1) << 32)
-        least = np.append(self.terms, 0)[self.bounds[:-1]]
-        self.topics = np.where(texts.word_counts > 0, least % TOPICS, 0)
         self.room = np.maximum(np.diff(texts.bounds), _LEAST_BYTES)
 
 
 def _count(tally: np.ndarray, column: pa.Array) -> None:
     bags = _Bags(column)
     np.add.at(tally, bags.terms & TERM_SLOTS - 1, 1)
-    np.add.at(tally, TERM_SLOTS + bags.topics, bags.room)
     tally[-2:] += len(column), bags.repeats.sum()
 
 
-def _route(
-    batches: Iterator[pa.RecordBatch], encoder: Broadcast, corpus: Broadcast, end_id: int, shard_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """Give each document its ids and terms, and a hashed place within its topic, so a large one is split."""
-    topic_bounds, seen = corpus.value.topic_bounds, Counter()
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Give each document its ids and terms."""
     for batch in batches:
         for rows in (batch[part] for part in slices(batch["text"])):
-            bags, identities = _Bags(rows["text"]), rows["identity"].to_numpy()
-            # Equal rows are interchangeable, so numbering them spreads them the same way in every attempt.
-            turns = np.empty(len(rows), np.int64)
-            for row, identity in enumerate(identities.tolist()):
-                turns[row] = seen[identity]
-                seen[identity] += 1
-            starts, ends = topic_bounds[bags.topics], topic_bounds[bags.topics + 1]
-            places = starts + mix(salted(identities.view(np.uint64), turns)) / 2**64 * (ends - starts)
+            bags = _Bags(rows["text"])
             id_bounds, ids = encoder.value.encode(rows["text"])
             ended = np.insert(ids, id_bounds[1:], end_id)
             yield pa.record_batch(
                 {
-                    "shard": (places // shard_bytes).astype(np.int64),
                     "doc_id": rows["doc_id"],
-                    "identity": identities,
+                    "identity": rows["identity"],
+                    "room": bags.room,
+                    "doc_tokens": np.diff(id_bounds).astype(np.int64) + 1,
                     "ids": as_binaries(id_bounds + np.arange(len(id_bounds)), ended),
                     "terms": as_binaries(bags.bounds, bags.terms),
                     # BM25 tells no difference between such numbers of repeats and larger ones.
@@ -177,51 +219,145 @@ def _route(
             )
 
 
-def _pack_shard(shard: pa.Table, corpus: _Corpus, dtype: np.dtype, window: int) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("identity", "ascending")])
-    term_bounds, terms = from_binaries(shard["terms"], np.uint32)
-    repeats = from_binaries(shard["repeats"], np.uint16)[1].astype(float)
-    index = InvertedIndex(term_bounds, terms, repeats, corpus.rarity[terms & TERM_SLOTS - 1], corpus.mean_words)
-    id_bounds, ids = from_binaries(shard["ids"], dtype)
-    sizes = np.diff(id_bounds)
-
-    # The documents lie end to end in the chosen order, and are cut wherever a sequence ends.
-    places = np.empty(len(sizes), np.int64)
-    order = list(_neighbour_order(index, sizes.tolist(), shard["identity"].to_numpy(), window))
-    places[order] = bounds_of(sizes[order])[:-1]
-    counts = (places + sizes - 1) // window - places // window + 1
-    documents, sequences = np.repeat(np.arange(len(sizes)), counts), ranges(places // window, counts)
-    starts = np.maximum(sequences * window - places[documents], 0)
-    piece_bounds = np.append(id_bounds[documents] + starts, len(ids))
-    first_number = shard["shard"][0].as_py() << 32
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].take(documents),
-            "start": starts,
-            "length": np.diff(piece_bounds),
-            "doc_tokens": sizes[documents],
-            "sequence_id": first_number + sequences,
-            "offset": (places[documents] + starts) % window,
-            "instance": first_number + documents,
-            "ids": as_binaries(piece_bounds, ids.astype("<u4")),
-        }
-    )
-
-
-def _neighbour_order(index: InvertedIndex, sizes: list[int], identities: np.ndarray, window: int) -> Iterator[int]:
-    """All documents: each seed, followed by the best unused neighbours until its sequence is full."""
-    used = np.zeros(len(sizes))
-    filled, scores = 0, None
-    for _ in sizes:
-        document = int((used if scores is None else scores).argmax())
-        yield document
-        used[document] = -np.inf
-        is_seed = filled == 0 or filled + sizes[document] > window
-        filled = (filled + sizes[document]) % window
-        if filled == 0:
-            scores = None
-            continue
-        if is_seed:
-            scores = index.scores(document)
-        scores[identities == identities[document]] = -1
-        scores += used
+def _neighbours(
+    bags: DataFrame, corpus: Broadcast, shard_bytes: int, seeds: list[int], unused: np.ndarray, depth: int
+) -> dict[int, np.ndarray]:
+    """For each seed, the `depth` best of all unused documents, in order."""
+    asked = bags.where(f"number IN ({','.join(map(str, seeds))})").select("number", "terms").toArrow()
+    blocks = [asked.slice(start, _BLOCK_SEEDS) for start in range(0, len(asked), _BLOCK_SEEDS)]
+    terms = [from_binaries(block["terms"], np.uint32) for block in blocks]
+    request = share(bags.sparkSession, (terms, np.packbits(unused)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = [_Postings(*block) for block in request.value[0]]
+        best = [np.zeros((query.count, 0), np.int64) for query in queries]
+        for shard in _shards(batches, np.unpackbits(request.value[1]).view(bool), shard_bytes):
+            index, ties = corpus.value.index(shard), _LOW_HALF - shard["number"].to_numpy()
+            for block, query in enumerate(queries):
+                # No score is negative, so their bits are in the same order as they are.
+                ranks = index.search(query).astype(np.float32).view(np.int32).astype(np.int64) << 32 | ties
+                best[block] = _greatest(best[block], ranks, depth)
+        for block, ranks in enumerate(best):
+            yield pa.record_batch({"block": [block], "seeds": [len(ranks)], "ranks": [ranks.tobytes()]})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ranks = np.frombuffer(row["ranks"], np.int64).reshape(row["seeds"], -1)
+            best = ranks if best is None else _greatest(best, ranks, depth)
+        numbers = _LOW_HALF - (np.sort(best)[:, ::-1] & _LOW_HALF)
+        yield pa.record_batch({"block": [row["block"]], "numbers": [numbers.astype(np.uint32).tobytes()]})
+
+    # Each task sends a list for every seed, so there are no more tasks than can run at once.
+    searched = bags.coalesce(bags.sparkSession.sparkContext.defaultParallelism)
+    found = searched.mapInArrow(search, "block long, seeds long, ranks binary")
+    lists = {}
+    for block, numbers in collect(found.groupBy("block").applyInArrow(merge, "block long, numbers binary")):
+        askers = blocks[block]["number"].to_pylist()
+        lists.update(zip(askers, np.frombuffer(numbers, np.uint32).reshape(len(askers), -1), strict=True))
+    request.destroy()
+    return lists
+
+
+def _shards(batches: Iterator[pa.RecordBatch], unused: np.ndarray, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's unused documents, about `shard_bytes` of text at a time."""
+    for batch in batches:
+        rows = batch.filter(unused[batch["number"].to_numpy()])
+        starts = np.flatnonzero(opens_run(bounds_of(rows["room"].to_numpy())[:-1] // shard_bytes))
+        yield from map(rows.slice, starts.tolist(), np.diff(starts, append=len(rows)).tolist())
+
+
+def _greatest(some: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+    """The `count` greatest values of each row of two matrices, in no order."""
+    both = np.hstack([some, others])
+    if both.shape[1] > count:
+        both.partition(-count)
+    return both[:, -count:].copy()
+
+
+class _Rest(NamedTuple):
+    """The ids of one copy of a document, from `start` on."""
+
+    document: int
+    copy: int
+    start: int
+
+
+class _Packer:
+    """Hands out the documents. It holds a few numbers for each, and none of their ids or terms."""
+
+    def __init__(self, listed: pa.Table, window: int, shard_bytes: int):
+        self._window, self._shard_bytes = window, shard_bytes
+        self._rows, self._sizes, self._room = (listed[name].to_numpy() for name in ("row", "doc_tokens", "room"))
+        self._unused = listed["copies"].to_numpy().copy()
+        self._places = bounds_of(self._room * self._unused)
+        self._returned, self._sequences = defaultdict(list), Counter()
+
+    def pieces(self, neighbours: Callable[[list[int], np.ndarray, int], dict[int, np.ndarray]]) -> Iterator[tuple]:
+        """The `_PLACED` columns of every piece."""
+        # Every document has an id, so a list this long fills the first sequence of a pass at the least.
+        depth, waiting = max(self._window, _BLOCK_SEEDS), []
+        most_seeds = max(_PASS_NEIGHBOURS // depth, 1)
+        while self._unused.any():
+            unused = np.flatnonzero(self._unused)
+            fresh = unused[: most_seeds - len(waiting)].tolist()
+            lists = neighbours([parts[0].document for parts in waiting] + fresh, self._unused > 0, depth)
+            fill = partial(self._fill, lists=lists, complete=len(unused) <= depth)
+            for parts in waiting:
+                yield from fill(parts)
+            waiting = [parts for parts in waiting if parts]
+            for seed in fresh:
+                while self._unused[seed] and len(waiting) < most_seeds:
+                    parts = [self._take(seed)]
+                    yield from fill(parts)
+                    if parts:
+                        waiting.append(parts)
+            if len(waiting) > 1 and not self._unused.any():
+                for part in (part for parts in waiting for part in parts):
+                    self._returned[part.document].append(part)
+                    self._unused[part.document] += 1
+                waiting = []
+        for parts in waiting:
+            yield from self._close(parts)
+
+    def _fill(self, parts: list[_Rest], lists: dict[int, np.ndarray], complete: bool) -> Iterator[tuple]:
+        """Fill a sequence and those that follow from its overflow. What the lists can't finish stays in `parts`."""
+        while parts:
+            missing = self._window - sum(map(self._length, parts))
+            if missing > 0 and parts[0].document in lists:
+                for document in self._choices(lists[parts[0].document], parts, complete):
+                    parts.append(self._take(document))
+                    missing -= self._length(parts[-1])
+                    if missing <= 0:
+                        break
+            if missing > 0:
+                return
+            yield from self._close(parts)
+
+    def _choices(self, ranked: np.ndarray, parts: list[_Rest], complete: bool) -> Iterator[int]:
+        """The unused documents that a sequence lacks and then, if the corpus has no others, their copies."""
+        present, ranked = {part.document for part in parts}, ranked[self._unused[ranked] > 0]
+        yield from (document for document in map(int, ranked) if document not in present)
+        while complete and len(ranked := ranked[self._unused[ranked] > 0]):
+            yield from ranked.tolist()
+
+    def _take(self, document: int) -> _Rest:
+        self._unused[document] -= 1
+        if self._returned.get(document):
+            return self._returned[document].pop()
+        return _Rest(document, int(self._unused[document]), 0)
+
+    def _length(self, part: _Rest) -> int:
+        return int(self._sizes[part.document]) - part.start
+
+    def _close(self, parts: list[_Rest]) -> Iterator[tuple]:
+        """The pieces of one sequence. What overflows stays in `parts`."""
+        seed, offset = parts[0], 0
+        shard = int(self._places[seed.document] + seed.copy * self._room[seed.document]) // self._shard_bytes
+        sequence_id = (shard << 32) + self._sequences[shard]
+        self._sequences[shard] += 1
+        for part in parts:
+            length = min(self._length(part), self._window - offset)
+            yield self._rows[part.document], part.start, length, sequence_id, offset, part.document << 32 | part.copy
+            offset += length
+        parts[:] = [part._replace(start=part.start + length)] if length < self._length(part) else []

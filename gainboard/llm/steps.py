@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.llm.arrays import pack, unpack
@@ -34,6 +34,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def collect(rows: DataFrame) -> list[Row]:
+    """Fetch a result of bounded size, and free the shuffle files that it took to compute it."""
+    with _releasing_shuffles(rows.sparkSession):
+        return rows.select("*").collect()
+
+
 def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The table at `path`, which is computed unless it is there. It appears whole or not at all."""
     if not files.exists(spark, path):

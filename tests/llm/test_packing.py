@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from gainboard.llm.packing import InvertedIndex, assemble_sequences, pack_documents
 from gainboard.llm.queries import packed_pieces, read_table
 from gainboard.llm.tokens import DEFAULT_FILE
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, lowered_words, prose
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,36 @@ def test_a_sequence_holds_one_subject_and_no_copies(spark):
     assert {(sequence.length, len(sequence.ids)) for sequence in sequences} == {(32, 160)}
 
 
+def test_each_neighbour_is_the_best_unused_document_of_all_shards(spark, ids_of):
+    texts = [prose(n, 20 + n % 30) for n in range(80)]
+    bags = [Counter(lowered_words(text)) for text in texts]
+    having, mean = Counter(word for bag in bags for word in bag), sum(bag.total() for bag in bags) / 80
+
+    def score(seed: int, bag: Counter) -> float:
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        return sum(math.log(81 / (having[word] + 0.5)) * bag[word] / (bag[word] + damping) for word in bags[seed])
+
+    unused, seed, filled, expected = list(range(80)), 0, 0, {}
+    while unused:
+        best = max(unused, key=lambda n: score(seed, bags[n])) if filled else unused[0]
+        unused.remove(best)
+        expected[best], end = filled, filled + len(ids_of(texts[best]))
+        seed, filled = best if not filled or end > 512 else seed, end % 512
+    pieces = pack_documents(documents(spark, texts), window=512, shard_bytes=8_000).collect()
+    assert {piece.doc_id: piece.offset for piece in pieces if piece.start == 0} == expected
+
+
+def test_seeds_that_claim_the_same_neighbours_search_again(spark, ids_of, monkeypatch):
+    monkeypatch.setattr("gainboard.llm.packing._BLOCK_SEEDS", 8)
+    monkeypatch.setattr("gainboard.llm.packing._PASS_NEIGHBOURS", 16 * 12)
+    texts = [" cat dog fish bird cow hen"] * 40
+    pieces = pack_documents(documents(spark, texts), window=16, shard_bytes=4_000).collect()
+    packed = [b"".join(piece.ids for piece in own) for own in tiled(pieces, "doc_id", "start").values()]
+    assert packed == [ids_of(text).tobytes() for text in texts]
+    lengths = [sum(piece.length for piece in own) for own in tiled(pieces, "sequence_id", "offset").values()]
+    assert set(sorted(lengths)[1:]) == {16}
+
+
 def test_the_index_gives_bm25_scores():
     bags = [{1: 2, 2: 1}, {2: 3, 3: 1, 9: 4}, {}, {1: 1, 9: 1}, {7: 1}]
     terms = np.array([term for bag in bags for term in bag], np.uint32)
