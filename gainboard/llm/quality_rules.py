@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -12,8 +12,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gainboard.llm.arrays import as_structs, ranges, salted, span_hashes
-from gainboard.llm.steps import whole_row
+from gainboard.llm.arrays import as_structs, from_binaries, ranges, salted, span_hashes
+from gainboard.llm.steps import tally_texts, whole_row
 from gainboard.llm.text import Texts, per_text
 
 SYMBOLS = b"#*$%&|<>"
@@ -21,7 +21,8 @@ REPEAT_WORDS = 5
 COMPRESSION_LEVEL = 3
 
 # A length in bytes, and the least and greatest compressed share that prose of that length has. Short
-# texts hardly compress. Between the rows, the limits follow the logarithm of the length.
+# texts hardly compress. Between the rows, the limits follow the logarithm of the length. These are the
+# widest limits; `fit_bands` narrows them to those of a corpus.
 COMPRESSION_BANDS = (
     (16, 0.60, 2.00),
     (64, 0.50, 1.30),
@@ -31,6 +32,12 @@ COMPRESSION_BANDS = (
     (65536, 0.16, 0.66),
 )
 
+# Texts are counted in cells by length, eight to a doubling, and by ratio, from 0 to 2.
+_LENGTH_STEPS, _RATIO_STEPS = 8, 1000
+_CELLS = (31 * _LENGTH_STEPS + 1, 2 * _RATIO_STEPS + 1)
+# The standard deviation of a normal distribution, in median absolute deviations.
+_NORMAL_SPREAD = 1.4826
+
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
                ratio double, least_ratio double, greatest_ratio double,
                repetitive_share double, incompressible_share double"""
@@ -38,17 +45,24 @@ _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. A text fails if more than `max_bad_share` of its bytes lie in chunks outside the bands."""
+    """The limits. A text fails if more than `max_bad_share` of its bytes lie in chunks outside the bands.
+
+    Unless `bands` are given, they reach `spreads` robust standard deviations below the median ratio of the
+    corpus's texts of each length, and twice as far above it, where names and numbers give prose a long tail.
+    Neighbouring lengths are pooled until they have `band_texts` texts.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    bands: Sequence[tuple[int, float, float]] = COMPRESSION_BANDS
+    bands: Sequence[tuple[float, float, float]] | None = None
     chunk_bytes: int = 2048
     max_bad_share: float = 0.3
+    spreads: float = 3.5
+    band_texts: int = 50
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Each row's `doc_id`, measures and verdict. Rows are judged alone, so ids may be null or repeated.
+    """Each row's `doc_id`, measures and verdict. Only the texts count, so ids may be null or repeated.
 
     `word_chars` counts the code points in words, `n_dup_lines` the lines with a word that equal an earlier
     one, and `n_repeat_words` the words in runs of five that occur twice. `ratio` is the compressed share
@@ -63,7 +77,74 @@ def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return _judged(docs, whole_row(), rules).where("kept").select("row.*")
 
 
+def fit_bands(docs: DataFrame, rules: Rules = Rules()) -> Sequence[tuple[float, float, float]]:
+    """Limits by length from the ratios of all texts, most of which must be prose at each length.
+
+    A corpus with too few texts to tell gets `COMPRESSION_BANDS`.
+    """
+    return _bands(tally_texts(docs, _CELLS[0] * _CELLS[1], _count_ratios).reshape(_CELLS), rules)
+
+
+def _count_ratios(tally: np.ndarray, column: pa.Array) -> None:
+    bounds, data = from_binaries(column.fill_null(""), np.uint8)
+    filled = np.flatnonzero(np.diff(bounds))
+    sizes = np.diff(bounds)[filled]
+    cells = np.rint([np.log2(sizes) * _LENGTH_STEPS, _ratios(data, bounds[filled], sizes) * _RATIO_STEPS])
+    np.add.at(tally, np.ravel_multi_index(cells.astype(np.int64), _CELLS, mode="clip"), 1)
+
+
+def _bands(tally: np.ndarray, rules: Rules) -> Sequence[tuple[float, float, float]]:
+    lengths = 2 ** (np.arange(len(tally)) / _LENGTH_STEPS)
+    floor, ceiling = _limits(COMPRESSION_BANDS, lengths)
+    shares = np.arange(tally.shape[1]) / _RATIO_STEPS
+    tally = tally * ((shares >= floor[:, None]) & (shares <= ceiling[:, None]))
+    # A crowd of copies fills a few cells, and would pass for the norm. None weighs more than the tenth fullest.
+    tally = np.minimum(tally, np.maximum(np.sort(tally)[:, -10:-9], 1))
+    steps, cells = np.nonzero(tally)
+    ratios, counts = shares[cells], tally[steps, cells]
+
+    pools, first = [], 0
+    for last in np.unique(steps):
+        pool = (steps >= first) & (steps <= last)
+        if counts[pool].sum() >= rules.band_texts:
+            pools.append(pool)
+            first = last + 1
+    if len(pools) < 2:
+        return COMPRESSION_BANDS
+
+    def medians(values: np.ndarray) -> np.ndarray:
+        return np.array([np.quantile(values[pool], 0.5, weights=counts[pool], method="inverted_cdf") for pool in pools])
+
+    knots, centres = medians(steps), medians(ratios)
+    deviations = medians(np.abs(ratios - np.interp(steps, knots, centres)))
+    # A spread is less certain than a median, so each is averaged with those next to it.
+    deviations = np.convolve(np.pad(deviations, 2, "edge"), np.full(5, 1 / 5), "valid")
+    reach = rules.spreads * _NORMAL_SPREAD * np.maximum(deviations, 1 / _RATIO_STEPS)
+
+    def narrowed(widest: np.ndarray, fitted: np.ndarray) -> np.ndarray:
+        """Beyond the lengths that the corpus has enough of, a limit goes back to the widest."""
+        places = [knots[0] - _LENGTH_STEPS, *knots, len(widest)]
+        return widest + np.interp(np.arange(len(widest)), places, np.pad(fitted - widest[knots], 1))
+
+    least = np.maximum(narrowed(floor, centres - reach), floor)
+    greatest = np.minimum(narrowed(ceiling, centres + 2 * reach), ceiling)
+    return tuple(zip(lengths.tolist(), least.tolist(), greatest.tolist(), strict=True))
+
+
+def _ratios(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    compressor, view = zstandard.ZstdCompressor(COMPRESSION_LEVEL), memoryview(data)
+    spans = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
+    return np.array([len(compressor.compress(view[start:end])) for start, end in spans]) / np.maximum(sizes, 1)
+
+
+def _limits(bands: Sequence[tuple[float, float, float]], sizes: np.ndarray) -> list[np.ndarray]:
+    lengths, *sides = zip(*bands, strict=True)
+    return [np.interp(np.log(np.maximum(sizes, 1)), np.log(lengths), side) for side in sides]
+
+
 def _judged(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
+    if rules.bands is None:
+        rules = replace(rules, bands=fit_bands(docs, rules))
     measured = docs.select(carried, per_text(partial(_measure, rules=rules), _MEASURES).alias("measures"))
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -114,15 +195,8 @@ def _repeated_words(texts: Texts) -> np.ndarray:
 
 
 def _compression(texts: Texts, rules: Rules) -> dict[str, np.ndarray | pa.Array]:
-    compressor, data = zstandard.ZstdCompressor(COMPRESSION_LEVEL), memoryview(texts.data)
-    lengths, lower_limits, upper_limits = zip(*rules.bands, strict=True)
-
     def ratios_and_limits(starts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        spans = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
-        packed = np.array([len(compressor.compress(data[start:end])) for start, end in spans])
-        sizes = np.maximum(sizes, 1)
-        limits = (np.interp(np.log(sizes), np.log(lengths), side) for side in (lower_limits, upper_limits))
-        return [packed / sizes, *limits]
+        return [_ratios(texts.data, starts, sizes), *_limits(rules.bands, sizes)]
 
     sizes = np.diff(texts.bounds) - 1
     ratio, least, greatest = ratios_and_limits(texts.bounds[:-1], sizes)

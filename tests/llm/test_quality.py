@@ -56,6 +56,22 @@ def test_the_rules_keep_good_samples_in_one_pass(spark, sample_data):
     assert good.selectExpr("every(kept)").first()[0]
 
 
+def test_limits_fitted_without_labels_reject_junk_and_keep_prose(spark, sample_data):
+    data_dir = str(sample_data / "sf0.1")
+    verdicts = quality_verdicts(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
+    rows = verdicts.where("NOT base_failed").collect()
+    junk, good = ([row for row in rows if row.quality == quality] for quality in (0, 1))
+    assert sum(row.kept for row in junk) < len(junk) / 2
+    assert not any(row.kept for row in junk if row.word_chars >= 2048)
+    assert sum(row.kept for row in good) > 0.999 * len(good)
+
+
+def test_a_crowd_of_copies_does_not_set_the_limits(spark):
+    texts = [prose(n, 200 + n) for n in range(400)]
+    found = by_id(judge_quality(documents(spark, texts + [prose(0, 400).replace(" ", " | ")] * 2000)))
+    assert sum(found[n].kept for n in range(400)) >= 398 and found[400].reason == "repetitive"
+
+
 def test_the_classifier_is_accurate_and_calibrated_on_held_out_labels(spark, sample_data):
     data_dir = str(sample_data / "sf0.01")
     scores = quality_scores(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id")
