@@ -24,6 +24,9 @@ WILDCARD = "<*>"
 VARIABLE = "[0-9@]|://"
 _FIXED_TOKEN = rf"(?<!\S)(?!\S*(?:{VARIABLE}))\S"
 
+# Near copies are compared by runs of this many words, and a field that differs spoils as many runs.
+_SHINGLE_WORDS = 5
+
 _LINE = ["text_key", "line_number"]
 
 
@@ -36,8 +39,9 @@ class TemplateRules:
     fields, and `min_fields` at least, agree with those of other texts.
 
     In near copies of one text nearly all lines recur, and dropping them would wipe the text out. So a line
-    must also be `contrast` times as widespread as the body of its own document, which is the more
-    widespread half of it, if that has `body_chars` characters.
+    must also be `contrast` times as widespread as the body of its own document. Only a text whose recurring
+    wording covers `body_share` of it, and `body_chars` characters, has such a body. Two texts that share
+    eight ninths are 0.8 alike, so removing near duplicates leaves one of them.
     """
 
     min_texts: int = 5
@@ -46,6 +50,7 @@ class TemplateRules:
     min_fields: int = 4
     contrast: float = 3.0
     body_chars: int = 200
+    body_share: float = 8 / 9
 
 
 def remove_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -96,7 +101,8 @@ def _body_agreement(rules: TemplateRules) -> Column:
         grown = F.struct((body["missing"] - line["chars"]).alias("missing"), line["agreement"].alias("agreement"))
         return F.when(body["missing"] > 0, grown).otherwise(body)
 
-    empty = F.expr(f"struct(greatest(text_chars DIV 2, {rules.body_chars}) AS missing, 0L AS agreement)")
+    needed = f"greatest(text_chars * {rules.body_share}D, {rules.body_chars})"
+    empty = F.expr(f"struct({needed} AS missing, 0L AS agreement)")
     in_order = F.sort_array("lines", asc=False)
     return F.aggregate(in_order, empty, take, lambda body: F.when(body["missing"] <= 0, body["agreement"]))
 
@@ -131,9 +137,15 @@ def _lines_in_busy_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each line's `template`, and its `agreement`: how many texts share each of its commonest fields."""
-    line = [*_LINE, "text_chars", "chars"]
-    fields = lines.withColumn("chars", F.length("line"))
+    """Each line's `template`, and its `agreement`: how many texts share each of its commonest fields.
+
+    `chars` is how much of the line, with its line break, those texts share word for word.
+    """
+    line = [*_LINE, "text_chars", "chars", "verbatim"]
+    lines = lines.withColumns({"chars": F.length("line") + 1, "wording": F.xxhash64("line")})
+    wordings = lines.groupBy("wording").agg(F.countDistinct("text_key").alias("verbatim"))
+    recurring = store(wordings.where(F.col("verbatim") > 1))
+    fields = join_lookup(lines, recurring, ["wording"], "left", spread_by=_LINE)
     fields = fields.select(*line, "leaf", "has_fixed", F.posexplode(_tokens()).alias("place", "token"))
     fields = fields.withColumn("token", _masked(F.col("token")))
     fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf")
@@ -148,5 +160,8 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     lines = lines.withColumn("agreement", F.element_at(F.sort_array("fields.texts", asc=False), needed))
     # A value that is common, but far less so than the line's other fields, is a variable all the same.
     words = f"transform(fields, field -> if(2 * field.texts >= agreement, field.token, '{WILDCARD}'))"
-    lines = lines.withColumn("template", F.array_join(F.expr(words), " ")).drop("fields")
+    differing = f"if(2 * verbatim >= agreement, 0, size(words) - size(array_remove(words, '{WILDCARD}')))"
+    shared = F.expr(f"chars * greatest(1 - {_SHINGLE_WORDS} * {differing} / size(words), 0)")
+    lines = lines.withColumn("words", F.expr(words))
+    lines = lines.withColumns({"template": F.array_join("words", " "), "chars": shared}).drop("fields", "words")
     return store(lines.withColumn("template_key", F.xxhash64("template")))

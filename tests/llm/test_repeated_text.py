@@ -127,6 +127,16 @@ def test_near_copies_lose_their_boilerplate_but_not_their_body(templated):
         assert found[n].text == texts[n].removeprefix("Accept all cookies\n")
 
 
+def test_texts_that_are_mostly_boilerplate_lose_all_of_it(spark):
+    header, footer = prose(800, 24, per_line=8), prose(801, 24, per_line=12)
+    bodies = [prose(n, 32) for n in range(12)] + [prose(n, 12) for n in range(12, 24)]
+    # Made-up log lines, nearly all of whose characters are fixed.
+    entry = "The scheduler has finished the nightly maintenance of volume {} without any complaints"
+    logs = ["\n".join(entry.format(10 * n + line) for line in range(8)) for n in range(12)]
+    found = by_id(remove_template_lines(documents(spark, [f"{header}\n{body}\n{footer}" for body in bodies] + logs)))
+    assert [tuple(found[n])[1:3] for n in range(36)] == [(body, 5) for body in bodies] + [("", 8)] * 12
+
+
 def test_templates_ignore_ids_and_spacing_also_when_hot_keys_are_split(at_scale):
     footers = ["All rights reserved"] * 9 + [" All rights reserved ", "All  rights\treserved", "All rights reserved\r"]
     texts = [f"{prose(n, 12)}\n{footer}" for n, footer in enumerate(footers)]
