@@ -1,7 +1,8 @@
 """Removing lines and passages that already occur earlier in the corpus.
 
-A first pass compares all long lines, and about one in eleven runs of words. That finds every long repeat,
-but not where it begins and ends. So a second pass compares all the runs around the edges of what was found.
+A first pass compares all texts, paragraphs and long lines, and about one in eleven runs of words. That finds
+every long repeat, but not where it begins and ends. So a second pass compares all the runs around the edges of
+what was found.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gainboard.functions.values import as_column
-from gainboard.llm.arrays import as_binaries, as_lists, as_structs, bounds_of, merge_spans, ranges, salted
+from gainboard.llm.arrays import as_binaries, as_lists, as_structs, bounds_of, merge_spans, opens_run, ranges, salted
 from gainboard.llm.steps import store
 from gainboard.llm.text import Texts, per_text
 from gainboard.operators.skew import join_lookup
@@ -37,9 +38,10 @@ def remove_repeated_passages(
     """Keep the earliest occurrence of every unit of text, and cut out the others.
 
     Units are compared by a digest of their lower-cased words, so case and spacing don't matter. A unit is
-    a line of at least `line_words` words or, since a passage is often pasted into the middle of a line, a
-    run of `window_words` words. A repeat of `passage_words` words or more goes whole, from its first word
-    to its last. A shorter one may stay, and no word goes unless it lies in a repeated unit.
+    a whole text, a paragraph of several lines between blank ones, a line of at least `line_words` words or,
+    since a passage is often pasted into the middle of a line, a run of `window_words` words. A repeat of
+    `passage_words` words or more goes whole, from its first word to its last. A shorter one that is no unit
+    may stay, and no word goes unless it lies in a repeated unit.
 
     Occurrences are ordered by `rank`, a whole number with nulls last, and then by their place in the
     text. Rows of equal rank, such as repeated ones, remove nothing from each other.
@@ -114,15 +116,29 @@ def _units_at_edges(units: DataFrame, found: DataFrame, reach: int) -> DataFrame
 
 
 def _sparse_units(column: pa.Array, line_words: int, width: int, reach: int) -> pa.Array:
-    """Each text's long lines, and enough runs of `width` words that any `width + reach` words hold one."""
+    """Each text's `_whole_units`, and enough runs of `width` words that any `width + reach` words hold one."""
     texts = Texts(pc.utf8_lower(column))
-    line_bounds = np.searchsorted(texts.word_starts, texts.line_bounds)
-    long = np.diff(line_bounds) >= line_words
-    lines, line_sizes = line_bounds[:-1][long], np.diff(line_bounds)[long]
+    wholes, whole_sizes = _whole_units(texts, line_words)
     windows, window_digests = _anchored_windows(texts, width, reach + 1)
-    sizes = np.concatenate([line_sizes, np.full(len(windows), width)])
-    digests = np.concatenate([texts.phrase_hashes(lines, line_sizes), window_digests])
-    return _as_units(texts, np.concatenate([lines, windows]), sizes, digests)
+    sizes = np.concatenate([whole_sizes, np.full(len(windows), width)])
+    digests = np.concatenate([texts.phrase_hashes(wholes, whole_sizes), window_digests])
+    return _as_units(texts, np.concatenate([wholes, windows]), sizes, digests)
+
+
+def _whole_units(texts: Texts, line_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the size of every text, paragraph of several lines and long line, in order."""
+    line_bounds = np.searchsorted(texts.word_starts, texts.line_bounds)
+    filled = np.flatnonzero(np.diff(line_bounds))
+    lines, line_sizes = line_bounds[filled], np.diff(line_bounds)[filled]
+    opening = np.flatnonzero(opens_run(filled - np.arange(len(filled))) | opens_run(texts.word_owners[lines]))
+    paragraphs, paragraph_sizes = lines[opening], np.diff(lines[opening], append=len(texts.word_starts))
+    spans = [
+        (texts.word_bounds[:-1] << 32 | texts.word_counts)[texts.word_counts > 0],
+        (paragraphs << 32 | paragraph_sizes)[np.diff(opening, append=len(lines)) > 1],
+        (lines << 32 | line_sizes)[line_sizes >= line_words],
+    ]
+    # A text that is a single paragraph or line counts once, or it would repeat itself.
+    return np.divmod(np.unique(np.concatenate(spans)), 1 << 32)
 
 
 def _units_around(column: pa.Array, sought: pa.Array, width: int, reach: int) -> pa.Array:

@@ -45,6 +45,21 @@ def test_a_passage_goes_whole_from_the_middle_of_a_line(passages):
         assert texts[n][start:end] == passage
 
 
+def test_short_copies_and_paragraphs_go_but_single_short_lines_stay(spark):
+    verse, refrain = prose(700, 28, per_line=7), prose(701, 6, per_line=3)
+    cases = [
+        (verse, verse),
+        (verse, ""),
+        (f"before\n \n{verse.upper()}\n\nafter", "before\n \n\n\nafter"),
+        ("thank you", "thank you"),
+        ("Thank  you", ""),
+        ("well\n\nthank you\n\nafter", "well\n\nthank you\n\nafter"),
+        (f"{refrain}\n\nagain\n\n{refrain}", f"{refrain}\n\nagain\n\n"),
+    ]
+    found = by_id(remove_repeated_passages(documents(spark, [text for text, _ in cases])))
+    assert [found[n].text for n in range(len(cases))] == [rest for _, rest in cases]
+
+
 def words_in_repeats(texts: list[str], width: int) -> list[set[int]]:
     """For each text, the words in a run of `width` that occurs earlier in it or in an earlier text."""
     seen, covered = set(), []
