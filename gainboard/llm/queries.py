@@ -44,8 +44,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a backoff model of nine tenths of the corpus."""
-    model, scores = fit_and_score(read_table(spark, data_dir), training=~held_out(10))
+    """Each document's log10 probability under a trigram backoff model of nine tenths of the corpus."""
+    model, scores = fit_and_score(read_table(spark, data_dir), training=~held_out(10), order=3)
     train_tokens = F.lit(model.statistics[0].total).cast("long").alias("train_tokens")
     held = (~F.col("trained")).alias("held_out")
     return scores.select("doc_id", held, "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gainboard.llm.language_model import KatzModel, fit_and_score
-from gainboard.llm.queries import language_model_scores
+from gainboard.llm.queries import held_out, language_model_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered_words
 
 START, END = " start", " end"
@@ -105,6 +105,13 @@ def test_without_training_rows_all_scores_are_zero(spark, texts):
     assert [(row.n_known, row.base_score, row.score) for row in scores.collect()] == [(0, 0, 0)] * len(texts)
 
 
+def test_the_job_uses_two_tokens_of_context(spark, tmp_path):
+    documents(spark, TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(language_model_scores(spark, str(tmp_path)))
+    _, expected = fit_and_score(documents(spark, TEXTS), ~held_out(10), order=3)
+    assert {n: row.score for n, row in found.items()} == pytest.approx(dict(expected["doc_id", "score"].collect()))
+
+
 def test_the_model_beats_word_frequencies_on_held_out_samples(spark, sample_data):
     held_out = language_model_scores(spark, str(sample_data / "sf0.01")).where("held_out")
     score, base_score = held_out.selectExpr("sum(score)", "sum(base_score)").first()
