@@ -293,6 +293,21 @@ def test_renames_are_found_unless_a_snapshot_already_proves_them(spark, sample_d
     assert pairs <= unproven and len(pairs) >= 0.95 * len(unproven) > 20
 
 
+def test_strangers_who_stop_later_do_not_hide_a_predecessor(either_session, tmp_path):
+    counters = {"Mining": 81_234_567, "Slayer": 45_678_901, "Agility": 23_456_789}
+    # The strangers are a little ahead of the new name, so they share its rounded keys but can't precede it.
+    careers = [(5, -3), (6, 0), *((5.5, lead) for lead in range(1, 30))]
+    skilling = [
+        skill_reading(player_id, skill, exp + lead, day)
+        for player_id, (day, lead) in enumerate(careers, start=1)
+        for skill, exp in counters.items()
+    ]
+    # They played alongside the old name, so they can't follow that either.
+    skilling += [skill_reading(player_id, "Mining", 1, 4) for player_id in range(3, len(careers) + 1)]
+    data_dir = write_tables(tmp_path, players=[player(f"P{n}") for n in range(len(careers))], skilling=skilling)
+    assert rows_of(probable_renames(either_session, data_dir).select("old_player_id", "new_player_id")) == [(1, 2)]
+
+
 @pytest.mark.parametrize("strangers", [0, 3000])
 def test_rises_make_a_rename_and_falls_refute_one_whoever_else_plays(spark, tmp_path, strangers):
     chance = random.Random(1)
