@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from gainboard.llm import packing
 from gainboard.llm.packing import InvertedIndex, assemble_sequences, pack_documents
 from gainboard.llm.queries import packed_pieces, read_table
 from gainboard.llm.tokens import DEFAULT_FILE
@@ -88,6 +89,25 @@ def test_seeds_that_claim_the_same_neighbours_search_again(spark, ids_of, monkey
     assert set(sorted(lengths)[1:]) == {16}
 
 
+@pytest.fixture
+def stored(monkeypatch) -> list:
+    """Every table that packing stores."""
+    tables, store = [], packing.store
+
+    def record(*args, **options):
+        tables.append(store(*args, **options))
+        return tables[-1]
+
+    monkeypatch.setattr(packing, "store", record)
+    return tables
+
+
+def test_repeated_rows_are_encoded_and_stored_once(spark, stored):
+    pieces = pack_documents(documents(spark, [prose(n, 30) for n in range(5)] * 3, [*range(5)] * 3))
+    assert pieces.where("start = 0").count() == 15
+    assert [table.count() for table in stored if "terms" in table.columns] == [5]
+
+
 def test_the_index_gives_bm25_scores():
     bags = [{1: 2, 2: 1}, {2: 3, 3: 1, 9: 4}, {}, {1: 1, 9: 1}, {7: 1}]
     terms = np.array([term for bag in bags for term in bag], np.uint32)
