@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gainboard.operators.ordered import OrderedGroups
 from gainboard.operators.series import STACKED_SERIES, stack_families, with_deltas
 from gainboard.operators.skew import join_lookup
 from gainboard.plans.roster import current_entrants
-from gainboard.schema import COMPETITION_DOCS, PLAYERS, TILES
+from gainboard.schema import COMPETITION_DOCS, PLAYERS, TILES, Family
+from gainboard.session import run_together
 from gainboard.sources.scratch import materialize, materialize_if_large
 from gainboard.sources.tables import scan_history, scan_table
 
@@ -28,7 +32,7 @@ def tile_board(spark: SparkSession, data_dir: str) -> DataFrame:
     entrants, tiles = materialize(entrants), scan_table(spark, data_dir, TILES).distinct()
     roster = scan_table(spark, data_dir, PLAYERS).selectExpr("id AS player_id", "rsn")
     members = join_lookup(entrants, roster, ["rsn"], spread_by=["competition_id"])
-    progress = _team_progress(members, tiles, stack_families(scan_history(spark, data_dir)))
+    progress = _team_progress(members, tiles, scan_history(spark, data_dir))
 
     boards = join_lookup(entrants.select(*_TEAM).distinct(), tiles, ["competition_id"], spread_by=["team"])
     scored = boards.join(progress, _TEAM_METRIC, "left").selectExpr(
@@ -38,18 +42,39 @@ def tile_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_full_lines(scored)
 
 
-def _team_progress(members: DataFrame, tiles: DataFrame, readings: DataFrame) -> DataFrame:
+def _deltas(spark: SparkSession, history: Mapping[Family, DataFrame]) -> DataFrame:
+    """Every reading's `delta_amount`. Each family is sorted by itself, and without its name."""
+
+    def of_family(family: Family) -> DataFrame:
+        readings = stack_families({family: history[family]})
+        readings = readings.select("player_id", "metric", "id", "created_date", "amount")
+        deltas = with_deltas(readings, ["player_id", "metric"], ["amount"]).withColumn("family", F.lit(family.name))
+        return materialize_if_large(deltas.select(*STACKED_SERIES, "id", "created_date", "delta_amount"))
+
+    return reduce(DataFrame.union, run_together(spark, of_family, history))
+
+
+def _at_stake(deltas: DataFrame, members: DataFrame, goals: DataFrame) -> DataFrame:
+    """The deltas that bear on a tile, once for each of their player's teams, with the `goals` of their metric.
+
+    Members and goals are joined in turn: their product compresses so well that it would pass for small, and
+    then fill every task's memory. Most readings have no change, and can only complete the few goals that ask
+    for no gain.
+    """
+    changed = join_lookup(deltas.where("delta_amount != 0"), members, ["player_id"], spread_by=["id"])
+    changed = join_lookup(changed, goals, ["competition_id", "family", "metric"], spread_by=["id"])
+    for_nothing = join_lookup(members, goals.where("get(goals, 0) <= 0"), ["competition_id"], spread_by=["player_id"])
+    unchanged = deltas.where("delta_amount = 0")
+    return changed.unionByName(join_lookup(unchanged, materialize(for_nothing), STACKED_SERIES, spread_by=["id"]))
+
+
+def _team_progress(members: DataFrame, tiles: DataFrame, history: Mapping[Family, DataFrame]) -> DataFrame:
     """Per team and metric on its board: the `gain`, and `completions`, the time at which each goal fell."""
     goals = tiles.groupBy("competition_id", "family", "metric")
     goals = goals.agg(F.expr("sort_array(collect_set(goal)) AS goals"))
-    stakes = join_lookup(members, goals, ["competition_id"], spread_by=["player_id"])
-    deltas = with_deltas(readings, STACKED_SERIES, ["amount"])
-    deltas = materialize_if_large(deltas.select(*STACKED_SERIES, "id", "created_date", "delta_amount"))
     steps = (
-        join_lookup(deltas, materialize(stakes), STACKED_SERIES, spread_by=["id"])
+        _at_stake(_deltas(members.sparkSession, history), materialize_if_large(members), materialize_if_large(goals))
         .where("nvl(created_date > starts_at, true) AND nvl(created_date <= ends_at, true)")
-        # A reading without a change can only complete a goal that asks for no gain.
-        .where("delta_amount != 0 OR get(goals, 0) <= 0")
         .groupBy(*_TEAM_METRIC, "goals", "created_date")
         .agg(F.sum("delta_amount").alias("step"))
     )
@@ -65,23 +90,25 @@ def _team_progress(members: DataFrame, tiles: DataFrame, readings: DataFrame) ->
 
 
 def _with_full_lines(tiles: DataFrame) -> DataFrame:
-    """Count each team's completed lines. A board bounds every window."""
-    board = Window.partitionBy(*_TEAM)
-    row, column, side = F.col("board_row"), F.col("board_column"), F.col("side")
-    done = F.isnotnull("completed_at") & (F.least(row, column) >= 1)
-
-    def full(lines: Column, first_tile: Column) -> Column:
-        whole = F.count_if(done).over(Window.partitionBy(*_TEAM, lines)) == side
-        return whole & done & (first_tile == 1)
-
-    def diagonal(on_it: Column) -> Column:
-        return (F.count_if(done & on_it).over(board) == side).cast("long")
-
-    sized = tiles.withColumn("side", F.max(F.greatest(row, column, F.lit(1))).over(board))
-    marked = sized.withColumns({"opens_full_row": full(row, column), "opens_full_column": full(column, row)})
-    return marked.select(
-        *tiles.columns,
-        F.count_if("opens_full_row").over(board).alias("full_rows"),
-        F.count_if("opens_full_column").over(board).alias("full_columns"),
-        (diagonal(row == column) + diagonal(row - 1 == side - column)).alias("full_diagonals"),
+    """Count each team's completed lines, in one pass. A board bounds every list."""
+
+    def is_full(on_line: str) -> str:
+        return f"size(filter(done, tile -> {on_line})) = side"
+
+    def full_lines(line: str, along: str) -> str:
+        return f"bigint(size(filter(done, head -> head.{along} = 1 AND {is_full(f'tile.{line} <=> head.{line}')})))"
+
+    diagonals = ["tile.board_row = tile.board_column", "tile.board_row - 1 = side - tile.board_column"]
+    boards = tiles.groupBy(*_TEAM).agg(
+        F.collect_list(F.struct(*tiles.drop(*_TEAM).columns)).alias("tiles"),
+        F.expr("max(greatest(board_row, board_column, 1)) AS side"),
+    )
+    done = "filter(tiles, tile -> tile.completed_at IS NOT NULL AND least(tile.board_row, tile.board_column) >= 1)"
+    counted = boards.withColumn("done", F.expr(done)).selectExpr(
+        *_TEAM,
+        "tiles",
+        f"{full_lines('board_row', 'board_column')} AS full_rows",
+        f"{full_lines('board_column', 'board_row')} AS full_columns",
+        f"{' + '.join(f'bigint({is_full(diagonal)})' for diagonal in diagonals)} AS full_diagonals",
     )
+    return counted.select(*_TEAM, F.inline("tiles"), "full_rows", "full_columns", "full_diagonals")

@@ -8,6 +8,7 @@ so no chain of calls reads the table again. Without hot groups, the plan is the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -38,6 +39,9 @@ _COMBINE = {
     F.max: F.greatest,
 }
 
+# About the most rows that one task sorts.
+TASK_ROWS = 1_000_000
+
 _HOT = "_hot"
 # Rises with the order within a hot group, and is 0 throughout any other.
 _SLICE = "_slice"
@@ -75,8 +79,9 @@ class OrderedGroups:
         sample = materialize(sample_of(rows.select(fields[0].alias("key"), place.alias("place"))))
         hot = hot_keys_in(sample, keys)
         if hot is None:
-            return cls(rows, keys, order, sliced=False)
-        return cls(_with_slices(rows, hot, place, _cuts(sample, hot)), keys, order, sliced=True)
+            return cls(_in_bounded_tasks(rows, keys, sample), keys, order, sliced=False)
+        sliced = _with_slices(rows, hot, place, _cuts(sample, hot))
+        return cls(_in_bounded_tasks(sliced, [*keys, _SLICE], sample), keys, order, sliced=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -198,6 +203,14 @@ def _carried(name: str) -> Column:
     return F.col(f"_carried_{name}")
 
 
+def _in_bounded_tasks(rows: DataFrame, parts: Sequence[str], sample: DataFrame) -> DataFrame:
+    """Size the window's shuffle by its rows. Spark goes by compressed bytes, up to a fixed number of tasks."""
+    spark = rows.sparkSession
+    tasks = math.ceil(sample.count() / sample_fraction(spark) / TASK_ROWS)
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *parts) if parts and tasks > usual else rows
+
+
 def _cuts(sample: DataFrame, hot: HotKeys) -> list[str]:
     """Evenly spaced places of the hot rows in a sample, in order and as JSON."""
     drawn = sample_fraction(sample.sparkSession)

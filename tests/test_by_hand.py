@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from gainboard.analytics import boards
 from gainboard.analytics.boards import tile_board
 from gainboard.analytics.competitions import competition_gains, team_membership_history
 from gainboard.analytics.teams import daily_team_ranks, draft_teams, team_goal_race, team_skill_rollup
@@ -161,6 +162,42 @@ def test_tiles_and_lines_of_a_small_board(spark, tmp_path):
     )
 
 
+def test_the_lines_of_a_board_are_counted_without_a_sort_for_each_direction(spark, tmp_path):
+    cells = [(row, column) for row in (1, 2, 3) for column in (1, 2, 3) if (row, column) != (3, 3)]
+    tile = dict(competition_id=7, family="skill", metric="Mining")
+    data_dir = write_tables(
+        tmp_path,
+        players=ROSTER,
+        competition_docs=[listing(1, [("Ada", "A")])],
+        skilling=series(1, "Mining", {1: 0, 2: 0, 3: 10}),
+        tiles=[dict(tile, board_row=r, board_column=c, goal=99 if (r, c) == (3, 2) else 5 * r - 5) for r, c in cells],
+    )
+    board = tile_board(spark, data_dir).select("full_rows", "full_columns", "full_diagonals")
+    plan = board._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "Sort [" in line and "board_" in line]
+    assert rows_of(board) == [(2, 1, 1)] * 8
+
+
+def test_no_task_holds_every_member_with_every_tile(spark, tmp_path, monkeypatch):
+    tile = dict(competition_id=7, board_row=1, family="skill", goal=5)
+    data_dir = write_tables(
+        tmp_path,
+        players=ROSTER,
+        competition_docs=[listing(1, [(member["rsn"], "A") for member in ROSTER])],
+        skilling=series(1, "Skill 1", {1: 0, 2: 10}),
+        tiles=[dict(tile, board_column=n, metric=f"Skill {n}") for n in range(1, 7)],
+    )
+    sizes, join_lookup = [], boards.join_lookup
+
+    def measured(rows, lookup, *args, **options):
+        sizes.append(lookup.count())
+        return join_lookup(rows, lookup, *args, **options)
+
+    monkeypatch.setattr(boards, "join_lookup", measured)
+    assert sorted(rows_of(tile_board(spark, data_dir).select("gain"))) == [(0,)] * 5 + [(10,)]
+    assert max(sizes) == 6
+
+
 def test_the_wide_layout_has_a_block_for_every_skill(spark, either_dir):
     cells = sql_rows(either_dir, LATEST_SKILL_CELLS_SQL)
     skills = list(dict.fromkeys(cell[3] for cell in cells))

@@ -131,3 +131,17 @@ def test_overall_places_equal_a_plain_rank(many_files):
 def test_top_rows_are_limited_before_the_shuffle(spark):
     plan = plan_of(top_per_group(skewed(spark), ["key"], ["id"], 2))
     assert plan.index("Exchange") < plan.index("2, Partial")
+
+
+@pytest.mark.parametrize("key", ["id % 500", "if(id % 2 = 0, 0, id % 500)"])
+def test_the_tasks_of_a_window_multiply_with_its_rows(spark, monkeypatch, key):
+    monkeypatch.setattr("gainboard.operators.ordered.TASK_ROWS", 250)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.gainboard.sliceRows", "50")
+    rows = session.range(6000).selectExpr("id", f"{key} AS key")
+    numbered = OrderedGroups.of(rows, ["key"], ["id"]).numbered("number").rows
+    tasks = numbered.rdd.glom().collect()
+    assert len(tasks) > 16 and max(map(len, tasks)) < 750
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)").collect()
+    assert sorted(row for task in tasks for row in task) == sorted(expected)
