@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gainboard.defaults import LAST_WEEK
+from gainboard.models import renames
 from gainboard.models.bosses import fit_boss_weights, player_strength
 from gainboard.models.bots import bot_suspects
 from gainboard.models.builds import predict_build
@@ -326,3 +327,31 @@ def test_rises_make_a_rename_and_falls_refute_one_whoever_else_plays(spark, tmp_
     data_dir = write_tables(tmp_path, players=[player(f"P{n}") for n in range(len(careers))], skilling=skilling)
     found = probable_renames(spark, data_dir).select("old_player_id", "new_player_id")
     assert sorted(rows_of(found)) == [(1, 2), (5, 6)]
+
+
+@pytest.mark.parametrize("min_confidence", [0.001, 0.5])
+def test_a_crowded_key_yields_few_pairs_and_every_best_one(spark, tmp_path, monkeypatch, min_confidence):
+    chance, skills = random.Random(2), ["Mining", "Slayer", "Agility", "Magic"]
+    closings = [[int(10 ** chance.uniform(0.5, 10)) for _ in skills] for _ in range(60)]
+    openings = [[int(exp * chance.choice([0, 0.99, 1, 1, 1.001, 1.2])) for exp in own] for own in closings]
+    careers = [(chance.choice([3, 5]), own) for own in closings * 2] + [(6, own) for own in openings]
+    skilling = [
+        skill_reading(player_id, skill, exp, day)
+        for player_id, (day, counters) in enumerate(careers, start=1)
+        for skill, exp in [*zip(skills, counters, strict=True), ("Cooking", 1)]
+    ]
+    data_dir = write_tables(tmp_path, players=[player(f"P{n}") for n in range(len(careers))], skilling=skilling)
+    session, compare, compared = spark.newSession(), renames._compare, []
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    monkeypatch.setattr(renames, "_TILE_PLAYERS", 25)
+
+    def compare_all(candidates, careers):
+        compared.append(candidates.count())
+        old = careers.selectExpr("player_id AS old_player_id", "last_seen")
+        pairs = old.join(careers.selectExpr("player_id AS new_player_id", "first_seen"))
+        return compare(pairs.where("last_seen < first_seen").select(*candidates.columns), careers)
+
+    found = rows_of(probable_renames(session, data_dir, min_confidence))
+    monkeypatch.setattr(renames, "_compare", compare_all)
+    assert_same_rows(found, rows_of(probable_renames(session, data_dir, min_confidence)))
+    assert len(found) > 30 and compared[0] < 3 * len(careers)
