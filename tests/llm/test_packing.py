@@ -8,6 +8,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -108,6 +109,12 @@ def test_repeated_rows_are_encoded_and_stored_once(spark, stored):
     assert [table.count() for table in stored if "terms" in table.columns] == [5]
 
 
+def test_ids_are_stored_with_entropy_coding(spark, stored):
+    pack_documents(documents(spark, [prose(0, 30)]))
+    files = [pq.read_metadata(name.removeprefix("file://")) for name in stored[0].inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_the_index_gives_bm25_scores():
     bags = [{1: 2, 2: 1}, {2: 3, 3: 1, 9: 4}, {}, {1: 1, 9: 1}, {7: 1}]
     terms = np.array([term for bag in bags for term in bag], np.uint32)
