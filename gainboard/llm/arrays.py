@@ -66,6 +66,20 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each hash among them."""
+    # Sorting values is several times as fast as sorting places, so the places ride in the low bits.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    opens, places = opens_run(ordered), np.empty(len(hashes), np.int32)
+    places[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return ordered[opens], places
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite the spans that overlap or touch; the result is in order."""
     starts, ends = np.sort(starts), np.sort(ends)

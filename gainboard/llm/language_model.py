@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.llm.arrays import GOLDEN, bounds_of, mix, opens_run, pack, ranges, unpack
-from gainboard.llm.sharded import Columns, Row, ShardedTable, Sharding, read_answers, rows_of
+from gainboard.llm.arrays import GOLDEN, bounds_of, distinct_hashes, mix, opens_run, pack, ranges, unpack
+from gainboard.llm.sharded import Columns, Row, ShardedTable, Sharding, exchange_sums, read_answers, rows_of
 from gainboard.llm.steps import store
 from gainboard.llm.text import SLICE_BYTES, Texts, slices
 from gainboard.sources import files
@@ -40,6 +40,8 @@ BLOCK_BYTES = 8 << 20
 _BYTES_PER_TOKEN = 6
 _START, _END = np.uint64(1), np.uint64(2)
 _BLOCKS = "doc_ids array<long>, trained binary, lengths binary, vocabulary binary, tokens binary, size long"
+_COUNTS = {"count": np.int64}
+_CONTEXT_SUMS = {"askers": np.int32, "count": np.int64, "shorter": np.int64, "freed": np.float64, "kept": np.float64}
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -97,7 +99,8 @@ class KatzModel:
         for length, table in enumerate(self.counts, 1):
             answered = answered.join(_look_up_counts(table, blocks, length), "block")
         for length, table in enumerate(self.contexts, 2):
-            answered = answered.join(_look_up_contexts(table, blocks, length), "block")
+            keys = partial(_open_contexts, statistics=self.statistics[:length])
+            answered = answered.join(table.look_up(answered, keys, f"contexts_{length}"), "block", "left")
         return answered.mapInArrow(partial(_scores, statistics=self.statistics), _SCORES)
 
 
@@ -111,6 +114,7 @@ def fit_and_score(
 
     An empty text is its end mark. Ids are only carried along, so they may be null, and a repeated row
     counts twice. Without training rows all scores are 0. A task holds `block_bytes` of text at a time.
+    The model's own tables are written only once it is saved or scores other documents.
     """
     if order < 1:
         raise ValueError(f"the order must be at least 1, not {order}")
@@ -119,15 +123,20 @@ def fit_and_score(
     sharding = Sharding.for_keys(tokens, per_block=block_bytes // _BYTES_PER_TOKEN + 1)
     statistics, counts, contexts = [], [], []
     for length in range(1, order + 1):
-        entries = partial(_training_counts, length=length)
-        counts.append(ShardedTable.of_sums(blocks, entries, {"count": np.int64}, sharding))
-        statistics.append(_statistics(counts[-1]))
-        answered = answered.join(_look_up_counts(counts[-1], blocks, length), "block")
+        counts.append(ShardedTable.of_sums(blocks, partial(_training_counts, length=length), _COUNTS, sharding))
+        entries = partial(_counts_of_all, length=length, as_contexts=length < order)
+        sums = _COUNTS | ({"untrained": np.int32} if length < order else {})
+        answers = exchange_sums(blocks, entries, sums, sharding, f"counts_{length}", _flagged, summarize=_count_figures)
+        statistics.append(_statistics(answers))
+        answered = answered.join(answers.drop("summaries"), "block")
         if length > 1:
             entries = partial(_context_sums, statistics=tuple(statistics))
-            sums = {"count": np.int64, "freed": np.float64, "covered": np.float64}
-            contexts.append(ShardedTable.of_sums(answered, entries, sums, sharding, _backoff_weights))
-            answered = answered.join(_look_up_contexts(contexts[-1], blocks, length), "block")
+            of_all = partial(entries, for_all=True)
+            contexts.append(ShardedTable.of_sums(answered, of_all, _CONTEXT_SUMS, sharding, _backoff_weights))
+            answers = exchange_sums(
+                answered, entries, _CONTEXT_SUMS, sharding, f"contexts_{length}", _backoff_weights, asking="askers"
+            )
+            answered = answered.join(answers.drop("summaries"), "block", "left")
     scores = answered.mapInArrow(partial(_scores, statistics=statistics), _SCORES)
     return KatzModel(statistics, counts, contexts), scores
 
@@ -141,6 +150,7 @@ class _Block:
         self.trained = unpack(row["trained"].as_py(), np.bool_)
         self.tokens = unpack(row["vocabulary"].as_py(), np.uint64)[unpack(row["tokens"].as_py(), np.int32)]
         self.in_training = np.repeat(self.trained, self.lengths)
+        self._places, self._counts = {}, {}
 
     def context_keys(self, length: int) -> np.ndarray:
         """A hash of the `length - 1` tokens before each token; start marks precede a text."""
@@ -156,32 +166,55 @@ class _Block:
 
     def counts(self, length: int) -> np.ndarray:
         """The training count of the n-gram that ends at each token."""
-        return read_answers(self.row[f"counts_{length}"], "count", np.int64)[_places(self.gram_keys(length))]
+        if length not in self._counts:
+            self._counts[length] = self._of_grams(length, "count", np.int64)
+        return self._counts[length]
+
+    def _of_grams(self, length: int, column: str, dtype: type) -> np.ndarray:
+        if length not in self._places:
+            self._places[length] = distinct_hashes(self.gram_keys(length))[1]
+        return read_answers(self.row[f"counts_{length}"], column, dtype)[self._places[length]]
+
+    def context_counts(self, length: int) -> np.ndarray:
+        """The training count of each token's context: that of the shorter n-gram which ends just before it."""
+        counts = np.roll(self.counts(length - 1), 1)
+        # As many texts start as end, and a block's last token is an end mark.
+        counts[bounds_of(self.lengths)[:-1]] = self.counts(1)[-1]
+        return counts
+
+    def is_open(self, statistics: Sequence[Statistics]) -> np.ndarray:
+        """Whether a token's context must be looked up. A discounted n-gram proves that it sets nothing aside."""
+        length = len(statistics)
+        return (statistics[-1].discount(self.counts(length)) == 1) & (self.context_counts(length) > 0)
+
+    def may_be_open(self, statistics: Sequence[Statistics]) -> np.ndarray:
+        """Whether any block can ask about a token's context: it precedes a token outside the training texts,
+        or is frequent enough for an n-gram without a discount.
+        """
+        length, undiscounted = len(statistics), statistics[-1].discounts.index(1, 1)
+        untrained = np.roll(self._of_grams(length - 1, "untrained", np.bool_), 1)
+        untrained[bounds_of(self.lengths)[:-1]] = True
+        return untrained | (self.context_counts(length) >= undiscounted)
+
+    def contexts(self, statistics: Sequence[Statistics]) -> tuple[np.ndarray, np.ndarray]:
+        """The total of each token's context and, where the token is unseen after it, its backoff weight."""
+        length, own, size = len(statistics), statistics[-1], len(self.tokens)
+        if length == 1:
+            total = own.total + (own.freed == 0)
+            return np.broadcast_to(total, size), np.broadcast_to((own.freed or 1) / total / (own.distinct + 1), size)
+        totals, weights = np.maximum(self.context_counts(length), 1), np.ones(size)
+        if len(asked := np.flatnonzero(self.is_open(statistics))):
+            answers, places = self.row[f"contexts_{length}"], distinct_hashes(self.context_keys(length)[asked])[1]
+            totals[asked] = read_answers(answers, "total", np.int64)[places]
+            weights[asked] = read_answers(answers, "backoff", np.float64)[places]
+        return totals, weights
 
     def probabilities(self, statistics: Sequence[Statistics]) -> np.ndarray:
         """Each token's probability under the model of the order `len(statistics)`."""
         *shorter, own = statistics
-        if shorter:
-            backed_off = self.probabilities(shorter)
-            answers = self.row[f"contexts_{len(statistics)}"]
-            totals = read_answers(answers, "total", np.int64)
-            weights = np.where(totals > 0, read_answers(answers, "backoff", np.float64), 1)
-            places = _places(self.context_keys(len(statistics)))
-            backed_off *= weights[places]
-            totals = np.maximum(totals, 1)[places]
-        else:
-            totals = own.total + (own.freed == 0)
-            backed_off = (own.freed or 1) / totals / (own.distinct + 1)
-        counts = self.counts(len(statistics))
-        return np.where(counts > 0, own.discount(counts) * counts / totals, backed_off)
-
-
-def _places(keys: np.ndarray) -> np.ndarray:
-    """Each key's place among the distinct keys in ascending order."""
-    encoded = pc.dictionary_encode(pa.array(keys))
-    places = np.empty(len(encoded.dictionary), np.int32)
-    places[np.argsort(encoded.dictionary.to_numpy())] = np.arange(len(places), dtype=np.int32)
-    return places[encoded.indices.to_numpy()]
+        backed_off = self.probabilities(shorter) if shorter else 1
+        counts, (totals, weights) = self.counts(len(statistics)), self.contexts(statistics)
+        return np.where(counts > 0, own.discount(counts) * counts / totals, backed_off * weights)
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -215,14 +248,16 @@ def _tokenize(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
 def _block_row(parts: Sequence[tuple]) -> pa.RecordBatch:
     ids, *arrays = zip(*parts, strict=True)
     trained, lengths, tokens = map(np.concatenate, arrays)
-    encoded = pc.dictionary_encode(pa.array(tokens))
+    vocabulary, places = distinct_hashes(tokens)
+    # Frequent tokens get small numbers, which take fewer bits.
+    by_frequency = np.argsort(-np.bincount(places), kind="stable")
     return pa.record_batch(
         {
             "doc_ids": pa.array([list(chain.from_iterable(ids))], pa.list_(pa.int64())),
             "trained": [pack(trained)],
             "lengths": [pack(lengths)],
-            "vocabulary": [pack(encoded.dictionary.to_numpy())],
-            "tokens": [pack(encoded.indices.to_numpy())],
+            "vocabulary": [pack(vocabulary[by_frequency])],
+            "tokens": [pack(np.argsort(by_frequency).astype(np.int32)[places])],
             "size": [len(tokens)],
         }
     )
@@ -232,8 +267,9 @@ def _look_up_counts(table: ShardedTable, blocks: DataFrame, length: int) -> Data
     return table.look_up(blocks, lambda row: _distinct(_Block(row).gram_keys(length)), f"counts_{length}")
 
 
-def _look_up_contexts(table: ShardedTable, blocks: DataFrame, length: int) -> DataFrame:
-    return table.look_up(blocks, lambda row: _distinct(_Block(row).context_keys(length)), f"contexts_{length}")
+def _open_contexts(row: Row, statistics: Sequence[Statistics]) -> np.ndarray:
+    block = _Block(row)
+    return _distinct(block.context_keys(len(statistics))[block.is_open(statistics)])
 
 
 def _training_counts(row: Row, length: int) -> tuple[np.ndarray, Columns]:
@@ -242,41 +278,65 @@ def _training_counts(row: Row, length: int) -> tuple[np.ndarray, Columns]:
     return keys, {"count": counts}
 
 
-def _statistics(table: ShardedTable) -> Statistics:
-    highest = DISCOUNTED_UP_TO + 1
+def _counts_of_all(row: Row, length: int, as_contexts: bool) -> tuple[np.ndarray, Columns]:
+    """As `_training_counts`, for the n-grams of all texts. Those that serve `as_contexts` are marked if an
+    `untrained` text has them.
+    """
+    block = _Block(row)
+    keys, places = distinct_hashes(block.gram_keys(length))
+    columns = {"count": np.bincount(places[block.in_training], minlength=len(keys))}
+    if as_contexts:
+        columns["untrained"] = np.zeros(len(keys), np.int32)
+        columns["untrained"][places[~block.in_training]] = 1
+    return keys, columns
+
+
+def _flagged(sums: Columns) -> Columns:
+    return {name: values > 0 if name == "untrained" else values for name, values in sums.items()}
+
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            counts = unpack(row["count"].as_py(), np.int64)
-            having = np.bincount(counts[counts <= highest], minlength=highest + 1)
-            yield pa.record_batch({"figures": [[counts.sum(), len(counts), *having]]})
+def _count_figures(sums: Columns) -> list[int]:
+    """The total, the number of distinct n-grams, and how many have each small count."""
+    counts, highest = sums["count"][sums["count"] > 0], DISCOUNTED_UP_TO + 1
+    return [counts.sum(), len(counts), *np.bincount(counts[counts <= highest], minlength=highest + 1)]
 
-    figures = table.rows.select("count").mapInArrow(summarize, "figures array<long>")
-    sums = [f"nvl(sum(figures[{place}]), 0)" for place in range(highest + 3)]
-    total, distinct, *having = figures.selectExpr(*sums).first()
+
+def _statistics(answers: DataFrame) -> Statistics:
+    sums = [f"nvl(sum(figures[{place}]), 0)" for place in range(DISCOUNTED_UP_TO + 4)]
+    total, distinct, *having = answers.selectExpr("explode(summaries) AS figures").selectExpr(*sums).first()
     return Statistics.good_turing(total, distinct, having)
 
 
-def _context_sums(row: Row, statistics: Sequence[Statistics]) -> tuple[np.ndarray, Columns]:
-    """For each context: its count, what the discounts free of it, and the shorter model's probability of
-    the tokens seen after it. Each of an n-gram's c occurrences adds a c-th of that token's probability.
+def _context_sums(row: Row, statistics: Sequence[Statistics], for_all: bool = False) -> tuple[np.ndarray, Columns]:
+    """For each context: what the discounts free of it, and what they keep of the shorter n-grams of the tokens
+    seen after it. Each of an n-gram's c occurrences adds a c-th of the latter.
+
+    For the contexts that it asks about, the block adds their count and the shorter context's total. Those are
+    its open contexts or, `for_all`, those of its training texts. Contexts that nobody can ask about are left out.
     """
     block, length = _Block(row), len(statistics)
-    counts = block.counts(length)[block.in_training]
-    covered = block.probabilities(statistics[:-1])[block.in_training] / counts
-    keys = block.context_keys(length)[block.in_training]
-    places = _places(keys)
-    return _distinct(keys), {
-        "count": np.bincount(places),
-        "freed": np.bincount(places, 1 - statistics[-1].discount(counts)),
-        "covered": np.bincount(places, covered),
-    }
+    trained = block.in_training if for_all else block.in_training & block.may_be_open(statistics)
+    asked = trained if for_all else block.is_open(statistics)
+    sent = trained | asked
+    keys, places = distinct_hashes(block.context_keys(length)[sent])
+    sums = {name: np.zeros(len(keys), dtype) for name, dtype in _CONTEXT_SUMS.items()}
+    of_asked, of_trained = places[asked[sent]], places[trained[sent]]
+    sums["askers"][of_asked] = 1
+    sums["count"][of_asked] = block.context_counts(length)[asked]
+    sums["shorter"][of_asked] = block.contexts(statistics[:-1])[0][asked]
+    counts, shorter = block.counts(length)[trained], block.counts(length - 1)[trained]
+    np.add.at(sums["freed"], of_trained, 1 - statistics[-1].discount(counts))
+    np.add.at(sums["kept"], of_trained, statistics[-2].discount(shorter) * shorter / counts)
+    return keys, sums
 
 
 def _backoff_weights(sums: Columns) -> Columns:
-    set_aside = sums["freed"] == 0
-    totals = sums["count"] + set_aside
-    return {"total": totals, "backoff": (sums["freed"] + set_aside) / totals / (1 - sums["covered"])}
+    """All who ask about a context send the same count and shorter total. Other contexts get no weight."""
+    asked, set_aside = np.flatnonzero(sums["askers"]), sums["freed"] == 0
+    totals, weights = sums["count"] // np.maximum(sums["askers"], 1) + set_aside, np.zeros(len(set_aside))
+    covered = sums["kept"][asked] / (sums["shorter"][asked] // sums["askers"][asked])
+    weights[asked] = (sums["freed"] + set_aside)[asked] / totals[asked] / (1 - covered)
+    return {"total": totals, "backoff": weights}
 
 
 def _scores(batches: Iterator[pa.RecordBatch], statistics: Sequence[Statistics]) -> Iterator[pa.RecordBatch]:

@@ -10,15 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gainboard.llm.arrays import as_binaries, bounds_of, from_binaries, opens_run, pack, unpack
+from gainboard.llm.arrays import as_binaries, bounds_of, distinct_hashes, from_binaries, opens_run, pack, unpack
 from gainboard.llm.steps import store
 
 # Packets of this many keys repay compressing them one by one. Smaller ones are sliced from one buffer.
@@ -47,12 +47,16 @@ class Sharding:
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """One stored row per range of hashes: `shard`, and the packed `keys` and columns of `types`."""
+    """One row per range of hashes: `shard`, and the packed `keys` and columns of `types`."""
 
-    rows: DataFrame
+    read: Callable[[], DataFrame]
     sharding: Sharding
     types: Types
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.read()
+
     @classmethod
     def of_sums(
         cls,
@@ -62,17 +66,18 @@ class ShardedTable:
         sharding: Sharding,
         finish: Callable[[Columns], Columns] = dict,
     ) -> ShardedTable:
-        """Add up the values that the blocks have for each key, and store what `finish` makes of the sums."""
-        example = finish({name: np.zeros(0, dtype) for name, dtype in types.items()})
-        stored = {name: values.dtype.type for name, values in example.items()}
+        """What `finish` makes of the sums of the blocks' values for each key. It is stored when first used."""
+        stored = _finished_types(types, finish)
 
         def add_up(packets: pa.Table) -> pa.Table:
-            keys, sums = _sums(packets, types, sharding.compressed)
+            received = _Received(packets, types, sharding.compressed)
+            keys, sums = received.keys, received.sums()
             packed = {name: [_compress(values)] for name, values in {"keys": keys, **finish(sums)}.items()}
             return pa.table({"shard": packets["shard"][:1], **packed})
 
         by_shard = _packets(blocks, entries, types, sharding).groupBy("shard")
-        return cls(store(by_shard.applyInArrow(add_up, _schema(["shard"], ["keys", *stored]))), sharding, stored)
+        rows = by_shard.applyInArrow(add_up, _schema(["shard"], ["keys", *stored]))
+        return cls(partial(store, rows), sharding, stored)
 
     def save(self, path: str) -> dict:
         """Write the rows to a new folder, and return what `load` needs to know besides, fit for JSON."""
@@ -82,7 +87,7 @@ class ShardedTable:
     @classmethod
     def load(cls, spark: SparkSession, path: str, layout: dict) -> ShardedTable:
         types = {name: np.dtype(dtype).type for name, dtype in layout["types"].items()}
-        return cls(spark.read.parquet(path), Sharding(**layout["sharding"]), types)
+        return cls(partial(spark.read.parquet, path), Sharding(**layout["sharding"]), types)
 
     def look_up(self, blocks: DataFrame, keys: Callable[[Row], np.ndarray], name: str) -> DataFrame:
         """`block`, and under `name` the values of its distinct, ascending `keys`, for `read_answers`."""
@@ -94,8 +99,42 @@ class ShardedTable:
         questions = _packets(blocks, lambda block: (keys(block), {}), {}, self.sharding)
         together = questions.groupBy("shard").cogroup(self.rows.groupBy("shard"))
         answers = together.applyInArrow(answer, _schema(["block", "shard"], types))
-        packets = F.collect_list(F.struct("shard", *types)).alias("packets")
-        return store(answers.groupBy("block").agg(F.struct(packets, F.lit(compressed).alias("compressed")).alias(name)))
+        return store(answers.groupBy("block").agg(_gathered(types, compressed).alias(name)))
+
+
+def exchange_sums(
+    blocks: DataFrame,
+    entries: Entries,
+    types: Types,
+    sharding: Sharding,
+    name: str,
+    finish: Callable[[Columns], Columns] = dict,
+    asking: str | None = None,
+    summarize: Callable[[Columns], list[int]] | None = None,
+) -> DataFrame:
+    """As `ShardedTable.of_sums` and a look-up of the same keys, but the keys travel once and are never stored.
+
+    With `asking`, a block is answered only for the keys where its own value in that column isn't 0, and has no
+    row if there are none. What `summarize` makes of each shard is listed once, in some block's `summaries`.
+    """
+    answered, compressed = _finished_types(types, finish), sharding.compressed
+
+    def answer(packets: pa.Table) -> pa.Table:
+        received = _Received(packets, types, compressed)
+        values, bounds, places = finish(received.sums()), received.bounds, received.places
+        if asking:
+            asked = np.flatnonzero(received.column(asking))
+            bounds, places = np.searchsorted(asked, bounds), places[asked]
+        senders = received.packets.select(["block", "shard"]).filter(np.diff(bounds) > 0)
+        for column in answered:
+            senders = senders.append_column(column, _encode(np.unique(bounds), values[column][places], compressed))
+        summaries = [summarize(values) if summarize and row == 0 else None for row in range(len(senders))]
+        return senders.append_column("summary", pa.array(summaries, pa.list_(pa.int64())))
+
+    by_shard = _packets(blocks, entries, types, sharding).groupBy("shard")
+    answers = by_shard.applyInArrow(answer, f"{_schema(['block', 'shard'], answered)}, summary array<long>")
+    summaries = F.collect_list("summary").alias("summaries")
+    return store(answers.groupBy("block").agg(_gathered(answered, compressed).alias(name), summaries))
 
 
 def read_answers(answers: pa.StructScalar, column: str, dtype: type) -> np.ndarray:
@@ -115,6 +154,16 @@ def _schema(numbers: Iterable[str], packed: Iterable[str]) -> str:
     return ", ".join([*(f"{name} long" for name in numbers), *(f"{name} binary" for name in packed)])
 
 
+def _finished_types(types: Types, finish: Callable[[Columns], Columns]) -> Types:
+    example = finish({name: np.zeros(0, dtype) for name, dtype in types.items()})
+    return {name: values.dtype.type for name, values in example.items()}
+
+
+def _gathered(types: Types, compressed: bool) -> Column:
+    packets = F.collect_list(F.struct("shard", *types)).alias("packets")
+    return F.struct(packets, F.lit(compressed).alias("compressed"))
+
+
 def _compress(values: np.ndarray) -> bytes:
     """Only keys are unsigned. They ascend, so their gaps take fewer bits than they do."""
     return pack(np.diff(values, prepend=np.uint64(0)) if values.dtype == np.uint64 else values)
@@ -125,10 +174,27 @@ def _expand(packed: pa.Scalar, dtype: type) -> np.ndarray:
     return values.cumsum() if values.dtype == np.uint64 else values
 
 
+def _compress_packet(values: np.ndarray) -> bytes:
+    """Fractions that follow from small counts recur, so each distinct one is sent once."""
+    if values.dtype.kind != "f":
+        return _compress(values)
+    encoded = pa.array(values).dictionary_encode()
+    distinct = pack(encoded.dictionary.to_numpy())
+    return len(distinct).to_bytes(4) + distinct + pack(encoded.indices.to_numpy())
+
+
+def _expand_packet(packet: pa.Scalar, dtype: type) -> np.ndarray:
+    if np.dtype(dtype).kind != "f":
+        return _expand(packet, dtype)
+    packed = packet.as_py()
+    end = 4 + int.from_bytes(packed[:4])
+    return unpack(packed[4:end], dtype)[unpack(packed[end:], np.int32)]
+
+
 def _encode(bounds: np.ndarray, values: np.ndarray, compressed: bool) -> pa.Array:
     if not compressed:
         return as_binaries(bounds, values)
-    return pa.array([_compress(values[start:end]) for start, end in pairwise(bounds)], pa.binary())
+    return pa.array([_compress_packet(values[start:end]) for start, end in pairwise(bounds)], pa.binary())
 
 
 def _decode(packets: pa.Array, dtype: type, compressed: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +202,7 @@ def _decode(packets: pa.Array, dtype: type, compressed: bool) -> tuple[np.ndarra
         return np.zeros(1, np.int64), np.zeros(0, dtype)
     if not compressed:
         return from_binaries(packets, dtype)
-    parts = [_expand(packet, dtype) for packet in packets]
+    parts = [_expand_packet(packet, dtype) for packet in packets]
     return bounds_of(np.array([len(part) for part in parts])), np.concatenate(parts)
 
 
@@ -157,14 +223,23 @@ def _split(batches: Iterator[pa.RecordBatch], entries: Entries, sharding: Shardi
         yield pa.record_batch({"block": pa.repeat(block["block"], len(starts)), "shard": shards[starts], **packed})
 
 
-def _sums(packets: pa.Table, types: Types, compressed: bool) -> tuple[np.ndarray, Columns]:
-    # In the order of the blocks, so that a task that runs again rounds the same way.
-    packets = packets.sort_by("block")
-    keys, places = np.unique(_decode(packets["keys"], np.uint64, compressed)[1], return_inverse=True)
-    sums = {name: np.zeros(len(keys), dtype) for name, dtype in types.items()}
-    for name, total in sums.items():
-        np.add.at(total, places, _decode(packets[name], types[name], compressed)[1])
-    return keys, sums
+class _Received:
+    """The packets of one shard, its distinct `keys`, and the `places` among those of the keys as they came."""
+
+    def __init__(self, packets: pa.Table, types: Types, compressed: bool):
+        # In the order of the blocks, so that a task that runs again rounds the same way.
+        self.packets, self._types, self._compressed = packets.sort_by("block"), types, compressed
+        self.bounds, keys = _decode(self.packets["keys"], np.uint64, compressed)
+        self.keys, self.places = distinct_hashes(keys)
+
+    def column(self, name: str) -> np.ndarray:
+        return _decode(self.packets[name], self._types[name], self._compressed)[1]
+
+    def sums(self) -> Columns:
+        sums = {name: np.zeros(len(self.keys), dtype) for name, dtype in self._types.items()}
+        for name, total in sums.items():
+            np.add.at(total, self.places, self.column(name))
+        return sums
 
 
 def _answer(questions: pa.Table, shard: pa.Table, types: Types, compressed: bool) -> pa.Table:

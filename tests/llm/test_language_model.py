@@ -5,9 +5,12 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gainboard.llm import sharded
+from gainboard.llm.arrays import distinct_hashes
 from gainboard.llm.language_model import KatzModel, fit_and_score
 from gainboard.llm.queries import held_out, language_model_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lowered_words
@@ -116,3 +119,19 @@ def test_the_model_beats_word_frequencies_on_held_out_samples(spark, sample_data
     held_out = language_model_scores(spark, str(sample_data / "sf0.01")).where("held_out")
     score, base_score = held_out.selectExpr("sum(score)", "sum(base_score)").first()
     assert base_score < score < 0
+
+
+def test_no_n_gram_is_stored_until_the_model_scores_other_texts(spark, monkeypatch):
+    columns, store = set(), sharded.store
+    monkeypatch.setattr(sharded, "store", lambda rows: columns.update(rows.columns) or store(rows))
+    model, scores = fit_and_score(documents(spark, TEXTS), F.col("doc_id") % 4 != 0, order=3)
+    assert scores.count() == len(TEXTS) and "keys" not in columns
+    texts = [zipf_text(999), TEXTS[21], "never seen", None]
+    found = sorted(row.score for row in model.score(documents(spark, texts)).collect())
+    assert found == pytest.approx(sorted(map(PlainKatz(TRAINING, 3).score, texts)), rel=1e-7)
+
+
+@pytest.mark.parametrize("values", [[], [5, 1, 5, 0, 2**64 - 1, 3, 2**64 - 2, 1], [2**40, 2**20, 2**40]])
+def test_hashes_that_differ_only_in_their_low_bits_stay_apart(values):
+    distinct, places = distinct_hashes(np.array(values, np.uint64))
+    assert distinct.tolist() == sorted(set(values)) and distinct[places].tolist() == values
