@@ -12,17 +12,12 @@ from pyspark.sql import functions as F
 from gainboard.functions.labels import Overrides
 from gainboard.plans.efficiency import gains_of, publish_scores
 from gainboard.plans.ingest import append_documents
-from gainboard.plans.reports import (
-    player_progress,
-    publish_totals_report,
-    publish_wide_report,
-    wide_reports,
-)
+from gainboard.plans.kept_progress import kept_progress
+from gainboard.plans.reports import publish_totals_report, publish_wide_report, wide_reports
 from gainboard.plans.roster import append_players, of_competition
-from gainboard.schema import FAMILIES, FOCUS_SKILLS, PLAYER_STATS, PLAYERS, Family
+from gainboard.schema import FAMILIES, FOCUS_SKILLS, PLAYER_STATS, PLAYERS
 from gainboard.session import run_together
 from gainboard.sources.documents import COMPETITION, PLAYER, read_landed
-from gainboard.sources.scratch import materialize
 from gainboard.sources.store import Store
 
 
@@ -65,16 +60,14 @@ def publish_all(
     """Replace skills, bosses, clues, focus, totals and efficiency, and return them as read back.
 
     They go to folders of those names under `output`, by default `reports` in the store, each in
-    its usual format unless `fmt` is given. Every history table is shuffled once for all of them.
+    its usual format unless `fmt` is given. One `kept_progress` per family serves all of them; it
+    is written to the store, so that the next run shuffles only the readings added since.
     Without `rates`, efficiency is left out. The returned rows also have their `player_id`.
     """
     output = output or f"{store.location}/reports"
     players = store.read(PLAYERS)
 
-    def progress_of(family: Family) -> DataFrame:
-        return materialize(player_progress(store.read(family.table), players, family))
-
-    progress = dict(zip(FAMILIES, run_together(store.spark, progress_of, FAMILIES), strict=True))
+    progress = dict(zip(FAMILIES, run_together(store.spark, partial(kept_progress, store), FAMILIES), strict=True))
     writers, shown = {}, {}
     for report in wide_reports(focus_skills):
         writers[report.name] = partial(publish_wide_report, progress[report.family], report)

@@ -81,14 +81,14 @@ def publish_wide_report(
     `row_position` and `block_position` at which it stands in the files.
     """
     metric = report.family.metric
-    cells = report.choose(progress).withColumn("created_date", format_timestamp("last_date"))
-    metrics = list_metrics(cells, metric)
+    chosen = report.choose(progress)
+    metrics = list_metrics(chosen, metric)
 
     # Ranges of names both bring a player's cells together and order the files: one shuffle.
+    # Choosing the ranges evaluates its input a second time, so times become text only after it.
     by_name = ["rsn", "player_id"]
-    pivoted = pivot_metrics(
-        cells.repartitionByRange(*by_name), [*by_name, "team"], metric, report.values, metrics
-    ).sortWithinPartitions(*by_name)
+    cells = chosen.repartitionByRange(*by_name).withColumn("created_date", format_timestamp("last_date"))
+    pivoted = pivot_metrics(cells, [*by_name, "team"], metric, report.values, metrics).sortWithinPartitions(*by_name)
     wide = layout_wide(pivoted, ["rsn", "team"], report.values, metrics)
 
     written = publish(wide, output, fmt, position="row_position")

@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from gainboard.cli import build_parser, main
+from gainboard.operators.ordered import OrderedGroups
 from gainboard.plans.ingest import append_documents, ingested_rows, replay_quarantine
 from gainboard.plans.intake import quarantined
+from gainboard.plans.kept_progress import kept_progress
 from gainboard.plans.refresh import publish_all, refresh, run_digest
+from gainboard.plans.reports import player_progress
 from gainboard.plans.roster import append_players, upsert_players
-from gainboard.schema import BOSSING, CLUES, COMPETITION_DOCS, PLAYER_DOCS, PLAYERS, RATES
+from gainboard.schema import BOSSING, CLUES, COMPETITION_DOCS, PLAYER_DOCS, PLAYERS, RATES, SKILL, SKILLING
 from gainboard.sources.documents import PLAYER
 from gainboard.sources.store import Store
 from tests.compare import assert_same_rows, rows_of
@@ -87,6 +90,58 @@ def test_a_stopped_run_keeps_the_old_reports_and_is_finished_by_the_next(spark,
     )
 
 
+def mining(*readings: tuple) -> list[dict]:
+    """Skill rows from (id, player, day, experience) tuples."""
+    return [
+        dict(id=n, player_id=who, skill_name="Mining", exp=exp, ehp=exp and exp / 4, created_date=day and march(day))
+        for n, who, day, exp in readings
+    ]
+
+
+def test_a_later_run_sorts_only_the_new_readings(spark, tmp_path, monkeypatch):
+    history = mining(*((n, 1, n, 10 * n) for n in range(1, 10)))
+    base = write_tables(tmp_path / "base", players=[player("Ada")], skilling=history)
+    store = Store(spark, str(tmp_path / "store")).create(base)
+    publish_all(store, None)
+    store.append(SKILLING, 1, frame(spark, SKILLING, mining((10, 1, 12, 125))))
+    sorted_rows, groups_of = [], OrderedGroups.of
+
+    def counted(rows, keys, order):
+        if "skill_name" in keys:
+            sorted_rows.append(rows.count())
+        return groups_of(rows, keys, order)
+
+    monkeypatch.setattr(OrderedGroups, "of", counted)
+    skills = publish_all(Store(spark, store.location), None)["skills"]
+    assert rows_of(skills.select("exp", "delta_exp", "cumulative_exp")) == [(125, 35, 115)]
+    assert sorted_rows == [1]
+
+
+def test_kept_progress_equals_that_of_the_whole_history(either_session, tmp_path):
+    spark = either_session
+    history = mining((11, 1, 2, 10), (12, 1, 4, 40), (13, 2, 4, None), (14, 3, 4, 7), (15, 4, None, 1), (16, 5, 4, 2))
+    roster = [*(player(f"P{n}", id=n) for n in (1, 2, 3, 4, 6)), player("Twin", id=1)]
+    base = write_tables(tmp_path / "base", players=roster, skilling=history)
+    store = Store(spark, str(tmp_path / "store")).create(base)
+
+    def compare() -> None:
+        whole = player_progress(store.read(SKILLING), store.read(PLAYERS), SKILL)
+        assert_same_rows(rows_of(kept_progress(store, SKILL)), rows_of(whole))
+
+    compare()
+    in_order = mining(*((20 + n, 1, 5 + n, 50 + n * n) for n in range(9)), (30, 2, 5, 8), (31, 4, 5, 9), (32, 6, 5, 3))
+    store.append(SKILLING, 1, frame(spark, SKILLING, in_order))
+    store.append(PLAYERS, 2, frame(spark, PLAYERS, [player("P5", id=5)]))
+    compare()
+    late_tied_and_undated = mining((40, 1, 3, None), (1, 3, 4, 2), (41, 6, None, 1), (42, 5, 9, 6))
+    store.append(SKILLING, 3, frame(spark, SKILLING, late_tied_and_undated))
+    compare()
+    store.append(SKILLING, 1, frame(spark, SKILLING, in_order[:1]))
+    compare()
+    store.replace(SKILLING, frame(spark, SKILLING, history[:2]))
+    compare()
+
+
 def test_namesakes_keep_their_own_figures_in_the_digest(spark, tmp_path):
     readings = [
         dict(player_id=player_id, skill_name="Mining", exp=exp, ehp=exp / 10, created_date=march(1 + exp))
