@@ -90,6 +90,64 @@ def test_seeds_that_claim_the_same_neighbours_search_again(spark, ids_of, monkey
     assert set(sorted(lengths)[1:]) == {16}
 
 
+@pytest.fixture
+def requests(spark, monkeypatch) -> list[int]:
+    """The number of seeds in each request for their terms."""
+    sizes, create = [], type(spark).createDataFrame
+
+    def record(session, data, *args, **options):
+        if "row" in (names := getattr(data, "column_names", [])) and "start" not in names:
+            sizes.append(len(data))
+        return create(session, data, *args, **options)
+
+    monkeypatch.setattr(type(spark), "createDataFrame", record)
+    return sizes
+
+
+def test_the_terms_of_long_seeds_are_collected_a_few_at_a_time(spark, requests, monkeypatch):
+    docs = documents(spark, [prose(n, 500)[:2000] for n in range(6)])
+    expected = sorted(pack_documents(docs).collect())
+    requests.clear()
+    monkeypatch.setattr(packing, "_REQUEST_BYTES", 6000, raising=False)
+    assert sorted(pack_documents(docs).collect()) == expected
+    assert max(requests) == 3
+
+
+def test_lists_are_whole_when_one_task_holds_all_the_best_neighbours(spark, requests, monkeypatch):
+    monkeypatch.setattr(packing, "_BLOCK_SEEDS", 16)
+    subjects = [" cat dog fish", " red blue green", " one two three", " sun moon star"]
+    docs = documents(spark, [subject for subject in subjects for _ in range(16)])
+    expected = sorted(pack_documents(docs, window=16).collect())
+    usual, store = len(requests), packing.store
+
+    def by_subject(rows, **options):
+        return store(rows.repartitionByRange(4, "doc_id") if "terms" in rows.columns else rows, **options)
+
+    requests.clear()
+    monkeypatch.setattr(packing, "store", by_subject)
+    monkeypatch.setattr(packing, "_SPARE_NEIGHBOURS", 0)
+    assert sorted(pack_documents(docs, window=16).collect()) == expected
+    assert len(requests) > usual
+
+
+def test_only_scores_that_beat_a_full_list_are_ranked(monkeypatch):
+    chance = np.random.default_rng(0)
+    scores, ties = chance.integers(0, 4, (6, 4000)).astype(float), chance.permutation(4000).astype(np.uint32)
+    scores[0] = 0
+    best, ranked, greatest = np.zeros((6, 0), np.int64), [], packing._greatest
+
+    def counted(some, others, count):
+        ranked.append(others.size)
+        return greatest(some, others, count)
+
+    monkeypatch.setattr(packing, "_greatest", counted)
+    for shard in np.split(np.arange(4000), 20):
+        best = packing._improved(best, scores[:, shard], ties[shard], 10)
+    expected = [ties[np.lexsort([ties, row])[-10:]].tolist() for row in scores]
+    assert np.sort(best).astype(np.uint32).tolist() == expected
+    assert sum(ranked) < scores.size / 10
+
+
 @pytest.fixture
 def stored(monkeypatch) -> list:
     """Every table that packing stores."""
