@@ -113,6 +113,14 @@ def test_the_terms_of_long_seeds_are_collected_a_few_at_a_time(spark, requests,
     assert max(requests) == 3
 
 
+def test_buffers_are_released_after_every_request(spark, requests, monkeypatch):
+    released = []
+    monkeypatch.setattr(packing, "release_transfers", lambda _: released.append(len(requests)))
+    monkeypatch.setattr(packing, "_REQUEST_BYTES", 2048)
+    pack_documents(documents(spark, ["one", "two", "three", "four"]))
+    assert released == [1, 2]
+
+
 def test_lists_are_whole_when_one_task_holds_all_the_best_neighbours(spark, requests, monkeypatch):
     monkeypatch.setattr(packing, "_BLOCK_SEEDS", 16)
     subjects = [" cat dog fish", " red blue green", " one two three", " sun moon star"]
