@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -121,6 +122,38 @@ def test_buffers_are_released_after_every_request(spark, requests, monkeypatch):
     assert released == [1, 2]
 
 
+def test_released_buffers_go_back_to_the_system(spark):
+    jvm = spark._jvm
+    status = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/statm")
+
+    def resident() -> int:
+        return int(status.read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    # The buffers that stay keep the allocator from returning the others by itself.
+    allocate = jvm.java.nio.ByteBuffer.allocateDirect
+    buffers = [allocate(100_000) for _ in range(1000)]
+    buffers[:] = buffers[::20]
+    for _ in range(4):
+        time.sleep(0.5)
+        jvm.System.gc()
+    time.sleep(0.5)
+    before = resident()
+    packing.release_transfers(spark)
+    assert before - resident() > 50_000_000
+
+
+def test_lists_are_collected_in_under_two_bytes_a_neighbour(spark, monkeypatch):
+    fetched, collect = [], packing.collect
+
+    def record(rows):
+        fetched.append(collect(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(packing, "collect", record)
+    pack_documents(documents(spark, [prose(n, 10) for n in range(200)]))
+    assert 0 < sum(len(value) for row in fetched[0] for value in row if isinstance(value, bytes)) < 2 * 200 * 200
+
+
 def test_lists_are_whole_when_one_task_holds_all_the_best_neighbours(spark, requests, monkeypatch):
     monkeypatch.setattr(packing, "_BLOCK_SEEDS", 16)
     subjects = [" cat dog fish", " red blue green", " one two three", " sun moon star"]
