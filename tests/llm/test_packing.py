@@ -9,6 +9,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -214,6 +215,35 @@ def test_ids_are_stored_with_entropy_coding(spark, stored):
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
 
 
+def test_later_searches_leave_used_documents_unread(spark, stored, monkeypatch):
+    monkeypatch.setattr(packing, "_PASS_NEIGHBOURS", 512 * 16)
+    docs = documents(spark, [prose(n, 10 + n % 7) for n in range(60)])
+    expected = sorted(pack_documents(docs, window=128).drop("sequence_id").collect())
+    stored.clear()
+    assert sorted(pack_documents(docs, window=128, shard_bytes=1024).drop("sequence_id").collect()) == expected
+    whole, *rests = [table.count() for table in stored if "terms" in table.columns]
+    assert whole == 60 and rests and max(rests) < 20
+
+
+def test_languages_that_share_their_commonest_word_are_grouped_apart():
+    texts = pa.array(
+        ["in " + " ".join(f"{'ab'[n % 2]}{word}" for word in range(40) if (word + n) % 11) for n in range(44)]
+    )
+    tally = np.zeros(packing.TERM_SLOTS + 2, np.int64)
+    packing._count(tally, texts)
+    groups = packing._by_vocabulary(packing._Corpus.of(tally).marks(packing._Bags(texts)), np.arange(44))
+    assert sorted(group.tolist() for group in groups) == [[*range(42, -1, -2)], [*range(43, 0, -2)]]
+
+
+def test_blocks_of_any_width_get_the_scores_of_common_and_rare_terms():
+    has = np.random.default_rng(0).random((700, 2000)) < 5 / np.arange(5, 2005)
+    has[3] = False
+    bounds, terms = np.array([0, *accumulate(has.sum(axis=1))]), has.nonzero()[1].astype(np.uint32)
+    index = InvertedIndex(bounds, terms, np.ones(len(terms)), np.log(terms + 2.0), 30.0)
+    weights = has * np.log(np.arange(2, 2002)) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * has.sum(axis=1, keepdims=True) / 30))
+    np.testing.assert_allclose(index.search(packing._Queries(bounds, terms, [3, 1, 509, 187])), has @ weights.T)
+
+
 def test_the_index_gives_bm25_scores():
     bags = [{1: 2, 2: 1}, {2: 3, 3: 1, 9: 4}, {}, {1: 1, 9: 1}, {7: 1}]
     terms = np.array([term for bag in bags for term in bag], np.uint32)
