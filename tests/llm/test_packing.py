@@ -244,6 +244,29 @@ def test_blocks_of_any_width_get_the_scores_of_common_and_rare_terms():
     np.testing.assert_allclose(index.search(packing._Queries(bounds, terms, [3, 1, 509, 187])), has @ weights.T)
 
 
+@pytest.mark.parametrize("at_a_time", [1, 5_000, 10**6])
+def test_rare_terms_are_scored_without_a_product_or_an_address_per_match(monkeypatch, at_a_time):
+    has = np.random.default_rng(0).random((300, 400)) < 0.06
+    has[[0, 150, 299]] = False
+    bounds, terms = np.array([0, *accumulate(has.sum(axis=1))]), has.nonzero()[1].astype(np.uint32)
+    index = InvertedIndex(bounds, terms, np.ones(len(terms)), np.log(terms + 2.0), 30.0)
+    queries, made = packing._Queries(bounds, terms, [300]), []
+
+    def counted(make):
+        def record(*args):
+            made.append(make(*args))
+            return made[-1]
+
+        return record
+
+    monkeypatch.setattr(packing, "_CACHED_POSTINGS", at_a_time)
+    monkeypatch.setattr(packing, "ranges", counted(packing.ranges))
+    monkeypatch.setattr(queries, "matrix", counted(queries.matrix))
+    weights = has * np.log(np.arange(2, 402)) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * has.sum(axis=1, keepdims=True) / 30))
+    np.testing.assert_allclose(index.search(queries), has @ weights.T, rtol=1e-12)
+    assert sum(array.size for array in made) < len(terms)
+
+
 def test_the_index_gives_bm25_scores():
     bags = [{1: 2, 2: 1}, {2: 3, 3: 1, 9: 4}, {}, {1: 1, 9: 1}, {7: 1}]
     terms = np.array([term for bag in bags for term in bag], np.uint32)
